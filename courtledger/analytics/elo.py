@@ -1,44 +1,58 @@
-"""Elo ratings by monthly rating periods."""
+"""Elo ratings by monthly rating periods.
+
+Each month starts from the ratings that the one before left, so the months run in order, while the players of
+a month are spread over the cluster.
+"""
+
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.catalog import job
-from courtledger.layout import SIDES
 from courtledger.operators.columns import union_all
-from courtledger.operators.joins import Lookup
-from courtledger.operators.lineage import materialize, stage
+from courtledger.operators.lineage import materialize
+from courtledger.operators.loops import MessageLoop
 from courtledger.sources.dataset import Dataset
-from courtledger.sources.feed import appearances, results
-
-_MONTHS_PER_STAGE = 8
+from courtledger.sources.feed import appearances, results, wins_and_losses
 
 
 def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32.0) -> DataFrame:
-    """Each player's rating before and after every month in which they have a result."""
-    pairings = stage(
-        results(feed)
-        .groupBy(F.trunc("day", "month").alias("month_start"), "winner_id", "loser_id")
-        .agg(F.count("*").alias("games"))
-        .orderBy("month_start", "winner_id")
+    """Each player's rating before and after every month in which they have a result.
+
+    A month adds ``k_factor`` times the player's wins beyond those that the ratings at its start predict.
+    """
+    meetings = materialize(
+        appearances(results(feed), ["day"], receiver="{side}_id", sender="{other}_id")
+        .groupBy(F.date_format("day", "yyyy-MM").alias("month"), "sender", "receiver")
+        .agg(*wins_and_losses())
+    )
+    # One row per calendar month, of which a compact date can name some 7,000.
+    sizes = dict(meetings.groupBy("month").count().collect())
+    loop = MessageLoop(meetings.sortWithinPartitions("month"), max(sizes.values(), default=0))
+
+    first = f"{float(start)}D"
+    newcomers = meetings.selectExpr(
+        "sender AS node", "0L AS match_count", f"{first} AS rating_before", f"{first} AS rating_after"
+    )
+    ratings = loop.start(newcomers.distinct())
+    sums = {"played": "wins + losses", "surplus": "wins - (wins + losses) / (1 + pow(10, (heard - rating_after) / 400))"}
+    settled = [
+        "played AS match_count",
+        "rating_after AS rating_before",
+        f"rating_after + {float(k_factor)}D * surplus AS rating_after",
+    ]
+
+    history = [ratings.selectExpr("*", "string(NULL) AS month").where("false")]
+    for year, months in groupby(sorted(sizes), key=lambda month: month[:4]):
+        season, periods = loop.edges(f"month BETWEEN '{year}-01' AND '{year}-12'"), []
+        for month in months:
+            ratings = loop.step(ratings, season.where(f"month = '{month}'"), "rating_after", sums, settled)
+            periods.append(ratings.selectExpr("*", f"'{month}' AS month"))
+        history.append(union_all(periods).where("match_count > 0"))
+    return loop.finish(union_all(history)).selectExpr(
+        "node AS source_id", "date(month) AS month_start", "match_count", "rating_before", "rating_after"
     )
-    months = sorted(row[0] for row in pairings.select("month_start").distinct().collect())
-    ratings = stage(appearances(pairings, source_id="{side}_id").select("source_id", F.lit(start).alias("rating")).distinct())
-    lookups = {side: Lookup.between(pairings, ratings, f"{side}_id") for side in SIDES}
-    history = []
-    for index, month in enumerate(months, 1):
-        rated = pairings.where(F.col("month_start") == month)
-        for side in SIDES:
-            rated = lookups[side].join(rated, ratings.toDF(f"{side}_id", f"{side}_rating"), "inner")
-        gain = f"games * {k_factor}D / (1 + pow(10, (winner_rating - loser_rating) / 400))"
-        changes = rated.selectExpr(f"stack(2, winner_id, games, 0D, {gain}, loser_id, games, 0D, -{gain}) AS (source_id, games, rating, change)")
-        settled = changes.union(ratings.selectExpr("source_id", "0L", "rating", "0D")).groupBy("source_id").agg(
-            F.expr("sum(games) AS match_count"), F.expr("sum(rating) AS rating_before"), F.expr("sum(rating) + sum(change) AS rating_after")
-        )
-        settled = (materialize if index % _MONTHS_PER_STAGE else stage)(settled)
-        ratings = settled.selectExpr("source_id", "rating_after AS rating")
-        history.append(settled.where("match_count > 0").withColumn("month_start", F.lit(month)))
-    return union_all(history).select("source_id", "month_start", "match_count", "rating_before", "rating_after")
 
 
 @job

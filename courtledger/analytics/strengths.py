@@ -1,102 +1,111 @@
-"""Ranking the stored players by whom they beat, with two iterative methods.
+"""Ranking the stored players by whom they beat, with two iterative methods."""
 
-Both first sum the matches per (winner, loser), and decide once how the per-player values are joined to them.
-"""
-
-import logging
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.analytics.stored_reports import contested
 from courtledger.catalog import job
-from courtledger.layout import MATCHES, SIDES
-from courtledger.operators.joins import Lookup
-from courtledger.operators.lineage import materialize, stage
+from courtledger.layout import MATCHES
+from courtledger.operators.lineage import materialize
+from courtledger.operators.loops import MessageLoop
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances, wins_and_losses
 
-log = logging.getLogger(__name__)
-
-_DAMPING = 0.85
-_STEPS_PER_CHECK = 8
-_MAX_CHECKS = 500
+_FLOOR, _DAMPING = 0.15, 0.85
+_STEPS_PER_EXTRAPOLATION = 5
+_MOMENTUM = 0.3
+_MAX_LOG_STEP = 2
+_MAX_PASSES = 1000
 
 
-def _win_graph(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``games`` per winner and loser, and the wins and losses per player."""
-    real = contested(matches)
-    games = real.groupBy("winner_id", "loser_id").agg(F.count("*").alias("games"))
-    players = appearances(real, player_id="{side}_id").groupBy("player_id").agg(*wins_and_losses())
-    return games, stage(players)
+def _records(matches: DataFrame) -> DataFrame:
+    return appearances(contested(matches), node="{side}_id").groupBy("node").agg(*wins_and_losses())
 
 
-def prestige_scores(matches: DataFrame, tolerance: float = 4e-4) -> DataFrame:
+def prestige_scores(matches: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """PageRank on the graph in which each loss links to the winner, scaled to average 1.
 
-    The prestige of the unbeaten is shared among everybody. That only rescales the solution, so it is added
-    between checks rather than in every step. It ends when no score has moved by the share ``tolerance``
-    since the last check, which leaves an error of about a third of that.
+    The prestige of the unbeaten is shared among everybody. As that only rescales the solution, it is left to
+    the final scaling. If a step moves no score by more than some share of the floor that everybody gets, all
+    scores are within that share of the solution, so ``tolerance`` is a guarantee.
     """
-    games, players = _win_graph(matches)
-    by_loser = Lookup.between(games, players, "loser_id")
-    losses = players.selectExpr("player_id AS loser_id", "losses")
-    shares = materialize(by_loser.join(games, losses).selectExpr("winner_id", "loser_id", "games / losses AS share"))
-
-    scores, floor = players.withColumn("prestige", F.lit(1.0)), 1 - _DAMPING
-    for _ in range(_MAX_CHECKS):
-        flowing = scores.selectExpr("player_id AS loser_id", "prestige")
-        for _ in range(_STEPS_PER_CHECK):
-            received = F.expr(f"{floor}D + {_DAMPING}D * sum(share * coalesce(prestige, {floor}D)) AS prestige")
-            flowing = by_loser.join(shares, flowing).groupBy("winner_id").agg(received).toDF("loser_id", "prestige")
-        moved = stage(
-            scores.join(flowing.toDF("player_id", "next"), "player_id", "left").selectExpr(
-                *players.columns, "prestige AS previous", f"coalesce(next, {floor}D) AS prestige"
-            )
-        )
-        mean, unbeaten, movement = moved.selectExpr(
-            "avg(prestige)", "avg(if(losses = 0, prestige, 0))", "max(abs(prestige / previous - 1))"
-        ).first()
-        if movement is None or movement < tolerance:
-            return moved.select(*players.columns, F.greatest(F.col("prestige") / mean, F.lit(1 - _DAMPING)).alias("prestige"))
-        scores = moved.withColumn("prestige", F.col("prestige") / mean).drop("previous")
-        floor = 1 - _DAMPING + _DAMPING * unbeaten / mean
+    beaten = contested(matches).selectExpr("loser_id AS sender", "winner_id AS receiver")
+    links = materialize(beaten.groupBy("sender", "receiver").agg(F.count("*").alias("games")))
+    loop = MessageLoop(links, links.count())
+    steps = [f"x{index}" for index in range(_STEPS_PER_EXTRAPOLATION + 1)]
+    latest = steps[-1]
+    edges, scores = loop.edges(), loop.start(_records(matches).withColumns(dict.fromkeys(steps, F.lit(1.0))))
+    shifted = [f"{later} AS {earlier}" for earlier, later in pairwise(steps)]
+    then = ["wins", "losses", *shifted, f"{_FLOOR}D + {_DAMPING}D * received AS {latest}"]
+
+    for _ in range(_MAX_PASSES):
+        for _ in range(_STEPS_PER_EXTRAPOLATION):
+            scores = loop.step(scores, edges, f"games * {latest} / losses", {"received": "heard"}, then)
+        before, after = _extrapolated(scores, steps)
+        scores = materialize(scores.withColumns({steps[-2]: F.expr(before), latest: F.expr(after)}))
+        # The scaling by the mean can double the error.
+        if scores.where(f"abs({latest} - {steps[-2]}) > {0.45 * tolerance * _FLOOR}D").isEmpty():
+            settled = loop.finish(scores).withColumnRenamed("node", "player_id")
+            scaled = F.greatest(F.col(latest) / settled.agg(F.avg(latest)).first()[0], F.lit(_FLOOR))
+            return settled.select("player_id", "wins", "losses", scaled.alias("prestige"))
     raise RuntimeError("The prestige scores did not settle")
 
 
-def bradley_terry_strengths(matches: DataFrame, tolerance: float = 0.015) -> DataFrame:
+def _extrapolated(scores: DataFrame, steps: list[str]) -> tuple[str, str]:
+    """SQL for the blend of successive iterates that a step would move least, and for where it would move to.
+
+    This is reduced rank extrapolation. It halves the number of steps, as the tours hardly exchange prestige.
+    """
+    moves = [f"({later} - {earlier})" for earlier, later in pairwise(steps)]
+    products = scores.selectExpr(*(f"coalesce(sum({one} * {other}), 0)" for one in moves for other in moves)).first()
+    gram = np.reshape(products, (len(moves), len(moves)))
+    ridge = 1e-12 * np.trace(gram) or 1.0
+    weights = np.linalg.solve(gram / ridge + np.eye(len(moves)), np.ones(len(moves)))
+
+    def blend(names: list[str]) -> str:
+        return f"({' + '.join(f'{weight}D * {name}' for weight, name in zip(weights / weights.sum(), names))})"
+
+    return blend(steps[:-1]), blend(steps[1:])
+
+
+def bradley_terry_strengths(matches: DataFrame, tolerance: float = 0.018) -> DataFrame:
     """One strength per player, such that strength s beats strength t with chance s / (s + t).
 
-    One imagined win and loss against strength 1 keep every strength finite. It ends when each player's
-    ``expected_wins`` is within the share ``tolerance`` of their wins plus one. The update is that of Newman,
-    "Efficient computation of rankings from pairwise comparisons" (2023), damped because all players move at
-    once, and with momentum.
+    One imagined win and loss against strength 1 keep every strength finite. A strength is right when the
+    player's wins and losses, each weighted by how unlikely it was, balance. All players take a Newton step
+    towards that at once, with momentum, until each one's ``expected_wins`` is within the share ``tolerance``
+    of their wins plus one.
     """
-    games, players = _win_graph(matches)
-    games = materialize(games)
-    lookups = {side: Lookup.between(games, players, f"{side}_id") for side in SIDES}
-    state = players.selectExpr("*", "(wins + 1) / (losses + 1) AS strength", "1D AS step")
-    for iteration in range(1, _MAX_CHECKS):
-        rated = games
-        for side in SIDES:
-            strengths = state.selectExpr(f"player_id AS {side}_id", f"strength AS {side}")
-            rated = lookups[side].join(rated, strengths, "inner")
-        # Each player's results, weighted by how unlikely they were.
-        surprises = (
-            rated.withColumn("surprise", F.expr("games * loser / (winner + loser)"))
-            .selectExpr("stack(2, winner_id, surprise, 0D, loser_id, 0D, surprise) AS (player_id, won, lost)")
-            .groupBy("player_id")
-            .agg(F.sum("won").alias("won"), F.sum("lost").alias("lost"))
-        )
-        fitted = surprises.join(state, "player_id").selectExpr(
-            *state.columns, "won + 1 / (strength + 1) AS won", "lost + strength / (strength + 1) AS lost"
-        )
-        fitted = (materialize if iteration % _STEPS_PER_CHECK else stage)(fitted)
-        if fitted.where(f"abs(won - lost) > {tolerance}D * (wins + 1)").isEmpty():
-            log.info("The strengths settled after %d passes", iteration)
-            return fitted.selectExpr(*players.columns, "strength", "wins + 1 - won + lost AS expected_wins")
-        step = "pow(won / lost, 0.9) * pow(step, 0.4)"
-        state = fitted.selectExpr(*players.columns, f"strength * {step} AS strength", f"{step} AS step")
+    meetings = materialize(
+        appearances(contested(matches), receiver="{side}_id", sender="{other}_id")
+        .groupBy("sender", "receiver")
+        .agg(F.expr("count_if(won) AS beat"), F.expr("count_if(NOT won) AS lost_to"))
+    )
+    loop = MessageLoop(meetings, meetings.count())
+    edges = loop.edges()
+    state = loop.start(_records(matches).selectExpr("*", "(wins + 1) / (losses + 1) AS trial", "0D AS last_step"))
+
+    to_win, to_lose = "trial / (trial + heard)", "heard / (trial + heard)"
+    sums = {
+        "real_wins": f"beat * {to_lose}",
+        "real_losses": f"lost_to * {to_win}",
+        "win_slope": f"beat * {to_win} * {to_lose}",
+        "loss_slope": f"lost_to * {to_win} * {to_lose}",
+    }
+    won, lost = "(real_wins + 1 / (trial + 1))", "(real_losses + trial / (trial + 1))"
+    imagined_slope = "trial / (trial + 1) / (trial + 1)"
+    newton = f"ln({won} / {lost}) / ((win_slope + {imagined_slope}) / {won} + (loss_slope + {imagined_slope}) / {lost})"
+    step = f"least(greatest({newton} + {_MOMENTUM}D * last_step, -{_MAX_LOG_STEP}), {_MAX_LOG_STEP})"
+    checked = ["wins", "losses", "trial AS strength", f"wins + 1 - {won} + {lost} AS expected_wins"]
+    proposed = [f"trial * exp({step}) AS trial", f"{step} AS last_step"]
+
+    for _ in range(_MAX_PASSES):
+        state = loop.step(state, edges, "trial", sums, checked + proposed)
+        if state.where(f"abs(expected_wins / (wins + 1) - 1) > {tolerance}D").isEmpty():
+            return loop.finish(state).selectExpr("node AS player_id", "wins", "losses", "strength", "expected_wins")
     raise RuntimeError("The strengths did not settle")
 
 

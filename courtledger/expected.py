@@ -7,6 +7,7 @@ fragment ``courtledger/sql/<name>.sql``, and ``{{name x}}`` for that fragment wi
 import inspect
 import re
 from pathlib import Path
+from types import ModuleType
 
 from courtledger.catalog import Job
 
@@ -24,6 +25,15 @@ def expand(statement: str) -> str:
 
 
 def expected_sql(function: Job) -> str | None:
-    """The statement of a job's result, or None where SQL cannot state it."""
-    path = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
+    """The statement of a job's result, or None where SQL cannot state all of it."""
+    path = _beside(function, function.__name__)
     return expand(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def partial_sql(module: ModuleType, name: str) -> str:
+    """A statement beside a module that gives the exact part of a result, or the truth behind an estimate."""
+    return expand(_beside(module, name).read_text(encoding="utf-8"))
+
+
+def _beside(code: Job | ModuleType, name: str) -> Path:
+    return Path(inspect.getfile(code)).parent / "sql" / f"{name}.sql"

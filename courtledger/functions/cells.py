@@ -43,7 +43,7 @@ def unless_marker_sql(cell: str) -> str:
 
     It is SQL text so that a whole wide table is cleaned by one ``selectExpr`` call.
     """
-    return f"CASE WHEN {cell} NOT IN ({_MARKER_LIST}) THEN {cell} END"
+    return f"if({cell} IN ({_MARKER_LIST}), NULL, {cell})"
 
 
 def unless_nan(cell: Column | str) -> Column:

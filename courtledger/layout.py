@@ -2,13 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 TOURS = ("wta", "atp")
 SIDES = ("winner", "loser")
 
 # The sortable column that says which of two rows was offered first.
 ORDER = "offer_order"
+# The table property that overrides a table's natural key once a migration has changed it.
+UNIQUE_KEY = "unique_key"
 
 # The header names of a delivered CSV file, in their usual order.
 TOURNAMENT_COLUMNS = ("tourney_id", "tourney_name", "surface", "draw_size", "tourney_level", "tourney_date")
@@ -42,7 +44,7 @@ REQUIRED_COLUMNS = tuple(dict.fromkeys(TOURNAMENT_COLUMNS + PLAYER_COLUMNS + MAT
 MATCH_IDENTITY = ("tour", "tourney_id", "match_num")
 NAMED_MATCH = ("tourney_id", "winner_name", "loser_name")
 
-TEXT, INT, LONG, DATE = StringType(), IntegerType(), LongType(), DateType()
+TEXT, INT, LONG, DOUBLE, DATE = StringType(), IntegerType(), LongType(), DoubleType(), DateType()
 
 
 def schema_of(**types: DataType) -> StructType:

@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from courtledger.operators.joins import lookup, lookup_all
 from courtledger.operators.lineage import materialize, stage
 
-# No chain of 64-bit ids outlasts this many doublings unless it is a cycle.
-_MAX_DOUBLINGS = 62
-
 
 def roots(links: DataFrame) -> DataFrame:
     """For each ``node`` with a ``parent`` in a forest, its ``root`` and the ``hops`` that lead there.
@@ -16,10 +13,11 @@ def roots(links: DataFrame) -> DataFrame:
     Every pass replaces a node's pointer by that of its target, which doubles the distance covered.
     """
     pointers = stage(links.selectExpr("node", "parent AS root", "1L AS hops", "false AS settled"))
-    for _ in range(_MAX_DOUBLINGS):
-        travelling = pointers.where(~F.col("settled"))
-        if travelling.isEmpty():
-            return pointers.drop("settled")
+    unsettled_before = None
+    while unsettled := (travelling := pointers.where(~F.col("settled"))).count():
+        if unsettled == unsettled_before:
+            raise ValueError("The links form a cycle")
+        unsettled_before = unsettled
         targets = pointers.selectExpr("node AS root", "struct(root, hops, settled) AS onward")
         jumped = lookup(travelling, targets, "root").selectExpr(
             "node",
@@ -28,7 +26,7 @@ def roots(links: DataFrame) -> DataFrame:
             "coalesce(onward.settled, true) AS settled",
         )
         pointers = stage(pointers.where("settled").union(jumped))
-    raise ValueError("The links form a cycle")
+    return pointers.drop("settled")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ a join to an aggregate. These joins find the hot keys themselves and salt only t
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.session import shuffle_partitions
+
 # A key outside the heaviest 1,000 holds under 0.1% of the rows, and is joined without a salt.
 _SALTED_KEYS = 1000
 _HOT_KEY_ROWS = 1000
@@ -23,54 +24,50 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[int, ...]:
-    """The hashes of the heaviest keys. A null key counts too, as an outer join sends it to one task."""
-    sizes = rows.groupBy(F.xxhash64(*on).alias("key")).count().where(F.col("count") >= _HOT_KEY_ROWS)
-    return tuple(row.key for row in sizes.orderBy(F.desc("count")).take(_SALTED_KEYS))
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """How to join on one key. Loops decide it once and reuse it for tables of the same shape."""
-
-    on: tuple[str, ...]
-    broadcast: bool = False
-    hot: tuple[int, ...] = ()
-
-    @classmethod
-    def between(cls, rows: DataFrame, table: DataFrame, on: Sequence[str] | str) -> "Lookup":
-        """Broadcast the table if it is small enough; otherwise shuffle, salting the hot keys of ``rows``."""
-        key = (on,) if isinstance(on, str) else tuple(on)
-        return cls(key, broadcast=True) if fits_broadcast(table) else cls(key, hot=hot_keys(rows, key))
-
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        """The same rows as ``rows.join(table, on, how)``."""
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"A lookup cannot be a {how} join")
-        if self.broadcast:
-            return rows.join(F.broadcast(table), list(self.on), how)
-        if not self.hot:
-            return rows.join(table, list(self.on), how)
-
-        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        types = dict(rows.dtypes)
-        key = ", ".join(f"try_cast(`{name}` AS {types[name]})" for name in self.on)
-        is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hot)})")
-        # The salt comes from the row's content, so a retried task sends each row to the same place.
-        own_slice = F.pmod(F.xxhash64(*rows.columns), F.lit(slices)).cast("int")
-        every_slice = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
-        salted = rows.withColumn(_SALT, F.when(is_hot, own_slice).otherwise(0))
-        copied = table.withColumn(_SALT, F.explode(every_slice))
-        return salted.join(copied, [*self.on, _SALT], how).drop(_SALT)
+    """The hashes of the keys that would fill over half a shuffle partition on their own.
+
+    A null key counts too, as an outer join sends all its rows to one task.
+    """
+    sizes = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+    heaviest = dict(sizes.where(F.col("count") >= _HOT_KEY_ROWS).orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
+    fair_share = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return tuple(key for key, size in heaviest.items() if size > fair_share / 2)
+
+
+def has_hash_in(key_sql: str, hashes: Sequence[int]) -> Column:
+    """Whether a key, given as comma-separated SQL expressions, is one that ``hot_keys`` found."""
+    return F.expr(f"xxhash64({key_sql}) IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
-    """Join possibly skewed rows to a table that has few rows per key."""
-    return Lookup.between(rows, table, on).join(rows, table, how)
+    """The same rows as ``rows.join(table, on, how)``, for a table that has few rows per key.
+
+    A table within the broadcast threshold is broadcast. Otherwise both sides are shuffled, with each hot key
+    of ``rows`` spread over all partitions.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be a {how} join")
+    return _joined(rows, table, on, how, rows)
 
 
 def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str] | str]) -> DataFrame:
     """Left-join several ``(table, key)`` pairs, finding hot keys without rerunning the earlier joins."""
     joined = rows
     for table, on in tables:
-        joined = Lookup.between(rows, table, on).join(joined, table)
+        joined = _joined(joined, table, on, "left", rows)
     return joined
+
+
+def _joined(rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str, keys_from: DataFrame) -> DataFrame:
+    key = [on] if isinstance(on, str) else list(on)
+    hot = () if fits_broadcast(table) else hot_keys(keys_from, key)
+    if not hot:
+        return rows.join(table, key, how)
+
+    slices, types = shuffle_partitions(rows.sparkSession), dict(rows.dtypes)
+    is_hot = has_hash_in(", ".join(f"try_cast(`{name}` AS {types[name]})" for name in key), hot)
+    # The salt comes from the row's content, so a retried task sends each row to the same place.
+    own_slice = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), slices).cast("int")).otherwise(0)
+    every_slice = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
+    salted = rows.withColumn(_SALT, own_slice).join(table.withColumn(_SALT, every_slice), [*key, _SALT], how)
+    return salted.drop(_SALT)

@@ -21,16 +21,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write rows to a scratch Parquet table and read them back.
+def stage(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+    """Write rows to a scratch Parquet table and read them back, optionally ``into`` another session.
 
     This costs a little more than a checkpoint, but readers can skip columns and row groups, and joins are
     planned on the table's real size instead of an estimate that compounds from one iteration to the next.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    folder = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (into or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -6,13 +6,13 @@ One value that should be an integer and is not, on a row to be inserted, rejects
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.cells import compact_date, integer, written_date
-from courtledger.layout import DATE, INT, ORDER, TEXT, TableSpec
+from courtledger.layout import DATE, INT, ORDER, TEXT, UNIQUE_KEY, TableSpec
 from courtledger.operators.columns import all_filled, nans_to_null, pad_columns, require_columns, union_all
 from courtledger.operators.lineage import materialize
 from courtledger.operators.ordering import numbered
@@ -83,6 +83,8 @@ def load(offered: DataFrame, table: Table, spec: TableSpec, order: str = ORDER)
 
 def prepare_load(offered: DataFrame, table: Table, spec: TableSpec, order: str = ORDER) -> PreparedLoad:
     """Work out and validate what ``load`` would insert."""
+    if recorded_key := table.properties.get(UNIQUE_KEY):
+        spec = replace(spec, key=tuple(recorded_key), not_null=tuple(spec.required))
     stored = table.read()
     firsts = first_valid_rows(conform(offered, spec, order), spec, order)
     stored_keys = stored.select(*spec.key).distinct().withColumn("_stored", F.lit(True))

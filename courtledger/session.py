@@ -18,3 +18,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("courtledger").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for some settings, so that the caller's own are never changed."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**inherited, **settings}.items():
+        session.conf.set(name, value)
+    return session

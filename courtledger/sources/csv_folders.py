@@ -15,7 +15,7 @@ from courtledger.functions.cells import unless_marker_sql
 from courtledger.layout import CSV_HEADERS, TOURS
 from courtledger.operators.joins import lookup
 from courtledger.sources.csv_splits import records_of_splits
-from courtledger.sources.storage import Location
+from courtledger.sources.storage import Location, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,8 @@ class CsvFolders:
         )
 
     def _scan(self, **options) -> DataFrame:
-        return self.spark.read.text([folder.url for folder in self._folders], **LISTING_OPTIONS, **options)
+        paths = [literal_path(folder.url) for folder in self._folders]
+        return self.spark.read.text(paths, **LISTING_OPTIONS, **options)
 
 
 def _relative_path() -> Column:

@@ -6,19 +6,9 @@ Each table is ``<name>.parquet`` in the folder and is read with a fixed schema.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructType, TimestampNTZType
-
-from courtledger.layout import (
-    FEED_COLUMNS,
-    INT,
-    LONG,
-    MATCHES,
-    TABLES,
-    TEXT,
-    TOURS,
-    TableSpec,
-    schema_of,
-)
+from pyspark.sql.types import StructType, TimestampNTZType
+
+from courtledger.layout import DOUBLE, FEED_COLUMNS, INT, LONG, MATCHES, TABLES, TEXT, TOURS, TableSpec, schema_of
 from courtledger.sources.csv_folders import unpack_files
 from courtledger.sources.feed import as_feed
 from courtledger.sources.storage import scratch_folder
@@ -38,7 +28,7 @@ SCHEMAS = {
         tourney_id=TEXT,
         tourney_name=TEXT,
         surface=TEXT,
-        draw_size=DoubleType(),
+        draw_size=DOUBLE,
         tourney_date=LONG,
         tourney_start_date=TEXT,
     ),

@@ -1,6 +1,7 @@
 """Folders and small files on any Hadoop file system, and scratch space that all executors share."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import threading
@@ -41,12 +42,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def literal_path(path: str) -> str:
+    """A path escaped for Spark's readers, which would take brackets and stars in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
 
@@ -79,7 +86,7 @@ class Location:
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
-        found = self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        found = self._system.globStatus(self._hadoop_path(f"{literal_path(self.url)}/{pattern}"))
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtledger.operators.columns import pad_columns
-from courtledger.sources.storage import Location
+from courtledger.sources.storage import Location, literal_path
 
 _DATA = "data/batch="
 
@@ -114,7 +114,7 @@ class VersionedTable:
         if self.partition_by:
             reader = reader.option("basePath", f"{self.path}/data")
         paths = [f"{self.path}/{folder}" if folder.startswith(_DATA) else folder for folder in folders]
-        rows = reader.load(paths)
+        rows = reader.load([literal_path(path) for path in paths])
         return rows.select(*self.schema.fieldNames()) if self.partition_by else rows
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
@@ -126,7 +126,7 @@ class VersionedTable:
         arranged.write.save(target, self.file_format, partitionBy=list(partition_by), **self.write_options)
         if not partition_by:
             return [batch]
-        files = self.spark.read.format(self.file_format).schema(rows.schema).load(target).inputFiles()
+        files = self.spark.read.format(self.file_format).schema(rows.schema).load(literal_path(target)).inputFiles()
         return sorted({batch + unquote(file).partition(batch)[2].rpartition("/")[0] for file in files})
 
     def _commit(

@@ -1,5 +1,6 @@
 """What the loads need of a warehouse, and the warehouse that is kept in Parquet folders."""
 
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from courtledger.sources.tables import VersionedTable
 
 
 class Table(Protocol):
+    properties: Mapping[str, object]
+
     def create(self) -> None:
         """Create the table if it is absent."""
 

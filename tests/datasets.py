@@ -67,6 +67,35 @@ def file(path: str, lines: list[dict], headers=CSV_HEADERS) -> dict:
     return {"file_path": path, "modified_at": datetime(2020, 1, 1), "file_text": csv_text(lines, headers)}
 
 
+def lay_out(root: Path, texts: dict[str, str]) -> str:
+    """Write texts to their relative paths under ``root``."""
+    for path, text in texts.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(text.encode())
+    return str(root)
+
+
+def worked_feed(changed_line: int | None = None, **changes: str) -> list[dict]:
+    """Seven lines with a repeat, a rematch, namesakes, missing keys and an id that both tours use."""
+    alpha = ("wta", "T1", "Alpha", "Hard", "32", "20230102")
+    rows = [
+        (*alpha, "Ana", None, "FRA", "Bo", "170", "ESP", "6-1 6-1"),
+        (*alpha, "Ana", None, "FRA", "Bo", "170", "ESP", "6-1 6-1"),
+        (*alpha, "Ana", "180", "FRA", "Bo", "170", "ESP", "7-5 7-5"),
+        (*alpha, "Bo", "171", "ESP", "Ana", "180", "FRA", "6-4 6-4"),
+        ("wta", "T2", None, "Clay", "16", "20230206", "Cy", "165", "USA", "Bo", "170", "ESP", "6-0 6-0"),
+        ("atp", "T1", "Beta", "Grass", "64", "20230109", "Cy", "190", "AUS", "Di", "185", None, "6-3 6-3"),
+        ("atp", None, "Gamma", "Hard", "32", "20230306", "Ed", "188", "GER", "Cy", "190", "AUS", "6-2 6-2"),
+    ]
+    players = [f"{side}_{name}" for side in SIDES for name in ("name", "ht", "ioc")]
+    names = ("tour", "tourney_id", "tourney_name", "surface", "draw_size", "tourney_date", *players, "score")
+    shared = {"file_name": "a.csv", "tourney_level": "A", "winner_hand": "R", "loser_hand": "R"}
+    return [
+        {"line_id": number, **shared, **dict(zip(names, row)), **(changes if number == changed_line else {})}
+        for number, row in enumerate(rows, 1)
+    ]
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """All nine tables, small and as dirty as they can be without a feed load being rejected.
 
