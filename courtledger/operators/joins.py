@@ -14,6 +14,8 @@ from courtledger.session import shuffle_partitions
 # A key outside the heaviest 1,000 holds under 0.1% of the rows, and is joined without a salt.
 _SALTED_KEYS = 1000
 _HOT_KEY_ROWS = 1000
+# Slices land in partitions by hash, so it takes several per partition to fill them evenly.
+SLICES_PER_PARTITION = 4
 _SALT = "_salt"
 
 
@@ -64,7 +66,7 @@ def _joined(rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str
     if not hot:
         return rows.join(table, key, how)
 
-    slices, types = shuffle_partitions(rows.sparkSession), dict(rows.dtypes)
+    slices, types = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), dict(rows.dtypes)
     is_hot = has_hash_in(", ".join(f"try_cast(`{name}` AS {types[name]})" for name in key), hot)
     # The salt comes from the row's content, so a retried task sends each row to the same place.
     own_slice = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), slices).cast("int")).otherwise(0)

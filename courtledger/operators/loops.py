@@ -7,7 +7,7 @@ runs in a session without adaptive execution, which would forget how a checkpoin
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import has_hash_in, hot_keys
+from courtledger.operators.joins import SLICES_PER_PARTITION, has_hash_in, hot_keys
 from courtledger.operators.lineage import materialize, stage
 from courtledger.session import shuffle_partitions, sibling_session
 
@@ -35,8 +35,9 @@ class MessageLoop:
     def __init__(self, edges: DataFrame, edges_per_step: int):
         self._home = edges.sparkSession
         wanted = max(_MIN_PARTITIONS, edges_per_step // _EDGES_PER_PARTITION)
-        self._partitions = min(wanted, shuffle_partitions(self._home))
-        self._session = sibling_session(self._home, {**_SETTINGS, "spark.sql.shuffle.partitions": self._partitions})
+        partitions = min(wanted, shuffle_partitions(self._home))
+        self._session = sibling_session(self._home, {**_SETTINGS, "spark.sql.shuffle.partitions": partitions})
+        self._slices = SLICES_PER_PARTITION * partitions
         self._hot = hot_keys(edges.selectExpr("explode(array(sender, receiver)) AS node"), ["node"])
         self._key = ["node", "slice"] if self._hot else ["node"]
         self._edges = stage(edges, self._session)
@@ -46,7 +47,7 @@ class MessageLoop:
         """The edges that meet a condition, placed beside their senders' state."""
         placed = self._edges.where(condition)
         if self._hot:
-            share = F.pmod(F.xxhash64(*placed.columns), self._partitions).cast("int")
+            share = F.pmod(F.xxhash64(*placed.columns), self._slices).cast("int")
             ends = {"slice": "sender", "receiver_slice": "receiver"}
             placed = placed.withColumns({name: self._if_hot(end, share) for name, end in ends.items()})
         return materialize(placed.withColumnRenamed("sender", "node").repartition(*self._key))
@@ -55,7 +56,7 @@ class MessageLoop:
         """Bring a first state into the loop."""
         state = stage(state, self._session)
         if self._hot:
-            last = self._if_hot("node", F.lit(self._partitions - 1))
+            last = self._if_hot("node", F.lit(self._slices - 1))
             state = state.withColumn("slice", F.explode(F.sequence(F.lit(0), last)))
         return state.repartition(*self._key)
 

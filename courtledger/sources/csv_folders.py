@@ -6,6 +6,8 @@ that is read in splits by many tasks; see ``csv_splits``.
 
 import logging
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ log = logging.getLogger(__name__)
 
 WHOLE_FILE_BYTES = 32 << 20
 # Listing recursively turns off partition discovery, which a subfolder named like "year=2020" would trigger.
-LISTING_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_LISTING_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+# Spark ignores files a week older than the newest one seen, but a late delivery may keep its old timestamp.
+_REMEMBER_FILES_FOR = "36500d"
 
 
 class CsvFolders:
@@ -53,13 +57,17 @@ class CsvFolders:
             if hidden := folder.last_name("[_.]*.csv"):
                 log.warning("Skipping hidden files in %s, such as %s", folder.url, hidden)
 
-    def is_direct_child(self) -> Column:
-        """A filter on a file scan that leaves out subfolders before any file is opened."""
-        path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-        direct = F.lit(False)
-        for folder in self._folders:
-            direct |= path.endswith(F.concat(F.lit(f"{folder.encoded_path}/"), name))
-        return direct
+    def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
+        """A stream of the ``file_path`` of each file that lands. A tour's folder need not exist yet."""
+        listing = self.spark.readStream.load(
+            f"{literal_path(self.root)}/{{{','.join(map(literal_path, self.tours))}}}",
+            "binaryFile",
+            "path string, modificationTime timestamp, length long, content binary",
+            maxFilesPerTrigger=files_per_batch,
+            maxFileAge=_REMEMBER_FILES_FOR,
+            **_LISTING_OPTIONS,
+        )
+        return listing.where(self._is_direct_child()).select("_metadata.file_path")
 
     def read(self, headers: Sequence[str] = CSV_HEADERS) -> DataFrame:
         """One row per record: ``tour``, ``file_path``, ``record_no`` and a lower-case column per header."""
@@ -70,11 +78,12 @@ class CsvFolders:
         """Like ``read``, with each file's header as its record 0, which shows the columns that it has.
 
         Absent columns, the rest of a short record and missing markers are null. A record longer than its
-        header fails the job. ``files`` limits the scan to these values of ``_metadata.file_path``.
+        header fails the job. ``files`` limits the scan to paths that came from ``arrivals``.
         """
-        chosen = self.is_direct_child()
+        chosen = self._is_direct_child()
         if files is not None:
-            chosen &= F.array_contains(F.split(F.lit(" ".join(files)), " "), F.col("_metadata.file_path"))
+            literals = ", ".join("'" + path.replace("'", "\\'") + "'" for path in files)
+            chosen &= F.expr(f"_metadata.file_path IN ({literals})")
         large = F.col("_metadata.file_size") > self._whole_file_bytes
 
         records = _whole_file_records(self._scan(wholetext=True).where(chosen & ~large), headers)
@@ -95,9 +104,15 @@ class CsvFolders:
             .selectExpr("substring_index(file_path, '/', 1) AS tour", "file_path", "record_no", *values)
         )
 
+    def _is_direct_child(self) -> Column:
+        """A filter on a file scan that leaves out subfolders before any file is opened."""
+        path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+        in_folder = (path.endswith(F.concat(F.lit(f"{folder.encoded_path}/"), name)) for folder in self._folders)
+        return reduce(or_, in_folder)
+
     def _scan(self, **options) -> DataFrame:
-        paths = [literal_path(folder.url) for folder in self._folders]
-        return self.spark.read.text(paths, **LISTING_OPTIONS, **options)
+        paths = [literal_path(folder.url) for folder in self._folders if folder.exists()]
+        return self.spark.read.text(paths, **_LISTING_OPTIONS, **options)
 
 
 def _relative_path() -> Column:

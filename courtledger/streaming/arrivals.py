@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtledger.catalog import job
 from courtledger.layout import CSV_HEADERS, FEED_COLUMNS, LONG, TEXT, schema_of
-from courtledger.sources.csv_folders import LISTING_OPTIONS, CsvFolders
+from courtledger.sources.csv_folders import CsvFolders
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.storage import scratch_folder
 from courtledger.sources.tables import VersionedTable
@@ -15,11 +15,6 @@ from courtledger.streaming.replay import replay_files
 
 LANDING_SCHEMA = schema_of(tour=TEXT, file_path=TEXT, record_no=LONG, **dict.fromkeys(FEED_COLUMNS, TEXT))
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_FILES_PER_BATCH = 10_000
-# Spark ignores files a week older than the newest one seen, but a late delivery may keep its old timestamp.
-_REMEMBER_FILES_FOR = "36500d"
-
 
 def land_new_files(
     folders: CsvFolders, landing: VersionedTable, checkpoint: str, every: str | None = None
@@ -36,15 +31,7 @@ def land_new_files(
             records = folders.read_with_headers(CSV_HEADERS, paths).where(F.col("record_no") > 0)
             landing.append(records, **batch.receipt)
 
-    listing = folders.spark.readStream.load(
-        folders.root,
-        "binaryFile",
-        _LISTING_SCHEMA,
-        maxFilesPerTrigger=_FILES_PER_BATCH,
-        maxFileAge=_REMEMBER_FILES_FOR,
-        **LISTING_OPTIONS,
-    )
-    return start_stream(listing.where(folders.is_direct_child()).select("_metadata.file_path"), checkpoint, land, every)
+    return start_stream(folders.arrivals(), checkpoint, land, every)
 
 
 @job
