@@ -73,7 +73,10 @@ class VersionedTable:
     def replace_partitions(
         self, rows: DataFrame, by: Sequence[str], keep: Callable[[dict[str, str]], bool] = lambda _: False
     ) -> None:
-        """Write rows in one folder per value of ``by``, keeping the old partitions that ``keep`` accepts."""
+        """Write rows in one folder per value of ``by``, keeping the old partitions that ``keep`` accepts.
+
+        The first column should identify a row, as large partitions are split on it.
+        """
         kept = [folder for folder in self.folders if keep(_partition_values(folder))]
         self._commit(kept + self._write(rows, by), rows.schema, {}, by)
 
@@ -121,8 +124,8 @@ class VersionedTable:
         """Write rows where no reader looks yet, and return the new folders."""
         batch = f"{_DATA}b{uuid.uuid4().hex}"
         target = f"{self.path}/{batch}"
-        # Rebalancing gathers each partition into few files, and splits one that is too large for a task.
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+        # Even ranges gather each partition into few files, and split one that holds much of the table.
+        arranged = rows.repartitionByRange(*partition_by, rows.columns[0]) if partition_by else rows
         arranged.write.save(target, self.file_format, partitionBy=list(partition_by), **self.write_options)
         if not partition_by:
             return [batch]

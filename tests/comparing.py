@@ -36,6 +36,17 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def assert_scalable(frame: DataFrame) -> None:
+    """Require a plan without cross joins, forced broadcasts or a window over a whole table."""
+    plan = physical_plan(frame)
+    assert not re.search("CartesianProduct|Broadcast", plan), plan
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) NULLS)", plan), plan
+
+
 def assert_equals_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     """Require the same column names, types and rows, in any order."""
     with connect(data_dir) as connection:

@@ -4,10 +4,12 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from courtledger.layout import TOURS
 from courtledger.operators import joins
 from courtledger.session import build_session
+from tests.comparing import assert_scalable
 from tests.datasets import file, odd_tables, write_dataset
 
 
@@ -44,7 +46,13 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, several blocks and salted keys."""
+    """Make small tables take the paths of large ones: no broadcasts, several blocks and salted keys.
+
+    The plan of every intermediate result that is checkpointed or written is vetted on the way.
+    """
+    checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: assert_scalable(rows) or checkpoint(rows))
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: assert_scalable(rows) or write(rows)))
     monkeypatch.setattr(joins, "_HOT_KEY_ROWS", 3)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, settings):

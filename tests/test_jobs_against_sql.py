@@ -4,7 +4,7 @@ import pytest
 
 from courtledger.catalog import all_jobs
 from courtledger.expected import expected_sql
-from tests.comparing import assert_equals_sql
+from tests.comparing import assert_equals_sql, assert_scalable
 
 STATED = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 UNSTATED = {name: job for name, job in all_jobs().items() if name not in STATED}
@@ -17,7 +17,9 @@ def test_on_sample_data(spark, small_data, job):
 
 @pytest.mark.parametrize("job", STATED.values(), ids=STATED)
 def test_on_odd_rows_without_broadcasts(spark, odd_data, as_if_large, job):
-    assert_equals_sql(job(spark, odd_data), odd_data, expected_sql(job))
+    result = job(spark, odd_data)
+    assert_scalable(result)
+    assert_equals_sql(result, odd_data, expected_sql(job))
 
 
 @pytest.mark.parametrize("job", STATED.values(), ids=STATED)
