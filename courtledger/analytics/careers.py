@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtledger.catalog import job
 from courtledger.operators.columns import all_filled
 from courtledger.operators.graph import components, roots
-from courtledger.operators.joins import lookup
+from courtledger.operators.joins import lookup, never_broadcast
 from courtledger.operators.lineage import materialize, stage
 from courtledger.operators.ordering import runs, with_next
 from courtledger.sources.dataset import Dataset
@@ -15,7 +15,8 @@ from courtledger.sources.feed import appearances, play_order, results
 
 def streaks(feed: DataFrame) -> DataFrame:
     """Each player's earliest longest run of wins, and their current run, negative if it is of losses."""
-    played = appearances(results(feed).withColumn("played", play_order()), ["played"], source_id="{side}_id")
+    dated = materialize(results(feed).select("winner_id", "loser_id", play_order().alias("played")))
+    played = appearances(dated, ["played"], source_id="{side}_id")
     merit = F.struct("length", (-F.col("run_no")).alias("earliness"), "run_from", "run_to")
     longest = F.max(F.when(F.col("won"), merit))
     return (
@@ -33,7 +34,8 @@ def streaks(feed: DataFrame) -> DataFrame:
 
 def country_spells(feed: DataFrame) -> DataFrame:
     """Each player's spells under one country. A spell is valid until the next one starts."""
-    dated = results(feed, ["winner_ioc", "loser_ioc"]).withColumn("played", play_order())
+    sides = ["winner_id", "winner_ioc", "loser_id", "loser_ioc"]
+    dated = materialize(results(feed, sides).select(*sides, play_order().alias("played")))
     played = appearances(dated, ["played"], source_id="{side}_id", ioc="{side}_ioc").where("ioc IS NOT NULL")
     spells = materialize(runs(played, "source_id", ["played"], "ioc", "played.day"))
     successors = spells.selectExpr("source_id", "run_no - 1 AS run_no", "run_from AS valid_to").where("run_no > 0")
@@ -44,18 +46,19 @@ def country_spells(feed: DataFrame) -> DataFrame:
 
 def draw_trees(feed: DataFrame) -> DataFrame:
     """Link each knockout result to its winner's next one in the tournament, and follow the links to the end."""
-    knockouts = stage(results(feed, ["round"]).where("round <> 'RR'").withColumn("played", play_order()))
-    entrant = ("tour", "tourney_id", "source_id")
-    played = appearances(knockouts, ["tour", "tourney_id", "played", "line_id"], source_id="{side}_id")
-    links = materialize(
-        with_next(played, entrant, ["played"], "line_id", "next_line_id").where("won").select("line_id", "next_line_id")
+    knockouts = results(feed, ["round"]).where("round <> 'RR'").withColumn("played", play_order())
+    knockouts = materialize(knockouts.selectExpr("tour", "winner_id", "loser_id", "round = 'F' AS is_final", "played.*"))
+    order = ["day", "match_no", "line_id"]
+    played = appearances(knockouts, ["tour", "tourney_id", *order], source_id="{side}_id")
+    followed = with_next(played, ["tour", "tourney_id", "source_id"], order, "line_id", "next_line_id")
+    links = materialize(followed.where("won").select("line_id", "next_line_id"))
+
+    paths = roots(links.dropna().toDF("node", "parent")).withColumnRenamed("node", "line_id")
+    traced = links.join(never_broadcast(paths), "line_id", "left").selectExpr(
+        *links.columns, "coalesce(root, line_id) AS root_line_id", "int(coalesce(hops, 0)) AS hops"
     )
-    paths = roots(links.selectExpr("line_id AS node", "next_line_id AS parent").where("parent IS NOT NULL"))
-    traced = links.join(paths.withColumnRenamed("node", "line_id"), "line_id", "left").selectExpr(
-        "line_id", "next_line_id", "coalesce(root, line_id) AS root_line_id", "int(coalesce(hops, 0)) AS hops"
-    )
-    ends = knockouts.selectExpr("line_id AS root_line_id", "winner_id AS root_winner_id", "round = 'F' AS reaches_final")
-    return lookup(traced, ends, "root_line_id").select(*traced.columns, "root_winner_id", "reaches_final")
+    ends = knockouts.selectExpr("line_id AS root_line_id", "winner_id AS root_winner_id", "is_final AS reaches_final")
+    return lookup(traced, never_broadcast(ends), "root_line_id").select(*traced.columns, *ends.columns[1:])
 
 
 def linked_identities(feed: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32
     """
     meetings = materialize(
         appearances(results(feed), ["day"], receiver="{side}_id", sender="{other}_id")
-        .groupBy(F.date_format("day", "yyyy-MM").alias("month"), "sender", "receiver")
+        .groupBy(F.col("day").cast("string").substr(1, len("YYYY-MM")).alias("month"), "sender", "receiver")
         .agg(*wins_and_losses())
     )
     # One row per calendar month, of which a compact date can name some 7,000.

@@ -1,18 +1,15 @@
-"""What was known of both players before each match. Results of the same day never count.
-
-Histories are summed per day first. The calendar then bounds every window and every list, however many
-matches a player or a pair has.
-"""
+"""What was known of both players before each match. Results of the same day never count."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.catalog import job
 from courtledger.operators.graph import triangles
-from courtledger.operators.joins import lookup, lookup_all
+from courtledger.operators.joins import lookup, lookup_all, never_broadcast
 from courtledger.operators.lineage import materialize, stage
+from courtledger.operators.skew import per_key
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances, results, side_name
 
@@ -23,35 +20,47 @@ _TALLIES = ("matches", "wins")
 _FORM_COUNTS = [f"{scope}_{tally}" for scope in FORM_SCOPES for tally in _TALLIES]
 
 
+def _histories() -> dict[tuple[str, ...], list[str]]:
+    """The form columns, as SQL windows over rows with a ``day``, ``matches`` and ``wins``, by window key."""
+    player, on_surface, against = ("source_id",), ("source_id", "surface"), ("source_id", "opponent_id")
+
+    def before(key: Sequence[str], days: int = 1) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING"
+        return f"OVER (PARTITION BY {', '.join(key)} ORDER BY day {frame})"
+
+    def total(tally: str, key: Sequence[str], days: int = 1) -> str:
+        return f"coalesce(sum({tally}) {before(key, days)}, 0)"
+
+    overall = [f"{total(name, player)} AS prior_{name}" for name in _TALLIES]
+    recent = [f"{total(name, player)} - {total(name, player, RECENT_DAYS + 1)} AS recent_{name}" for name in _TALLIES]
+    rested = f"datediff(day, max(day) {before(player)}) AS days_rested"
+    return {
+        player: [*overall, *recent, rested],
+        on_surface: [f"nvl2(surface, {total(name, on_surface)}, 0) AS surface_{name}" for name in _TALLIES],
+        against: [f"{total(name, against)} AS h2h_{name}" for name in _TALLIES],
+    }
+
+
 def with_form(played: DataFrame) -> DataFrame:
     """Add each appearance's earlier matches and wins, and its ``days_rested``.
 
-    The input needs ``source_id``, ``opponent_id``, ``surface``, ``day`` and ``won``, and is read several times.
+    The input needs ``source_id``, ``opponent_id``, ``surface``, ``day`` and ``won``. An ordinary player's
+    windows share one shuffle. A hot player's rows are summed per day first, so the calendar bounds the windows.
     """
+    histories = _histories()
 
-    def daily(*key: str) -> DataFrame:
-        return played.groupBy(*key, "day").agg(F.count("*").alias("matches"), F.count_if("won").alias("wins"))
-
-    def earlier(tally: str, key: Sequence[str], days: int = 1) -> Column:
-        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days} PRECEDING"
-        return F.expr(f"coalesce(sum({tally}) OVER (PARTITION BY {', '.join(key)} ORDER BY day {frame}), 0)")
+    def by_appearance(part: DataFrame) -> DataFrame:
+        tallied = part.repartition("source_id").selectExpr("*", "1 AS matches", "int(won) AS wins")
+        return tallied.selectExpr(*part.columns, *(column for columns in histories.values() for column in columns))
 
-    def history(scope: str, key: Sequence[str], *extra: Column) -> tuple[DataFrame, list[str]]:
-        counts = [earlier(tally, key).alias(f"{scope}_{tally}") for tally in _TALLIES]
-        return daily(*key).select(*key, "day", *counts, *extra), [*key, "day"]
+    def by_day(part: DataFrame) -> DataFrame:
+        tables = []
+        for key, columns in histories.items():
+            daily = part.groupBy(*key, "day").agg(F.count("*").alias("matches"), F.count_if("won").alias("wins"))
+            tables.append((daily.selectExpr(*key, "day", *columns), [*key, "day"]))
+        return lookup_all(part, *tables).fillna(0, _FORM_COUNTS)
 
-    player = ["source_id"]
-    recent = [
-        (earlier(tally, player) - earlier(tally, player, RECENT_DAYS + 1)).alias(f"recent_{tally}")
-        for tally in _TALLIES
-    ]
-    rested = F.datediff("day", F.lag("day").over(Window.partitionBy(*player).orderBy("day")))
-    return lookup_all(
-        played,
-        history("prior", player, *recent, rested.alias("days_rested")),
-        history("surface", [*player, "surface"]),
-        history("h2h", [*player, "opponent_id"]),
-    ).fillna(0, _FORM_COUNTS)
+    return per_key(played, ["source_id"], by_appearance, by_day)
 
 
 def form_rows(feed: DataFrame) -> DataFrame:
@@ -83,38 +92,46 @@ def common_opponent_records(feed: DataFrame) -> DataFrame:
     daily = played.groupBy("low", "high", "day").agg(
         F.expr("count_if(low_won) AS low_wins"), F.expr("count_if(NOT low_won) AS high_wins")
     )
-    days = F.collect_list(F.struct("day", "low_wins", "high_wins"))
-    pairs = stage(daily.groupBy("low", "high").agg(days.alias("days")))
+    # The calendar bounds a pair's list of days, however often they meet.
+    days = F.sort_array(F.collect_list(F.struct("day", "low_wins", "high_wins")))
+    totals = _against_third_players(stage(daily.groupBy("low", "high").agg(days.alias("days"))))
+    oriented = [
+        f"coalesce(if(low_won, {own}_{outcome}, {other}_{outcome}), 0) AS {side}_{outcome}"
+        for side, own, other in (("winner", "low", "high"), ("loser", "high", "low"))
+        for outcome in ("wins", "losses")
+    ]
+    compared = lookup(played, never_broadcast(totals), ["low", "high", "day"])
+    return compared.selectExpr("line_id", "coalesce(shared, 0) AS shared_opponents", *oriented)
 
-    corners = triangles(pairs.selectExpr("low AS one", "high AS other"))
+
+def _against_third_players(pairs: DataFrame) -> DataFrame:
+    """Per pair and day of meeting, how many opponents they ``shared`` before it, and each one's record."""
     sides = {"ab": ("a", "b"), "ac": ("a", "c"), "bc": ("b", "c")}
-    histories = lookup_all(corners, *((pairs.toDF(*ends, name), ends) for name, ends in sides.items()))
-    # As a < b < c, each corner's own wins are the low or the high wins of its pair with the third corner.
-    roles = histories.selectExpr(
-        "stack(3, a, b, ab, ac, true, bc, true, a, c, ac, ab, true, bc, false, b, c, bc, ab, false, ac, false)"
-        " AS (low, high, meetings, low_days, low_is_low, high_days, high_is_low)"
+    corners = triangles(pairs.selectExpr("low AS one", "high AS other"))
+    # Each side of a triangle is the pair in turn. As a < b < c, the flags say whether a player of the pair is
+    # also the lower one against the third corner, and so which of the two counts of a day are their wins.
+    roles = (
+        "stack(3,"
+        " a, b, ab, ac, true, bc, true,"
+        " a, c, ac, ab, true, bc, false,"
+        " b, c, bc, ab, false, ac, false"
+        ") AS (low, high, meetings, low_days, low_is_lower, high_days, high_is_lower)"
     )
-
-    def earlier(player: str, outcome: str) -> Column:
-        own, other = ("low_wins", "high_wins") if outcome == "wins" else ("high_wins", "low_wins")
-        count = f"if(met.day >= day, 0, if({player}_is_low, met.{own}, met.{other}))"
-        return F.expr(f"aggregate({player}_days, 0L, (total, met) -> total + {count})")
-
-    records = {f"{player}_{outcome}": earlier(player, outcome) for player in ("low", "high") for outcome in ("wins", "losses")}
-    both_met = F.expr("low_wins + low_losses > 0 AND high_wins + high_losses > 0")
-    totals = (
-        roles.withColumn("day", F.explode("meetings.day"))
-        .where("array_min(low_days.day) < day AND array_min(high_days.day) < day")
-        .withColumns(records)
+    records = [
+        F.expr(f"sum(if({whose}, if({player}_is_lower, met.{own}, met.{other}), 0)) AS {player}_{outcome}")
+        for player, whose in (("low", "place < low_count"), ("high", "place >= low_count"))
+        for outcome, own, other in (("wins", "low_wins", "high_wins"), ("losses", "high_wins", "low_wins"))
+    ]
+    return (
+        lookup_all(corners, *((pairs.toDF(*ends, name), ends) for name, ends in sides.items()))
+        .selectExpr(roles)
+        .selectExpr("*", "size(low_days) AS low_count", "explode(meetings.day) AS day")
+        .where("low_days[0].day < day AND high_days[0].day < day")
+        .selectExpr("*", "posexplode(concat(low_days, high_days)) AS (place, met)")
+        .where("met.day < day")
         .groupBy("low", "high", "day")
-        .agg(F.count_if(both_met).alias("shared_opponents"), *(F.sum(name).alias(name) for name in records))
+        .agg(F.expr("count_if(place = 0) AS shared"), *records)
     )
-    oriented = [
-        f"if(low_won, {own}_{outcome}, {other}_{outcome}) AS {side}_{outcome}"
-        for side, own, other in (("winner", "low", "high"), ("loser", "high", "low"))
-        for outcome in ("wins", "losses")
-    ]
-    return lookup(played, totals, ["low", "high", "day"]).selectExpr("line_id", "shared_opponents", *oriented).fillna(0)
 
 
 @job

@@ -14,6 +14,7 @@ log = logging.getLogger(__name__)
 
 # Just enough of a ridge to keep the normal equations solvable when features are constant or collinear.
 _RIDGE = 1e-3
+_ROWS_PER_PARTITION = 40_000
 
 
 def feature_array(features: Iterable[Column]) -> Column:
@@ -26,6 +27,11 @@ def as_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
+def for_training(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows as vectors in no more partitions than they fill, as a solver passes over them often."""
+    return as_vectors(rows).coalesce(count // _ROWS_PER_PARTITION + 1)
+
+
 def row_use(known: str, held_out: Column) -> Column:
     """``fill`` where the value is unknown, else ``test`` or ``train``."""
     return F.when(F.col(known).isNull(), "fill").when(held_out, "test").otherwise("train").alias("row_use")

@@ -5,6 +5,7 @@ second's and the model has no intercept, so a forecast cannot tell which side of
 """
 
 import logging
+import math
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from courtledger.analytics.form import FORM_SCOPES, with_form
 from courtledger.catalog import job
 from courtledger.functions.cells import decimal_number, integer, positive_integer, whole_number
-from courtledger.models.regression import as_vectors, feature_array
+from courtledger.layout import MATCH_IDENTITY, SIDES
+from courtledger.models.regression import feature_array, for_training
 from courtledger.operators.lineage import concurrently, materialize
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances, results
@@ -24,6 +26,13 @@ log = logging.getLogger(__name__)
 
 FORECAST_FROM = "2023-01-01"
 
+_PLAYER_CELLS = {
+    "rank": integer,
+    "rank_points": whole_number,
+    "seed": positive_integer,
+    "entry": F.isnotnull,
+    "age": decimal_number,
+}
 # Imagined wins and losses that draw a short record towards even.
 _PRIOR_RESULTS = 2
 # The weight of the ridge penalty, in matches, so that it fades as the training data grows.
@@ -34,7 +43,7 @@ _MAX_LOG_ODDS = 7.0
 def _player_values() -> list[Column]:
     """What speaks for one player before a match. Null where it is not known."""
     rank = F.when(F.col("rank") > 0, F.col("rank"))
-    age = F.when(decimal_number("age").between(10, 60), decimal_number("age"))
+    age = F.when(F.col("age").between(10, 60), F.col("age"))
     records = [
         F.expr(f"ln(({scope}_wins + {_PRIOR_RESULTS}) / ({scope}_matches - {scope}_wins + {_PRIOR_RESULTS}))")
         for scope in FORM_SCOPES
@@ -42,9 +51,9 @@ def _player_values() -> list[Column]:
     return [
         F.log(rank),
         rank.isNull(),
-        F.log1p(whole_number("rank_points")),
-        positive_integer("seed").isNotNull(),
-        F.col("entry").isNotNull(),
+        F.log1p("rank_points"),
+        F.isnotnull("seed"),
+        F.col("entry"),
         age,
         (age - 26) ** 2,
         F.log1p("prior_matches"),
@@ -55,30 +64,29 @@ def _player_values() -> list[Column]:
 
 def match_features(feed: DataFrame) -> DataFrame:
     """One row per result: its day, both players and their ranks, ``first_won`` and the ``features``."""
-    own = {name: f"{{side}}_{name}" for name in ("rank", "rank_points", "seed", "entry", "age")}
-    columns = [template.format(side=side) for template in own.values() for side in ("winner", "loser")]
-    played = appearances(
-        materialize(results(feed, ["surface", *columns])),
-        ["line_id", "day", "surface"],
-        source_id="{side}_id",
-        opponent_id="{other}_id",
-        **own,
+    cells = {f"{side}_{name}": read for name, read in _PLAYER_CELLS.items() for side in SIDES}
+    typed = results(feed, ["surface", *cells]).withColumns({name: read(name) for name, read in cells.items()})
+    sides = with_form(
+        appearances(
+            materialize(typed.drop(*MATCH_IDENTITY)),
+            ["line_id", "day", "surface"],
+            source_id="{side}_id",
+            opponent_id="{other}_id",
+            **{name: f"{{side}}_{name}" for name in _PLAYER_CELLS},
+        )
     )
-    values = {f"value_{index}": value.cast("double") for index, value in enumerate(_player_values())}
-    sides = with_form(played).withColumn("rank", integer("rank")).withColumns(values)
-
-    def first(name: str) -> Column:
-        return F.expr(f"max({name}) FILTER (WHERE source_id < opponent_id)")
+    is_first, pair = F.col("source_id") < F.col("opponent_id"), ("source_id", "opponent_id")
 
-    def second(name: str) -> Column:
-        return F.expr(f"max({name}) FILTER (WHERE source_id > opponent_id)")
+    def difference(value: Column) -> Column:
+        """The first player's value minus the second's, or 0 unless both are known: NaN outlives the sum."""
+        signed = F.coalesce(value.cast("double"), F.lit(math.nan)) * F.when(is_first, 1).otherwise(-1)
+        return F.nanvl(F.sum(signed), F.lit(0.0))
 
-    pair = ("source_id", "opponent_id")
     return sides.groupBy("line_id", "day", F.least(*pair).alias("first_id"), F.greatest(*pair).alias("second_id")).agg(
-        first("won").alias("first_won"),
-        first("rank").alias("first_rank"),
-        second("rank").alias("second_rank"),
-        feature_array(first(name) - second(name) for name in values),
+        F.max(F.col("won") == is_first).alias("first_won"),
+        F.max(F.when(is_first, F.col("rank"))).alias("first_rank"),
+        F.max(F.when(~is_first, F.col("rank"))).alias("second_rank"),
+        feature_array(map(difference, _player_values())),
     )
 
 
@@ -88,7 +96,7 @@ def fit_model(examples: DataFrame) -> LogisticRegressionModel | None:
     if not count:
         return None
     learner = LogisticRegression(family="binomial", fitIntercept=False, regParam=_RIDGE_MATCHES / count, tol=1e-4)
-    return learner.fit(as_vectors(examples.selectExpr("features", "double(first_won) AS label")))
+    return learner.fit(for_training(examples.selectExpr("features", "double(first_won) AS label"), count))
 
 
 def first_wins_chance(model: LogisticRegressionModel | None) -> Column:

@@ -6,66 +6,49 @@ a join to an aggregate. These joins find the hot keys themselves and salt only t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.operators.lineage import fits_broadcast, rereadable
+from courtledger.operators.skew import SLICES_PER_PARTITION, has_hash_in, hot_keys
 from courtledger.session import shuffle_partitions
 
-# A key outside the heaviest 1,000 holds under 0.1% of the rows, and is joined without a salt.
-_SALTED_KEYS = 1000
-_HOT_KEY_ROWS = 1000
-# Slices land in partitions by hash, so it takes several per partition to fill them evenly.
-SLICES_PER_PARTITION = 4
-_SALT = "_salt"
-
+Key = Sequence[str] | str
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size statistics are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+_SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[int, ...]:
-    """The hashes of the keys that would fill over half a shuffle partition on their own.
+def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left") -> DataFrame:
+    """The same rows as ``rows.join(table, on, how)``, for a table that has few rows per key.
 
-    A null key counts too, as an outer join sends all its rows to one task.
+    A table within the broadcast threshold is left for Spark to broadcast. Otherwise both sides are shuffled,
+    with each hot key of ``rows`` spread over all partitions.
     """
-    sizes = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
-    heaviest = dict(sizes.where(F.col("count") >= _HOT_KEY_ROWS).orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
-    fair_share = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return tuple(key for key, size in heaviest.items() if size > fair_share / 2)
-
-
-def has_hash_in(key_sql: str, hashes: Sequence[int]) -> Column:
-    """Whether a key, given as comma-separated SQL expressions, is one that ``hot_keys`` found."""
-    return F.expr(f"xxhash64({key_sql}) IN ({', '.join(f'{value}L' for value in hashes)})")
+    return lookup_all(rows, (table, on), how=how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
-    """The same rows as ``rows.join(table, on, how)``, for a table that has few rows per key.
-
-    A table within the broadcast threshold is broadcast. Otherwise both sides are shuffled, with each hot key
-    of ``rows`` spread over all partitions.
-    """
+def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "left") -> DataFrame:
+    """Look rows up in several ``(table, key)`` pairs, finding hot keys without rerunning the earlier joins."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    return _joined(rows, table, on, how, rows)
+    small = [fits_broadcast(table) for table, _ in tables]
+    joined = rows = rows if all(small) else rereadable(rows)
+    for (table, on), is_small in zip(tables, small):
+        key = [on] if isinstance(on, str) else list(on)
+        hot = () if is_small else hot_keys(rows, key)
+        joined = _salted_join(joined, table, key, how, hot) if hot else joined.join(table, key, how)
+    return joined
 
 
-def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Sequence[str] | str]) -> DataFrame:
-    """Left-join several ``(table, key)`` pairs, finding hot keys without rerunning the earlier joins."""
-    joined = rows
-    for table, on in tables:
-        joined = _joined(joined, table, on, "left", rows)
-    return joined
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a table that is about as long as the rows joined to it.
 
+    Spark estimates a few columns of a compressed file at a small fraction of their size in memory.
+    """
+    return table.hint("merge")
 
-def _joined(rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str, keys_from: DataFrame) -> DataFrame:
-    key = [on] if isinstance(on, str) else list(on)
-    hot = () if fits_broadcast(table) else hot_keys(keys_from, key)
-    if not hot:
-        return rows.join(table, key, how)
 
+def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, hot: Sequence[int]) -> DataFrame:
     slices, types = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), dict(rows.dtypes)
     is_hot = has_hash_in(", ".join(f"try_cast(`{name}` AS {types[name]})" for name in key), hot)
     # The salt comes from the row's content, so a retried task sends each row to the same place.

@@ -1,5 +1,6 @@
 """Computing a result once and keeping it on shared storage, where a lost executor cannot take it along."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_SHUFFLING_STEP = re.compile(r"\b(Aggregate|Join|Window|Sort|Repartition\w*) ")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,6 +34,21 @@ def stage(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     return (into or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows, checkpointed if reading them a second time would repeat a shuffle."""
+    return materialize(rows) if _SHUFFLING_STEP.search(_optimized_plan(rows).toString()) else rows
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size statistics are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _optimized_plan(table).stats().sizeInBytes() <= threshold
+
+
+def _optimized_plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

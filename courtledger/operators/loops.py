@@ -7,8 +7,8 @@ runs in a session without adaptive execution, which would forget how a checkpoin
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import SLICES_PER_PARTITION, has_hash_in, hot_keys
 from courtledger.operators.lineage import materialize, stage
+from courtledger.operators.skew import SLICES_PER_PARTITION, has_hash_in, hot_keys
 from courtledger.session import shuffle_partitions, sibling_session
 
 _EDGES_PER_PARTITION = 25_000

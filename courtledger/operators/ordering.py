@@ -1,7 +1,7 @@
-"""Order-dependent operators that never put a whole table, or a whole key, into one task.
+"""Order-dependent operators that never put a whole table, or a hot key, into one task.
 
-Rows are range-partitioned into blocks of even size, so a hot key spans many blocks. Each block is worked on
-alone, and a summary of one row per block carries the result across the boundaries.
+Ordinary keys get a plain window. A whole table, or the rows of the hot keys, are range-partitioned into blocks
+of even size. Each block is worked on alone, and one summary row per block carries results across boundaries.
 """
 
 from collections.abc import Sequence
@@ -9,10 +9,11 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from courtledger.operators.joins import lookup
 from courtledger.operators.lineage import materialize
+from courtledger.operators.skew import per_key
 
 _BLOCK, _SLOT, _POSITION = "_block", "_slot", "_position"
 # monotonically_increasing_id keeps a row's index within its partition in the lower 33 bits.
@@ -27,7 +28,7 @@ def _in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranges.withColumns({_BLOCK: F.spark_partition_id(), _SLOT: slot}))
 
 
-def _sort_fields(name: str, data_type) -> list[str]:
+def _sort_fields(name: str, data_type: DataType) -> list[str]:
     """A struct sorts like its fields, and Spark sorts plain fields much faster."""
     if not isinstance(data_type, StructType):
         return [name]
@@ -44,31 +45,43 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -
 
 
 def numbered_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """``row_number`` within each non-null key."""
-    placed = numbered(rows, [*key, *order], _POSITION)
-    starts = placed.groupBy(*key).agg(F.min(_POSITION).alias("_start"))
-    number = F.col(_POSITION) - F.col("_start") + 1
-    return lookup(placed, starts, key, "inner").withColumn(name, number).drop(_POSITION, "_start")
+    """``row_number`` within each non-null key, as a long."""
+
+    def by_window(part: DataFrame) -> DataFrame:
+        return part.withColumn(name, F.row_number().over(Window.partitionBy(*key).orderBy(*order)).cast("long"))
+
+    def by_position(part: DataFrame) -> DataFrame:
+        placed = numbered(part, [*key, *order], _POSITION)
+        starts = placed.groupBy(*key).agg(F.min(_POSITION).alias("_start"))
+        number = F.col(_POSITION) - F.col("_start") + 1
+        return lookup(placed, starts, key, "inner").withColumn(name, number).drop(_POSITION, "_start")
+
+    return per_key(rows, key, by_window, by_position)
 
 
 def with_next(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, name: str, page_rows: int = 20_000
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, name: str, page_rows: int = 5000
 ) -> DataFrame:
-    """``lead(value)`` within each key.
+    """``lead(value)`` within each key."""
+
+    def by_window(part: DataFrame) -> DataFrame:
+        return part.withColumn(name, F.lead(value).over(Window.partitionBy(*key).orderBy(*order)))
+
+    def by_page(part: DataFrame) -> DataFrame:
+        """Each window covers one page of the global order, plus a copy of the following page's first row."""
+        own_page = F.expr(f"{_POSITION} div {page_rows}")
+        pages = F.sequence(F.expr(f"({_POSITION} - 1) div {page_rows}"), own_page)
+        page = Window.partitionBy("_page").orderBy(_POSITION)
+        same_key = F.lead(F.struct(*key)).over(page).eqNullSafe(F.struct(*key))
+        return (
+            numbered(part, [*key, *order], _POSITION)
+            .withColumn("_page", F.explode(pages))
+            .withColumn(name, F.when(same_key, F.lead(value).over(page)))
+            .where(F.col("_page") == own_page)
+            .drop("_page", _POSITION)
+        )
 
-    The window covers one page of the global order, plus a copy of the following page's first row.
-    """
-    own_page = F.expr(f"{_POSITION} div {page_rows}")
-    pages = F.sequence(F.expr(f"({_POSITION} - 1) div {page_rows}"), own_page)
-    page = Window.partitionBy("_page").orderBy(_POSITION)
-    same_key = F.lead(F.struct(*key)).over(page).eqNullSafe(F.struct(*key))
-    return (
-        numbered(rows, [*key, *order], _POSITION)
-        .withColumn("_page", F.explode(pages))
-        .withColumn(name, F.when(same_key, F.lead(value).over(page)))
-        .where(F.col("_page") == own_page)
-        .drop("_page", _POSITION)
-    )
+    return per_key(rows, key, by_window, by_page)
 
 
 def runs(rows: DataFrame, key: str, order: Sequence[str], value: str, span: str) -> DataFrame:
@@ -77,15 +90,26 @@ def runs(rows: DataFrame, key: str, order: Sequence[str], value: str, span: str)
     Returns the key, ``run_no`` (from 1 per key), the value, ``length``, and the least and greatest ``span``
     of the run as ``run_from`` and ``run_to``.
     """
-    within = Window.partitionBy(_BLOCK, key).orderBy(_SLOT)
-    starts_piece = ~F.lag(F.struct(value)).over(within).eqNullSafe(F.struct(value))
-    pieces = (
-        _in_blocks(rows, [key, *order])
-        .withColumn("_piece", F.count_if(starts_piece).over(within))
-        .groupBy(_BLOCK, key, "_piece", value)
-        .agg(F.count("*").alias("length"), F.min(span).alias("run_from"), F.max(span).alias("run_to"))
-    )
 
+    def runs_within(part: DataFrame, group: Sequence[str], sequence: Sequence[str]) -> DataFrame:
+        within = Window.partitionBy(*group).orderBy(*sequence)
+        starts_run = ~F.lag(F.struct(value)).over(within).eqNullSafe(F.struct(value))
+        run_no = F.count_if(starts_run).over(within.rowsBetween(Window.unboundedPreceding, 0))
+        return (
+            part.withColumn("run_no", run_no)
+            .groupBy(*group, "run_no", value)
+            .agg(F.count("*").alias("length"), F.min(span).alias("run_from"), F.max(span).alias("run_to"))
+        )
+
+    def by_block(part: DataFrame) -> DataFrame:
+        pieces = runs_within(_in_blocks(part, [key, *order]), [_BLOCK, key], [_SLOT])
+        return _stitched(materialize(pieces.withColumnRenamed("run_no", "_piece")), key, value)
+
+    return per_key(rows, [key], lambda part: runs_within(part, [key], order), by_block)
+
+
+def _stitched(pieces: DataFrame, key: str, value: str) -> DataFrame:
+    """Number the runs found per block over their whole key, merging those that a boundary cut in two."""
     across = Window.partitionBy(key).orderBy(_BLOCK)
     continues = F.lag("closing").over(across).eqNullSafe(F.col("opening")).cast("int")
     shift = F.sum(F.col("pieces") - continues).over(across) - F.col("pieces")

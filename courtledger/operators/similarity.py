@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.operators.joins import never_broadcast
+
 
 def one_edit_apart(texts: DataFrame, group: str, text: str) -> DataFrame:
     """Each pair of texts in one ``group`` that differ by one code point, once, as ``text`` and ``other``.
@@ -25,7 +27,7 @@ def one_edit_apart(texts: DataFrame, group: str, text: str) -> DataFrame:
     return (
         gaps(0)
         .union(gaps(1))
-        .join(filed.hint("shuffle_hash"), [group, "gap"])
+        .join(never_broadcast(filed), [group, "gap"])
         .where(F.col("inserts") | (F.col(text) < F.col("other")))
         .where(F.levenshtein(text, "other", 1) == 1)
         .select(group, text, "other")

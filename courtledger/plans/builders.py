@@ -88,9 +88,9 @@ def with_details(
     return widened.select(*matches.columns, *added, *tournament_columns)
 
 
-def match_candidates(feed: DataFrame, players: DataFrame) -> DataFrame:
-    """What the match load is offered: the distinct match rows, once per pair of players with their names."""
-    candidates = with_player_ids(match_rows(feed), players)
+def match_candidates(matches: DataFrame, players: DataFrame) -> DataFrame:
+    """What the match load is offered: ordered ``match_rows``, once per pair of players with their names."""
+    candidates = with_player_ids(matches, players)
     return candidates.withColumn(ORDER, F.struct(f"{ORDER}.*", "winner_id", "loser_id"))
 
 

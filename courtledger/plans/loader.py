@@ -20,6 +20,7 @@ from courtledger.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
 
+_BAD_ROWS_QUOTED = 5
 _DATE_READERS = {"tourney_date": compact_date, "tourney_start_date": written_date}
 
 
@@ -33,7 +34,7 @@ class LoadReport:
     rows_after: int
     highest_id_before: int
     bad_rows: int = 0
-    first_bad_row: str | None = None
+    first_bad_rows: tuple[dict, ...] = ()
 
     @property
     def ignored(self) -> int:
@@ -47,7 +48,7 @@ class LoadReport:
         counts = f"{self.table_name}: {self.offered} offered, {self.inserted} inserted, {self.ignored} ignored"
         if not self.rejected:
             return counts
-        return f"{counts}; rejected for {self.bad_rows} rows with a bad integer, first {self.first_bad_row}"
+        return f"{counts}; rejected for {self.bad_rows} rows with a bad integer, first {list(self.first_bad_rows)}"
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,6 @@ def prepare_load(offered: DataFrame, table: Table, spec: TableSpec, order: str =
         .drop("_stored")
     )
 
-    described = F.when(F.col("is_bad"), F.struct(order, F.to_json(F.struct(*spec.attributes)).alias("row")))
     totals = _single_row(
         keys.agg(
             F.sum("offered").alias("offered"),
@@ -112,7 +112,7 @@ def prepare_load(offered: DataFrame, table: Table, spec: TableSpec, order: str =
         rows_after=totals["stored"] + inserted,
         highest_id_before=totals["highest_id"],
         bad_rows=totals["bad"],
-        first_bad_row=keys.agg(F.min(described)["row"]).first()[0] if totals["bad"] else None,
+        first_bad_rows=_first_bad_rows(keys, spec, order) if totals["bad"] else (),
     )
     if not inserted:
         return PreparedLoad(table, report, keys, None)
@@ -166,6 +166,11 @@ def _integers(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
     }
 
 
+def _first_bad_rows(keys: DataFrame, spec: TableSpec, order: str) -> tuple[dict, ...]:
+    first = keys.where("is_bad").orderBy(order).select(*spec.attributes).take(_BAD_ROWS_QUOTED)
+    return tuple(row.asDict() for row in first)
+
+
 def _single_row(*summaries: DataFrame) -> dict[str, int]:
     """Fetch several one-row summaries with one action. Nulls become 0."""
     rows = union_all(summaries).collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtledger.catalog import job
 from courtledger.layout import MATCHES, NAMED_MATCH, ORDER, PLAYERS, SIDES
 from courtledger.operators.columns import all_filled
-from courtledger.operators.joins import lookup_all
+from courtledger.operators.joins import lookup_all, never_broadcast
 from courtledger.plans.builders import as_side
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances
@@ -49,7 +49,7 @@ def match_load_outcomes(feed: DataFrame, players: DataFrame, matches: DataFrame)
         .otherwise("repeat")
     )
     return (
-        lookup_all(feed.select("line_id", *NAMED_MATCH), (groups, NAMED_MATCH), *holders)
+        lookup_all(feed.select("line_id", *NAMED_MATCH), (never_broadcast(groups), NAMED_MATCH), *holders)
         .select(
             "line_id",
             outcome.alias("outcome"),

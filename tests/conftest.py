@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 from courtledger.layout import TOURS
-from courtledger.operators import joins
+from courtledger.operators import skew
 from courtledger.session import build_session
 from tests.comparing import assert_scalable
 from tests.datasets import file, odd_tables, write_dataset
@@ -53,7 +53,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
     monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: assert_scalable(rows) or checkpoint(rows))
     monkeypatch.setattr(DataFrame, "write", property(lambda rows: assert_scalable(rows) or write(rows)))
-    monkeypatch.setattr(joins, "_HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(skew, "_MIN_HOT_ROWS", 3)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, settings):
         yield

@@ -157,7 +157,7 @@ class TestIngest:
         assert rows_of(warehouse.table(TOURNAMENTS).read(), "tourney_name") == [("Beta",)]
 
     def test_a_rejection_is_raised(self, tmp_path, warehouse):
-        with pytest.raises(LoadRejected, match='"draw_size":"R"'):
+        with pytest.raises(LoadRejected, match="'draw_size': 'R'"):
             ingest(feed_folders(tmp_path, worked_feed(1, draw_size="R")), warehouse)
 
     def test_dimension_columns_are_needed_of_each_tour_and_match_columns_of_any(self, tmp_path, warehouse):

@@ -13,9 +13,10 @@ from courtledger.operators.columns import MissingColumns, nans_to_null, pad_colu
 from courtledger.operators.constraints import key_health
 from courtledger.operators.dedup import first_per_key, last_per_key
 from courtledger.operators.graph import components, roots, triangles
-from courtledger.operators.joins import hot_keys, lookup
+from courtledger.operators.joins import lookup
 from courtledger.operators.ordering import numbered, numbered_per_key, runs, with_next
 from courtledger.operators.similarity import one_edit_apart
+from courtledger.operators.skew import hot_keys
 from tests.comparing import in_order, rows_of
 from tests.conftest import configured
 
