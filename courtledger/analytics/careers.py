@@ -46,8 +46,8 @@ def country_spells(feed: DataFrame) -> DataFrame:
 
 def draw_trees(feed: DataFrame) -> DataFrame:
     """Link each knockout result to its winner's next one in the tournament, and follow the links to the end."""
-    knockouts = results(feed, ["round"]).where("round <> 'RR'").withColumn("played", play_order())
-    knockouts = materialize(knockouts.selectExpr("tour", "winner_id", "loser_id", "round = 'F' AS is_final", "played.*"))
+    dated = results(feed, ["round"]).where("round <> 'RR'").withColumn("played", play_order())
+    knockouts = materialize(dated.selectExpr("tour", "winner_id", "loser_id", "round = 'F' AS is_final", "played.*"))
     order = ["day", "match_no", "line_id"]
     played = appearances(knockouts, ["tour", "tourney_id", *order], source_id="{side}_id")
     followed = with_next(played, ["tour", "tourney_id", "source_id"], order, "line_id", "next_line_id")

@@ -36,7 +36,8 @@ def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32
         "sender AS node", "0L AS match_count", f"{first} AS rating_before", f"{first} AS rating_after"
     )
     ratings = loop.start(newcomers.distinct())
-    sums = {"played": "wins + losses", "surplus": "wins - (wins + losses) / (1 + pow(10, (heard - rating_after) / 400))"}
+    chance = "1 / (1 + pow(10, (heard - rating_after) / 400))"
+    sums = {"played": "wins + losses", "surplus": f"wins - (wins + losses) * {chance}"}
     settled = [
         "played AS match_count",
         "rating_after AS rating_before",

@@ -3,7 +3,9 @@ identities AS (
     SELECT if(lost, loser_id, winner_id) AS source_id, name, ioc, count(*) AS appearances FROM appearances
     WHERE source_id IS NOT NULL AND name IS NOT NULL AND ioc IS NOT NULL GROUP BY ALL
 ),
-links AS (SELECT DISTINCT a.source_id AS one, b.source_id AS other FROM identities a JOIN identities b USING (name, ioc)),
+links AS (
+    SELECT DISTINCT a.source_id AS one, b.source_id AS other FROM identities a JOIN identities b USING (name, ioc)
+),
 reached(source_id, other) AS (
     SELECT one, other FROM links
     UNION

@@ -1,6 +1,7 @@
 WITH split AS (
     SELECT id, list_filter(string_split(coalesce(score, ''), ' '), lambda piece: piece <> '') AS pieces,
-           list_filter(pieces, lambda piece: regexp_full_match(piece, '\d\d?-\d\d?(\(\d\d?\))?|\[\d\d?-\d\d?\]')) AS sets,
+           list_filter(pieces, lambda piece: regexp_full_match(piece, '\d\d?-\d\d?(\(\d\d?\))?|\[\d\d?-\d\d?\]'))
+               AS sets,
            list_filter(pieces, lambda piece: NOT list_contains(sets, piece))[1] AS ending
     FROM stored_matches
 ),

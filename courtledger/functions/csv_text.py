@@ -24,14 +24,12 @@ def records(file_text: Column) -> Column:
 
 def cells(record: Column) -> Column:
     """The values of a record's cells. Nothing is trimmed, and a quote only counts at a cell's start."""
-    unquoted = F.transform(_written_cells(record), _unquoted)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(_as_written(record), _unquoted)).otherwise(F.split(record, ","))
 
 
 def cell_count(record: Column) -> Column:
     """How many cells a record has."""
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    return F.when(record.contains('"'), F.size(_written_cells(record))).otherwise(commas + 1)
+    return F.size(F.when(record.contains('"'), _as_written(record)).otherwise(F.split(record, ",")))
 
 
 def leaves_quote_open(line: Column, inside_quotes: bool) -> Column:
@@ -40,11 +38,17 @@ def leaves_quote_open(line: Column, inside_quotes: bool) -> Column:
     return F.when(line.contains('"'), ~text.rlike(_CLOSED_LINE)).otherwise(inside_quotes)
 
 
-def _written_cells(record: Column) -> Column:
+def _as_written(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
 
 
 def _unquoted(cell: Column) -> Column:
+    """A cell without its enclosing quotes, and with the doubled quotes inside them made single."""
     enclosed = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     trailing = F.regexp_extract(cell, _QUOTED_CELL, 2)
-    return F.when(cell.startswith('"'), F.concat(enclosed, trailing)).otherwise(cell)
+    only_enclosed = F.locate('"', cell, 2) == F.length(cell)
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(only_enclosed, F.substr(cell, F.lit(2), F.length(cell) - 2))
+        .otherwise(F.concat(enclosed, trailing))
+    )

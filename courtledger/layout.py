@@ -12,30 +12,37 @@ ORDER = "offer_order"
 # The table property that overrides a table's natural key once a migration has changed it.
 UNIQUE_KEY = "unique_key"
 
-# The header names of a delivered CSV file, in their usual order.
-TOURNAMENT_COLUMNS = ("tourney_id", "tourney_name", "surface", "draw_size", "tourney_level", "tourney_date")
-_SIDE_HEADERS = ("id", "seed", "entry", "name", "hand", "ht", "ioc", "age")
-_OUTCOME_HEADERS = ("score", "best_of", "round", "minutes")
-_SERVE_HEADERS = ("ace", "df", "svpt", "1stIn", "1stWon", "2ndWon", "SvGms", "bpSaved", "bpFaced")
-RANKING_COLUMNS = tuple(f"{side}_{name}" for side in SIDES for name in ("rank", "rank_points"))
-CSV_HEADERS = (
-    *TOURNAMENT_COLUMNS,
-    "match_num",
-    *(f"{side}_{name}" for side in SIDES for name in _SIDE_HEADERS),
-    *_OUTCOME_HEADERS,
-    *(f"{side[0]}_{name}" for side in SIDES for name in _SERVE_HEADERS),
-    *RANKING_COLUMNS,
+# The 49 header names of a delivered CSV file, in their usual order.
+CSV_HEADERS = tuple(
+    """
+    tourney_id tourney_name surface draw_size tourney_level tourney_date match_num
+    winner_id winner_seed winner_entry winner_name winner_hand winner_ht winner_ioc winner_age
+    loser_id loser_seed loser_entry loser_name loser_hand loser_ht loser_ioc loser_age
+    score best_of round minutes
+    w_ace w_df w_svpt w_1stIn w_1stWon w_2ndWon w_SvGms w_bpSaved w_bpFaced
+    l_ace l_df l_svpt l_1stIn l_1stWon l_2ndWon l_SvGms l_bpSaved l_bpFaced
+    winner_rank winner_rank_points loser_rank loser_rank_points
+    """.split()
 )
 
+# In DataFrames the names are in lower case.
 FEED_COLUMNS = tuple(name.lower() for name in CSV_HEADERS)
-SERVE_COUNTS = tuple(name.lower() for name in _SERVE_HEADERS)
-SERVE_COLUMNS = tuple(f"{side[0]}_{name}" for side in SIDES for name in SERVE_COUNTS)
+RANKING_COLUMNS = tuple(name for name in FEED_COLUMNS if "_rank" in name)
+SERVE_COLUMNS = tuple(name for name in FEED_COLUMNS if name.startswith(("w_", "l_")))
+SERVE_COUNTS = tuple(name.removeprefix("w_") for name in SERVE_COLUMNS if name.startswith("w_"))
 
+# The columns that each of the three loads reads.
+TOURNAMENT_COLUMNS = ("tourney_id", "tourney_name", "surface", "draw_size", "tourney_level", "tourney_date")
 PLAYER_ATTRIBUTES = ("name", "hand", "ht", "ioc")
 PLAYER_COLUMNS = tuple(f"{side}_{name}" for side in SIDES for name in PLAYER_ATTRIBUTES)
 MATCH_COLUMNS = (
     "tourney_id",
-    *(f"{side}_{name}" for side in SIDES for name in ("seed", "entry", "name")),
+    "winner_seed",
+    "winner_entry",
+    "winner_name",
+    "loser_seed",
+    "loser_entry",
+    "loser_name",
     "score",
 )
 REQUIRED_COLUMNS = tuple(dict.fromkeys(TOURNAMENT_COLUMNS + PLAYER_COLUMNS + MATCH_COLUMNS))

@@ -1,6 +1,7 @@
 WITH {{current_lines}},
 cells AS (
-    UNPIVOT (SELECT line_id, COLUMNS('^(draw_size|match_num|best_of|minutes|[wl]_.*|.*_(seed|ht|age|rank|rank_points))$')
+    UNPIVOT (SELECT line_id,
+                    COLUMNS('^(draw_size|match_num|best_of|minutes|[wl]_.*|.*_(seed|ht|age|rank|rank_points))$')
              FROM current_lines)
     ON COLUMNS(* EXCLUDE (line_id)) INTO NAME column_name VALUE cell
 ),

@@ -40,7 +40,8 @@ def match_minutes(feed: DataFrame, test_from: str = FORECAST_FROM) -> DataFrame:
     served = whole_number("w_svpt") + whole_number("l_svpt")
     lines = (
         results(feed, ["minutes", "score", "surface", "best_of", "w_svpt", "l_svpt"])
-        .withColumns({"sets": scores.set_texts("score"), "known_minutes": _within(integer("minutes"), PLAUSIBLE_MINUTES)})
+        .withColumn("known_minutes", _within(integer("minutes"), PLAUSIBLE_MINUTES))
+        .withColumn("sets", scores.set_texts("score"))
         .withColumn("games", F.coalesce(F.aggregate("sets", F.lit(0), add_games), F.lit(0)))
         .withColumn("points", F.when(F.try_divide(served, games).between(*_POINTS_PER_GAME), served))
     )
@@ -69,11 +70,12 @@ def player_heights(players: DataFrame, feed: DataFrame) -> DataFrame:
     """
     counts = {name: f"{{s}}_{name}" for name in ("svpt", *_TYPICAL_SERVE_RATES)}
     sound = F.expr(" AND ".join(["svpt < 1000", *(f"`{name}` <= svpt" for name in _TYPICAL_SERVE_RATES)]))
+    totals = [F.sum(F.when(sound, F.col(name))).alias(name) for name in counts]
     careers = (
         appearances(feed, ["tour"], name="{side}_name", ioc="{side}_ioc", **counts)
         .withColumns({name: whole_number(name) for name in counts})
         .groupBy(*PLAYERS.key)
-        .agg(F.expr("avg(int(tour = 'atp')) AS atp"), *(F.sum(F.when(sound, F.col(name))).alias(name) for name in counts))
+        .agg(F.expr("avg(int(tour = 'atp')) AS atp"), *totals)
     )
     leanings = [
         (F.col(name) - typical * F.col("svpt")) / (F.col("svpt") + _PRIOR_POINTS)

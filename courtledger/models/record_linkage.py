@@ -1,7 +1,7 @@
 """Learning which stored players are one person, despite typos and changes of name or country.
 
 Where the feed knows two records, their source ids say whether they are one person. Those pairs teach a model
-to judge pairs by name, country, hand, height and date of birth, which also covers records that the feed
+to score pairs by name, country, hand, height and date of birth, which also covers records that the feed
 does not know and people whose source id changed.
 """
 
@@ -32,6 +32,13 @@ _SAME_BIRTH_DAYS = 45
 _SAME_HEIGHT_CM = 2
 _RIDGE_PAIRS = 2.0
 
+# What the records of a block share, and the two values by which they are put next to each other.
+_BLOCKINGS = (
+    ("stem", "born, double(ht)"),
+    ("stem", "double(ht), born"),
+    ("ioc, stem", "born, double(ht)"),
+    ("ioc, substring_index(plain, ' ', 1)", "born, double(ht)"),
+)
 # What each comparison tests, and the log odds that it adds when there are too few examples to learn from.
 _COMPARISONS = {
     "same_name": ("one.plain = other.plain", 5.0),
@@ -49,10 +56,14 @@ _MIN_EXAMPLES_PER_CLASS = 10
 
 
 def player_profiles(players: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each stored player with their plain name and, from their commonest source id in the feed, their birth."""
+    """Each stored player with their commonest ``source_id`` in the feed and the day on which it was ``born``.
+
+    ``plain`` is the plain form of the name, and ``stem`` is that without a second, hyphenated surname.
+    """
     born = F.unix_date(compact_date("tourney_date")) - decimal_number("age") * 365.25
+    sides = {"name": "{side}_name", "ioc": "{side}_ioc", "source_id": "{side}_id", "age": "{side}_age"}
     in_feed = (
-        appearances(feed, ["tourney_date"], name="{side}_name", ioc="{side}_ioc", source_id="{side}_id", age="{side}_age")
+        appearances(feed, ["tourney_date"], **sides)
         .where(F.col("source_id").isNotNull())
         .groupBy(*PLAYERS.key, "source_id")
         .agg(F.count("*").alias("appearances"), F.avg(born).alias("born"))
@@ -74,13 +85,8 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     share a name in order of height too. Each is paired with the next, so every record of a block takes
     part however large it is. Names of one country that are one typo apart are paired as well.
     """
-    by_birth, by_height = "born, double(ht)", "double(ht), born"
-    filed = profiles.selectExpr(
-        "id",
-        f"stack(4, xxhash64(0, stem), {by_birth}, xxhash64(1, stem), {by_height},"
-        f" xxhash64(2, ioc, stem), {by_birth}, xxhash64(3, ioc, substring_index(plain, ' ', 1)), {by_birth})"
-        " AS (block, major, minor)",
-    )
+    filings = ", ".join(f"xxhash64({number}, {block}), {order}" for number, (block, order) in enumerate(_BLOCKINGS))
+    filed = profiles.selectExpr("id", f"stack({len(_BLOCKINGS)}, {filings}) AS (block, major, minor)")
     chained = with_next(filed, ["block"], ["major", "minor", "id"], "id", "next_id").select("id", "next_id")
 
     spellings = profiles.groupBy("ioc", "plain").agg(F.min("id").alias("id"))
@@ -98,12 +104,14 @@ def scored_pairs(profiles: DataFrame) -> DataFrame:
     """The candidate pairs with the ``chance`` that they are one person, and their ``label`` if it is known."""
     record = F.struct("plain", "stem", "ioc", "hand", "ht", "born", "source_id")
     ends = [(profiles.select("id", record).toDF(f"{end}_id", end), f"{end}_id") for end in ("one", "other")]
-    # Each example is also shown without the births, which records that the feed does not know never have.
+    comparisons = feature_array(F.expr(test) for test, _ in _COMPARISONS.values())
     compared = materialize(
-        lookup_all(materialize(candidate_pairs(profiles)), *ends)
-        .selectExpr("*", "double(one.source_id = other.source_id) AS label", "explode(array(true, false)) AS knows_births")
+        lookup_all(candidate_pairs(profiles), *ends)
+        .withColumn("label", F.expr("double(one.source_id = other.source_id)"))
+        # Each example is also shown without the births, which records that the feed does not know never have.
+        .withColumn("knows_births", F.expr("explode(array(true, false))"))
         .where("knows_births OR label IS NOT NULL")
-        .select("one_id", "other_id", "label", "knows_births", feature_array(F.expr(test) for test, _ in _COMPARISONS.values()))
+        .select("one_id", "other_id", "label", "knows_births", comparisons)
     )
     examples, pairs = compared.where("label IS NOT NULL"), compared.where("knows_births")
     alike, apart = examples.where("knows_births").selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
@@ -111,7 +119,10 @@ def scored_pairs(profiles: DataFrame) -> DataFrame:
         log.warning("Only %d known doubles and %d known non-doubles; using fixed weights", alike, apart)
         scored = pairs.withColumn("chance", _chance_from_fixed_weights())
     else:
-        model = LogisticRegression(regParam=_RIDGE_PAIRS / (alike + apart), tol=1e-4).fit(as_vectors(examples))
+        # The comparisons are yes or no, so the examples come in few patterns and the solver sees only those.
+        patterns = materialize(examples.groupBy("features", "label").count())
+        learner = LogisticRegression(weightCol="count", regParam=_RIDGE_PAIRS / (alike + apart), tol=1e-4)
+        model = learner.fit(as_vectors(patterns))
         scored = model.transform(as_vectors(pairs)).withColumn("chance", vector_to_array(F.col("probability"))[1])
     return scored.select("one_id", "other_id", "label", "chance")
 

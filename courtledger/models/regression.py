@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 # Just enough of a ridge to keep the normal equations solvable when features are constant or collinear.
 _RIDGE = 1e-3
-_ROWS_PER_PARTITION = 40_000
+_ROWS_PER_PARTITION = 25_000
 
 
 def feature_array(features: Iterable[Column]) -> Column:
@@ -29,7 +29,7 @@ def as_vectors(rows: DataFrame) -> DataFrame:
 
 def for_training(rows: DataFrame, count: int) -> DataFrame:
     """The ``count`` rows as vectors in no more partitions than they fill, as a solver passes over them often."""
-    return as_vectors(rows).coalesce(count // _ROWS_PER_PARTITION + 1)
+    return as_vectors(rows).coalesce(max(2, count // _ROWS_PER_PARTITION))
 
 
 def row_use(known: str, held_out: Column) -> Column:

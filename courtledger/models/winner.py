@@ -144,7 +144,8 @@ def backtest(feed: DataFrame, forecasts: VersionedTable) -> DataFrame:
     features = materialize(match_features(feed).withColumn("season", F.year("day")))
     sizes = dict(features.groupBy("season").count().collect())
     seasons = sorted(sizes)[1:]
-    models = concurrently(feed.sparkSession, lambda season: fit_model(features.where(F.col("season") < season)), seasons)
+    pasts = [features.where(F.col("season") < season) for season in seasons]
+    models = concurrently(feed.sparkSession, fit_model, pasts)
 
     p_first, train_matches = F.lit(None).cast("double"), F.lit(None).cast("long")
     for season, model in zip(seasons, models):

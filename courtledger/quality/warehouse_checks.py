@@ -67,9 +67,8 @@ def likely_doubles(players: DataFrame) -> DataFrame:
         .join(spelt.selectExpr("ioc", "text AS other", "one AS another"), ["ioc", "other"])
         .where("distance = 1 OR one.id < another.id")
         .withColumns({"low": F.least("one", "another"), "high": F.greatest("one", "another")})
-        .selectExpr(
-            "low.id AS low_id", "high.id AS high_id", "ioc", "low.name AS low_name", "high.name AS high_name", "distance"
-        )
+        .select("low.id", "high.id", "ioc", "low.name", "high.name", "distance")
+        .toDF("low_id", "high_id", "ioc", "low_name", "high_name", "distance")
     )
 
 

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.buffer.pageSize": "4m",
+    # The JVM only interprets longer methods, which a projection of all 49 feed columns would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A feed has many small files, and by default Spark starts a task to look up each one of a micro-batch.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.ui.explainMode": "simple",

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions import csv_text
-from courtledger.functions.cells import unless_marker_sql
 from courtledger.layout import CSV_HEADERS, TOURS
+from courtledger.operators.columns import markers_to_null
 from courtledger.operators.joins import lookup
+from courtledger.operators.lineage import stage
 from courtledger.sources.csv_splits import records_of_splits
 from courtledger.sources.storage import Location, literal_path
 
@@ -90,19 +91,7 @@ class CsvFolders:
         lines = self._scan(lineSep="\n").where(chosen & large)
         if not lines.isEmpty():
             records = records.unionByName(_split_file_records(lines, headers))
-
-        complaint = F.format_string("Record %d of %s is longer than its header", "record_no", "file_path")
-        values = [
-            f"{unless_marker_sql(f'get(cells, places[{index}])')} AS `{header.lower()}`"
-            for index, header in enumerate(headers)
-        ]
-        # The check guards the record number, so that it is made whichever columns a caller goes on to use.
-        checked = F.when(F.size("cells") > F.col("width"), F.raise_error(complaint)).otherwise(F.col("record_no"))
-        return (
-            records.select("*", F.explode(F.array(csv_text.cells(F.col("record")))).alias("cells"))
-            .withColumn("record_no", checked.cast("long"))
-            .selectExpr("substring_index(file_path, '/', 1) AS tour", "file_path", "record_no", *values)
-        )
+        return _in_columns(records, headers)
 
     def _is_direct_child(self) -> Column:
         """A filter on a file scan that leaves out subfolders before any file is opened."""
@@ -121,18 +110,42 @@ def _relative_path() -> Column:
 
 
 def _with_places(files: DataFrame, header: Column, headers: Sequence[str]) -> DataFrame:
-    """Add the header's ``width`` and the ``places`` of the wanted columns in it, -1 where it lacks one."""
+    """Add the header's ``width`` and the ``place_<n>`` of each wanted column in it, -1 where it lacks one."""
     wanted = F.split(F.lit("\n".join(headers)), "\n")
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    named = files.withColumn("header", csv_text.cells(header))
-    return named.withColumns({"width": F.size("header"), "places": places}).drop("header")
+    one_by_one = [f"get(places, {index}) AS place_{index}" for index in range(len(headers))]
+    return (
+        files.withColumn("header", csv_text.cells(header))
+        .withColumns({"width": F.size("header"), "places": places})
+        .selectExpr(*files.columns, "width", *one_by_one)
+    )
+
+
+def _in_columns(records: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """Cut each record into cells once, and put the values at its file's places into columns."""
+    complaint = F.format_string("Record %d of %s is longer than its header", "record_no", "file_path")
+    checked = F.when(F.size("cells") > F.col("width"), F.raise_error(complaint)).otherwise(F.col("record_no"))
+    names = [header.lower() for header in headers]
+    picked = (
+        records.withColumn("cells", csv_text.cells(F.col("record")))
+        # Inside a generator, the check is made whichever columns a caller goes on to use.
+        .withColumn("record_no", F.explode(F.array(checked.cast("long"))))
+        .selectExpr(
+            "substring_index(file_path, '/', 1) AS tour",
+            "file_path",
+            "record_no",
+            *(f"get(cells, place_{index}) AS `{name}`" for index, name in enumerate(names)),
+        )
+    )
+    return markers_to_null(picked, names)
 
 
 def _whole_file_records(files: DataFrame, headers: Sequence[str]) -> DataFrame:
     cut = files.select(_relative_path(), csv_text.records(F.col("value")).alias("records"))
     return (
         _with_places(cut, F.get("records", 0), headers)
-        .select("file_path", "width", "places", F.posexplode_outer("records").alias("record_no", "record"))
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .drop("records")
         .where(F.col("record").isNotNull())
     )
 
@@ -147,7 +160,7 @@ def _split_file_records(lines: DataFrame, headers: Sequence[str]) -> DataFrame:
         )
     )
     layouts = _with_places(records.where(F.col("record_no") == 0), F.col("record"), headers)
-    return lookup(records, layouts.drop("record_no", "record"), "file_path", "inner")
+    return lookup(records, stage(layouts.drop("record_no", "record")), "file_path", "inner")
 
 
 def unpack_files(files: DataFrame, root: str) -> None:

@@ -50,10 +50,11 @@ def _trace_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
     the state is the last forced one, flipped as often as it has been since.
     """
     if_out, if_in, flipped = F.col("open_if_out"), F.col("open_if_in"), F.col("flipped")
-    forced = F.last(F.when(if_out == if_in, if_out != flipped), ignorenulls=True).over(order)
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    forced = F.last(F.when(if_out == if_in, if_out != flipped), ignorenulls=True).over(so_far)
     starts = {"out": False, "in": True}
     return (
-        steps.withColumn("flipped", F.count_if(if_out & ~if_in).over(order).bitwiseAND(1) == 1)
+        steps.withColumn("flipped", F.count_if(if_out & ~if_in).over(so_far).bitwiseAND(1) == 1)
         .withColumn("forced", forced)
         .withColumns({f"open_if_{way}": F.coalesce("forced", F.lit(at)) != flipped for way, at in starts.items()})
         .withColumns({f"entered_if_{way}": F.lag(f"open_if_{way}", 1, at).over(order) for way, at in starts.items()})

@@ -3,7 +3,8 @@ csv_files AS (
            regexp_extract_all(
                regexp_replace(file_text, '^\x{FEFF}', '') || chr(10),
                '(?:"(?:[^"]|"")*")?[^,\n]*(?:,(?:"(?:[^"]|"")*")?[^,\n]*)*\n'
-           ).list_transform(lambda line: regexp_replace(line, '\r?\n$', '')).list_filter(lambda line: line <> '') AS lines
+           ).list_transform(lambda line: regexp_replace(line, '\r?\n$', ''))
+            .list_filter(lambda line: line <> '') AS lines
     FROM feed_files
 ),
 csv_records AS (

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB statements and with plain Python values."""
 
 import math
+import re
 from collections import Counter
 from pathlib import Path
 

@@ -1,16 +1,13 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
-from pyspark.sql.classic.dataframe import DataFrame
 
 from courtledger.layout import TOURS
-from courtledger.operators import skew
 from courtledger.session import build_session
-from tests.comparing import assert_scalable
 from tests.datasets import file, odd_tables, write_dataset
+from tests.settings import large_table_paths
 
 
 @pytest.fixture(scope="session")
@@ -27,35 +24,16 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
-@pytest.fixture(autouse=True)
-def no_ambient_database(monkeypatch) -> None:
-    monkeypatch.delenv("DATABASE_URL", raising=False)
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
+@pytest.fixture(scope="session", autouse=True)
+def no_ambient_database() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delenv("DATABASE_URL", raising=False)
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, several blocks and salted keys.
-
-    The plan of every intermediate result that is checkpointed or written is vetted on the way.
-    """
-    checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
-    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: assert_scalable(rows) or checkpoint(rows))
-    monkeypatch.setattr(DataFrame, "write", property(lambda rows: assert_scalable(rows) or write(rows)))
-    monkeypatch.setattr(skew, "_MIN_HOT_ROWS", 3)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with configured(spark, settings):
+def as_if_large(spark) -> Iterator[None]:
+    with large_table_paths(spark):
         yield
 
 

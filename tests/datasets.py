@@ -17,11 +17,11 @@ from courtledger.sources.dataset import SCHEMAS, Dataset
 from courtledger.sources.feed import as_feed
 
 _NAMES = (
-    *("Ana Ré", "Ana Ré", "ANA RÉ", "Ana  Ré ", "Ana Re", "Ana Rée", "Ana Ré-Lund"),
+    *("Ana Ré", "Ana Re\u0301", "ANA RÉ", "Ana  Ré ", "Ana Re", "Ana Rée", "Ana Ré-Lund"),
     *("Bo", "B", "Bob", "Cy O'Hare", 'Di "Ace", Jr', "Ed\\", "Fe 🎾", "Fe 🏆", "na", "NAN"),
     *(f"Player {number}" for number in range(12)),
 )
-_EVENT_NAMES = ("Open", "Cup, North", 'The "Lantern"', "Two\nLines", "Two\r\nLines", "Gap\n\nLines", " x ", "L" * 40_000)
+_EVENT_NAMES = ("Open", "Cup, North", 'The "Lantern"', "Two\nLines", "Two\r\nLines", "A\n\nGap", " x ", "L" * 40_000)
 _SCORES = ("6-4 6-7(5) [10-7]", "6-1 2-0 RET", "W/O", " 6-0  6-0 ", "6-4, 6-4", "100-0 6–2 7-6(", "[1-0(2)] 06-07(00)")
 _BAD_INTEGERS = ("185.0", "R", "3000000000", "1e2", "١٨٠", "1 2", "+", "7\n")
 _ODD_INTEGERS = ("0", "-3", " 12 ", "+7", "007", "-0", "2147483647")
@@ -52,8 +52,8 @@ def line(line_id: int, winner: str, loser: str, **cells) -> dict:
     """A sound feed line. A player's name and source id are the same text."""
     players = {f"{side}_{name}": who for side, who in zip(SIDES, (winner, loser)) for name in ("id", "name")}
     usual = {"tour": "wta", "tourney_id": "T1", "tourney_name": "Open", "tourney_date": "20200106", "round": "R32"}
-    countries = {"winner_ioc": "AAA", "loser_ioc": "AAA"}
-    return {"line_id": line_id, "file_name": "a.csv", "match_num": str(line_id), **usual, **players, **countries, **cells}
+    numbers = {"line_id": line_id, "match_num": str(line_id)}
+    return {**numbers, "file_name": "a.csv", **usual, **players, "winner_ioc": "AAA", "loser_ioc": "AAA", **cells}
 
 
 def csv_text(lines: list[dict], headers=CSV_HEADERS, **dialect) -> str:
@@ -106,7 +106,13 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     feed = _odd_lines(rng, people, 600)
     known = rng.sample(sorted({(name, ioc) for _, name, ioc in people}), 24) + [("", "AAA"), ("NA", "NA"), ("x", "AAA")]
     players = [
-        {"id": 3 * number + 2, "name": name, "hand": rng.choice(("R", "", None)), "ht": rng.choice((170, 9, None)), "ioc": ioc}
+        {
+            "id": 3 * number + 2,
+            "name": name,
+            "hand": rng.choice(("R", "", None)),
+            "ht": rng.choice((170, 9, None)),
+            "ioc": ioc,
+        }
         for number, (name, ioc) in enumerate(known)
     ]
     tournaments = [
@@ -194,13 +200,13 @@ def _odd_files(rng: random.Random, people: list[tuple]) -> list[dict]:
 
     texts = {
         "wta/b.csv": text(),
-        "wta/a 1+1%20é.csv": "﻿" + text(CSV_HEADERS[::-1], quoting=csv.QUOTE_ALL, lineterminator="\r\n"),
+        "wta/a 1+1%20é.csv": "\ufeff" + text(CSV_HEADERS[::-1], quoting=csv.QUOTE_ALL, lineterminator="\r\n"),
         "wta/Z[1].csv": "\n\r\n" + text(CSV_HEADERS[:27]) + '\nT3,6\'1" Open\n \n,,\n""\nT99,Last',
         "wta/empty.csv": "",
         "atp/a.csv": text(("remarks", *CSV_HEADERS, "unknown"), lineterminator="\r\n"),
         "atp/b.csv": text([name.lower() for name in CSV_HEADERS if name != "surface"]),
         "atp/header.csv": ",".join(CSV_HEADERS),
-        "atp/blank.csv": "﻿\n\n",
+        "atp/blank.csv": "\ufeff\n\n",
         "atp/c.CSV": text(),
         "atp/old/a.csv": text(),
         "atp/year=2020/a.csv": text(),

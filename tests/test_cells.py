@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions import cells, scores
 from courtledger.functions.names import plain_form
-from tests.conftest import configured
+from tests.settings import configured
 
 NEW_YEAR = date(2023, 1, 1)
 NOT_INTEGERS = dict.fromkeys([None, "", " ", "185.0", "R", "1e3", "1 2", "--1", "+", "2147483648", "١٨٠", "7\n", "\t7"])
@@ -28,7 +28,7 @@ CASES = {
     },
     scores.set_texts: {" 6-4  7-6(10) [10-7] ": ["6-4", "7-6(10)", "[10-7]"], "6-4, 100-1 [1-0(2)]": [], None: None},
     scores.ending: {"6-4 2-0 RET x": "RET", "6-4, 6-4": "6-4,", " 6-4 ": None, "6-4\n": "6-4\n", "": None},
-    plain_form: {" ŽOFIA  Ré\t": "zofia re", "Ré": "re", "Øst": "øst", "": "", None: None},
+    plain_form: {" ŽOFIA\u00a0 Ré\t": "zofia re", "Re\u0301": "re", "Øst": "øst", "": "", None: None},
 }
 
 

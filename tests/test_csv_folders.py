@@ -9,8 +9,8 @@ import pytest
 from courtledger.functions.cells import MISSING_MARKERS
 from courtledger.sources.csv_folders import CsvFolders, unpack_files
 from tests.comparing import in_order, rows_of
-from tests.conftest import configured
 from tests.datasets import lay_out
+from tests.settings import configured
 
 WHOLE_OR_SPLIT = pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "split"])
 
@@ -18,7 +18,7 @@ WHOLE_OR_SPLIT = pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=[
 def read_by_hand(texts: dict[str, str], headers: str) -> list[tuple]:
     rows = []
     for path, text in texts.items():
-        records = [cells for cells in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if cells]
+        records = [cells for cells in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if cells]
         for number, cells in enumerate(records[1:], 1):
             named = {name: cell for name, cell in zip(records[0], cells) if cell not in MISSING_MARKERS}
             rows.append((path.split("/")[0], path, number, *map(named.get, headers)))
@@ -34,7 +34,7 @@ def random_file(rng: random.Random) -> str:
     header = rng.sample("xyzq", rng.randint(1, 4))
     lines = [",".join(cell() for _ in range(rng.randint(0, len(header)))) for _ in range(rng.randrange(60))]
     text = "".join(line + rng.choice(["\n", "\r\n"]) for line in [*[""] * rng.randrange(2), ",".join(header), *lines])
-    return rng.choice(["", "﻿"]) + rng.choice([text, text.rstrip("\r\n")])
+    return rng.choice(["", "\ufeff"]) + rng.choice([text, text.rstrip("\r\n")])
 
 
 @pytest.mark.parametrize("whole_file_bytes", [1 << 20, 300, 0], ids=["whole", "mixed", "split"])
@@ -55,14 +55,16 @@ def test_very_long_cells(spark, tmp_path, whole_file_bytes):
 
 
 def test_only_csv_files_directly_in_a_tour_are_read(spark, tmp_path):
-    paths = ["wta/a.csv", "wta/b.CSV", "wta/c.csv.bak", "wta/old/d.csv", "wta/e.csv/f.csv", "wta/wta/g.csv", "atp/h.csv"]
+    strays = ["wta/b.CSV", "wta/c.csv.bak", "wta/old/d.csv", "wta/e.csv/f.csv", "wta/wta/g.csv", "atp/h.csv"]
+    paths = ["wta/a.csv", *strays]
     root = lay_out(tmp_path / "feed [1] é", dict.fromkeys(paths, "x\n1\n"))
     assert rows_of(CsvFolders(spark, root, ["wta"]).read(["x"])) == [("wta", "wta/a.csv", 1, "1")]
 
 
 def test_header_names_compare_exactly(spark, tmp_path):
     root = lay_out(tmp_path, {"wta/a.csv": "w_SvGms, x,X\n1,2,3\n", "wta/b.csv": "w_svgms,x,x\n4,5,6\n"})
-    assert rows_of(CsvFolders(spark, root, ["wta"]).read(["w_SvGms", "x"]), "w_svgms", "x") == [(None, "5"), ("1", None)]
+    read = CsvFolders(spark, root, ["wta"]).read(["w_SvGms", "x"])
+    assert rows_of(read, "w_svgms", "x") == [(None, "5"), ("1", None)]
 
 
 @pytest.mark.parametrize("texts", [{"wta/a.csv": "x\n"}, {"wta/a.csv": "x\n", "atp/a.txt": "", "atp/old/a.csv": "x\n"}])
@@ -79,7 +81,7 @@ def test_a_record_with_one_empty_cell_too_many_fails_naming_its_file(spark, tmp_
 
 
 def test_unpacking_writes_every_byte(spark, tmp_path):
-    texts = {"a/b c/é.csv": "﻿x\r\n", "empty.csv": "", "a/plain.gz": "text"}
+    texts = {"a/b c/é.csv": "\ufeffx\r\n", "empty.csv": "", "a/plain.gz": "text"}
     root = tmp_path / "new folder"
     unpack_files(spark.createDataFrame(list(texts.items()), "file_path string, file_text string"), str(root))
     written = {str(path.relative_to(root)): path.read_bytes().decode() for path in root.rglob("*") if path.is_file()}

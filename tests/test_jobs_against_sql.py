@@ -1,32 +1,66 @@
 """Every job that SQL can state must return exactly what its statement does."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from courtledger.catalog import all_jobs
+from courtledger.catalog import Job, all_jobs
 from courtledger.expected import expected_sql
 from tests.comparing import assert_equals_sql, assert_scalable
+from tests.settings import large_table_paths
+
+STATED = [job for job in all_jobs().values() if expected_sql(job)]
+UNSTATED = [job for job in all_jobs().values() if job not in STATED]
+
+
+def checked_side_by_side(request: pytest.FixtureRequest, check: Callable[[Job], None]) -> dict[Job, Future]:
+    """Check the jobs of all selected tests that use a fixture. Small jobs mostly wait, so several run at once."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(check, job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, small_data) -> dict[Job, Future]:
+    def check(job: Job) -> None:
+        assert_equals_sql(job(spark, small_data), small_data, expected_sql(job))
+
+    return checked_side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_data) -> dict[Job, Future]:
+    def check(job: Job) -> None:
+        result = job(spark, odd_data)
+        assert_scalable(result)
+        assert_equals_sql(result, odd_data, expected_sql(job))
+
+    with large_table_paths(spark):
+        return checked_side_by_side(request, check)
 
-STATED = {name: job for name, job in all_jobs().items() if expected_sql(job)}
-UNSTATED = {name: job for name, job in all_jobs().items() if name not in STATED}
 
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, no_data) -> dict[Job, Future]:
+    def check(job: Job) -> None:
+        if job in STATED:
+            assert_equals_sql(job(spark, no_data), no_data, expected_sql(job))
+        else:
+            assert job(spark, no_data).collect() == []
 
-@pytest.mark.parametrize("job", STATED.values(), ids=STATED)
-def test_on_sample_data(spark, small_data, job):
-    assert_equals_sql(job(spark, small_data), small_data, expected_sql(job))
+    return checked_side_by_side(request, check)
 
 
-@pytest.mark.parametrize("job", STATED.values(), ids=STATED)
-def test_on_odd_rows_without_broadcasts(spark, odd_data, as_if_large, job):
-    result = job(spark, odd_data)
-    assert_scalable(result)
-    assert_equals_sql(result, odd_data, expected_sql(job))
+@pytest.mark.parametrize("job", STATED)
+def test_on_sample_data(on_sample_data, job):
+    on_sample_data[job].result()
 
 
-@pytest.mark.parametrize("job", STATED.values(), ids=STATED)
-def test_on_empty_tables(spark, no_data, job):
-    assert_equals_sql(job(spark, no_data), no_data, expected_sql(job))
+@pytest.mark.parametrize("job", STATED)
+def test_on_odd_rows_without_broadcasts(on_odd_rows, job):
+    on_odd_rows[job].result()
 
 
-@pytest.mark.parametrize("job", UNSTATED.values(), ids=UNSTATED)
-def test_other_jobs_return_nothing_on_empty_tables(spark, no_data, job):
-    assert job(spark, no_data).collect() == []
+@pytest.mark.parametrize("job", STATED + UNSTATED)
+def test_on_empty_tables(on_empty_tables, job):
+    on_empty_tables[job].result()

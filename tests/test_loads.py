@@ -179,7 +179,8 @@ class TestOfferedRows:
         offered = self.players(
             (9, "Cy", " 170", "A"), (2, "Bo", None, "A"), (3, "Bo", "x", "A"), (4, "Ana", "x", "A"), (5, None, "x", "A")
         )
-        data_dir = write_dataset(tmp_path, offered_players=offered, stored_players=[{"id": 7, "name": "Ana", "ioc": "A"}])
+        stored = [{"id": 7, "name": "Ana", "ioc": "A"}]
+        data_dir = write_dataset(tmp_path, offered_players=offered, stored_players=stored)
         assert rows_of(append_players_or_reject(spark, data_dir)) == [
             (2, "inserted", 8, 3),
             (3, "repeat", None, 3),
@@ -208,7 +209,8 @@ class TestOfferedRows:
         assert prepared.commit().rejected and table.read().isEmpty()
 
     def test_the_start_date_is_not_derived(self, spark, warehouse):
-        offered = spark.createDataFrame([(1, "T1", "A", "20230102")], ["n", "tourney_id", "tourney_name", "tourney_date"])
+        columns = ["n", "tourney_id", "tourney_name", "tourney_date"]
+        offered = spark.createDataFrame([(1, "T1", "A", "20230102")], columns)
         load(offered, warehouse.table(TOURNAMENTS), TOURNAMENTS, "n")
         assert contents(warehouse)[1] == [(1, "T1", "A", None, None, None, date(2023, 1, 2), None)]
 

@@ -69,10 +69,12 @@ class TestWinner:
     def test_backtest_scores_follow_from_the_written_forecasts(self, spark, tmp_path, request, data):
         data_dir, written = request.getfixturevalue(data), VersionedTable(spark, tmp_path)
         scores = winner.backtest(Dataset(spark, data_dir).feed(), written)
-        assert_equals_sql(scores.drop("accuracy", "log_loss", "brier"), data_dir, partial_sql(winner, "backtest_seasons"))
+        exact_part = scores.drop("accuracy", "log_loss", "brier")
+        assert_equals_sql(exact_part, data_dir, partial_sql(winner, "backtest_seasons"))
         forecasts = written.read().collect()
         for row in scores.collect():
-            chances = [one.p_first if one.first_won else 1 - one.p_first for one in forecasts if one.season == row.season]
+            own = [one for one in forecasts if one.season == row.season]
+            chances = [one.p_first if one.first_won else 1 - one.p_first for one in own]
             assert row.log_loss == pytest.approx(fmean(-math.log(p) for p in chances))
             assert row.brier == pytest.approx(fmean((1 - p) ** 2 for p in chances))
             assert row.accuracy == pytest.approx(fmean(0.5 if p == 0.5 else p > 0.5 for p in chances))
@@ -103,7 +105,7 @@ class TestBetting:
     ids=["minutes", "heights"],
 )
 class TestEstimates:
-    def test_held_out_error_is_well_below_that_of_the_mean(self, spark, medium_data, job, statement, bounds, error_share):
+    def test_held_out_error_is_well_below_the_means(self, spark, medium_data, job, statement, bounds, error_share):
         rows = job(spark, medium_data).collect()
         mean = fmean(known for _, use, known, _ in rows if use == "train")
         held_out = [(known, estimate) for _, use, known, estimate in rows if use == "test"]
@@ -126,8 +128,9 @@ def test_estimates_of_one_or_no_training_row(spark):
 def test_height_estimates_see_no_height_of_their_player(spark, small_data):
     dataset = Dataset(spark, small_data)
     players, feed = dataset.stored(PLAYERS), dataset.feed()
-    masked = players.withColumn("ht", F.expr("if(id % 5 = 0, 200, ht)")), feed.drop("winner_ht", "loser_ht")
-    plain, blind = (dict(rows_of(estimates.player_heights(*given), "id", "estimated_ht")) for given in ((players, feed), masked))
+    masked = players.withColumn("ht", F.expr("if(id % 5 = 0, 200, ht)"))
+    plain = dict(rows_of(estimates.player_heights(players, feed), "id", "estimated_ht"))
+    blind = dict(rows_of(estimates.player_heights(masked, feed.drop("winner_ht", "loser_ht")), "id", "estimated_ht"))
     assert blind == pytest.approx(plain)
 
 
@@ -161,7 +164,7 @@ class TestStyles:
         counts = {"w_df": "3", "w_svpt": "700", "w_1stin": "300", "w_1stwon": "200"}
         lines = [line(number, f"p{number}", "x", w_ace=str(ace), **counts) for number, ace in enumerate(aces)]
         centres = styles.style_centres(styles.with_styles(styles.career_serve_rates(feed_of(spark, lines))))
-        assert [row[0] for row in rows_of(centres, "ace_rate")] == pytest.approx([ace / 700 for ace in sorted(set(aces))])
+        assert [700 * rate for (rate,) in rows_of(centres, "ace_rate")] == pytest.approx(sorted(set(aces)))
 
 
 class TestRecordLinkage:

@@ -18,7 +18,7 @@ from courtledger.operators.ordering import numbered, numbered_per_key, runs, wit
 from courtledger.operators.similarity import one_edit_apart
 from courtledger.operators.skew import hot_keys
 from tests.comparing import in_order, rows_of
-from tests.conftest import configured
+from tests.settings import configured
 
 
 @pytest.fixture(scope="module")

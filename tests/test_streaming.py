@@ -72,7 +72,8 @@ def test_load_jobs_on_sample_data(spark, small_data):
     players = loads.stream_load_players(spark, small_data)
     assert_equals_sql(players.where("added").drop("id", "added"), small_data, partial_sql(loads, "added_players"))
     assert_equals_sql(players.where("NOT added").select(*PLAYERS.columns), small_data, "FROM stored_players")
-    assert_equals_sql(loads.stream_load_matches(spark, small_data).drop("id"), small_data, partial_sql(loads, "added_matches"))
+    matches = loads.stream_load_matches(spark, small_data)
+    assert_equals_sql(matches.drop("id"), small_data, partial_sql(loads, "added_matches"))
 
 
 def test_weekly_counts_count_no_line_twice(spark, odd_data, tmp_path):

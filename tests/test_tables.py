@@ -67,7 +67,7 @@ def test_deleting_rewrites_only_the_folders_concerned_and_never_adopted_files(sp
 
 def test_csv_tables_return_every_text_as_written(spark, tmp_path):
     rng = random.Random(4)
-    pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "🎾", "﻿", "NULL", "\\N", "a" * 5000]
+    pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "🎾", "\ufeff", "NULL", "\\N", "a" * 5000]
     texts = [None, "", *pieces, *("".join(rng.choices(pieces, k=rng.randint(2, 5))) for _ in range(400))]
     rows = [(number, text, rng.choice(texts[:20]), rng.choice([None, 2020])) for number, text in enumerate(texts)]
     table = CsvTable(spark, tmp_path)
