@@ -5,7 +5,6 @@ second's and the model has no intercept, so a forecast cannot tell which side of
 """
 
 import logging
-import math
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,37 +32,33 @@ _PLAYER_CELLS = {
     "entry": F.isnotnull,
     "age": decimal_number,
 }
-# Imagined wins and losses that draw a short record towards even.
-_PRIOR_RESULTS = 2
 # The weight of the ridge penalty, in matches, so that it fades as the training data grows.
 _RIDGE_MATCHES = 10.0
 _MAX_LOG_ODDS = 7.0
 
-
-def _player_values() -> list[Column]:
-    """What speaks for one player before a match. Null where it is not known."""
-    rank = F.when(F.col("rank") > 0, F.col("rank"))
-    age = F.when(F.col("age").between(10, 60), F.col("age"))
-    records = [
-        F.expr(f"ln(({scope}_wins + {_PRIOR_RESULTS}) / ({scope}_matches - {scope}_wins + {_PRIOR_RESULTS}))")
-        for scope in FORM_SCOPES
-    ]
-    return [
-        F.log(rank),
-        rank.isNull(),
-        F.log1p("rank_points"),
-        F.isnotnull("seed"),
-        F.col("entry"),
-        age,
-        (age - 26) ** 2,
-        F.log1p("prior_matches"),
-        F.log1p("recent_matches"),
-        *records,
-    ]
+# What speaks for one player before a match, as SQL that is null where it is not known.
+LISTED_VALUES = (
+    "ln(rank)",
+    "ln(rank) IS NULL",
+    "log1p(rank_points)",
+    "seed IS NOT NULL",
+    "entry",
+    "CASE WHEN age BETWEEN 10 AND 60 THEN age END",
+    "CASE WHEN age BETWEEN 10 AND 60 THEN pow(age - 26, 2) END",
+)
+# Two imagined wins and losses draw a short record towards even.
+FORM_VALUES = (
+    "log1p(prior_matches)",
+    "log1p(recent_matches)",
+    *(f"ln(({scope}_wins + 2) / ({scope}_matches - {scope}_wins + 2))" for scope in FORM_SCOPES),
+)
 
 
 def match_features(feed: DataFrame) -> DataFrame:
-    """One row per result: its day, both players and their ranks, ``first_won`` and the ``features``."""
+    """One row per result: its day, both players and their ranks, ``first_won`` and the ``features``.
+
+    The rows are checkpointed, as every model passes over them many times.
+    """
     cells = {f"{side}_{name}": read for name, read in _PLAYER_CELLS.items() for side in SIDES}
     typed = results(feed, ["surface", *cells]).withColumns({name: read(name) for name, read in cells.items()})
     sides = with_form(
@@ -77,17 +72,19 @@ def match_features(feed: DataFrame) -> DataFrame:
     )
     is_first, pair = F.col("source_id") < F.col("opponent_id"), ("source_id", "opponent_id")
 
-    def difference(value: Column) -> Column:
+    def difference(value: str) -> Column:
         """The first player's value minus the second's, or 0 unless both are known: NaN outlives the sum."""
-        signed = F.coalesce(value.cast("double"), F.lit(math.nan)) * F.when(is_first, 1).otherwise(-1)
+        signed = F.expr(f"coalesce(double({value}), double('NaN'))") * F.when(is_first, 1).otherwise(-1)
         return F.nanvl(F.sum(signed), F.lit(0.0))
 
-    return sides.groupBy("line_id", "day", F.least(*pair).alias("first_id"), F.greatest(*pair).alias("second_id")).agg(
+    by_match = sides.groupBy("line_id", "day", F.least(*pair).alias("first_id"), F.greatest(*pair).alias("second_id"))
+    features = by_match.agg(
         F.max(F.col("won") == is_first).alias("first_won"),
         F.max(F.when(is_first, F.col("rank"))).alias("first_rank"),
         F.max(F.when(~is_first, F.col("rank"))).alias("second_rank"),
-        feature_array(map(difference, _player_values())),
+        feature_array(map(difference, LISTED_VALUES + FORM_VALUES)),
     )
+    return materialize(features)
 
 
 def fit_model(examples: DataFrame) -> LogisticRegressionModel | None:
@@ -116,12 +113,11 @@ def _chance_of_winner(p_first: Column) -> Column:
     return F.when(F.col("first_won"), p_first).otherwise(1 - p_first)
 
 
-def forecast_winners(feed: DataFrame, model_folder: str, first_day: str = FORECAST_FROM) -> DataFrame:
-    """Learn from the results before ``first_day`` and add ``p_first`` to those from then on.
+def forecast_winners(features: DataFrame, model_folder: str, first_day: str = FORECAST_FROM) -> DataFrame:
+    """Learn from the ``match_features`` before ``first_day`` and add ``p_first`` to those from then on.
 
     The model is saved to ``model_folder``, which must be new, and the forecasts come from the saved copy.
     """
-    features = materialize(match_features(feed))
     is_past = F.col("day") < F.lit(first_day).cast("date")
     model = fit_model(features.where(is_past))
     if model is not None:
@@ -136,12 +132,12 @@ def forecast_winners(feed: DataFrame, model_folder: str, first_day: str = FORECA
     return forecasts
 
 
-def backtest(feed: DataFrame, forecasts: VersionedTable) -> DataFrame:
+def backtest(features: DataFrame, forecasts: VersionedTable) -> DataFrame:
     """Forecast each season after the first with a model of the seasons before it, and score each season.
 
     Every forecast is written to ``forecasts``, and the scores are computed from that table.
     """
-    features = materialize(match_features(feed).withColumn("season", F.year("day")))
+    features = features.withColumn("season", F.year("day"))
     sizes = dict(features.groupBy("season").count().collect())
     seasons = sorted(sizes)[1:]
     pasts = [features.where(F.col("season") < season) for season in seasons]
@@ -177,11 +173,13 @@ def backtest(feed: DataFrame, forecasts: VersionedTable) -> DataFrame:
 @job
 def predict_match_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the seasons before 2023 each player's chance of winning a match, and forecast the rest."""
-    forecasts = forecast_winners(Dataset(spark, data_dir).feed(), scratch_folder(spark, "winner_model"))
+    features = match_features(Dataset(spark, data_dir).feed())
+    forecasts = forecast_winners(features, scratch_folder(spark, "winner_model"))
     return forecasts.select("line_id", "first_id", "second_id", "first_won", "p_first")
 
 
 @job
 def backtest_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the winner forecasts season by season, without look-ahead, against backing the better rank."""
-    return backtest(Dataset(spark, data_dir).feed(), VersionedTable(spark, scratch_folder(spark, "forecasts")))
+    features = match_features(Dataset(spark, data_dir).feed())
+    return backtest(features, VersionedTable(spark, scratch_folder(spark, "forecasts")))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.lineage import fits_broadcast, rereadable
+from courtledger.operators.lineage import fits_broadcast, has_small_source, rereadable, stage
 from courtledger.operators.skew import SLICES_PER_PARTITION, has_hash_in, hot_keys
 from courtledger.session import shuffle_partitions
 
@@ -40,6 +40,17 @@ def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "left
     return joined
 
 
+def against_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join a batch with one row per key to the distinct rows of a table that may be far larger.
+
+    Spark would shuffle the whole table for even a tiny batch, so such a batch's keys first filter its scan.
+    """
+    if not fits_broadcast(stored) and has_small_source(batch):
+        batch = stage(batch)
+        stored = stored.join(batch.select(*key), list(key), "left_semi")
+    return batch.join(stored.distinct(), list(key), "left")
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Mark a table that is about as long as the rows joined to it.
 

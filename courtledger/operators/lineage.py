@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,14 +42,23 @@ def rereadable(rows: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size statistics are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _optimized_plan(table).stats().sizeInBytes() <= threshold
+    return _optimized_plan(table).stats().sizeInBytes() <= _broadcast_threshold(table.sparkSession)
 
 
-def _optimized_plan(rows: DataFrame):
+def has_small_source(rows: DataFrame) -> bool:
+    """Whether the table that the rows start from, before any lookups, is within the broadcast threshold."""
+    source = _optimized_plan(rows).collectLeaves().head()
+    return source.stats().sizeInBytes() <= _broadcast_threshold(rows.sparkSession)
+
+
+def _optimized_plan(rows: DataFrame) -> JavaObject:
     return rows._jdf.queryExecution().optimizedPlan()
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

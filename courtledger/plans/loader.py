@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courtledger.functions.cells import compact_date, integer, written_date
 from courtledger.layout import DATE, INT, ORDER, TEXT, UNIQUE_KEY, TableSpec
 from courtledger.operators.columns import all_filled, nans_to_null, pad_columns, require_columns, union_all
+from courtledger.operators.joins import against_stored
 from courtledger.operators.lineage import materialize
 from courtledger.operators.ordering import numbered
 from courtledger.sources.warehouse import Table
@@ -88,10 +89,10 @@ def prepare_load(offered: DataFrame, table: Table, spec: TableSpec, order: str =
         spec = replace(spec, key=tuple(recorded_key), not_null=tuple(spec.required))
     stored = table.read()
     firsts = first_valid_rows(conform(offered, spec, order), spec, order)
-    stored_keys = stored.select(*spec.key).distinct().withColumn("_stored", F.lit(True))
+    stored_keys = stored.selectExpr(*spec.key, "true AS _stored")
     is_new = F.col(order).isNotNull() & F.col("_stored").isNull()
     keys = materialize(
-        firsts.join(stored_keys, list(spec.key), "left")
+        against_stored(firsts, stored_keys, spec.key)
         .withColumns({"is_new": is_new, "is_bad": is_new & has_bad_integer(firsts, spec)})
         .drop("_stored")
     )

@@ -13,6 +13,7 @@ from courtledger.catalog import job
 from courtledger.layout import LONG, MATCH_COLUMNS, MATCHES, PLAYER_COLUMNS, PLAYERS, TableSpec, schema_of
 from courtledger.operators.columns import all_filled, pad_columns
 from courtledger.operators.dedup import first_per_key
+from courtledger.operators.joins import against_stored
 from courtledger.operators.lineage import materialize
 from courtledger.operators.ordering import numbered
 from courtledger.plans.builders import player_appearances, with_player_ids
@@ -72,7 +73,7 @@ def _merge_first_lines(firsts: DataFrame, table: VersionedTable, spec: TableSpec
     """Insert the unseen keys and revise the streamed rows that came from a higher line, in one commit."""
     stored = pad_columns(table.read(), _PROVENANCE)
     changes = materialize(
-        firsts.join(stored.select(*spec.key, "id", "first_line_id"), list(spec.key), "left")
+        against_stored(firsts, stored.select(*spec.key, "id", "first_line_id"), spec.key)
         .where("id IS NULL OR line_id < first_line_id")
         .selectExpr(*spec.columns, "line_id AS first_line_id")
     )

@@ -77,23 +77,30 @@ class Standings:
         """The standings after the ledger entries that they do not reflect yet."""
         ledger = self._ledger.read()
         pending = ledger.where(F.col("entry_no") > self._table.properties.get("entry_no", 0))
-        added = _summed(self._table.read().unionByName(_contributions(_unreplaced(pending))))
-        corrections = pending.where("replaced.line_id IS NOT NULL").select("replaced.*")
-        if corrections.isEmpty():
+        added = _summed(self._table.read().unionByName(_as_standings(_sides(pending))))
+        if pending.where("replaced IS NOT NULL").isEmpty():
             return added
-        corrected = stage(appearances(corrections, source_id="{side}_id").select("source_id").distinct())
-        recounted = _summed(lookup(_contributions(_unreplaced(ledger)), corrected, "source_id", "left_semi"))
+
+        corrected = stage(_withdrawn(pending).select("source_id").distinct())
+        own_sides = lookup(_sides(ledger), corrected, "source_id", "left_semi")
+        withdrawn = lookup(_withdrawn(ledger), corrected, "source_id", "left_semi")
+        recounted = _summed(_as_standings(own_sides.join(withdrawn, "line_id", "left_anti")))
         return added.join(corrected, "source_id", "left_anti").unionByName(recounted)
 
 
-def _unreplaced(entries: DataFrame) -> DataFrame:
-    return entries.join(entries.select("replaced.line_id").dropna(), "line_id", "left_anti")
+def _sides(entries: DataFrame) -> DataFrame:
+    """Both players of each entry that is a result."""
+    dated = as_results(entries).withColumn("played", play_order())
+    return appearances(dated, ["line_id", "played"], source_id="{side}_id", rank="{side}_rank")
+
+
+def _withdrawn(entries: DataFrame) -> DataFrame:
+    """Both players of each line that one of the entries replaced."""
+    return appearances(entries.where("replaced IS NOT NULL").select("replaced.*"), ["line_id"], source_id="{side}_id")
 
 
-def _contributions(lines: DataFrame) -> DataFrame:
-    """Each side of each result as a standing of one match."""
-    dated = as_results(lines).withColumn("played", play_order())
-    sides = appearances(dated, ["played"], source_id="{side}_id", rank="{side}_rank")
+def _as_standings(sides: DataFrame) -> DataFrame:
+    """Each side as a standing of one match."""
     return sides.withColumn("rank", integer("rank")).selectExpr(
         "source_id",
         "bigint(won) AS wins",

@@ -22,7 +22,8 @@ from tests.datasets import feed_of, line, table_of
 
 class TestWinner:
     def test_forecasts_beat_the_ranks(self, spark, medium_data, tmp_path):
-        forecasts = winner.forecast_winners(Dataset(spark, medium_data).feed(), str(tmp_path / "model"))
+        features = winner.match_features(Dataset(spark, medium_data).feed())
+        forecasts = winner.forecast_winners(features, str(tmp_path / "model"))
         rows = forecasts.withColumn("p_ranks", winner.rank_chance()).collect()
 
         def log_loss(name: str) -> float:
@@ -58,17 +59,17 @@ class TestWinner:
 
     def test_nothing_to_learn_from_gives_even_chances(self, spark, tmp_path):
         feed = feed_of(spark, [line(1, "b", "a", tourney_date="20230101", winner_rank="1", loser_rank="90")])
-        forecasts = winner.forecast_winners(feed, str(tmp_path / "model"))
+        forecasts = winner.forecast_winners(winner.match_features(feed), str(tmp_path / "model"))
         assert rows_of(forecasts, "first_id", "first_won", "p_first") == [("a", False, 0.5)]
 
     def test_one_training_result_is_enough(self, spark, tmp_path):
         feed = feed_of(spark, [line(1, "a", "b"), line(2, "a", "b", tourney_date="20230101")])
-        assert 0 < winner.forecast_winners(feed, str(tmp_path / "model")).first().p_first < 1
+        assert 0 < winner.forecast_winners(winner.match_features(feed), str(tmp_path / "model")).first().p_first < 1
 
     @pytest.mark.parametrize("data", ["medium_data", "odd_data"])
     def test_backtest_scores_follow_from_the_written_forecasts(self, spark, tmp_path, request, data):
         data_dir, written = request.getfixturevalue(data), VersionedTable(spark, tmp_path)
-        scores = winner.backtest(Dataset(spark, data_dir).feed(), written)
+        scores = winner.backtest(winner.match_features(Dataset(spark, data_dir).feed()), written)
         exact_part = scores.drop("accuracy", "log_loss", "brier")
         assert_equals_sql(exact_part, data_dir, partial_sql(winner, "backtest_seasons"))
         forecasts = written.read().collect()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from courtledger.analytics.season_reports import season_leaders
 from courtledger.layout import MATCHES
+from courtledger.operators.joins import against_stored
 from courtledger.plans.feed_jobs import build_players, scan_csv_folders
 from courtledger.plans.loader import load
 from courtledger.quality.deliveries import validate_csv_files
@@ -36,6 +37,13 @@ def test_the_top_ten_are_cut_before_the_shuffle(spark, odd_data):
     assert "row_number(), 10, Partial" in physical_plan(season_leaders(spark, odd_data))
 
 
+def test_a_small_batch_filters_a_large_table_before_its_shuffle(spark):
+    stored = spark.range(5_000_000).selectExpr("id div 2 AS key", "true AS stored")
+    joined = against_stored(spark.range(-1, 2).toDF("key"), stored, ["key"])
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(joined)
+    assert rows_of(joined) == [(-1, None), (0, True), (1, True)]
+
+
 def test_a_load_is_the_same_when_tasks_fail_and_run_again(spark, odd_data, as_if_large):
     def fail_once(batches):
         yield from batches
