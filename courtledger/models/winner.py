@@ -141,7 +141,7 @@ def backtest(features: DataFrame, forecasts: VersionedTable) -> DataFrame:
     sizes = dict(features.groupBy("season").count().collect())
     seasons = sorted(sizes)[1:]
     pasts = [features.where(F.col("season") < season) for season in seasons]
-    models = concurrently(feed.sparkSession, fit_model, pasts)
+    models = concurrently(features.sparkSession, fit_model, pasts)
 
     p_first, train_matches = F.lit(None).cast("double"), F.lit(None).cast("long")
     for season, model in zip(seasons, models):
