@@ -14,8 +14,11 @@ from courtledger.maintenance.migrations import MATCH_REVISIONS, MigrationRefused
 from courtledger.operators.columns import MissingColumns
 from courtledger.plans.runs import LoadRejected, ingest
 from courtledger.session import build_session
+from courtledger.sources.csv_folders import CsvFolders
 from courtledger.sources.database import URL_VARIABLE, DatabaseWarehouse
+from courtledger.sources.tables import VersionedTable
 from courtledger.sources.warehouse import ParquetWarehouse
+from courtledger.streaming.arrivals import LANDING_SCHEMA, land_new_files
 
 _LOADS = {
     "load-dimensions": (DIMENSIONS, "add the unseen players and tournaments of CSV folders"),
@@ -30,6 +33,12 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"{run.records_read} records read", *run.loads, sep="\n")
 
 
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    landing = VersionedTable(spark, arguments.landing, LANDING_SCHEMA)
+    folders = CsvFolders(spark, arguments.feed_root, arguments.tours)
+    land_new_files(folders, landing, f"{landing.path}/progress", arguments.every).awaitTermination()
+
+
 def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     migrate_matches(ParquetWarehouse(spark, arguments.warehouse).table(MATCHES), arguments.to)
 
@@ -47,15 +56,22 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
+    feed = argparse.ArgumentParser(add_help=False)
+    feed.add_argument("feed_root", help="folder with one subfolder of CSV files per tour")
+    feed.add_argument("--tours", nargs="+", default=TOURS, help="subfolders to read, in order of precedence")
+
     for name, (specs, purpose) in _LOADS.items():
-        load = commands.add_parser(name, help=purpose)
-        load.add_argument("feed_root", help="folder with one subfolder of CSV files per tour")
+        load = commands.add_parser(name, parents=[feed], help=purpose)
         target = load.add_mutually_exclusive_group(required=True)
         target.add_argument("--warehouse", help="folder of the Parquet warehouse")
         target.add_argument("--database", action="store_true", help=f"load into the database at ${URL_VARIABLE}")
-        load.add_argument("--tours", nargs="+", default=TOURS, help="subfolders to read, in order of precedence")
         load.set_defaults(action=_load, specs=specs)
 
+    watch = commands.add_parser("watch", parents=[feed], help="append each new CSV file to a landing table, once")
+    watch.add_argument("--landing", required=True, help="folder of the landing table and the stream's progress")
+    watch.add_argument("--every", help="keep looking at this interval, such as '1 minute', instead of stopping")
+    watch.set_defaults(action=_watch)
+
     revisions = [revision.name for revision in MATCH_REVISIONS]
     migrate = commands.add_parser("migrate", help="bring the matches table to a schema revision")
     migrate.add_argument("warehouse")

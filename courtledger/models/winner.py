@@ -122,6 +122,7 @@ def forecast_winners(features: DataFrame, model_folder: str, first_day: str = FO
     model = fit_model(features.where(is_past))
     if model is not None:
         model.save(model_folder)
+        log.info("Saved the winner model to %s", model_folder)
         model = LogisticRegressionModel.load(model_folder)
     forecasts = features.where(~is_past).withColumn("p_first", first_wins_chance(model)).drop("features")
 

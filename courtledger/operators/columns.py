@@ -28,7 +28,7 @@ def project(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Select columns, each once, failing with the names of all that are absent."""
     names = list(dict.fromkeys(columns))
     require_columns(rows.columns, names)
-    return rows.selectExpr(*map(_quoted, names))
+    return rows.selectExpr(*map(quoted, names))
 
 
 def pad_columns(rows: DataFrame, expected: Iterable[StructField]) -> DataFrame:
@@ -39,14 +39,14 @@ def pad_columns(rows: DataFrame, expected: Iterable[StructField]) -> DataFrame:
 
 def markers_to_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn the missing markers in the given text columns into nulls."""
-    cleaned = {name: f"{unless_marker_sql(_quoted(name))} AS {_quoted(name)}" for name in columns}
-    return rows.selectExpr(*(cleaned.get(name, _quoted(name)) for name in rows.columns))
+    cleaned = {name: f"{unless_marker_sql(quoted(name))} AS {quoted(name)}" for name in columns}
+    return rows.selectExpr(*(cleaned.get(name, quoted(name)) for name in rows.columns))
 
 
 def nans_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    return rows.withColumns({name: unless_nan(_quoted(name)) for name in floating})
+    return rows.withColumns({name: unless_nan(quoted(name)) for name in floating})
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -56,8 +56,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def all_filled(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
-    return F.expr(" AND ".join(f"{_quoted(name)} IS NOT NULL" for name in columns))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators.joins import lookup, lookup_all
-from courtledger.operators.lineage import materialize, stage
+from courtledger.operators.lineage import fits_broadcast, materialize, stage
 from courtledger.session import shuffle_partitions
 
 
@@ -61,10 +61,11 @@ def triangles(edges: DataFrame) -> DataFrame:
         )
     )
     lists = directed.groupBy("one").agg(F.collect_list("other"))
-    # Intersecting lists is far more work than the size of an edge suggests, so it gets every partition.
-    spread = directed.repartition(shuffle_partitions(edges.sparkSession), *ends)
+    if fits_broadcast(lists):
+        # No shuffle would spread the edges then, and they are far more work than their size suggests.
+        directed = directed.repartition(shuffle_partitions(edges.sparkSession), *ends)
     return (
-        lookup_all(spread, *((lists.toDF(end, f"{end}_list"), end) for end in ends))
+        lookup_all(directed, *((lists.toDF(end, f"{end}_list"), end) for end in ends))
         .withColumn("third", F.explode(F.array_intersect("one_list", "other_list")))
         .select(F.sort_array(F.array("one", "other", "third")).alias("corners"))
         .selectExpr("corners[0] AS a", "corners[1] AS b", "corners[2] AS c")

@@ -79,7 +79,10 @@ class PreparedLoad:
 
 
 def load(offered: DataFrame, table: Table, spec: TableSpec, order: str = ORDER) -> LoadReport:
-    """Insert the unseen keys of ``offered``, all or none. ``order`` names a column that has no ties."""
+    """Insert the unseen keys of ``offered``, all or none.
+
+    ``order`` names a column that has no ties. Rows that have no such column are taken as they come.
+    """
     return prepare_load(offered, table, spec, order).commit()
 
 
@@ -87,6 +90,9 @@ def prepare_load(offered: DataFrame, table: Table, spec: TableSpec, order: str =
     """Work out and validate what ``load`` would insert."""
     if recorded_key := table.properties.get(UNIQUE_KEY):
         spec = replace(spec, key=tuple(recorded_key), not_null=tuple(spec.required))
+    if order == ORDER and ORDER not in offered.columns:
+        # Checkpointed first, so that a retried task numbers the same rows in the same way.
+        offered = materialize(offered).withColumn(ORDER, F.monotonically_increasing_id())
     stored = table.read()
     firsts = first_valid_rows(conform(offered, spec, order), spec, order)
     stored_keys = stored.selectExpr(*spec.key, "true AS _stored")

@@ -4,17 +4,22 @@ An ordinary file is cut into records by the task that reads it, without any shuf
 that is read in splits by many tasks; see ``csv_splits``.
 """
 
+import json
 import logging
+import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
+from urllib.parse import quote
 
+from pyarrow import RecordBatch, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions import csv_text
 from courtledger.layout import CSV_HEADERS, TOURS
-from courtledger.operators.columns import markers_to_null
+from courtledger.operators.columns import markers_to_null, quoted
 from courtledger.operators.joins import lookup
 from courtledger.operators.lineage import stage
 from courtledger.sources.csv_splits import records_of_splits
@@ -70,6 +75,14 @@ class CsvFolders:
         )
         return listing.where(self._is_direct_child()).select("_metadata.file_path")
 
+    def headers(self) -> list[str]:
+        """Every header name of any file, in order of first use. Pass them to ``read`` to get all columns."""
+        self.require_files()
+        first_records = self._records([], None).where(F.col("record_no") == 0)
+        names = first_records.select("file_path", F.posexplode(csv_text.cells(F.col("record"))).alias("place", "name"))
+        first_uses = names.groupBy("name").agg(F.min(F.struct("file_path", "place")).alias("first_use"))
+        return [row.name for row in sorted(first_uses.collect(), key=lambda row: row.first_use)]
+
     def read(self, headers: Sequence[str] = CSV_HEADERS) -> DataFrame:
         """One row per record: ``tour``, ``file_path``, ``record_no`` and a lower-case column per header."""
         self.require_files()
@@ -81,6 +94,10 @@ class CsvFolders:
         Absent columns, the rest of a short record and missing markers are null. A record longer than its
         header fails the job. ``files`` limits the scan to paths that came from ``arrivals``.
         """
+        return _in_columns(self._records(headers, files), headers)
+
+    def _records(self, headers: Sequence[str], files: Sequence[str] | None) -> DataFrame:
+        """Each ``record`` as text, with its number and the places of ``headers`` in its file."""
         chosen = self._is_direct_child()
         if files is not None:
             literals = ", ".join("'" + path.replace("'", "\\'") + "'" for path in files)
@@ -89,9 +106,7 @@ class CsvFolders:
 
         records = _whole_file_records(self._scan(wholetext=True).where(chosen & ~large), headers)
         lines = self._scan(lineSep="\n").where(chosen & large)
-        if not lines.isEmpty():
-            records = records.unionByName(_split_file_records(lines, headers))
-        return _in_columns(records, headers)
+        return records if lines.isEmpty() else records.unionByName(_split_file_records(lines, headers))
 
     def _is_direct_child(self) -> Column:
         """A filter on a file scan that leaves out subfolders before any file is opened."""
@@ -111,7 +126,7 @@ def _relative_path() -> Column:
 
 def _with_places(files: DataFrame, header: Column, headers: Sequence[str]) -> DataFrame:
     """Add the header's ``width`` and the ``place_<n>`` of each wanted column in it, -1 where it lacks one."""
-    wanted = F.split(F.lit("\n".join(headers)), "\n")
+    wanted = F.from_json(F.lit(json.dumps(list(headers))), "array<string>")
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     one_by_one = [f"get(places, {index}) AS place_{index}" for index in range(len(headers))]
     return (
@@ -126,6 +141,8 @@ def _in_columns(records: DataFrame, headers: Sequence[str]) -> DataFrame:
     complaint = F.format_string("Record %d of %s is longer than its header", "record_no", "file_path")
     checked = F.when(F.size("cells") > F.col("width"), F.raise_error(complaint)).otherwise(F.col("record_no"))
     names = [header.lower() for header in headers]
+    if clashes := [name for name, uses in Counter(["tour", "file_path", "record_no", *names]).items() if uses > 1]:
+        raise ValueError(f"Several columns would be named {', '.join(clashes)}; leave one of each out")
     picked = (
         records.withColumn("cells", csv_text.cells(F.col("record")))
         # Inside a generator, the check is made whichever columns a caller goes on to use.
@@ -134,7 +151,7 @@ def _in_columns(records: DataFrame, headers: Sequence[str]) -> DataFrame:
             "substring_index(file_path, '/', 1) AS tour",
             "file_path",
             "record_no",
-            *(f"get(cells, place_{index}) AS `{name}`" for index, name in enumerate(names)),
+            *(f"get(cells, place_{index}) AS {quoted(name)}" for index, name in enumerate(names)),
         )
     )
     return markers_to_null(picked, names)
@@ -172,12 +189,7 @@ def unpack_files(files: DataFrame, root: str) -> None:
     location.make_folder()
     url = location.url
 
-    def write(batches: Iterator) -> Iterator:
-        import uuid
-        from urllib.parse import quote
-
-        from pyarrow import fs
-
+    def write(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         system, base = fs.FileSystem.from_uri(quote(url.replace("s3a://", "s3://", 1), safe=":/@"))
         for batch in batches:
             for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):

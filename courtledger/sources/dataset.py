@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 from courtledger.layout import DOUBLE, FEED_COLUMNS, INT, LONG, MATCHES, TABLES, TEXT, TOURS, TableSpec, schema_of
 from courtledger.sources.csv_folders import unpack_files
 from courtledger.sources.feed import as_feed
-from courtledger.sources.storage import scratch_folder
+from courtledger.sources.storage import literal_path, scratch_folder
 from courtledger.sources.tables import VersionedTable
 from courtledger.sources.warehouse import ParquetWarehouse
 
@@ -56,7 +56,7 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(literal_path(self.path(name)))
 
     def feed(self, tours: Sequence[str] = TOURS) -> DataFrame:
         """The landed lines of these tours, with missing markers as null and their order attached."""

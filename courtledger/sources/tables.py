@@ -6,6 +6,7 @@ Nothing is ever deleted. A table has one writer at a time; a writer that finds i
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from courtledger.operators.columns import pad_columns
 from courtledger.sources.storage import Location, literal_path
 
+log = logging.getLogger(__name__)
+
 _DATA = "data/batch="
 
 
@@ -145,6 +148,7 @@ class VersionedTable:
         target = Location(self.spark, f"{self.path}/versions/{manifest['version']:010d}.json")
         target.publish_text(json.dumps(manifest, indent=1))
         self._enter(manifest)
+        log.info("Committed version %d of %s", self.version, self.path)
 
     def _enter(self, manifest: dict) -> None:
         self.version, self.folders = manifest["version"], manifest["folders"]

@@ -3,6 +3,7 @@ import pytest
 from courtledger.catalog import all_jobs
 from courtledger.cli import main
 from courtledger.layout import MATCHES
+from courtledger.sources.tables import VersionedTable
 from courtledger.sources.warehouse import ParquetWarehouse
 from tests.datasets import csv_text, lay_out, worked_feed
 
@@ -32,3 +33,10 @@ def test_a_failed_load_says_why(spark, tmp_path, capsys, tour, complaint):
 def test_running_a_job_into_a_folder(spark, odd_data, tmp_path):
     assert main(["run", "feed_counts", odd_data, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_watching_twice_lands_each_file_once(spark, tmp_path):
+    for name in ("wta/it's.csv", "atp/b.csv"):
+        root = lay_out(tmp_path / "feed", {name: csv_text(worked_feed())})
+        assert main(["watch", root, "--landing", str(tmp_path / "landing")]) == 0
+    assert VersionedTable(spark, tmp_path / "landing").read().count() == 14

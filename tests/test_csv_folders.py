@@ -61,6 +61,16 @@ def test_only_csv_files_directly_in_a_tour_are_read(spark, tmp_path):
     assert rows_of(CsvFolders(spark, root, ["wta"]).read(["x"])) == [("wta", "wta/a.csv", 1, "1")]
 
 
+def test_unknown_columns_can_be_discovered(spark, tmp_path):
+    texts = {"wta/a.csv": "x,y\n1,2\n", "wta/b.csv": "y,x\n3,4\n", "wta/c.csv": 'x,"z.`, z"\n5,6\n'}
+    folders = CsvFolders(spark, lay_out(tmp_path, texts), ["wta"])
+    assert folders.headers() == ["x", "y", "z.`, z"]
+    everything = folders.read(folders.headers())
+    assert [row[3:] for row in rows_of(everything)] == [("1", "2", None), ("4", "3", None), ("5", None, "6")]
+    with pytest.raises(ValueError, match="named x"):
+        folders.read(["x", "X"])
+
+
 def test_header_names_compare_exactly(spark, tmp_path):
     root = lay_out(tmp_path, {"wta/a.csv": "w_SvGms, x,X\n1,2,3\n", "wta/b.csv": "w_svgms,x,x\n4,5,6\n"})
     read = CsvFolders(spark, root, ["wta"]).read(["w_SvGms", "x"])

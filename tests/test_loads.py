@@ -80,6 +80,11 @@ class TestBuilders:
         mixed = typed_lines.withColumn("loser_ht", typed_lines.loser_hand)
         assert rows_of(player_rows(mixed), "ht") == [("171",), ("180",), ("L",), ("R",)]
 
+    def test_built_rows_load_without_an_order_column(self, typed_lines, warehouse):
+        load(tournament_rows(typed_lines).orderBy("surface"), warehouse.table(TOURNAMENTS), TOURNAMENTS)
+        stored = rows_of(warehouse.table(TOURNAMENTS).read(), "id", "draw_size", "tourney_date", "tourney_start_date")
+        assert stored == [(1, 64, None, None), (2, 32, date(2023, 1, 2), date(2023, 1, 2))]
+
     def test_every_missing_column_is_named(self, typed_lines):
         with pytest.raises(ValueError, match="draw_size, surface"):
             tournament_rows(typed_lines.drop("surface", "draw_size"))
