@@ -10,9 +10,8 @@ from pyspark.sql import SparkSession
 
 from courtledger.catalog import all_jobs
 from courtledger.layout import DIMENSIONS, MATCHES, TABLES, TOURS
-from courtledger.maintenance.migrations import MATCH_REVISIONS, MigrationRefused, migrate_matches
-from courtledger.operators.columns import MissingColumns
-from courtledger.plans.runs import LoadRejected, ingest
+from courtledger.maintenance.migrations import MATCH_REVISIONS, migrate_matches
+from courtledger.plans.runs import ingest
 from courtledger.session import build_session
 from courtledger.sources.csv_folders import CsvFolders
 from courtledger.sources.database import URL_VARIABLE, DatabaseWarehouse
@@ -40,7 +39,10 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    migrate_matches(ParquetWarehouse(spark, arguments.warehouse).table(MATCHES), arguments.to)
+    table = ParquetWarehouse(spark, arguments.warehouse).table(MATCHES)
+    if not table.version:
+        raise FileNotFoundError(f"There is no table at {table.path}")
+    migrate_matches(table, arguments.to)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -99,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("courtledger").setLevel(logging.INFO)
     try:
         arguments.action(build_session(arguments.master), arguments)
-    except (ConnectionError, FileNotFoundError, LoadRejected, MigrationRefused, MissingColumns) as error:
+    except (OSError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -16,6 +16,7 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 def test_load_then_migrate(spark, tmp_path, capsys):
     root, folder = lay_out(tmp_path / "feed", {"wta/a.csv": csv_text(worked_feed())}), str(tmp_path / "warehouse")
+    assert main(["migrate", folder]) == main(["load", root, "--database"]) == 1
     assert main(["load", root, "--warehouse", folder, "--tours", "wta"]) == 0
     assert "matches: 9 offered, 4 inserted, 5 ignored" in capsys.readouterr().out
     assert main(["migrate", folder, "--to", "without_draw_order"]) == 0
