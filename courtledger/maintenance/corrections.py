@@ -11,7 +11,7 @@ from courtledger.functions.cells import integer
 from courtledger.layout import MATCH_IDENTITY, MATCHES, NAMED_MATCH, ORDER, PLAYERS
 from courtledger.operators.columns import all_filled, project
 from courtledger.operators.dedup import first_per_key
-from courtledger.operators.joins import lookup
+from courtledger.operators.joins import lookup, never_broadcast
 from courtledger.operators.lineage import materialize
 from courtledger.operators.ordering import numbered
 from courtledger.plans.builders import player_appearances
@@ -72,8 +72,9 @@ def correct_scores(feed: DataFrame, table: VersionedTable, change_log: Versioned
     """
     versions = current_lines(feed, ["winner_name", "loser_name", "score"]).where(F.col("score").isNotNull())
     # Both sides have one row per value of this key, so the join cannot be skewed.
-    resent = origins(feed, MATCH_IDENTITY).join(versions, [*MATCH_IDENTITY, "winner_name", "loser_name"])
-    latest = resent.selectExpr(*NAMED_MATCH, "score AS new_score", "line_id AS corrected_by")
+    same_match = [*MATCH_IDENTITY, "winner_name", "loser_name"]
+    resent = origins(feed, MATCH_IDENTITY).join(never_broadcast(versions), same_match)
+    latest = never_broadcast(resent.selectExpr(*NAMED_MATCH, "score AS new_score", "line_id AS corrected_by"))
     stored = table.read()
     changes = materialize(
         lookup(stored.selectExpr("id", *NAMED_MATCH, "score AS old_score"), latest, NAMED_MATCH, "inner")
@@ -94,7 +95,7 @@ def restore_seeds(feed: DataFrame, table: VersionedTable) -> DataFrame:
     """
     stored = table.read().drop(*_SEEDS)
     seeds = origins(feed, ["line_id", *_SEEDS]).withColumns({name: integer(name) for name in _SEEDS})
-    filled = materialize(lookup(stored, seeds, NAMED_MATCH))
+    filled = materialize(lookup(stored, never_broadcast(seeds), NAMED_MATCH))
     before, after = _id_fingerprint(stored).union(_id_fingerprint(filled)).collect()
     if before != after:
         raise RuntimeError(f"Restoring seeds would change the rows of {table.path}: {before} against {after}")
@@ -131,4 +132,4 @@ def backfill_match_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     table = dataset.table_copy(MATCHES)
     sources = restore_seeds(dataset.feed(), table)
-    return table.read().select("id", *MATCHES.key, *_SEEDS).join(sources, "id")
+    return table.read().select("id", *MATCHES.key, *_SEEDS).join(never_broadcast(sources), "id")

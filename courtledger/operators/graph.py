@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import lookup, lookup_all
+from courtledger.operators.joins import lookup, lookup_all, never_broadcast
 from courtledger.operators.lineage import fits_broadcast, materialize, stage
 from courtledger.session import shuffle_partitions
 
@@ -20,7 +20,7 @@ def roots(links: DataFrame) -> DataFrame:
             raise ValueError("The links form a cycle")
         unsettled_before = unsettled
         targets = pointers.selectExpr("node AS root", "struct(root, hops, settled) AS onward")
-        jumped = lookup(travelling, targets, "root").selectExpr(
+        jumped = lookup(travelling, never_broadcast(targets), "root").selectExpr(
             "node",
             "coalesce(onward.root, root) AS root",
             "hops + coalesce(onward.hops, 0) AS hops",

@@ -41,14 +41,14 @@ def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "left
 
 
 def against_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left-join a batch with one row per key to the distinct rows of a table that may be far larger.
+    """Left-join a batch with one row per key to one row per key of a table that may be far larger.
 
     Spark would shuffle the whole table for even a tiny batch, so such a batch's keys first filter its scan.
     """
     if not fits_broadcast(stored) and has_small_source(batch):
         batch = stage(batch)
         stored = stored.join(batch.select(*key), list(key), "left_semi")
-    return batch.join(stored.distinct(), list(key), "left")
+    return batch.join(never_broadcast(stored.dropDuplicates(list(key))), list(key), "left")
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

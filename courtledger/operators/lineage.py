@@ -41,8 +41,9 @@ def rereadable(rows: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size statistics are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _optimized_plan(table).stats().sizeInBytes() <= _broadcast_threshold(table.sparkSession)
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold`` and no hint asks for another join."""
+    hinted = table._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint"
+    return not hinted and _optimized_plan(table).stats().sizeInBytes() <= _broadcast_threshold(table.sparkSession)
 
 
 def has_small_source(rows: DataFrame) -> bool:

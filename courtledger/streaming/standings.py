@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from courtledger.catalog import job
 from courtledger.functions.cells import integer
 from courtledger.layout import DATE, INT, LONG, MATCH_IDENTITY, TEXT, schema_of
-from courtledger.operators.joins import lookup
+from courtledger.operators.joins import against_stored, lookup
 from courtledger.operators.lineage import stage
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances, as_results, current_lines, play_order
@@ -61,14 +61,10 @@ class Standings:
     def _accepted(self, lines: DataFrame) -> DataFrame:
         """The lines that are now the latest of their match, each with the one that it ``replaced``."""
         newest = current_lines(lines, _LINE_COLUMNS)
-        standing = (
-            self._ledger.read()
-            .join(newest.select(*MATCH_IDENTITY), list(MATCH_IDENTITY), "left_semi")
-            .groupBy(*MATCH_IDENTITY)
-            .agg(F.max(F.struct("line_id", "winner_id", "loser_id")).alias("replaced"))
-        )
+        latest = F.max(F.struct("line_id", "winner_id", "loser_id")).alias("replaced")
+        standing = self._ledger.read().groupBy(*MATCH_IDENTITY).agg(latest)
         return (
-            newest.join(standing, list(MATCH_IDENTITY), "left")
+            against_stored(newest, standing, MATCH_IDENTITY)
             .where("replaced IS NULL OR line_id > replaced.line_id")
             .withColumn("entry_no", F.lit(self._ledger.version + 1).cast("long"))
         )
