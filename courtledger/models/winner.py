@@ -5,21 +5,24 @@ second's and the model has no intercept, so a forecast cannot tell which side of
 """
 
 import logging
+from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from courtledger.analytics.form import FORM_SCOPES, with_form
 from courtledger.catalog import job
 from courtledger.functions.cells import decimal_number, integer, positive_integer, whole_number
-from courtledger.layout import MATCH_IDENTITY, SIDES
+from courtledger.layout import DOUBLE, INT, LONG, MATCH_IDENTITY, SIDES, schema_of
 from courtledger.models.regression import feature_array, for_training
+from courtledger.operators.joins import lookup
 from courtledger.operators.lineage import concurrently, materialize
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances, results
 from courtledger.sources.storage import scratch_folder
-from courtledger.sources.tables import VersionedTable
+from courtledger.sources.tables import VersionedTable, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -98,10 +101,17 @@ def fit_model(examples: DataFrame) -> LogisticRegressionModel | None:
 
 def first_wins_chance(model: LogisticRegressionModel | None) -> Column:
     """The model's forecast as a plain expression, strictly between 0 and 1. Without a model it is even."""
-    if model is None:
-        return F.lit(0.5)
-    log_odds = " + ".join(f"features[{index}] * {weight}D" for index, weight in enumerate(model.coefficients))
-    return F.expr(f"1 / (1 + exp(-least(greatest({log_odds}, -{_MAX_LOG_ODDS}D), {_MAX_LOG_ODDS}D)))")
+    return F.lit(0.5) if model is None else _chance_under(F.lit(_weights(model)))
+
+
+def _weights(model: LogisticRegressionModel) -> list[float]:
+    return model.coefficients.toArray().tolist()
+
+
+def _chance_under(weights: Column) -> Column:
+    terms = F.zip_with("features", weights, lambda feature, weight: feature * weight)
+    log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))))
 
 
 def rank_chance() -> Column:
@@ -138,36 +148,34 @@ def backtest(features: DataFrame, forecasts: VersionedTable) -> DataFrame:
 
     Every forecast is written to ``forecasts``, and the scores are computed from that table.
     """
-    features = features.withColumn("season", F.year("day"))
+    forecasts.replace(_walk_forward(features.withColumn("season", F.year("day"))))
+    return _season_scores(forecasts.read())
+
+
+def _walk_forward(features: DataFrame) -> DataFrame:
+    spark = features.sparkSession
     sizes = dict(features.groupBy("season").count().collect())
-    seasons = sorted(sizes)[1:]
-    pasts = [features.where(F.col("season") < season) for season in seasons]
-    models = concurrently(features.sparkSession, fit_model, pasts)
-
-    p_first, train_matches = F.lit(None).cast("double"), F.lit(None).cast("long")
-    for season, model in zip(seasons, models):
-        earlier = sum(size for other, size in sizes.items() if other < season)
-        p_first = F.when(F.col("season") == season, first_wins_chance(model)).otherwise(p_first)
-        train_matches = F.when(F.col("season") == season, earlier).otherwise(train_matches)
-    tested = features.where(F.col("season") > min(sizes, default=0))
-    forecasts.replace(tested.withColumns({"p_first": p_first, "train_matches": train_matches}).drop("features"))
+    seasons = sorted(sizes)
+    models = concurrently(spark, fit_model, [features.where(F.col("season") < season) for season in seasons[1:]])
+    fits = zip(seasons[1:], accumulate(map(sizes.get, seasons)), map(_weights, models))
+    by_season = literal_table(spark, fits, schema_of(season=INT, train_matches=LONG, weights=ArrayType(DOUBLE)))
+    tested = lookup(features, by_season, "season", "inner")
+    return tested.withColumn("p_first", _chance_under(F.col("weights"))).drop("features", "weights")
 
+
+def _season_scores(forecasts: DataFrame) -> DataFrame:
     def credit(leaning: Column) -> Column:
         """1 for leaning towards the winner, 0 for leaning away, and a half for not leaning."""
         towards_winner = F.when(F.col("first_won"), leaning).otherwise(-leaning)
         return (F.coalesce(F.signum(towards_winner), F.lit(0.0)) + 1) / 2
 
     chance = _chance_of_winner(F.col("p_first"))
-    return (
-        forecasts.read()
-        .groupBy("season", "train_matches")
-        .agg(
-            F.count("*").alias("test_matches"),
-            F.avg(credit(F.col("second_rank").cast("long") - F.col("first_rank"))).alias("rank_accuracy"),
-            F.avg(credit(F.col("p_first") - 0.5)).alias("accuracy"),
-            F.avg(-F.log(chance)).alias("log_loss"),
-            F.avg((1 - chance) ** 2).alias("brier"),
-        )
+    return forecasts.groupBy("season", "train_matches").agg(
+        F.count("*").alias("test_matches"),
+        F.avg(credit(F.col("second_rank").cast("long") - F.col("first_rank"))).alias("rank_accuracy"),
+        F.avg(credit(F.col("p_first") - 0.5)).alias("accuracy"),
+        F.avg(-F.log(chance)).alias("log_loss"),
+        F.avg((1 - chance) ** 2).alias("brier"),
     )
 
 

@@ -81,7 +81,7 @@ class PreparedLoad:
 def load(offered: DataFrame, table: Table, spec: TableSpec, order: str = ORDER) -> LoadReport:
     """Insert the unseen keys of ``offered``, all or none.
 
-    ``order`` names a column that has no ties. Rows that have no such column are taken as they come.
+    ``order`` names a column that has no ties or nulls. Rows that have no such column are taken as they come.
     """
     return prepare_load(offered, table, spec, order).commit()
 
@@ -152,8 +152,9 @@ def first_valid_rows(rows: DataFrame, spec: TableSpec, order: str) -> DataFrame:
 
 def typed(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Convert the integers and dates of conformed rows. Unreadable values become null."""
-    dates = [field.name for field in spec.schema if field.dataType == DATE != rows.schema[field.name].dataType]
-    return rows.withColumns({**_integers(rows, spec), **{name: _DATE_READERS[name](name) for name in dates}})
+    dates = [field.name for field in spec.schema if field.dataType == DATE]
+    parsed = {name: _DATE_READERS[name](name) for name in dates if rows.schema[name].dataType != DATE}
+    return rows.withColumns({**_integers(rows, spec), **parsed})
 
 
 def has_bad_integer(rows: DataFrame, spec: TableSpec) -> Column:

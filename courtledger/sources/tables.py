@@ -8,11 +8,13 @@ Nothing is ever deleted. A table has one writer at a time; a writer that finds i
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from courtledger.operators.columns import pad_columns
@@ -28,6 +30,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return pad_columns(spark.range(0).select(), schema).where(F.lit(False))
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows of Python values. Passed as Arrow, they need no Python worker and have a known size."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 class VersionedTable:
     """The version of a table that was current when it was opened, followed by this object's own writes.
 
