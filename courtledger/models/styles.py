@@ -48,7 +48,8 @@ def with_styles(rates: DataFrame, styles: int = 4) -> DataFrame:
     points = as_vectors(rates.select("*", feature_array(scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=styles, seed=seed, predictionCol="style", maxIter=100, tol=5e-3).fit(points)
+        # The block solver fails when it starts with fewer distinct centres than asked for.
+        return KMeans(k=styles, seed=seed, solver="row", predictionCol="style", maxIter=100, tol=5e-3).fit(points)
 
     best = min(concurrently(rates.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -160,10 +160,13 @@ class TestStyles:
         assert (distances.argmin(axis=1) == labels).mean() >= 0.95
         assert distances[np.arange(len(points)), labels].sum() <= 1.3 * best
 
-    @pytest.mark.parametrize("aces", [[5], [5, 5, 5], [5, 50]])
+    @pytest.mark.parametrize("aces", [[5], [5, 5, 5], [5, 50], [5, 20, 20, 50]])
     def test_fewer_kinds_of_player_than_styles(self, spark, aces):
-        counts = {"w_df": "3", "w_svpt": "700", "w_1stin": "300", "w_1stwon": "200"}
-        lines = [line(number, f"p{number}", "x", w_ace=str(ace), **counts) for number, ace in enumerate(aces)]
+        def counts(ace: int) -> dict[str, str]:
+            served = {"w_ace": ace, "w_df": ace // 2, "w_svpt": 700, "w_1stin": 300 + ace, "w_1stwon": 200}
+            return {name: str(count) for name, count in served.items()}
+
+        lines = [line(number, f"p{number}", "x", **counts(ace)) for number, ace in enumerate(aces)]
         centres = styles.style_centres(styles.with_styles(styles.career_serve_rates(feed_of(spark, lines))))
         assert [700 * rate for (rate,) in rows_of(centres, "ace_rate")] == pytest.approx(sorted(set(aces)))
 

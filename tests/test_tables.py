@@ -66,6 +66,7 @@ def test_deleting_rewrites_only_the_folders_concerned_and_never_adopted_files(sp
 
 
 def test_csv_tables_return_every_text_as_written(spark, tmp_path):
+    # The awkward texts are made up for the test.
     rng = random.Random(4)
     pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "🎾", "\ufeff", "NULL", "\\N", "a" * 5000]
     texts = [None, "", *pieces, *("".join(rng.choices(pieces, k=rng.randint(2, 5))) for _ in range(400))]
