@@ -92,13 +92,16 @@ def linked_identities(feed: DataFrame) -> DataFrame:
 
 @job
 def winning_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's longest run of wins and the run that they are on now."""
+    """Find every player's best winning streak, and how many they have now won or lost in a row."""
     return streaks(Dataset(spark, data_dir).feed())
 
 
 @job
 def player_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and list the dated history of the countries that each player has represented."""
+    """Write and list the periods in which each player competed for each country.
+
+    In the warehouse a change of country makes a new player, so the connection is only visible here.
+    """
     dataset = Dataset(spark, data_dir)
     history = dataset.empty_warehouse().side_table("country_history")
     history.replace(country_spells(dataset.feed()))
@@ -107,11 +110,14 @@ def player_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def rebuild_draw_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each knockout draw as a tree, exposing the branches that missing lines cut off from the final."""
+    """Trace every knockout match through its winner's later matches towards the final.
+
+    A chain that ends elsewhere points to lines that never arrived.
+    """
     return draw_trees(Dataset(spark, data_dir).feed())
 
 
 @job
 def link_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the source ids, names and countries under which one person appears, through any chain of changes."""
+    """Give one person id to all the source ids, names and countries that are connected in the feed."""
     return linked_identities(Dataset(spark, data_dir).feed())

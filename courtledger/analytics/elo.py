@@ -58,5 +58,5 @@ def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32
 
 @job
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Elo rating history of every player, by calendar month."""
+    """Rate every player month by month with the Elo system, starting from 1500."""
     return monthly_ratings(Dataset(spark, data_dir).feed())

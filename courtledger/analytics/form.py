@@ -136,11 +136,14 @@ def _against_third_players(pairs: DataFrame) -> DataFrame:
 
 @job
 def prematch_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both players' record, recent form, surface record, head-to-head and rest before each match."""
+    """Describe both players as they stood on the eve of each match, as input for forecasts."""
     return form_rows(Dataset(spark, data_dir).feed())
 
 
 @job
 def common_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the players of each match by their earlier records against opponents whom both had faced."""
+    """Show for each match how its two players had done against the people whom both had played.
+
+    This compares players who have seldom or never met each other.
+    """
     return common_opponent_records(Dataset(spark, data_dir).feed())

@@ -104,23 +104,26 @@ def favourite_records(feed: DataFrame) -> DataFrame:
 
 @job
 def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten players with the most wins in each tour and season."""
+    """Rank each tour's players by wins in every season, down to tenth place."""
     return leaders(Dataset(spark, data_dir).feed())
 
 
 @job
 def tournament_champions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tournament of each tour with its size, its time on court and who won the final."""
+    """Give every tournament's field, matches and minutes played, with its champion and runner-up."""
     return tournament_summaries(Dataset(spark, data_dir).feed())
 
 
 @job
 def serve_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's serve and return rates per season."""
+    """Work out how well each player served and returned in every season."""
     return serve_return_rates(Dataset(spark, data_dir).feed())
 
 
 @job
 def favourite_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the better-ranked player wins, by tour, surface and ranking gap: the bar for any forecast."""
+    """Measure how well the rankings alone pick winners, overall and by tour, surface and gap in rank.
+
+    A forecast is only worth having if it does better than this.
+    """
     return favourite_records(Dataset(spark, data_dir).feed())

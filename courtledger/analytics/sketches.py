@@ -92,25 +92,25 @@ def screen_matches(offered: DataFrame, summary: VersionedTable) -> DataFrame:
 
 @job
 def approx_feed_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct players and match keys per tour and season, to size a load before running it."""
+    """Gauge in one pass how many players and matches a load of the feed will have to handle."""
     return feed_cardinalities(Dataset(spark, data_dir).feed())
 
 
 @job
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of match durations by tour, surface and format."""
+    """Gauge how long short, typical and very long matches last, for each tour, surface and format."""
     return duration_percentiles(Dataset(spark, data_dir).feed())
 
 
 @job
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tournament ids and names that take an outsize share of the feed, such as placeholders."""
+    """Spot the tournament ids and names that fill 0.2% of the feed or more, as they skew joins and reports."""
     return frequent_values(Dataset(spark, data_dir).feed(), NAMED_MATCH)
 
 
 @job
 def approx_stored_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the offered matches against a small saved summary of the stored keys."""
+    """Tell which offered matches are certainly new from a saved Bloom filter, without a join to the table."""
     dataset = Dataset(spark, data_dir)
     summary = dataset.empty_warehouse().side_table("match_key_summary")
     save_key_summary(dataset.stored(MATCHES), summary)

@@ -93,25 +93,25 @@ def set_rows(matches: DataFrame) -> DataFrame:
 
 @job
 def player_surface_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored player's wins, losses and win rate, per surface and for the whole career."""
+    """Tally how each stored player has done on every surface, with a career total."""
     return surface_records(*map(Dataset(spark, data_dir).stored, TABLES))
 
 
 @job
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of every pair of stored players who have met, with their latest meeting."""
+    """Give the standing between any two stored players who have played each other, and their last match."""
     dataset = Dataset(spark, data_dir)
     return pair_records(dataset.stored(TOURNAMENTS), dataset.stored(MATCHES))
 
 
 @job
 def entry_type_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How qualifiers, wild cards and other entrants fare at each tournament level."""
+    """Measure how the way into a draw, such as qualifying, goes with winning at each level."""
     dataset = Dataset(spark, data_dir)
     return entry_records(dataset.stored(TOURNAMENTS), dataset.stored(MATCHES))
 
 
 @job
 def parse_set_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored score texts as one row per set, with tiebreaks and how the match ended."""
+    """Break each stored score into its sets, so that games and tiebreaks can be queried."""
     return set_rows(Dataset(spark, data_dir).stored(MATCHES))

@@ -88,6 +88,15 @@ def bradley_terry_strengths(matches: DataFrame, tolerance: float = 0.018) -> Dat
     edges = loop.edges()
     state = loop.start(_records(matches).selectExpr("*", "(wins + 1) / (losses + 1) AS trial", "0D AS last_step"))
 
+    for _ in range(_MAX_PASSES):
+        state = loop.step(state, edges, "trial", *_newton_pass())
+        if state.where(f"abs(expected_wins / (wins + 1) - 1) > {tolerance}D").isEmpty():
+            return loop.finish(state).selectExpr("node AS player_id", "wins", "losses", "strength", "expected_wins")
+    raise RuntimeError("The strengths did not settle")
+
+
+def _newton_pass() -> tuple[dict[str, str], list[str]]:
+    """The sums and the next state of a pass that tests each player's ``trial`` strength and proposes a better one."""
     to_win, to_lose = "trial / (trial + heard)", "heard / (trial + heard)"
     sums = {
         "real_wins": f"beat * {to_lose}",
@@ -95,27 +104,26 @@ def bradley_terry_strengths(matches: DataFrame, tolerance: float = 0.018) -> Dat
         "win_slope": f"beat * {to_win} * {to_lose}",
         "loss_slope": f"lost_to * {to_win} * {to_lose}",
     }
+
+    # The weighted wins and losses with the imagined ones, and how fast their ratio falls as the strength grows.
     won, lost = "(real_wins + 1 / (trial + 1))", "(real_losses + trial / (trial + 1))"
     imagined_slope = "trial / (trial + 1) / (trial + 1)"
-    newton = f"ln({won} / {lost}) / ((win_slope + {imagined_slope}) / {won} + (loss_slope + {imagined_slope}) / {lost})"
-    step = f"least(greatest({newton} + {_MOMENTUM}D * last_step, -{_MAX_LOG_STEP}), {_MAX_LOG_STEP})"
-    checked = ["wins", "losses", "trial AS strength", f"wins + 1 - {won} + {lost} AS expected_wins"]
-    proposed = [f"trial * exp({step}) AS trial", f"{step} AS last_step"]
+    slope = f"((win_slope + {imagined_slope}) / {won} + (loss_slope + {imagined_slope}) / {lost})"
 
-    for _ in range(_MAX_PASSES):
-        state = loop.step(state, edges, "trial", sums, checked + proposed)
-        if state.where(f"abs(expected_wins / (wins + 1) - 1) > {tolerance}D").isEmpty():
-            return loop.finish(state).selectExpr("node AS player_id", "wins", "losses", "strength", "expected_wins")
-    raise RuntimeError("The strengths did not settle")
+    # Steps are taken in the logarithm of the strength, which keeps it positive.
+    wanted = f"ln({won} / {lost}) / {slope} + {_MOMENTUM}D * last_step"
+    step = f"least(greatest({wanted}, -{_MAX_LOG_STEP}), {_MAX_LOG_STEP})"
+    tested = ["wins", "losses", "trial AS strength", f"wins + 1 - {won} + {lost} AS expected_wins"]
+    return sums, [*tested, f"trial * exp({step}) AS trial", f"{step} AS last_step"]
 
 
 @job
 def player_prestige(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the stored players by whom they beat: each loss passes prestige on to the winner."""
+    """Score the stored players so that a win over a highly scored player counts for more."""
     return prestige_scores(Dataset(spark, data_dir).stored(MATCHES))
 
 
 @job
 def paired_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one strength per stored player, so that any two strengths give a chance of winning."""
+    """Give each stored player a Bradley-Terry strength, from which the odds of any pairing follow."""
     return bradley_terry_strengths(Dataset(spark, data_dir).stored(MATCHES))

@@ -61,7 +61,10 @@ def archive_lines(
 
 @job
 def typed_match_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the feed with typed columns, and list each match's status with a few of its values."""
+    """Keep each match's latest line in full and with proper types, and list whether it could be read.
+
+    The listing has every match's status, its unreadable columns and a few of its converted values.
+    """
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.empty_warehouse()
     archive, quarantine = warehouse.side_table("match_archive"), warehouse.side_table("quarantined_lines")

@@ -109,7 +109,10 @@ def _id_fingerprint(rows: DataFrame) -> DataFrame:
 
 @job
 def upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's latest hands and heights into the players table, and list it with what changed."""
+    """Refresh the stored players' hands and heights from the feed, and list the table with what changed.
+
+    The ordinary load keeps a player's first values for good, even when they were missing.
+    """
     dataset = Dataset(spark, data_dir)
     table = dataset.table_copy(PLAYERS)
     outcomes = merge_players(dataset.feed(), table)
@@ -118,7 +121,10 @@ def upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def apply_score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the scores of resent lines to the stored matches, and list the table with the former scores."""
+    """Put right the stored scores that the sender later amended, and list the matches table.
+
+    A corrected row also shows its former score and the line that changed it.
+    """
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.warehouse_copy([MATCHES])
     table = warehouse.table(MATCHES)
@@ -128,7 +134,7 @@ def apply_score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def backfill_match_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the seeds back to the stored matches from the feed, and list them with the line they came from."""
+    """Recover the seeds that a migration dropped, and list them with the feed line that supplied them."""
     dataset = Dataset(spark, data_dir)
     table = dataset.table_copy(MATCHES)
     sources = restore_seeds(dataset.feed(), table)

@@ -35,6 +35,6 @@ def export_matches(players: DataFrame, tournaments: DataFrame, matches: DataFram
 
 @job
 def export_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored matches with their details as CSV by season, and list the export as read back."""
+    """Publish the stored matches with player and tournament details as CSV, and list what reads back."""
     players, tournaments, matches = map(Dataset(spark, data_dir).stored, TABLES)
     return export_matches(players, tournaments, matches, scratch_folder(spark, "export")).read()

@@ -62,6 +62,9 @@ def merge_variants(warehouse: ParquetWarehouse) -> DataFrame:
 
 @job
 def merge_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge players whose names differ only in case, accents or spacing, and list the matches that remain."""
+    """Fold together players whose names differ only in case, accents or spacing, and list the matches left.
+
+    Loads compare names exactly, so each such spelling became a player with a share of the person's matches.
+    """
     remaining = merge_variants(Dataset(spark, data_dir).warehouse_copy([PLAYERS, MATCHES]))
     return remaining.select("id", *MATCHES.key, "score", "merged_rows")

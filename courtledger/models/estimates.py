@@ -93,12 +93,12 @@ def player_heights(players: DataFrame, feed: DataFrame) -> DataFrame:
 
 @job
 def estimate_match_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn match duration from score, serve points, surface and format, and estimate it for every result."""
+    """Put a duration on every result, inferred from its score and points, to fill in those not timed."""
     return match_minutes(Dataset(spark, data_dir).feed())
 
 
 @job
 def estimate_player_heights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every stored player's height from their tour and serve, to fill in those that are missing."""
+    """Put a height on every stored player, inferred from tour and serve, to fill in those not known."""
     dataset = Dataset(spark, data_dir)
     return player_heights(dataset.stored(PLAYERS), dataset.feed())

@@ -151,6 +151,9 @@ def persons(players: DataFrame, feed: DataFrame, threshold: float = 0.5) -> Data
 
 @job
 def match_player_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which stored players are one person, while keeping true namesakes apart."""
+    """Give one person id to the stored players whom a learnt model takes for the same human being.
+
+    A shared name is not enough: height and date of birth keep different people of one name apart.
+    """
     dataset = Dataset(spark, data_dir)
     return persons(dataset.stored(PLAYERS), dataset.feed())

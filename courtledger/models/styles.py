@@ -62,7 +62,7 @@ def style_centres(styled: DataFrame) -> DataFrame:
 
 @job
 def cluster_playing_styles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the players into four serving styles by their career serve rates, and write the four centres."""
+    """Sort the players into four kinds of server, and write what a typical member of each looks like."""
     styled = with_styles(career_serve_rates(Dataset(spark, data_dir).feed()))
     VersionedTable(spark, scratch_folder(spark, "style_centres")).replace(style_centres(styled))
     return styled

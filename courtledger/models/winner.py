@@ -181,7 +181,7 @@ def _season_scores(forecasts: DataFrame) -> DataFrame:
 
 @job
 def predict_match_winner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the seasons before 2023 each player's chance of winning a match, and forecast the rest."""
+    """Give a chance of winning for every match since 2023, from a model that saw only earlier ones."""
     features = match_features(Dataset(spark, data_dir).feed())
     forecasts = forecast_winners(features, scratch_folder(spark, "winner_model"))
     return forecasts.select("line_id", "first_id", "second_id", "first_won", "p_first")
@@ -189,6 +189,6 @@ def predict_match_winner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def backtest_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the winner forecasts season by season, without look-ahead, against backing the better rank."""
+    """Score the winner model as if it had been retrained before every season, beside the rankings' score."""
     features = match_features(Dataset(spark, data_dir).feed())
     return backtest(features, VersionedTable(spark, scratch_folder(spark, "forecasts")))

@@ -57,14 +57,20 @@ def load_players_with_quarantine(offered: DataFrame, table: Table, quarantine: V
 
 @job
 def append_players_or_reject(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer player rows as one batch, which a single bad height rejects, and give each row's outcome."""
+    """Load the offered players all or nothing, and say what became of each row.
+
+    The sender can tell from the outcomes which heights to repair when the batch is turned down.
+    """
     dataset = Dataset(spark, data_dir)
     return load_players_with_outcomes(dataset.offered(PLAYERS), dataset.table_copy(PLAYERS))
 
 
 @job
 def append_players_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load player rows without losing the batch to bad ones, and list the inserted and the quarantined."""
+    """Load the sound offered players, park the others, and list the inserted and the parked.
+
+    This suits senders whose batches should not wait for a few rows to be repaired.
+    """
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.warehouse_copy([PLAYERS])
     table, quarantine = warehouse.table(PLAYERS), warehouse.side_table("quarantined_players")
@@ -81,7 +87,10 @@ def append_players_with_quarantine(spark: SparkSession, data_dir: str) -> DataFr
 
 @job
 def append_typed_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load typed tournament rows that lack a level, converting dates and draw size, and list the table."""
+    """Load tournaments from a system that sends numbers and mixed date formats, and list the table.
+
+    Their missing level is stored as null, as is any date that cannot be read.
+    """
     dataset = Dataset(spark, data_dir)
     table = dataset.table_copy(TOURNAMENTS)
     load(dataset.offered(TOURNAMENTS), table, TOURNAMENTS, "row_id")
@@ -90,7 +99,10 @@ def append_typed_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def append_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load match rows that already carry player ids, and list those that were inserted."""
+    """Load matches whose player ids the sender has looked up, and list those that were new.
+
+    The ids are trusted as given.
+    """
     dataset = Dataset(spark, data_dir)
     table = dataset.table_copy(MATCHES)
     report = load(dataset.offered(MATCHES), table, MATCHES, "row_id")

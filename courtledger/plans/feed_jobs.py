@@ -57,31 +57,46 @@ def feed_sizes(feed: DataFrame, tours: Sequence[str] = TOURS) -> DataFrame:
 
 @job
 def scan_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read both tours' delivered files into one all-text table, aligning drifting headers by name."""
+    """List every record of the delivered files as text, with the file and place that it came from.
+
+    Senders reorder, omit and add columns, so each file's cells are matched to columns by its own header.
+    """
     return CsvFolders(spark, Dataset(spark, data_dir).unpacked_files()).read([*CSV_HEADERS, "remarks"])
 
 
 @job
 def build_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct player rows over both sides of every feed line, as written."""
+    """List each way in which the feed describes a player: name, hand, height and country, as written.
+
+    These are the rows that the player load chooses from, so one person may have several.
+    """
     return player_rows(Dataset(spark, data_dir).feed().drop(ORDER))
 
 
 @job
 def build_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's distinct tournament rows, as written, with their start as a timestamp."""
+    """List each way in which the feed describes a tournament, with its date read as a timestamp.
+
+    These are the rows that the tournament load chooses from, so one id may have several.
+    """
     return tournament_rows(Dataset(spark, data_dir).feed().drop(ORDER))
 
 
 @job
 def feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines and distinct player, tournament and match rows the feed holds, per tour and overall."""
+    """Count the feed's lines and its different player, tournament and match rows, by tour and in all.
+
+    The gap between lines and different rows shows how repetitive a delivery is.
+    """
     return feed_sizes(Dataset(spark, data_dir).feed())
 
 
 @job
 def resolve_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's distinct matches with stored player and tournament ids, misses and namesakes included."""
+    """Show which stored ids each of the feed's matches would be given.
+
+    An unknown name or tournament leaves nulls and a shared name gives several rows, so both can be inspected.
+    """
     dataset = Dataset(spark, data_dir)
     located = with_tournament_ids(match_rows(dataset.feed().drop(ORDER)), dataset.stored(TOURNAMENTS))
     resolved = with_player_ids(located, dataset.stored(PLAYERS))

@@ -50,9 +50,10 @@ class InterruptedWarehouse(ParquetWarehouse):
 
 @job
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse with one stop after the players and one inside the match write, and list its keys.
+    """Interrupt a build twice, restart it each time, and list the keys that it ends with.
 
-    Each restart knows only the feed and what is on storage. The tables end up as after an unbroken run.
+    One stop comes after the players and one inside the match write. A restart knows only the feed and what is on
+    storage, and still gives the ids of a build that never stopped.
     """
     dataset, root = Dataset(spark, data_dir), scratch_folder(spark, "warehouse")
     for warehouse in (

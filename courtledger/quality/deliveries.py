@@ -80,20 +80,23 @@ def batch_verdicts(offered: DataFrame, players: DataFrame) -> DataFrame:
 
 @job
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every delivered file for missing columns, unknown columns and records of the wrong length."""
+    """Report on the shape of each delivered file, so that a bad one is known before a load fails on it."""
     return file_reports(Dataset(spark, data_dir).table("feed_files"))
 
 
 @job
 def check_player_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry-run each player delivery: would it be accepted, and what would it insert and ignore?"""
+    """Tell each sender in advance what the player load would make of their batch.
+
+    Every batch is measured against the stored players alone, and nothing is written.
+    """
     dataset = Dataset(spark, data_dir)
     return batch_verdicts(dataset.offered(PLAYERS), dataset.stored(PLAYERS))
 
 
 @job
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offered rows that would break a required column or a unique key if appended unfiltered.
+    """Name the offered rows that a database would refuse, and the rule that each one breaks.
 
     The stored tables are verified too, and a breach of their own ids or keys is logged as an error.
     """

@@ -137,29 +137,38 @@ def impossible_serve_counts(feed: DataFrame) -> DataFrame:
 
 @job
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each landed column per tour: nulls, missing markers, integers, distinct and commonest values."""
+    """Describe what each landed column holds in each tour, to show where the feed is empty or dirty."""
     return column_profiles(Dataset(spark, data_dir).table("match_feed"), "tour", FEED_COLUMNS)
 
 
 @job
 def player_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the players whose hand or height varies in the feed, with the values that a load would keep."""
+    """List the players whom the feed gives several hands or heights, and which a load would store.
+
+    ``height_lost`` marks those who would be stored without a height although the feed has one.
+    """
     return varying_players(Dataset(spark, data_dir).feed())
 
 
 @job
 def tournament_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tournament ids that both tours use or whose details disagree; only one row of each is stored."""
+    """List the tournament ids that stand for more than one thing, and the line that a load would store.
+
+    An id may be used by both tours, or come with changing details. The warehouse has room for one version.
+    """
     return contested_tournament_ids(Dataset(spark, data_dir).feed())
 
 
 @job
 def lost_rematches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the real matches that the warehouse cannot hold because its match key has no match number."""
+    """List the second and later wins over one opponent in one tournament, which are never stored.
+
+    The warehouse's match key has no match number, so it takes them for repeats.
+    """
     return rematches(Dataset(spark, data_dir).feed())
 
 
 @job
 def serve_stat_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the serve statistics that are unreadable or contradict each other."""
+    """Flag each player's serve counts that are not numbers or cannot all be true."""
     return impossible_serve_counts(Dataset(spark, data_dir).feed())

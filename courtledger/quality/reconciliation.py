@@ -123,27 +123,36 @@ def single_player_ids(feed: DataFrame, players: DataFrame) -> DataFrame:
 
 @job
 def explain_ignored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every feed line why the match load would or would not store it."""
+    """Give the reason why each feed line would or would not add a match.
+
+    A load only reports how many rows it ignored, which mixes harmless repeats with lost matches.
+    """
     dataset = Dataset(spark, data_dir)
     return match_load_outcomes(dataset.feed(), dataset.stored(PLAYERS), dataset.stored(MATCHES))
 
 
 @job
 def unresolved_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the feed's names that the warehouse does not know, and whether a player load would add each."""
+    """List the names whose matches cannot be stored because the warehouse has no such player.
+
+    Where ``has_country`` is true, loading the players first is all that it takes.
+    """
     dataset = Dataset(spark, data_dir)
     return unknown_names(dataset.feed(), dataset.stored(PLAYERS))
 
 
 @job
 def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare feed and stored matches both ways: missing, extra, the same, or stored with another score."""
+    """Set the feed's matches against the stored ones by name, to find what either lacks or scores otherwise."""
     dataset = Dataset(spark, data_dir)
     return feed_against_store(dataset.feed(), dataset.stored(MATCHES))
 
 
 @job
 def resolve_ids_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each feed line to one stored player per side, using the country to tell namesakes apart."""
+    """Pick one stored player for each side of each line, letting the country separate namesakes.
+
+    Unlike the match load's lookup by name, this never turns one line into several.
+    """
     dataset = Dataset(spark, data_dir)
     return single_player_ids(dataset.feed(), dataset.stored(PLAYERS))

@@ -5,7 +5,7 @@ resolved AS (
            CASE WHEN p.id IS NOT NULL THEN 'name_and_country' WHEN holders = 1 THEN 'name_only'
                 WHEN holders > 1 THEN 'ambiguous' ELSE 'unknown' END AS basis
     FROM appearances a
-    LEFT JOIN stored_players p ON p.name = a.name AND p.ioc = a.ioc
+    LEFT JOIN (SELECT name, ioc, min(id) AS id FROM stored_players GROUP BY ALL) p ON p.name = a.name AND p.ioc = a.ioc
     LEFT JOIN holders h ON h.name = a.name
 )
 SELECT line_id, w.player_id AS winner_player_id, w.basis AS winner_basis,

@@ -74,20 +74,20 @@ def likely_doubles(players: DataFrame) -> DataFrame:
 
 @job
 def namesake_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far looking players up by name alone has multiplied the matches of each shared name."""
+    """Count, for each name that several players bear, the stored matches that are mere copies."""
     dataset = Dataset(spark, data_dir)
     return namesake_surplus(dataset.stored(PLAYERS), dataset.stored(MATCHES))
 
 
 @job
 def orphan_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored matches without their tournament or players, and those against oneself."""
+    """List the stored matches that point at a missing tournament or player, or at one player twice."""
     return broken_links(*map(Dataset(spark, data_dir).stored, TABLES))
 
 
 @job
 def similar_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs of stored players of one country whose names differ only by case or one character."""
+    """Suggest players who may be stored twice: compatriots whose names are at most a typo apart."""
     return likely_doubles(Dataset(spark, data_dir).stored(PLAYERS))
 
 

@@ -36,7 +36,10 @@ def land_new_files(
 
 @job
 def stream_csv_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the delivered files land in waves, stream each into a landing table once, and list that table."""
+    """Replay the files' arrival in waves with a restart after each, and list the landing table.
+
+    Each file is parsed once, where a batch load reads all of them on every run.
+    """
     landing = VersionedTable(spark, scratch_folder(spark, "landing"), LANDING_SCHEMA)
     replay_files(
         Dataset(spark, data_dir).table("feed_files"),

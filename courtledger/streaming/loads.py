@@ -88,7 +88,7 @@ def _merge_first_lines(firsts: DataFrame, table: VersionedTable, spec: TableSpec
 
 @job
 def stream_load_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed feed into the players table, and list the table with the rows that were ``added``."""
+    """Replay the feed as a stream into the players table, and list it with the rows that were ``added``."""
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.warehouse_copy([PLAYERS])
     lines = dataset.table("match_feed").select("line_id", "tour", *PLAYER_COLUMNS)
@@ -99,7 +99,7 @@ def stream_load_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def stream_load_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed feed into the matches table, and list the matches that were added."""
+    """Replay the feed as a stream into the matches table, and list the matches that it gained."""
     dataset = Dataset(spark, data_dir)
     warehouse = dataset.warehouse_copy([PLAYERS, MATCHES])
     lines = dataset.table("match_feed").select("line_id", "tour", *MATCH_COLUMNS)

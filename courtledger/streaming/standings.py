@@ -114,7 +114,7 @@ def _summed(standings: DataFrame) -> DataFrame:
 
 @job
 def stream_player_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed feed, and list each player's record and latest rank net of corrected results."""
+    """Replay the feed as a stream, and list each player's wins, losses and rank after all corrections."""
     standings = Standings(spark, scratch_folder(spark, "standings"))
     replay_feed(Dataset(spark, data_dir).table("match_feed").select("line_id", *_LINE_COLUMNS), standings.follow)
     return standings.read()

@@ -73,7 +73,7 @@ def keep_weekly_counts(
 
 @job
 def stream_weekly_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed feed, and list its lines, distinct matches and resends per tour and week of play."""
+    """Replay the feed as a stream, and list how many lines, matches and repeats each week of play has had."""
     counts = VersionedTable(spark, scratch_folder(spark, "weekly_counts"), WEEKLY_SCHEMA)
     lines = Dataset(spark, data_dir).table("match_feed").select("line_id", *MATCH_IDENTITY, "tourney_date")
     replay_feed(lines, lambda feed, checkpoint: keep_weekly_counts(feed, counts, checkpoint))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from courtledger.catalog import all_jobs
@@ -14,6 +16,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert list(listed) == list(all_jobs())
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_load_then_migrate(spark, tmp_path, capsys):
     root, folder = lay_out(tmp_path / "feed", {"wta/a.csv": csv_text(worked_feed())}), str(tmp_path / "warehouse")
     assert main(["migrate", folder]) == main(["load", root, "--database"]) == 1
