@@ -1,5 +1,6 @@
 """Changing the session's settings for the length of a test."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -36,3 +37,22 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(DataFrame, "write", property(lambda rows: assert_scalable(rows) or write(rows)))
         patch.setattr(skew, "_MIN_HOT_ROWS", 3)
         yield
+
+
+@contextmanager
+def losing_shuffle_files(spark: SparkSession, times: int = 3, every_seconds: float = 0.9) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, as it does when an executor is lost."""
+    environment, done = spark.sparkContext._jsc.env(), threading.Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if not done.wait(every_seconds):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()

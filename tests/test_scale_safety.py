@@ -6,16 +6,20 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from courtledger.analytics.careers import player_country_history
 from courtledger.analytics.season_reports import season_leaders
+from courtledger.expected import expected_sql
 from courtledger.layout import MATCHES
 from courtledger.operators.joins import against_stored
 from courtledger.plans.feed_jobs import build_players, scan_csv_folders
 from courtledger.plans.loader import load
+from courtledger.plans.warehouse_jobs import refresh_warehouse
 from courtledger.quality.deliveries import validate_csv_files
 from courtledger.quality.feed_checks import serve_stat_violations
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import current_lines
-from tests.comparing import physical_plan, rows_of
+from tests.comparing import assert_equals_sql, physical_plan, rows_of
+from tests.settings import losing_shuffle_files
 
 
 def test_only_the_needed_columns_and_tours_are_read(spark, odd_data):
@@ -57,3 +61,9 @@ def test_a_load_is_the_same_when_tasks_fail_and_run_again(spark, odd_data, as_if
     dataset = Dataset(spark, odd_data)
     offered = dataset.offered(MATCHES)
     assert loaded(offered.repartition(3).mapInArrow(fail_once, offered.schema)) == loaded(offered)
+
+
+@pytest.mark.parametrize("job", [refresh_warehouse, player_country_history])
+def test_ids_and_runs_survive_the_loss_of_shuffle_files(spark, odd_data, as_if_large, job):
+    with losing_shuffle_files(spark):
+        assert_equals_sql(job(spark, odd_data), odd_data, expected_sql(job))
