@@ -16,7 +16,7 @@ from courtledger.session import build_session
 from courtledger.sources.csv_folders import CsvFolders
 from courtledger.sources.database import URL_VARIABLE, DatabaseWarehouse
 from courtledger.sources.tables import VersionedTable
-from courtledger.sources.warehouse import ParquetWarehouse
+from courtledger.sources.warehouse import ParquetWarehouse, Warehouse
 from courtledger.streaming.arrivals import LANDING_SCHEMA, land_new_files
 
 _LOADS = {
@@ -26,9 +26,12 @@ _LOADS = {
 }
 
 
+def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
+    return DatabaseWarehouse(spark) if arguments.database else ParquetWarehouse(spark, arguments.warehouse)
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    warehouse = ParquetWarehouse(spark, arguments.warehouse) if arguments.warehouse else DatabaseWarehouse(spark)
-    run = ingest(arguments.feed_root, warehouse, arguments.tours, arguments.specs)
+    run = ingest(arguments.feed_root, _warehouse(spark, arguments), arguments.tours, arguments.specs)
     print(f"{run.records_read} records read", *run.loads, sep="\n")
 
 
@@ -39,9 +42,9 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    table = ParquetWarehouse(spark, arguments.warehouse).table(MATCHES)
-    if not table.version:
-        raise FileNotFoundError(f"There is no table at {table.path}")
+    table = _warehouse(spark, arguments).table(MATCHES)
+    if not table.exists():
+        raise FileNotFoundError("The warehouse has no matches table")
     migrate_matches(table, arguments.to)
 
 
@@ -61,13 +64,13 @@ def _parser() -> argparse.ArgumentParser:
     feed = argparse.ArgumentParser(add_help=False)
     feed.add_argument("feed_root", help="folder with one subfolder of CSV files per tour")
     feed.add_argument("--tours", nargs="+", default=TOURS, help="subfolders to read, in order of precedence")
+    store = argparse.ArgumentParser(add_help=False)
+    target = store.add_mutually_exclusive_group(required=True)
+    target.add_argument("--warehouse", help="folder of the Parquet warehouse")
+    target.add_argument("--database", action="store_true", help=f"use the database at ${URL_VARIABLE}")
 
     for name, (specs, purpose) in _LOADS.items():
-        load = commands.add_parser(name, parents=[feed], help=purpose)
-        target = load.add_mutually_exclusive_group(required=True)
-        target.add_argument("--warehouse", help="folder of the Parquet warehouse")
-        target.add_argument("--database", action="store_true", help=f"load into the database at ${URL_VARIABLE}")
-        load.set_defaults(action=_load, specs=specs)
+        commands.add_parser(name, parents=[feed, store], help=purpose).set_defaults(action=_load, specs=specs)
 
     watch = commands.add_parser("watch", parents=[feed], help="append each new CSV file to a landing table, once")
     watch.add_argument("--landing", required=True, help="folder of the landing table and the stream's progress")
@@ -75,8 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.set_defaults(action=_watch)
 
     revisions = [revision.name for revision in MATCH_REVISIONS]
-    migrate = commands.add_parser("migrate", help="bring the matches table to a schema revision")
-    migrate.add_argument("warehouse")
+    migrate = commands.add_parser("migrate", parents=[store], help="bring the matches table to a schema revision")
     migrate.add_argument("--to", choices=revisions, default=revisions[-1])
     migrate.set_defaults(action=_migrate)
 

@@ -82,7 +82,7 @@ def correct_scores(feed: DataFrame, table: VersionedTable, change_log: Versioned
         .select("id", "old_score", "new_score", "corrected_by")
     )
     if not changes.isEmpty():
-        change_log.append(changes.subtract(change_log.read()) if change_log.version else changes)
+        change_log.append_unseen(changes)
         patched = stored.join(changes.select("id", "new_score"), "id", "left")
         table.replace(patched.withColumn("score", F.coalesce("new_score", "score")).select(*stored.columns))
     return changes

@@ -53,8 +53,7 @@ def merge_variants(warehouse: ParquetWarehouse) -> DataFrame:
     id_map = stage(variant_ids(players.read()))
     remaining = materialize(repointed(matches.read(), id_map))
     if not id_map.isEmpty():
-        known = warehouse.side_table("merged_player_ids")
-        known.append(id_map.subtract(known.read()) if known.version else id_map)
+        warehouse.side_table("merged_player_ids").append_unseen(id_map)
         matches.replace(remaining.drop("merged_rows"))
         players.replace(players.read().join(id_map.selectExpr("removed_id AS id"), "id", "left_anti"))
     return remaining

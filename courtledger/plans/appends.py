@@ -48,8 +48,7 @@ def load_players_with_quarantine(offered: DataFrame, table: Table, quarantine: V
     """
     reason = F.when(~all_filled(PLAYERS.key), "null_key").when(has_bad_integer(offered, PLAYERS), "bad_height")
     screened = offered.select("row_id", *PLAYER_ATTRIBUTES, reason.alias("reason"))
-    bad = screened.where(F.col("reason").isNotNull())
-    quarantine.append(bad.subtract(quarantine.read()) if quarantine.version else bad)
+    quarantine.append_unseen(screened.where(F.col("reason").isNotNull()))
     prepared = prepare_load(screened.where(F.col("reason").isNull()), table, PLAYERS, "row_id")
     prepared.commit()
     return prepared

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from courtledger.operators.columns import pad_columns
 from courtledger.sources.storage import Location, literal_path
@@ -56,17 +56,23 @@ class VersionedTable:
         if latest := Location(spark, f"{self.path}/versions").last_name("*.json"):
             self._enter(json.loads(Location(spark, f"{self.path}/versions/{latest}").read_text()))
 
+    def exists(self) -> bool:
+        return self.version > 0
+
+    def column_names(self) -> list[str]:
+        return self.schema.fieldNames()
+
     def read(self) -> DataFrame:
         return self._read(self.folders)
 
     def create(self) -> None:
         """Record the empty table and its schema, unless the table exists."""
-        if not self.version:
+        if not self.exists():
             self._commit([], self.schema, {})
 
     def adopt(self, files: str, **properties) -> None:
         """Start as a copy of existing files without rewriting them. They are only ever read."""
-        if self.version:
+        if self.exists():
             raise FileExistsError(f"{self.path} already holds a table")
         self._commit([Location(self.spark, files).url], self.schema, properties)
 
@@ -77,6 +83,14 @@ class VersionedTable:
         """Add rows. Columns that are new to the table read as null in its older rows."""
         self._commit(self.folders + self._write(rows, self.partition_by), self._widened(rows), properties)
 
+    def append_unseen(self, rows: DataFrame) -> None:
+        """Add the rows that the table does not hold yet, so that a rerun does not log anything twice."""
+        self.append(rows.subtract(self.read()) if self.exists() else rows)
+
+    def alter_columns(self, drop: Sequence[str], add: Sequence[StructField], **properties) -> None:
+        """Rewrite the table without some columns and with others added as nulls."""
+        self.replace(pad_columns(self.read().drop(*drop), add), **properties)
+
     def replace(self, rows: DataFrame, **properties) -> None:
         """Make these rows, with their schema, the whole table."""
         self._commit(self._write(rows, self.partition_by), rows.schema, properties)

@@ -1,9 +1,10 @@
 """What the loads need of a warehouse, and the warehouse that is kept in Parquet folders."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from courtledger.layout import TableSpec
 from courtledger.sources.tables import VersionedTable
@@ -12,6 +13,9 @@ from courtledger.sources.tables import VersionedTable
 class Table(Protocol):
     properties: Mapping[str, object]
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+
     def create(self) -> None:
         """Create the table if it is absent."""
 
@@ -21,6 +25,12 @@ class Table(Protocol):
     def append(self, rows: DataFrame) -> None:
         """Add all of the rows or none of them."""
 
+    def column_names(self) -> list[str]:
+        """The columns of the table's present schema. Only migrations need this."""
+
+    def alter_columns(self, drop: Sequence[str], add: Sequence[StructField], **properties) -> None:
+        """Drop columns and add nullable ones, all at once. Only migrations need this."""
+
 
 class Warehouse(Protocol):
     """Implement this and ``Table`` to load into other storage."""

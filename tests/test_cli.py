@@ -23,12 +23,12 @@ def test_the_readme_names_every_job():
 
 def test_load_then_migrate(spark, tmp_path, capsys):
     root, folder = lay_out(tmp_path / "feed", {"wta/a.csv": csv_text(worked_feed())}), str(tmp_path / "warehouse")
-    assert main(["migrate", folder]) == main(["load", root, "--database"]) == 1
+    assert main(["migrate", "--warehouse", folder]) == main(["load", root, "--database"]) == 1
     assert main(["load", root, "--warehouse", folder, "--tours", "wta"]) == 0
     assert "matches: 9 offered, 4 inserted, 5 ignored" in capsys.readouterr().out
-    assert main(["migrate", folder, "--to", "without_draw_order"]) == 0
+    assert main(["migrate", "--warehouse", folder, "--to", "without_draw_order"]) == 0
     assert "winner_seed" in ParquetWarehouse(spark, folder).table(MATCHES).read().columns
-    assert main(["migrate", folder, "--to", "original"]) == 1
+    assert main(["migrate", "--warehouse", folder, "--to", "original"]) == 1
 
 
 @pytest.mark.parametrize(("tour", "complaint"), [("wta", "188.0"), ("atp", "does not exist")])
