@@ -43,15 +43,16 @@ def with_estimates(rows: DataFrame, known: str, estimate: str, bounds: tuple[int
     Estimates stay within ``bounds``, and are null if there is nothing to learn from. The error on the
     ``test`` rows is logged beside that of always guessing the mean.
     """
-    rows = as_vectors(materialize(rows))
+    rows = materialize(rows)
     train = rows.where(F.col("row_use") == "train")
-    mean = train.agg(F.avg(known)).first()[0]
-    if mean is None:
+    train_rows, mean = train.agg(F.count("*"), F.avg(known)).first()
+    if not train_rows:
         return rows.drop("features").withColumn(estimate, F.lit(None).cast("double"))
 
-    model = LinearRegression(labelCol=known, predictionCol=estimate, regParam=_RIDGE).fit(train)
+    learner = LinearRegression(labelCol=known, predictionCol=estimate, regParam=_RIDGE)
+    unbounded = learner.fit(for_training(train, train_rows)).transform(as_vectors(rows))
     lowest, highest = (F.lit(float(bound)) for bound in bounds)
-    estimated = model.transform(rows).withColumn(estimate, F.least(F.greatest(estimate, lowest), highest))
+    estimated = unbounded.withColumn(estimate, F.least(F.greatest(estimate, lowest), highest))
     count, error, baseline = (
         estimated.where(F.col("row_use") == "test")
         .agg(F.count("*"), F.avg(F.abs(F.col(estimate) - F.col(known))), F.avg(F.abs(mean - F.col(known))))

@@ -15,7 +15,10 @@ from courtledger.functions.cells import compact_date, integer
 from courtledger.layout import FEED_COLUMNS, MATCH_IDENTITY, ORDER, TOURS
 from courtledger.operators.columns import all_filled, markers_to_null, project
 from courtledger.operators.dedup import last_per_key
+from courtledger.operators.joins import never_broadcast
 
+# Wider rows are cheaper to fetch by the id of the latest line than to sort twice for an aggregate.
+_NARROW_COLUMNS = 12
 _AFTER_EVERY_INTEGER = 1 << 31
 _PREFIXES = {
     True: {"side": "winner", "other": "loser", "s": "w", "o": "l"},
@@ -38,7 +41,10 @@ def with_feed_order(lines: DataFrame, tours: Sequence[str], arrival: Sequence[st
 def current_lines(feed: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The latest line of each identified match: its identity, ``line_id`` and the given columns."""
     identified = project(feed, [*MATCH_IDENTITY, "line_id", *columns]).where(all_filled(MATCH_IDENTITY))
-    return last_per_key(identified, MATCH_IDENTITY, "line_id")
+    if len(identified.columns) <= _NARROW_COLUMNS:
+        return last_per_key(identified, MATCH_IDENTITY, "line_id")
+    latest = identified.groupBy(*MATCH_IDENTITY).agg(F.max("line_id").alias("line_id"))
+    return identified.join(never_broadcast(latest.select("line_id")), "line_id", "left_semi")
 
 
 def results(feed: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
