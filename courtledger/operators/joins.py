@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators.lineage import fits_broadcast, has_small_source, rereadable, stage
-from courtledger.operators.skew import SLICES_PER_PARTITION, has_hash_in, hot_keys
+from courtledger.operators.skew import SLICES_PER_PARTITION, has_hash_in, hot_keys_of_each
 from courtledger.session import shuffle_partitions
 
 Key = Sequence[str] | str
@@ -28,16 +28,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left") -> Dat
 
 
 def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "left") -> DataFrame:
-    """Look rows up in several ``(table, key)`` pairs, finding hot keys without rerunning the earlier joins."""
+    """Look rows up in several ``(table, key)`` pairs, finding the hot keys of all joins in one pass."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    small = [fits_broadcast(table) for table, _ in tables]
-    joined = rows = rows if all(small) else rereadable(rows)
-    for (table, on), is_small in zip(tables, small):
-        key = [on] if isinstance(on, str) else list(on)
-        hot = () if is_small else hot_keys(rows, key)
-        joined = _salted_join(joined, table, key, how, hot) if hot else joined.join(table, key, how)
-    return joined
+    keys = [[on] if isinstance(on, str) else list(on) for _, on in tables]
+    hot = {}
+    if shuffled := [place for place, (table, _) in enumerate(tables) if not fits_broadcast(table)]:
+        rows = rereadable(rows)
+        hot = dict(zip(shuffled, hot_keys_of_each(rows, [keys[place] for place in shuffled])))
+    for place, ((table, _), key) in enumerate(zip(tables, keys)):
+        rows = _salted_join(rows, table, key, how, hot[place]) if hot.get(place) else rows.join(table, key, how)
+    return rows
 
 
 def against_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

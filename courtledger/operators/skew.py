@@ -1,8 +1,9 @@
 """Finding the keys that hold too many rows for one task, so that only those need special treatment."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from courtledger.operators.lineage import rereadable
@@ -12,18 +13,36 @@ from courtledger.session import shuffle_partitions
 SLICES_PER_PARTITION = 4
 
 _MIN_HOT_ROWS = 1000
+# A wide shuffle has its keys shared out among several sketches, so that no task merges them all.
+_PARTITIONS_PER_SKETCH = 512
+_COUNTERS_PER_PARTITION = 64
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[int, ...]:
-    """The hashes of the keys, null included, that would fill over half a shuffle partition on their own.
+    """The hashes of the keys, null included, that would fill over about half a shuffle partition on their own."""
+    return hot_keys_of_each(rows, [key])[0]
 
-    There cannot be more of them than twice the number of partitions.
+
+def hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[tuple[int, ...]]:
+    """``hot_keys`` for several keys, from one pass that shuffles only frequent-item sketches.
+
+    Each key has at most about twice as many hot values as there are partitions.
     """
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    sizes = rows.select(F.xxhash64(*key).alias("key")).rollup("key").count()
-    heaviest = dict(sizes.where(F.col("count") >= _MIN_HOT_ROWS).orderBy(F.desc("count")).take(most + 1))
-    total = heaviest.pop(None, 0)
-    return tuple(hashed for hashed, size in heaviest.items() if size > total / most)
+    partitions = shuffle_partitions(rows.sparkSession)
+    sketches, covered = math.ceil(partitions / _PARTITIONS_PER_SKETCH), min(partitions, _PARTITIONS_PER_SKETCH)
+    heaviest = f"approx_top_k(hashed, {4 * covered}, {_COUNTERS_PER_PARTITION * covered})"
+    summaries = (
+        rows.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key", "hashed"))
+        .groupBy("key", F.pmod("hashed", sketches))
+        .agg(F.count("*").alias("rows"), F.expr(f"filter({heaviest}, x -> x.count >= {_MIN_HOT_ROWS}) AS heavy"))
+        .collect()
+    )
+
+    def hot_values(own: list[Row]) -> tuple[int, ...]:
+        least = sum(summary.rows for summary in own) / (2 * partitions)
+        return tuple(sorted(hashed for summary in own for hashed, size in summary.heavy if size > least))
+
+    return [hot_values([summary for summary in summaries if summary.key == place]) for place in range(len(keys))]
 
 
 def has_hash_in(key_sql: str, hashes: Sequence[int]) -> Column:
