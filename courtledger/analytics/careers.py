@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from courtledger.catalog import job
 from courtledger.operators.columns import all_filled
-from courtledger.operators.graph import components, roots
+from courtledger.operators.components import components
+from courtledger.operators.graph import roots
 from courtledger.operators.joins import lookup, never_broadcast
 from courtledger.operators.lineage import materialize, stage
 from courtledger.operators.ordering import runs, with_next

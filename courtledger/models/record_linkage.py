@@ -17,7 +17,7 @@ from courtledger.functions.cells import compact_date, decimal_number
 from courtledger.functions.names import plain_form
 from courtledger.layout import PLAYERS
 from courtledger.models.regression import as_vectors, feature_array
-from courtledger.operators.graph import components
+from courtledger.operators.components import components
 from courtledger.operators.joins import lookup, lookup_all
 from courtledger.operators.lineage import materialize, stage
 from courtledger.operators.ordering import with_next

@@ -30,22 +30,6 @@ def roots(links: DataFrame) -> DataFrame:
     return pointers.drop("settled")
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges (``one``, ``other``) with the lowest node connected to it, its ``root``.
-
-    Nodes that are their own root are left out. Every pass hooks each node to its lowest neighbour and
-    contracts the resulting trees, which at least halves a component in two passes.
-    """
-    edges = _proper(edges)
-    labels = edges.selectExpr("other AS node", "one AS root").where(F.lit(False))
-    while not edges.isEmpty():
-        hooks = edges.groupBy(F.col("other").alias("node")).agg(F.min("one").alias("parent"))
-        moved = roots(hooks).drop("hops")
-        labels = stage(_relabelled(labels, moved, "root").unionByName(moved))
-        edges = _proper(_relabelled(edges, moved, "one", "other"))
-    return labels
-
-
 def triangles(edges: DataFrame) -> DataFrame:
     """Each triangle of distinct undirected edges (``one``, ``other``) once, as its corners ``a < b < c``.
 
@@ -70,15 +54,3 @@ def triangles(edges: DataFrame) -> DataFrame:
         .select(F.sort_array(F.array("one", "other", "third")).alias("corners"))
         .selectExpr("corners[0] AS a", "corners[1] AS b", "corners[2] AS c")
     )
-
-
-def _proper(edges: DataFrame) -> DataFrame:
-    """Each edge once, from its lower node to its higher one, without loops."""
-    ordered = edges.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-    return stage(ordered.where("one <> other").distinct())
-
-
-def _relabelled(rows: DataFrame, moved: DataFrame, *columns: str) -> DataFrame:
-    maps = [(moved.selectExpr(f"node AS {name}", f"root AS {name}_moved"), name) for name in columns]
-    updates = {name: F.coalesce(f"{name}_moved", name) for name in columns}
-    return lookup_all(rows, *maps).withColumns(updates).select(*rows.columns)

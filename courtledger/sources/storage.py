@@ -96,12 +96,12 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create this file so that it appears complete or not at all. It must not exist yet."""
         draft = Location(self._spark, f"{self.url}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

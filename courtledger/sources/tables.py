@@ -168,7 +168,7 @@ class VersionedTable:
             "properties": {**self.properties, **properties},
         }
         target = Location(self.spark, f"{self.path}/versions/{manifest['version']:010d}.json")
-        target.publish_text(json.dumps(manifest, indent=1))
+        target.publish(json.dumps(manifest, indent=1).encode())
         self._enter(manifest)
         log.info("Committed version %d of %s", self.version, self.path)
 

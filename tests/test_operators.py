@@ -12,7 +12,8 @@ from courtledger.operators import bloom
 from courtledger.operators.columns import MissingColumns, nans_to_null, pad_columns, project, union_all
 from courtledger.operators.constraints import key_health
 from courtledger.operators.dedup import first_per_key, last_per_key
-from courtledger.operators.graph import components, roots, triangles
+from courtledger.operators.components import components
+from courtledger.operators.graph import roots, triangles
 from courtledger.operators.joins import lookup
 from courtledger.operators.ordering import numbered, numbered_per_key, runs, with_next
 from courtledger.operators.similarity import one_edit_apart
