@@ -6,10 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import courtledger
-
 Job = Callable[[SparkSession, str], DataFrame]
 
+_JOB_PACKAGES = ("analytics", "maintenance", "models", "plans", "quality", "streaming")
 _JOBS: dict[str, Job] = {}
 
 
@@ -21,7 +20,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(courtledger.__path__, "courtledger."):
-        importlib.import_module(module.name)
+    """Every job of the warehouse, by name."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"courtledger.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
