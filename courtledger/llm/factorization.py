@@ -1,7 +1,7 @@
 """A second-order factorization machine for two classes, on sparse rows."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -24,20 +24,20 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """The settings of the fit. ``sparsity`` is the L1 penalty of the weights, ``decay`` the L2 penalty of the factors."""
+    """The settings of the fit. ``ridge`` is the L2 penalty of the weights in rows, ``decay`` that of the factors."""
 
     rank: int = 4
-    steps: int = 600
+    steps: int = 400
     batch_rows: int = 256
     rate: float = 0.1
-    sparsity: float = 0.3
-    decay: float = 0.003
+    ridge: float = 1.0
+    decay: float = 0.03
     seed: int = 0
 
 
 @dataclass
 class FactorizationMachine:
-    """The log-odds of a row x are ``bias + Σ weights[i] x[i] + Σ over i < j of <factors[:, i], factors[:, j]> x[i] x[j]``."""
+    """The log-odds of a row are a bias, a weight per value, and per pair of values the product of their factors."""
 
     bias: np.ndarray
     weights: np.ndarray
@@ -48,9 +48,12 @@ class FactorizationMachine:
         return self._forward(rows)[0]
 
     @classmethod
-    def fit(cls, rows: SparseRows, labels: np.ndarray, width: int, training: Training) -> "FactorizationMachine":
-        """Minimise the penalised log loss by Adam on random batches. Without rows, every chance is just under half."""
-        random = np.random.default_rng(training.seed)
+    def fit(cls, rows: SparseRows, labels: np.ndarray, doubts: np.ndarray, training: Training) -> Self:
+        """Minimise the penalised log loss by Adam on random batches. Without rows, every chance is under half.
+
+        ``doubts`` has a factor per column by which the penalty of its weight is multiplied.
+        """
+        random, width = np.random.default_rng(training.seed), len(doubts)
         prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
         model = cls(np.array([prior]), np.zeros(width), random.normal(0, 0.01, (training.rank, width)))
         parameters = (model.bias, model.weights, model.factors)
@@ -59,7 +62,7 @@ class FactorizationMachine:
         for step in range(1, training.steps + 1) if len(labels) else ():
             batch = random.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)
             of_bias, of_weights, of_factors = model._gradients(rows.take(batch), labels[batch])
-            of_weights += training.sparsity / len(labels) * np.sign(model.weights)
+            of_weights += training.ridge / len(labels) * doubts * model.weights
             of_factors += training.decay * model.factors
             rate = training.rate * (1 - step / (training.steps + 1))
             for values, gradient, mean, square, pace in zip(

@@ -25,8 +25,8 @@ THRESHOLD = 0.5
 
 _STEM_LETTERS = 4
 _FOLDS = 5
-# The G-statistic that a term unrelated to the label exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
+# The G-statistic that a term unrelated to the label exceeds once in two hundred times.
+_SIGNIFICANT = 7.88
 # Every text counts as this many words longer, so that one word does not decide a very short one.
 _SMOOTHING_WORDS = 200
 
@@ -67,7 +67,7 @@ def train(
     sample = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample.limit(max_examples)), "doc_id")
     examples = stage(labelled.groupBy("doc_id", "toxic").agg(F.max(text_of("text")).alias("text")))
-    terms = _chosen_terms(examples, telling_terms, common_terms)
+    terms, leanings = _chosen_terms(examples, telling_terms, common_terms)
 
     def sparse_rows(texts: pa.Array) -> pa.Array:
         columns, values, bounds = _features(texts, terms)
@@ -79,7 +79,9 @@ def train(
     table = table.sort_by("doc_id")
     columns, bounds = list_values(table["columns"].combine_chunks())
     rows = SparseRows(columns, list_values(table["values"].combine_chunks())[0], bounds)
-    return ToxicityModel(terms, FactorizationMachine.fit(rows, table["toxic"].to_numpy(), len(terms), training))
+    # The less a term leans to either class, the harder its own weight is held at zero. Its factors are not.
+    doubts = 1 / (0.01 + leanings**2)
+    return ToxicityModel(terms, FactorizationMachine.fit(rows, table["toxic"].to_numpy(), doubts, training))
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -92,7 +94,9 @@ def train_on_corpus(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
-def _chosen_terms(examples: DataFrame, telling_terms: int, common_terms: int) -> pa.Array:
+def _chosen_terms(examples: DataFrame, telling_terms: int, common_terms: int) -> tuple[pa.Array, np.ndarray]:
+    """The terms in order, each with the smoothed log ratio of its frequencies in toxic and harmless texts."""
+
     def distinct_terms(texts: pa.Array) -> pa.Array:
         words = unicode_words(texts)
         rows, terms, _ = count_terms(owners(words.bounds), _terms(words.vocabulary)[:, words.codes])
@@ -102,7 +106,7 @@ def _chosen_terms(examples: DataFrame, telling_terms: int, common_terms: int) ->
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
 
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    share = toxic / max(total, 1)
+    share = (toxic + 1) / (total + 2)
     counts = stage(
         examples.select("toxic", map_slices(distinct_terms, F.col("text"), "array<long>").alias("terms"))
         .select("toxic", F.explode("terms").alias("term"))
@@ -114,7 +118,8 @@ def _chosen_terms(examples: DataFrame, telling_terms: int, common_terms: int) ->
     g = sum(evidence(bad, texts * share) + evidence(texts - bad, texts * (1 - share)) for texts, bad in sides)
     telling = counts.where(g > _SIGNIFICANT).orderBy(g.desc(), "term").take(telling_terms)
     common = counts.orderBy(F.desc("texts"), "term").take(common_terms)
-    return pa.array(sorted({row.term for row in telling + common}), pa.int64())
+    terms, texts, bad = np.array(sorted(set(telling + common)), np.int64).reshape(-1, 3).T
+    return pa.array(terms), np.log((bad / share + 1) / ((texts - bad) / (1 - share) + 1))
 
 
 def _terms(vocabulary: pa.Array) -> np.ndarray:
@@ -124,18 +129,18 @@ def _terms(vocabulary: pa.Array) -> np.ndarray:
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
-    """For each of the terms in each text, the square root of its frequency there."""
+    """For each of the terms in each text, its frequency there, levelled off so that repeating it gains little."""
     words = unicode_words(texts)
     places = pc.index_in(_terms(words.vocabulary).ravel(), terms).fill_null(-1).to_numpy().reshape(2, -1)
     columns = places[:, words.codes]
     known = columns >= 0
     rows, columns, counts = count_terms(np.broadcast_to(owners(words.bounds), known.shape)[known], columns[known])
     lengths = 1 + np.diff(words.bounds) / _SMOOTHING_WORDS
-    return SparseRows(columns, np.sqrt(counts / lengths[rows]), bounds_of(rows, len(texts)))
+    return SparseRows(columns, 2 * np.tanh(counts / lengths[rows] / 2), bounds_of(rows, len(texts)))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from four fifths of the labels, and list the score and verdict of every document."""
-    score = train_on_corpus(spark, data_dir).score("text")
-    scored = read_table(spark, data_dir, "documents").select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    score = train_on_corpus(spark, data_dir).score("text").alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
