@@ -23,7 +23,7 @@ TELLING_TERMS = 8192
 COMMON_TERMS = 256
 THRESHOLD = 0.5
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 5, 6)
 _FOLDS = 5
 # The G-statistic that a term unrelated to the label exceeds once in two hundred times.
 _SIGNIFICANT = 7.88
@@ -123,15 +123,19 @@ def _chosen_terms(examples: DataFrame, telling_terms: int, common_terms: int) ->
 
 
 def _terms(vocabulary: pa.Array) -> np.ndarray:
-    """Two rows of hashes: of each word, and of its stem."""
-    stems = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS).dictionary_encode()
-    return np.stack([hashes(vocabulary), hashes(stems.dictionary, seed=1)[stems.indices.to_numpy()]])
+    """A row with the hash of each word, and a row for its stem of each length."""
+    rows = [hashes(vocabulary)]
+    for letters in _STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(vocabulary, 0, letters).dictionary_encode()
+        rows.append(hashes(stems.dictionary, seed=letters)[stems.indices.to_numpy()])
+    return np.stack(rows)
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
     """For each of the terms in each text, its frequency there, levelled off so that repeating it gains little."""
     words = unicode_words(texts)
-    places = pc.index_in(_terms(words.vocabulary).ravel(), terms).fill_null(-1).to_numpy().reshape(2, -1)
+    hashed = _terms(words.vocabulary)
+    places = pc.index_in(hashed.ravel(), terms).fill_null(-1).to_numpy().reshape(hashed.shape)
     columns = places[:, words.codes]
     known = columns >= 0
     rows, columns, counts = count_terms(np.broadcast_to(owners(words.bounds), known.shape)[known], columns[known])
