@@ -61,12 +61,16 @@ def schema_of(**types: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: a surrogate ``id``, a natural key and the columns that may not be null."""
+    """A warehouse table: a surrogate ``id``, a natural key and the columns that may not be null.
+
+    With ``distinct_offers``, equal rows count as offered to a load only once.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     not_null: tuple[str, ...]
+    distinct_offers: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -88,6 +92,7 @@ PLAYERS = TableSpec(
     schema_of(id=LONG, name=TEXT, hand=TEXT, ht=INT, ioc=TEXT),
     key=("name", "ioc"),
     not_null=("name",),
+    distinct_offers=True,
 )
 TOURNAMENTS = TableSpec(
     "tournaments",

@@ -1,5 +1,8 @@
 """Exporting the warehouse as flat CSV files for tools that cannot join."""
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +10,49 @@ from courtledger.catalog import job
 from courtledger.layout import MATCHES, SIDES, TABLES
 from courtledger.plans.builders import with_details
 from courtledger.sources.dataset import Dataset
-from courtledger.sources.storage import scratch_folder
-from courtledger.sources.tables import CsvTable
+from courtledger.sources.storage import Location, literal_path, scratch_folder
+
+log = logging.getLogger(__name__)
 
 _PLAYER_COLUMNS = ("name", "ioc", "ht")
 _TOURNAMENT_COLUMNS = ("tourney_name", "surface", "tourney_date")
+_MARKER = "_EXPORT"
+# With these, every value reads back as written: a null is an empty cell and an empty string is "".
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
-def export_matches(players: DataFrame, tournaments: DataFrame, matches: DataFrame, folder: str) -> CsvTable:
-    """Write every match with its tournament and players as CSV, one folder per season and one for none.
+def publish_csv(rows: DataFrame, folder: str, by: str) -> DataFrame:
+    """Make ``folder`` hold just these rows as CSV, a subfolder per value of ``by``, and read them back.
 
-    The export takes the place of any earlier one. The returned table lists its ``folders`` and reads it back.
+    They are written beside the folder and take its name when complete. An earlier export is then kept beside it,
+    under a name with ``retired``. Any other folder that holds something is refused.
     """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    target = Location(spark, folder)
+    if target.exists() and not (target.is_empty() or Location(spark, f"{target.url}/{_MARKER}").exists()):
+        raise FileExistsError(f"{target.url} holds something other than an export")
+    draft, retired = (Location(spark, f"{target.url}.{state}-{run}") for state in ("draft", "retired"))
+    # Even ranges gather each subfolder into few files, and split one that holds much of the table.
+    rows.repartitionByRange(by, rows.columns[0]).write.partitionBy(by).options(**_DIALECT).csv(draft.url)
+    Location(spark, f"{draft.url}/{_MARKER}").publish(b"")
+    if target.exists():
+        target.move_to(retired)
+        log.info("The earlier export is now at %s", retired.url)
+    draft.move_to(target)
+
+    # Spark reads an unquoted empty cell as null anyway. A null token that no cell holds keeps "" a string.
+    reader = spark.read.schema(rows.schema).options(**_DIALECT, multiLine="true", mode="FAILFAST", nullValue=run)
+    return reader.csv(literal_path(target.url)).select(*rows.columns)
+
+
+def export_matches(players: DataFrame, tournaments: DataFrame, matches: DataFrame, folder: str) -> DataFrame:
+    """Publish every match with its tournament and players as CSV, one folder per season and one for none."""
     slim = matches.select("id", *MATCHES.key, "score")
     rows = with_details(slim, players, tournaments, _PLAYER_COLUMNS, _TOURNAMENT_COLUMNS).select(
         "id",
@@ -28,13 +62,11 @@ def export_matches(players: DataFrame, tournaments: DataFrame, matches: DataFram
         *(f"{side}_{name}" for side in SIDES for name in _PLAYER_COLUMNS),
         "score",
     )
-    export = CsvTable(matches.sparkSession, folder)
-    export.replace_partitions(rows, ["season"])
-    return export
+    return publish_csv(rows, folder, "season")
 
 
 @job
 def export_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored matches with player and tournament details as CSV, and list what reads back."""
     players, tournaments, matches = map(Dataset(spark, data_dir).stored, TABLES)
-    return export_matches(players, tournaments, matches, scratch_folder(spark, "export")).read()
+    return export_matches(players, tournaments, matches, scratch_folder(spark, "export"))

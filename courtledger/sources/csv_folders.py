@@ -4,40 +4,57 @@ An ordinary file is cut into records by the task that reads it, without any shuf
 that is read in splits by many tasks; see ``csv_splits``.
 """
 
+import hashlib
 import json
-import logging
+import re
+import shutil
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import or_
-from urllib.parse import quote
+from typing import NamedTuple
 
-from pyarrow import RecordBatch, fs
+from pyarrow import NativeFile, RecordBatch, StringScalar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions import csv_text
-from courtledger.layout import CSV_HEADERS, TOURS
-from courtledger.operators.columns import markers_to_null, quoted
+from courtledger.layout import CSV_HEADERS, LONG, TEXT, TOURS, schema_of
+from courtledger.operators.columns import markers_to_null, quoted, union_all
 from courtledger.operators.joins import lookup
 from courtledger.operators.lineage import stage
-from courtledger.sources.csv_splits import records_of_splits
-from courtledger.sources.storage import Location, literal_path
-
-log = logging.getLogger(__name__)
+from courtledger.shipping import ship_package
+from courtledger.sources.csv_splits import UNCLOSED_QUOTE, records_of_splits
+from courtledger.sources.storage import Location, literal_path, open_in_worker, scratch_folder
+from courtledger.sources.tables import literal_table
 
 WHOLE_FILE_BYTES = 32 << 20
+# Spark ignores files a week older than the newest one seen, but a late delivery may keep its old timestamp.
+REMEMBER_FILES_FOR = "36500d"
+
 # Listing recursively turns off partition discovery, which a subfolder named like "year=2020" would trigger.
 _LISTING_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-# Spark ignores files a week older than the newest one seen, but a late delivery may keep its old timestamp.
-_REMEMBER_FILES_FOR = "36500d"
+# Spark does not list hidden names, and cannot open those or names with a colon.
+_HIDDEN, _WITH_COLON = "{[_.]*.csv,.csv}", "*:*.csv"
+_HIDDEN_REGEX, _AWKWARD_REGEX = "^[_.]", "^[_.]|:"
+
+
+class CsvFile(NamedTuple):
+    """A delivered file: its path from the feed's root, its bytes, and when it was modified in milliseconds."""
+
+    file_path: str
+    size: int
+    modified_at: int
+
+
+FILE_SCHEMA = schema_of(file_path=TEXT, size=LONG, modified_at=LONG)
 
 
 class CsvFolders:
-    """The files that lie directly in a tour's folder and end in lower-case ``.csv``.
+    """The files that lie directly in a tour's folder and end in lower-case ``.csv``, whatever else their names hold.
 
-    Like every Spark file source, it takes names that start with ``_`` or ``.`` for unfinished uploads.
+    Those whose names Spark cannot open are read from copies that the executors make in the shared folder.
     """
 
     def __init__(
@@ -49,31 +66,44 @@ class CsvFolders:
     ):
         if isinstance(tours, str) or not tours:
             raise ValueError("Pass a list of at least one tour")
-        self.spark, self.root, self.tours = spark, str(root).rstrip("/"), tuple(dict.fromkeys(tours))
+        self.spark, self.root, self.tours = spark, Location(spark, root).url, tuple(dict.fromkeys(tours))
         self._whole_file_bytes = whole_file_bytes
-        self._folders = [Location(spark, f"{self.root}/{tour}") for tour in self.tours]
+        self._folders = {tour: Location(spark, f"{self.root}/{tour}") for tour in self.tours}
 
     def require_files(self) -> None:
         """Raise ``FileNotFoundError`` if a tour has no folder or no CSV file in it."""
-        for folder in self._folders:
+        for folder in self._folders.values():
             if not folder.is_folder():
                 raise FileNotFoundError(f"The folder {folder.url} does not exist")
-            if not any(name.endswith(".csv") and name[0] not in "_." for name in folder.file_names()):
+            if not any(name.endswith(".csv") for name in folder.file_names()):
                 raise FileNotFoundError(f"The folder {folder.url} holds no CSV file")
-            if hidden := folder.last_name("[_.]*.csv"):
-                log.warning("Skipping hidden files in %s, such as %s", folder.url, hidden)
-
-    def arrivals(self, files_per_batch: int = 10_000) -> DataFrame:
-        """A stream of the ``file_path`` of each file that lands. A tour's folder need not exist yet."""
-        listing = self.spark.readStream.load(
-            f"{literal_path(self.root)}/{{{','.join(map(literal_path, self.tours))}}}",
-            "binaryFile",
-            "path string, modificationTime timestamp, length long, content binary",
-            maxFilesPerTrigger=files_per_batch,
-            maxFileAge=_REMEMBER_FILES_FOR,
-            **_LISTING_OPTIONS,
+
+    def arrivals(self, notices: str) -> DataFrame:
+        """A stream of a ``CsvFile`` for each file that lands. A tour's folder need not exist yet.
+
+        A file with a hidden name arrives once ``announce_hidden`` has put a notice of it into the folder ``notices``.
+        """
+
+        def watch(path: str, **options: str) -> DataFrame:
+            schema = "path string, modificationTime timestamp, length long, content binary"
+            return self.spark.readStream.load(path, "binaryFile", schema, maxFileAge=REMEMBER_FILES_FOR, **options)
+
+        self.announce_hidden(notices)
+        listed = (
+            watch(f"{literal_path(self.root)}/{{{','.join(map(literal_path, self.tours))}}}", **_LISTING_OPTIONS)
+            .where(self._is_direct_child() & ~F.col("_metadata.file_name").rlike(_HIDDEN_REGEX))
+            .select(_relative_path(), "length", F.unix_millis("modificationTime"))
         )
-        return listing.where(self._is_direct_child()).select("_metadata.file_path")
+        notice = F.from_json(F.col("content").cast("string"), FILE_SCHEMA).alias("notice")
+        return watch(literal_path(notices), pathGlobFilter="*.json").select(notice).select("notice.*").union(listed)
+
+    def announce_hidden(self, notices: str) -> None:
+        """Write a notice for each file with a hidden name that has none yet."""
+        Location(self.spark, notices).make_folder()
+        for file in self._files_like(_HIDDEN):
+            notice = Location(self.spark, f"{notices}/{hashlib.sha256(file.file_path.encode()).hexdigest()}.json")
+            if not notice.exists():
+                notice.publish(json.dumps(file._asdict()).encode())
 
     def headers(self) -> list[str]:
         """Every header name of any file, in order of first use. Pass them to ``read`` to get all columns."""
@@ -88,35 +118,80 @@ class CsvFolders:
         self.require_files()
         return self.read_with_headers(headers).where(F.col("record_no") > 0)
 
-    def read_with_headers(self, headers: Sequence[str], files: Sequence[str] | None = None) -> DataFrame:
+    def read_with_headers(self, headers: Sequence[str], files: Sequence[CsvFile] | None = None) -> DataFrame:
         """Like ``read``, with each file's header as its record 0, which shows the columns that it has.
 
-        Absent columns, the rest of a short record and missing markers are null. A record longer than its
-        header fails the job. ``files`` limits the scan to paths that came from ``arrivals``.
+        Absent columns, the rest of a short record and missing markers are null. A record longer than its header,
+        or a quote that is never closed, fails the job. Given some ``files`` from ``arrivals``, no folder is listed.
         """
         return _in_columns(self._records(headers, files), headers)
 
-    def _records(self, headers: Sequence[str], files: Sequence[str] | None) -> DataFrame:
+    def _records(self, headers: Sequence[str], files: Sequence[CsvFile] | None) -> DataFrame:
         """Each ``record`` as text, with its number and the places of ``headers`` in its file."""
-        chosen = self._is_direct_child()
-        if files is not None:
-            literals = ", ".join("'" + path.replace("'", "\\'") + "'" for path in files)
-            chosen &= F.expr(f"_metadata.file_path IN ({literals})")
-        large = F.col("_metadata.file_size") > self._whole_file_bytes
+        if files is None:
+            awkward = sorted({*self._files_like(_HIDDEN), *self._files_like(_WITH_COLON)})
+            paths = [folder.url for folder in self._folders.values() if folder.exists()]
+        else:
+            awkward = [file for file in files if re.search(_AWKWARD_REGEX, file.file_path.rpartition("/")[2])]
+            paths = [f"{self.root}/{file.file_path}" for file in set(files).difference(awkward)]
+        openable = self._is_direct_child() & ~F.col("_metadata.file_name").rlike(_AWKWARD_REGEX)
+        may_be_large = files is None or any(file.size > self._whole_file_bytes for file in files)
+        parts = [self._scan(paths, openable, headers, may_be_large)] if paths else []
+        if awkward:
+            folder, true_paths = self._copies(awkward)
+            parts.append(self._scan([folder], F.lit(True), headers, may_be_large, true_paths))
+        return union_all(parts)
+
+    def _scan(
+        self,
+        paths: Sequence[str],
+        chosen: Column,
+        headers: Sequence[str],
+        may_be_large: bool,
+        true_paths: DataFrame | None = None,
+    ) -> DataFrame:
+        def texts(condition: Column, *columns: Column, **options) -> DataFrame:
+            scan = self.spark.read.text(list(map(literal_path, paths)), **_LISTING_OPTIONS, **options)
+            rows = scan.where(chosen & condition).select(_relative_path(), *columns)
+            if true_paths is None:
+                return rows
+            return lookup(rows.withColumnRenamed("file_path", "copy"), true_paths, "copy", "inner").drop("copy")
 
-        records = _whole_file_records(self._scan(wholetext=True).where(chosen & ~large), headers)
-        lines = self._scan(lineSep="\n").where(chosen & large)
+        large = F.col("_metadata.file_size") > self._whole_file_bytes
+        records = _whole_file_records(texts(~large, F.col("value"), wholetext=True), headers)
+        if not may_be_large:
+            return records
+        places = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line_no")
+        lines = texts(large, *places, F.col("value").alias("line"), lineSep="\n")
         return records if lines.isEmpty() else records.unionByName(_split_file_records(lines, headers))
 
     def _is_direct_child(self) -> Column:
         """A filter on a file scan that leaves out subfolders before any file is opened."""
         path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-        in_folder = (path.endswith(F.concat(F.lit(f"{folder.encoded_path}/"), name)) for folder in self._folders)
-        return reduce(or_, in_folder)
+        folders = (F.lit(f"{folder.encoded_path}/") for folder in self._folders.values())
+        return reduce(or_, (path.endswith(F.concat(folder, name)) for folder in folders))
+
+    def _files_like(self, pattern: str) -> list[CsvFile]:
+        return [
+            CsvFile(f"{tour}/{name}", size, modified_at)
+            for tour, folder in self._folders.items()
+            if folder.exists()
+            for name, size, modified_at in folder.files_like(pattern)
+        ]
 
-    def _scan(self, **options) -> DataFrame:
-        paths = [literal_path(folder.url) for folder in self._folders if folder.exists()]
-        return self.spark.read.text(paths, **_LISTING_OPTIONS, **options)
+    def _copies(self, files: Sequence[CsvFile]) -> tuple[str, DataFrame]:
+        """Copy files to a scratch folder under plain names. Returns it, and the ``file_path`` of each ``copy``."""
+        folder, root = scratch_folder(self.spark, "copies"), self.root
+        pairs = [(f"files/{number}.csv", file.file_path) for number, file in enumerate(files)]
+        true_paths = literal_table(self.spark, pairs, schema_of(copy=TEXT, file_path=TEXT))
+
+        def copy(file_path: StringScalar, target: NativeFile) -> None:
+            system, base = open_in_worker(root)
+            with system.open_input_stream(f"{base}/{file_path.as_py()}", compression=None) as source:
+                shutil.copyfileobj(source, target)
+
+        _write_files(true_paths, folder, copy)
+        return folder, true_paths
 
 
 def _relative_path() -> Column:
@@ -158,50 +233,51 @@ def _in_columns(records: DataFrame, headers: Sequence[str]) -> DataFrame:
 
 
 def _whole_file_records(files: DataFrame, headers: Sequence[str]) -> DataFrame:
-    cut = files.select(_relative_path(), csv_text.records(F.col("value")).alias("records"))
+    cut = files.select("file_path", csv_text.records(F.col("value")).alias("records"))
+    last = F.size("records") - 1
+    complaint = F.raise_error(F.format_string(UNCLOSED_QUOTE, last, "file_path"))
+    checked = F.when(csv_text.leaves_quote_open(F.get("records", last), False), complaint).otherwise(F.col("records"))
     return (
         _with_places(cut, F.get("records", 0), headers)
-        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .select("*", F.posexplode_outer(checked).alias("record_no", "record"))
         .drop("records")
         .where(F.col("record").isNotNull())
     )
 
 
 def _split_file_records(lines: DataFrame, headers: Sequence[str]) -> DataFrame:
-    records = records_of_splits(
-        lines.select(
-            _relative_path(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
-    )
+    records = records_of_splits(lines)
     layouts = _with_places(records.where(F.col("record_no") == 0), F.col("record"), headers)
     return lookup(records, stage(layouts.drop("record_no", "record")), "file_path", "inner")
 
 
 def unpack_files(files: DataFrame, root: str) -> None:
-    """Write each row's ``file_text`` to its relative ``file_path`` under ``root``, from the executors.
+    """Write each row's ``file_text`` to its relative ``file_path`` under ``root``."""
+    _write_files(files.select("file_path", "file_text"), root, lambda text, target: target.write(text.as_buffer()))
+
+
+def _write_files(rows: DataFrame, root: str, fill: Callable[[StringScalar, NativeFile], object]) -> None:
+    """On the executors, make a file at each row's first column and ``fill`` it from the second.
 
     A file appears under its name only once complete, so retried tasks and watching streams are safe.
     """
-    location = Location(files.sparkSession, root)
+    location = Location(rows.sparkSession, root)
     location.make_folder()
     url = location.url
 
     def write(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-        system, base = fs.FileSystem.from_uri(quote(url.replace("s3a://", "s3://", 1), safe=":/@"))
+        system, base = open_in_worker(url)
         for batch in batches:
-            for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if {"", ".", ".."} & set(path.split("/")):
                     raise ValueError(f"{path!r} is not a plain relative path")
                 folder = f"{base}/{path}".rpartition("/")[0]
                 draft = f"{folder}/.{uuid.uuid4().hex}.draft"
                 system.create_dir(folder)
                 with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(text.as_buffer())
+                    fill(content, stream)
                 system.move(draft, f"{base}/{path}")
-            yield batch.select(["file_path"])
+            yield batch.select([0])
 
-    written = files.select("file_path", "file_text").mapInArrow(write, "file_path string")
-    written.write.format("noop").mode("append").save()
+    ship_package(rows.sparkSession)
+    rows.mapInArrow(write, rows.schema[:1]).write.format("noop").mode("append").save()

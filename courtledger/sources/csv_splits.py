@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from courtledger.functions.csv_text import leaves_quote_open
 from courtledger.operators.lineage import stage
 
+UNCLOSED_QUOTE = "Record %d of %s opens a quote that is never closed"
+# A record of several lines is put together in one task. Beyond this size, a stray quote has swallowed other records.
+MAX_RECORD_BYTES = 64 << 20
+
 
 def records_of_splits(lines: DataFrame) -> DataFrame:
     """Turn physical lines (``file_path``, ``split``, ``line_no``, ``line``) into numbered records.
 
-    Returns ``file_path``, ``record_no`` (0 for the header) and ``record``.
+    Returns ``file_path``, ``record_no`` (0 for the header) and ``record``. Raises ``ValueError`` for a quote that
+    stays open to the end of its file or for more than ``MAX_RECORD_BYTES``.
     """
     in_split = Window.partitionBy("file_path", "split").orderBy("line_no")
     line = F.col("line")
@@ -27,9 +32,11 @@ def records_of_splits(lines: DataFrame) -> DataFrame:
         traced.join(_split_entries(traced), ["file_path", "split"])
         .withColumn("record_no", record_no)
         .where(continued | ~F.col("blank"))
-        .withColumn("whole", ~continued & ~_as_entered("open_if_out", "open_if_in"))
-        .select("file_path", "record_no", "whole", "split", "line_no", "line")
+        .withColumn("closes", ~_as_entered("open_if_out", "open_if_in"))
+        .withColumn("whole", ~continued & F.col("closes"))
+        .select("file_path", "record_no", "whole", "closes", "split", "line_no", "line")
     )
+    _require_closed_quotes(parts.where(~F.col("whole")))
 
     in_order = F.array_sort(F.collect_list(F.struct("split", "line_no", "line")))
     joined = (
@@ -41,6 +48,17 @@ def records_of_splits(lines: DataFrame) -> DataFrame:
     return records.select("file_path", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record"))
 
 
+def _require_closed_quotes(parts: DataFrame) -> None:
+    runaway = (
+        parts.groupBy("record_no", "file_path")
+        .agg(F.bool_or("closes").alias("closed"), F.sum(F.octet_length("line") + 1).alias("size"))
+        .where(~F.col("closed") | (F.col("size") > MAX_RECORD_BYTES))
+        .first()
+    )
+    if runaway:
+        raise ValueError(UNCLOSED_QUOTE % runaway[:2] + f" within {MAX_RECORD_BYTES} bytes" * runaway.closed)
+
+
 def _trace_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """Chain the effect that each step has on the quoting state.
 

@@ -1,12 +1,14 @@
 """A dataset folder: the landed feed, a snapshot of the warehouse and rows offered by other systems.
 
-Each table is ``<name>.parquet`` in the folder and is read with a fixed schema.
+Each table is ``<name>.parquet`` in the folder and is read with a fixed schema. A folder that holds a ``landing``
+table has that as its feed, and one that holds a ``warehouse`` has that as its snapshot.
 """
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType, TimestampNTZType
 
 from courtledger.layout import DOUBLE, FEED_COLUMNS, INT, LONG, MATCHES, TABLES, TEXT, TOURS, TableSpec, schema_of
 from courtledger.sources.csv_folders import unpack_files
@@ -43,7 +45,19 @@ SCHEMAS = {
         loser_name=TEXT,
         score=TEXT,
     ),
+    "match_odds": schema_of(
+        quote_id=LONG,
+        **dict.fromkeys(("tour", "tourney_id", "match_num", "bookmaker"), TEXT),
+        quoted_at=TimestampNTZType(),
+        starts_at=TimestampNTZType(),
+        player_a=TEXT,
+        price_a=DOUBLE,
+        player_b=TEXT,
+        price_b=DOUBLE,
+    ),
+    "player_reviews": schema_of(review_id=LONG, left_id=LONG, right_id=LONG, same_person=BooleanType()),
 }
+LANDING_SCHEMA = schema_of(line_id=LONG, tour=TEXT, file_path=TEXT, record_no=LONG, **dict.fromkeys(FEED_COLUMNS, TEXT))
 
 
 class Dataset:
@@ -56,7 +70,13 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(literal_path(self.path(name)))
+        live = self._live_table(name)
+        if live is None:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(literal_path(self.path(name)))
+        rows = live.read()
+        if name == "match_feed":
+            rows = rows.withColumn("file_name", F.substring_index("file_path", "/", -1))
+        return rows.select(*SCHEMAS[name].names)
 
     def feed(self, tours: Sequence[str] = TOURS) -> DataFrame:
         """The landed lines of these tours, with missing markers as null and their order attached."""
@@ -82,9 +102,20 @@ class Dataset:
         """A scratch warehouse that starts with the snapshot's rows of these tables."""
         warehouse = self.empty_warehouse()
         for spec in specs:
-            warehouse.table(spec).adopt(self.path(f"stored_{spec.name}"))
+            live = self._live_table(f"stored_{spec.name}")
+            if live is None:
+                warehouse.table(spec).adopt(self.path(f"stored_{spec.name}"))
+            else:
+                warehouse.table(spec).adopt(*live.paths(), **live.properties)
         return warehouse
 
     def table_copy(self, spec: TableSpec) -> VersionedTable:
         """A scratch table that starts with the snapshot's rows."""
         return self.warehouse_copy([spec]).table(spec)
+
+    def _live_table(self, name: str) -> VersionedTable | None:
+        """The landing or warehouse table that stands for a table of the dataset, if the folder has it."""
+        place = {"match_feed": "landing", **{f"stored_{spec.name}": f"warehouse/{spec.name}" for spec in TABLES}}
+        if name in place and (table := VersionedTable(self.spark, f"{self.folder}/{place[name]}")).exists():
+            return table
+        return None

@@ -7,7 +7,9 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,6 +49,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def open_in_worker(url: str) -> tuple[FileSystem, str]:
+    """The file system and path of a ``Location.url`` in a Python worker.
+
+    Workers have no JVM, so this goes through PyArrow, with the credentials of the executor's environment.
+    """
+    return FileSystem.from_uri(quote(url.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class Location:
     """A file or folder on the file system that its path names."""
 
@@ -84,6 +94,19 @@ class Location:
             if entry.isFile():
                 yield entry.getPath().getName()
 
+    def files_like(self, pattern: str) -> list[tuple[str, int, int]]:
+        """The name, size and modification time in milliseconds of each file here that matches a glob pattern.
+
+        Unlike Spark's listings and Hadoop's globs, this copes with any file name.
+        """
+        found = self._system.listStatus(self._path, self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+        files = (entry for entry in found if entry.isFile())
+        return [(entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in files]
+
+    def is_empty(self) -> bool:
+        """Whether this folder holds nothing."""
+        return not self._system.listStatusIterator(self._path).hasNext()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
         found = self._system.globStatus(self._hadoop_path(f"{literal_path(self.url)}/{pattern}"))
@@ -106,6 +129,10 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def remove(self) -> None:
+        """Delete this folder. It is only for scratch folders that this process has made."""
+        self._system.delete(self._path, True)
+
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder to a path that must not exist yet."""
         if target.exists():

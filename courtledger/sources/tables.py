@@ -1,4 +1,4 @@
-"""Folders of Spark-written files that change all at once or not at all.
+"""Folders of Parquet files that change all at once or not at all.
 
 Every write goes to a fresh folder under ``data/``. It becomes part of the table when a small numbered file
 under ``versions/`` lists it, so readers never see an unfinished write and older versions stay readable.
@@ -8,7 +8,7 @@ Nothing is ever deleted. A table has one writer at a time; a writer that finds i
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from courtledger.layout import UNIQUE_KEY
 from courtledger.operators.columns import pad_columns
 from courtledger.sources.storage import Location, literal_path
 
@@ -42,10 +43,6 @@ class VersionedTable:
     The writing methods take properties as keyword arguments and record them in the same commit as the rows.
     """
 
-    file_format = "parquet"
-    write_options: Mapping[str, str] = {}
-    read_options: Mapping[str, str] = {}
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         """Open the table at ``path``. Until its first write it is empty, with the given schema."""
         self.spark, self.path = spark, str(path).rstrip("/")
@@ -65,20 +62,37 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self._read(self.folders)
 
+    def fetch(self, *columns: str) -> DataFrame:
+        return self.read().select(*columns)
+
+    def read_ids(self, lowest: int, highest: int) -> DataFrame:
+        return self.read().where(F.col("id").between(lowest, highest))
+
+    def extent(self) -> DataFrame:
+        return self.read().agg(F.count("*").alias("stored"), F.max("id").alias("highest_id"))
+
+    def paths(self, folders: Sequence[str] | None = None) -> list[str]:
+        """Where the files of some of the table's ``folders`` are, or of all."""
+        chosen = self.folders if folders is None else folders
+        return [f"{self.path}/{folder}" if folder.startswith(_DATA) else folder for folder in chosen]
+
     def create(self) -> None:
         """Record the empty table and its schema, unless the table exists."""
         if not self.exists():
             self._commit([], self.schema, {})
 
-    def adopt(self, files: str, **properties) -> None:
+    def adopt(self, *files: str, **properties) -> None:
         """Start as a copy of existing files without rewriting them. They are only ever read."""
         if self.exists():
             raise FileExistsError(f"{self.path} already holds a table")
-        self._commit([Location(self.spark, files).url], self.schema, properties)
+        self._commit([Location(self.spark, path).url for path in files], self.schema, properties)
 
     def set_properties(self, **properties) -> None:
         self._commit(self.folders, self.schema, properties)
 
+    def set_key(self, key: Sequence[str], **properties) -> None:
+        self.set_properties(**{UNIQUE_KEY: list(key)}, **properties)
+
     def append(self, rows: DataFrame, **properties) -> None:
         """Add rows. Columns that are new to the table read as null in its older rows."""
         self._commit(self.folders + self._write(rows, self.partition_by), self._widened(rows), properties)
@@ -138,11 +152,10 @@ class VersionedTable:
             raise FileNotFoundError(f"There is no table at {self.path}")
         if not folders:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema).options(**self.read_options)
+        reader = self.spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", f"{self.path}/data")
-        paths = [f"{self.path}/{folder}" if folder.startswith(_DATA) else folder for folder in folders]
-        rows = reader.load([literal_path(path) for path in paths])
+        rows = reader.parquet(*map(literal_path, self.paths(folders)))
         return rows.select(*self.schema.fieldNames()) if self.partition_by else rows
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
@@ -151,10 +164,10 @@ class VersionedTable:
         target = f"{self.path}/{batch}"
         # Even ranges gather each partition into few files, and split one that holds much of the table.
         arranged = rows.repartitionByRange(*partition_by, rows.columns[0]) if partition_by else rows
-        arranged.write.save(target, self.file_format, partitionBy=list(partition_by), **self.write_options)
+        arranged.write.parquet(target, partitionBy=list(partition_by))
         if not partition_by:
             return [batch]
-        files = self.spark.read.format(self.file_format).schema(rows.schema).load(literal_path(target)).inputFiles()
+        files = self.spark.read.schema(rows.schema).parquet(literal_path(target)).inputFiles()
         return sorted({batch + unquote(file).partition(batch)[2].rpartition("/")[0] for file in files})
 
     def _commit(
@@ -178,23 +191,5 @@ class VersionedTable:
         self.schema = StructType.fromJson(manifest["schema"])
 
 
-class CsvTable(VersionedTable):
-    """CSV files with headers from which every value reads back as written.
-
-    A null is an empty cell and an empty string is ``""``.
-    """
-
-    file_format = "csv"
-    write_options = {
-        "header": "true",
-        "escape": '"',
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-    # Spark reads an unquoted empty cell as null anyway. A null token that no cell holds keeps "" a string.
-    read_options = {**write_options, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-
-
 def _partition_values(folder: str) -> dict[str, str]:
     return dict(unquote(part).split("=", 1) for part in folder.split("/") if "=" in part)

@@ -22,6 +22,15 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """All rows. An absent table is empty."""
 
+    def fetch(self, *columns: str) -> DataFrame:
+        """Some columns of all rows, in a form that is cheap to read repeatedly and whose size Spark knows."""
+
+    def read_ids(self, lowest: int, highest: int) -> DataFrame:
+        """The rows whose ids lie between two bounds, both included."""
+
+    def extent(self) -> DataFrame:
+        """One row with the number of rows ``stored`` and their ``highest_id``."""
+
     def append(self, rows: DataFrame) -> None:
         """Add all of the rows or none of them."""
 
@@ -31,6 +40,9 @@ class Table(Protocol):
     def alter_columns(self, drop: Sequence[str], add: Sequence[StructField], **properties) -> None:
         """Drop columns and add nullable ones, all at once. Only migrations need this."""
 
+    def set_key(self, key: Sequence[str], **properties) -> None:
+        """Make these columns the natural key, which the rows must allow. Only migrations need this."""
+
 
 class Warehouse(Protocol):
     """Implement this and ``Table`` to load into other storage."""

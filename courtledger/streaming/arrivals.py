@@ -5,33 +5,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtledger.catalog import job
-from courtledger.layout import CSV_HEADERS, FEED_COLUMNS, LONG, TEXT, schema_of
-from courtledger.sources.csv_folders import CsvFolders
-from courtledger.sources.dataset import Dataset
+from courtledger.layout import CSV_HEADERS
+from courtledger.operators.columns import pad_columns
+from courtledger.operators.joins import against_stored, lookup
+from courtledger.operators.lineage import stage
+from courtledger.operators.ordering import numbered
+from courtledger.sources.csv_folders import FILE_SCHEMA, CsvFile, CsvFolders
+from courtledger.sources.dataset import LANDING_SCHEMA, Dataset
 from courtledger.sources.storage import scratch_folder
-from courtledger.sources.tables import VersionedTable
+from courtledger.sources.tables import VersionedTable, literal_table
 from courtledger.streaming.batches import Batch, start_stream
 from courtledger.streaming.replay import replay_files
 
-LANDING_SCHEMA = schema_of(tour=TEXT, file_path=TEXT, record_no=LONG, **dict.fromkeys(FEED_COLUMNS, TEXT))
+# A line id is its file's number followed by this many bits of its record number.
+_RECORD_BITS = 34
 
 
 def land_new_files(
-    folders: CsvFolders, landing: VersionedTable, checkpoint: str, every: str | None = None
+    folders: CsvFolders,
+    landing: VersionedTable,
+    checkpoint: str,
+    every: str | None = None,
+    deliveries: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Append the records of each new CSV file to ``landing``, exactly once.
+    """Append the records of each new CSV file to ``landing``, exactly once and with a lasting ``line_id``.
 
-    The stream itself carries only a bounded list of new paths. The batch reader then parses those files,
-    so they are read just as in a batch run, and a very large one by many tasks.
+    Ids rise from batch to batch, and within one by the files' modification time, path and record. Where copying has
+    lost those times, ``deliveries`` may give the ``modified_at`` of each ``file_path``.
+
+    The stream itself carries only the list of new files. The batch reader then parses those, so they are read just
+    as in a batch run, and a very large one by many tasks.
     """
+    notices = f"{checkpoint}/hidden_files"
 
     def land(batch: Batch) -> None:
-        paths = [] if batch.is_in(landing) else [row.file_path for row in batch.rows.collect()]
-        if paths:
-            records = folders.read_with_headers(CSV_HEADERS, paths).where(F.col("record_no") > 0)
-            landing.append(records, **batch.receipt)
+        files = [] if batch.is_in(landing) else [CsvFile(*row) for row in batch.rows.dropna().collect()]
+        if files:
+            landed = landing.properties.get("files_landed", 0)
+            records = folders.read_with_headers(CSV_HEADERS, files).where(F.col("record_no") > 0)
+            numbers = _file_numbers(literal_table(folders.spark, files, FILE_SCHEMA), deliveries, landed)
+            line_id = F.shiftleft("file_no", _RECORD_BITS) + F.col("record_no")
+            lines = lookup(records, numbers, "file_path", "inner").withColumn("line_id", line_id)
+            landing.append(lines.select(*LANDING_SCHEMA.names), files_landed=landed + len(files), **batch.receipt)
+        if every:
+            folders.announce_hidden(notices)
+
+    # The clock brings a batch at every trigger, so that hidden files are noticed even when no others arrive.
+    clock = folders.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    ticks = pad_columns(clock.select(), FILE_SCHEMA)
+    return start_stream(folders.arrivals(notices).union(ticks), checkpoint, land, every)
+
 
-    return start_stream(folders.arrivals(), checkpoint, land, every)
+def _file_numbers(files: DataFrame, deliveries: DataFrame | None, after: int) -> DataFrame:
+    if deliveries is not None:
+        logged = F.unix_micros(F.col("modified_at").cast("timestamp")).alias("logged")
+        files = against_stored(files, deliveries.select("file_path", logged), ["file_path"])
+        files = files.withColumn("modified_at", F.coalesce("logged", F.col("modified_at") * 1000))
+    return stage(numbered(files, ["modified_at", "file_path"], "file_no", after).select("file_path", "file_no"))
+
+
+def replay_landing(files: DataFrame, landing: VersionedTable) -> None:
+    """Let delivered files arrive in waves of ``modified_at``, and land them with a restart after each wave."""
+    replay_files(
+        files,
+        lambda root, checkpoint: land_new_files(CsvFolders(landing.spark, root), landing, checkpoint, deliveries=files),
+    )
 
 
 @job
@@ -41,9 +79,6 @@ def stream_csv_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     Each file is parsed once, where a batch load reads all of them on every run.
     """
     landing = VersionedTable(spark, scratch_folder(spark, "landing"), LANDING_SCHEMA)
-    replay_files(
-        Dataset(spark, data_dir).table("feed_files"),
-        lambda root, checkpoint: land_new_files(CsvFolders(spark, root), landing, checkpoint),
-    )
+    replay_landing(Dataset(spark, data_dir).table("feed_files"), landing)
     shown = ("tourney_id", "tourney_name", "tourney_date", "winner_name", "loser_name", "score")
     return landing.read().select("tour", "file_path", "record_no", *shown)

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtledger.sources.csv_folders import unpack_files
+from courtledger.sources.csv_folders import REMEMBER_FILES_FOR, unpack_files
 from courtledger.sources.dataset import SCHEMAS
 from courtledger.sources.feed import as_feed
 from courtledger.sources.storage import Location, scratch_folder
 
 
 def feed_stream(spark: SparkSession, folder: str, max_batch_bytes: str = str(256 << 30)) -> DataFrame:
-    """The feed as a stream of the Parquet files of landed lines that appear anywhere under ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS["match_feed"]).option("maxBytesPerTrigger", max_batch_bytes)
+    """The feed as a stream of the Parquet files of landed lines that appear under ``folder``, however old."""
+    options = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": REMEMBER_FILES_FOR}
+    reader = spark.readStream.schema(SCHEMAS["match_feed"]).options(**options)
     return as_feed(reader.parquet(folder, recursiveFileLookup=True))
 
 

@@ -9,7 +9,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from courtledger.expected import expand
-from courtledger.sources.dataset import SCHEMAS
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -17,9 +16,8 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_n
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the dataset's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

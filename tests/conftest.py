@@ -38,13 +38,18 @@ def as_if_large(spark) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_root() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001", False)
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_data(sample_root) -> str:
+    return os.path.join(sample_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(sample_root) -> str:
+    return os.path.join(sample_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

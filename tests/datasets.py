@@ -97,7 +97,7 @@ def worked_feed(changed_line: int | None = None, **changes: str) -> list[dict]:
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """All nine tables, small and as dirty as they can be without a feed load being rejected.
+    """All tables, small and as dirty as they can be without a feed load being rejected.
 
     One player and one tournament each hold a third of the feed, and rows are stored in no useful order.
     """
@@ -140,7 +140,37 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    reviews = [
+        {"review_id": number, "left_id": rng.randrange(12), "right_id": rng.randrange(12), "same_person": opinion}
+        for number, opinion in enumerate(rng.choices((True, False, None), k=150))
+    ]
+    awkward = [
+        {**file(path, _odd_lines(rng, people, 10)), "modified_at": datetime(2019 + number % 3, 6, 1)}
+        for number, path in enumerate(["wta/_a.csv", "wta/.a.csv", "atp/a:b.csv", "atp/old/_a.csv"])
+    ]
+    files = tables["feed_files"] + awkward
+    return {**tables, "feed_files": files, "match_odds": _odd_quotes(rng, feed), "player_reviews": reviews}
+
+
+def _odd_quotes(rng: random.Random, feed: list[dict]) -> list[dict]:
+    """Quotes with ties, corrections and bad prices. One match has a third of them, from many bookmakers."""
+    quotes = []
+    for quote_id in rng.sample(range(10_000), 1500):
+        is_hot = rng.random() < 0.33
+        match = line(1, "100", "101") if is_hot else rng.choice(feed[:120])
+        chance, midnight = rng.uniform(0.45, 0.55), datetime(2023, 1, 2)
+        prices = [round(0.95 / chance, 1), round(0.95 / (1 - chance), 1)]
+        prices[0] = rng.choice((float("nan"), float("inf"), 1.0, -2.0)) if rng.random() < 0.05 else prices[0]
+        quote = {
+            **{name: match[name] for name in ("tour", "tourney_id", "match_num")},
+            "bookmaker": f"b{rng.randrange(12)}" if is_hot else rng.choice(("b0", "B0", "b1")),
+            "quoted_at": midnight + timedelta(minutes=rng.randrange(900) if is_hot else 60 * rng.randrange(12)),
+            "starts_at": midnight + timedelta(hours=rng.choice((3, 8, 14, 14))),
+            **dict(zip(("player_a", "player_b"), rng.sample([match["winner_id"], match["loser_id"]], 2))),
+            **dict(zip(("price_a", "price_b"), prices)),
+        }
+        quotes.append({"quote_id": quote_id, **{name: value for name, value in quote.items() if rng.random() > 0.01}})
+    return quotes
 
 
 def _odd_lines(rng: random.Random, people: list[tuple], count: int) -> list[dict]:

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from courtledger.functions.cells import MISSING_MARKERS
+from courtledger.sources import csv_splits
 from courtledger.sources.csv_folders import CsvFolders, unpack_files
 from tests.comparing import in_order, rows_of
 from tests.datasets import lay_out
@@ -61,6 +62,30 @@ def test_only_csv_files_directly_in_a_tour_are_read(spark, tmp_path):
     assert rows_of(CsvFolders(spark, root, ["wta"]).read(["x"])) == [("wta", "wta/a.csv", 1, "1")]
 
 
+@WHOLE_OR_SPLIT
+def test_a_file_is_read_whatever_its_name(spark, tmp_path, whole_file_bytes):
+    names = ["a.csv", "_a.csv", ".a.csv", ".csv", "a:b.csv", "_a:b.csv", "_a=b.csv", "_metadata.csv", f"_{'é' * 125}.csv"]
+    texts = {f"wta/{name}": f"x\n{number}\n" for number, name in enumerate(names)} | {"atp/_only.csv": "x\n9\n"}
+    root = lay_out(tmp_path, texts | {"wta/_old.csv/a.csv": "x\n1\n", "wta/_b.CSV": "x\n1\n"})
+    before = sorted(tmp_path.rglob("*"))
+    assert rows_of(CsvFolders(spark, root, whole_file_bytes=whole_file_bytes).read(["x"])) == read_by_hand(texts, "x")
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+@WHOLE_OR_SPLIT
+def test_an_unclosed_quote_fails_naming_its_file(spark, tmp_path, whole_file_bytes):
+    root = lay_out(tmp_path, {"wta/bad.csv": 'x,y\n"a\nb",2\n3,"4\n5,6\n'})
+    with pytest.raises(Exception, match="Record 2 of wta/bad.csv opens a quote that is never closed"):
+        CsvFolders(spark, root, ["wta"], whole_file_bytes).read(["x"]).count()
+
+
+def test_a_stray_quote_cannot_gather_a_huge_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_splits, "MAX_RECORD_BYTES", 100)
+    root = lay_out(tmp_path, {"wta/bad.csv": 'x\n"1\n' + "2\n" * 60 + '3"\n'})
+    with pytest.raises(ValueError, match="Record 1 of wta/bad.csv .* within 100 bytes"):
+        CsvFolders(spark, root, ["wta"], 0).read(["x"])
+
+
 def test_unknown_columns_can_be_discovered(spark, tmp_path):
     texts = {"wta/a.csv": "x,y\n1,2\n", "wta/b.csv": "y,x\n3,4\n", "wta/c.csv": 'x,"z.`, z"\n5,6\n'}
     folders = CsvFolders(spark, lay_out(tmp_path, texts), ["wta"])

@@ -1,20 +1,20 @@
 """What the maintenance jobs leave on storage, and what a second run does."""
 
 import csv
-from pathlib import Path
+import random
 
 import pytest
 
 from courtledger.layout import FEED_COLUMNS, MATCHES, PLAYERS, TABLES
 from courtledger.maintenance.archive import archive_lines
 from courtledger.maintenance.corrections import correct_scores, merge_players, restore_seeds
-from courtledger.maintenance.export import export_matches
+from courtledger.maintenance.export import export_matches, publish_csv
 from courtledger.maintenance.migrations import MigrationRefused, change_key, current_revision, migrate_matches
 from courtledger.maintenance.name_variants import merge_variants
 from courtledger.plans.loader import load
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.tables import VersionedTable
-from tests.comparing import rows_of
+from tests.comparing import in_order, rows_of
 from tests.datasets import dataset_of, feed_of, line
 
 
@@ -117,12 +117,25 @@ def test_archiving_a_season_again_replaces_only_that_season(spark, tmp_path):
 
 def test_an_export_is_plain_csv_and_replaces_the_last(odd, tmp_path):
     tables = [odd.stored(spec) for spec in TABLES]
-    export_matches(*tables, str(tmp_path))
-    export = export_matches(*tables, str(tmp_path))
-    names = {}
-    for path in (path for folder in export.folders for path in Path(tmp_path, folder).glob("*.csv")):
+    folder = tmp_path / "export"
+    export_matches(*tables, str(folder))
+    export = export_matches(*tables, str(folder))
+    names = []
+    for path in folder.rglob("*.csv"):
         with path.open(encoding="utf-8", newline="") as text:
-            names.update({int(row["id"]): row["tourney_name"] for row in csv.DictReader(text)})
-    assert export.read().count() == tables[2].count()
-    assert names == {row.id: row.tourney_name or "" for row in export.read().collect()}
-    assert len(export.folders) == export.read().select("season").distinct().count()
+            names += [(int(row["id"]), row["tourney_name"]) for row in csv.DictReader(text)]
+    assert export.count() == tables[2].count()
+    assert sorted(names) == sorted((row.id, row.tourney_name or "") for row in export.collect())
+    assert len(list(folder.glob("season=*"))) == export.select("season").distinct().count()
+
+
+def test_published_files_return_every_text_as_written(spark, tmp_path):
+    # The awkward texts are made up for the test.
+    rng = random.Random(4)
+    pieces = ['"', ",", "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "🎾", "\ufeff", "NULL", "\\N", "a" * 5000]
+    texts = [None, "", *pieces, *("".join(rng.choices(pieces, k=rng.randint(2, 5))) for _ in range(400))]
+    rows = [(number, text, rng.choice(texts[:20]), rng.choice([None, 2020])) for number, text in enumerate(texts)]
+    given = spark.createDataFrame(rows, "id long, a string, b string, season int")
+    assert rows_of(publish_csv(given, f"{tmp_path}/export", "season")) == in_order(rows)
+    with pytest.raises(FileExistsError, match="other than an export"):
+        publish_csv(given, str(tmp_path), "season")
