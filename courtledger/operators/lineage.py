@@ -1,21 +1,24 @@
 """Computing a result once and keeping it on shared storage, where a lost executor cannot take it along."""
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.sources.storage import scratch_folder, shared_folder
+from courtledger.sources.storage import Location, literal_path, scratch_folder, shared_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
-_SHUFFLING_STEP = re.compile(r"\b(Aggregate|Join|Window|Sort|Repartition\w*) ")
+_PLAN_STEPS = "org.apache.spark.sql.catalyst.trees.TreePattern"
+_SHUFFLING_STEPS = ("AGGREGATE", "JOIN", "WINDOW", "SORT", "REPARTITION_OPERATION")
+_STAGED_IN_SCOPE: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,13 +34,28 @@ def stage(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     planned on the table's real size instead of an estimate that compounds from one iteration to the next.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
+    _STAGED_IN_SCOPE.get([]).append(folder)
     rows.write.parquet(folder)
-    return (into or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return (into or rows.sparkSession).read.schema(rows.schema).parquet(literal_path(folder))
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving the block the tables that this thread staged in it, as an endless stream must."""
+    folders = []
+    scope = _STAGED_IN_SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _STAGED_IN_SCOPE.reset(scope)
+        for folder in folders:
+            Location(spark, folder).remove()
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
     """The rows, checkpointed if reading them a second time would repeat a shuffle."""
-    return materialize(rows) if _SHUFFLING_STEP.search(_optimized_plan(rows).toString()) else rows
+    plan, steps = _optimized_plan(rows), getattr(rows.sparkSession._jvm, _PLAN_STEPS)
+    return materialize(rows) if any(plan.containsPattern(steps.withName(name)) for name in _SHUFFLING_STEPS) else rows
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -1,13 +1,20 @@
 """Applying each micro-batch to versioned tables exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from courtledger.operators.lineage import temporary_stages
 from courtledger.sources.tables import VersionedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -38,13 +45,28 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each micro-batch to ``apply``, going on from the progress saved in ``checkpoint``.
 
-    The stream ends when it has caught up, unless ``every`` gives an interval such as ``"1 minute"``.
+    The stream ends when it has caught up, unless ``every`` gives an interval such as ``"1 minute"``. Any state is
+    kept in RocksDB and so off the heap, unless the session names another store.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(Batch(batch, stream_id or checkpoint, number))
+        with temporary_stages(batch.sparkSession):
+            apply(Batch(batch, stream_id or checkpoint, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-    return writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
+    with _STARTING, _state_off_heap(rows.sparkSession):
+        return writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so this one is needed only for that moment."""
+    chosen = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_STATE_STORE)

@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtledger.catalog import job
-from courtledger.layout import LONG, MATCH_COLUMNS, MATCHES, PLAYER_COLUMNS, PLAYERS, TableSpec, schema_of
+from courtledger.layout import (
+    LONG,
+    MATCH_COLUMNS,
+    MATCHES,
+    NAMED_MATCH,
+    PLAYER_COLUMNS,
+    PLAYERS,
+    SIDES,
+    TableSpec,
+    schema_of,
+)
 from courtledger.operators.columns import all_filled, pad_columns
 from courtledger.operators.dedup import first_per_key
-from courtledger.operators.joins import against_stored
-from courtledger.operators.lineage import materialize
+from courtledger.operators.joins import against_stored, lookup_all
+from courtledger.operators.lineage import stage
 from courtledger.operators.ordering import numbered
-from courtledger.plans.builders import player_appearances, with_player_ids
+from courtledger.plans.builders import as_side, player_appearances, with_player_ids
 from courtledger.plans.loader import typed
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.tables import VersionedTable
@@ -53,26 +63,33 @@ def keep_matches_current(
         table, unresolved = warehouse.table(MATCHES), warehouse.side_table(UNRESOLVED_LINES)
         if batch.is_in(table):
             return
-        candidates = with_player_ids(batch.rows, warehouse.table(PLAYERS).read())
-        has_key = all_filled(MATCHES.key)
+        lines, players = stage(batch.rows), warehouse.table(PLAYERS).read()
         if not batch.is_in(unresolved):
-            reason = (
-                F.when(F.col("tourney_id").isNull(), "no_tourney_id")
-                .when(F.col("winner_id").isNull(), "unknown_winner")
-                .otherwise("unknown_loser")
-            )
-            keyless = candidates.where(~has_key).select(*batch.rows.columns, reason.alias("reason"))
-            unresolved.append(keyless.distinct(), **batch.receipt)
-        keyed = candidates.where(has_key).select("line_id", *MATCHES.attributes)
-        _merge_first_lines(first_per_key(keyed, MATCHES.key, "line_id"), table, MATCHES, batch)
+            unresolved.append(_keyless(lines, players), **batch.receipt)
+        # An id has one name, so the first line of each pair of names is also the first of every key that it gives.
+        firsts = first_per_key(lines.where(all_filled(NAMED_MATCH)), NAMED_MATCH, "line_id")
+        keyed = with_player_ids(firsts, players).where(all_filled(MATCHES.key))
+        _merge_first_lines(keyed.select("line_id", *MATCHES.attributes), table, MATCHES, batch)
 
     return start_stream(feed.select("line_id", "tour", *MATCH_COLUMNS), checkpoint, apply, every)
 
 
+def _keyless(lines: DataFrame, players: DataFrame) -> DataFrame:
+    """The lines that give no match key, with the ``reason``. Names are looked up once each, so nothing multiplies."""
+    names = players.selectExpr("name", "true AS known").distinct()
+    reason = (
+        F.when(F.col("tourney_id").isNull(), "no_tourney_id")
+        .when(F.col("winner_known").isNull(), "unknown_winner")
+        .when(F.col("loser_known").isNull(), "unknown_loser")
+    )
+    looked_up = lookup_all(lines, *((as_side(names, side, names.columns), f"{side}_name") for side in SIDES))
+    return looked_up.select(*lines.columns, reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def _merge_first_lines(firsts: DataFrame, table: VersionedTable, spec: TableSpec, batch: Batch) -> None:
     """Insert the unseen keys and revise the streamed rows that came from a higher line, in one commit."""
     stored = pad_columns(table.read(), _PROVENANCE)
-    changes = materialize(
+    changes = stage(
         against_stored(firsts, stored.select(*spec.key, "id", "first_line_id"), spec.key)
         .where("id IS NULL OR line_id < first_line_id")
         .selectExpr(*spec.columns, "line_id AS first_line_id")

@@ -2,16 +2,20 @@
 
 A ledger keeps every line that stood for its match at some time, and the line that it replaced. New results
 are added onto the standings. A latest day or rank cannot be subtracted, so the few players who lose a result
-to a correction are summed again from the ledger.
+to a correction are summed again from the ledger; a resend that changes nothing is no correction.
+
+A batch appends new rows for its own players only. The table is compacted when it has many such batches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtledger.catalog import job
 from courtledger.functions.cells import integer
 from courtledger.layout import DATE, INT, LONG, MATCH_IDENTITY, TEXT, schema_of
+from courtledger.operators.columns import union_all
+from courtledger.operators.dedup import last_per_key
 from courtledger.operators.joins import against_stored, lookup
 from courtledger.operators.lineage import stage
 from courtledger.sources.dataset import Dataset
@@ -21,11 +25,13 @@ from courtledger.sources.tables import VersionedTable
 from courtledger.streaming.batches import Batch, start_stream
 from courtledger.streaming.replay import replay_feed
 
-_LINE_COLUMNS = (*MATCH_IDENTITY, "tourney_date", "winner_id", "loser_id", "winner_rank", "loser_rank")
+_CONTENT = ("tourney_date", "winner_id", "loser_id", "winner_rank", "loser_rank")
+_LINE_COLUMNS = (*MATCH_IDENTITY, *_CONTENT)
+_BATCHES_PER_COMPACTION = 50
 _LEDGER_SCHEMA = schema_of(
     **dict.fromkeys(_LINE_COLUMNS, TEXT),
     line_id=LONG,
-    replaced=schema_of(line_id=LONG, winner_id=TEXT, loser_id=TEXT),
+    replaced=schema_of(line_id=LONG, **dict.fromkeys(_CONTENT, TEXT)),
     entry_no=LONG,
 )
 _STANDINGS_SCHEMA = schema_of(
@@ -34,6 +40,7 @@ _STANDINGS_SCHEMA = schema_of(
     losses=LONG,
     last_day=DATE,
     last_ranked=schema_of(played=schema_of(day=DATE, tourney_id=TEXT, match_no=LONG, line_id=LONG), rank=INT),
+    entry_no=LONG,
 )
 
 
@@ -46,7 +53,8 @@ class Standings:
 
     def read(self) -> DataFrame:
         """One row per player with a standing result."""
-        return self._table.read().withColumn("latest_rank", F.col("last_ranked.rank")).drop("last_ranked")
+        standings = _latest(self._table.read()).where("wins + losses > 0")
+        return standings.withColumn("latest_rank", F.col("last_ranked.rank")).drop("last_ranked")
 
     def follow(self, feed: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Keep the standings up to date with a streamed feed."""
@@ -56,12 +64,15 @@ class Standings:
         if not batch.is_in(self._ledger):
             self._ledger.append(self._accepted(batch.rows), **batch.receipt)
         if not batch.is_in(self._table):
-            self._table.replace(self._caught_up(), entry_no=self._ledger.version, **batch.receipt)
+            changed = self._changed().withColumn("entry_no", F.lit(self._ledger.version).cast("long"))
+            self._table.append(changed, entry_no=self._ledger.version, **batch.receipt)
+        if len(self._table.folders) >= _BATCHES_PER_COMPACTION:
+            self._table.replace(last_per_key(self._table.read(), ["source_id"], "entry_no"))
 
     def _accepted(self, lines: DataFrame) -> DataFrame:
         """The lines that are now the latest of their match, each with the one that it ``replaced``."""
         newest = current_lines(lines, _LINE_COLUMNS)
-        latest = F.max(F.struct("line_id", "winner_id", "loser_id")).alias("replaced")
+        latest = F.max(F.struct("line_id", *_CONTENT)).alias("replaced")
         standing = self._ledger.read().groupBy(*MATCH_IDENTITY).agg(latest)
         return (
             against_stored(newest, standing, MATCH_IDENTITY)
@@ -69,19 +80,33 @@ class Standings:
             .withColumn("entry_no", F.lit(self._ledger.version + 1).cast("long"))
         )
 
-    def _caught_up(self) -> DataFrame:
-        """The standings after the ledger entries that they do not reflect yet."""
-        ledger = self._ledger.read()
-        pending = ledger.where(F.col("entry_no") > self._table.properties.get("entry_no", 0))
-        added = _summed(self._table.read().unionByName(_as_standings(_sides(pending))))
-        if pending.where("replaced IS NOT NULL").isEmpty():
+    def _changed(self) -> DataFrame:
+        """The new standing of each player in the ledger entries that the table does not reflect yet."""
+        is_resend = F.struct(*_CONTENT) == F.col("replaced").dropFields("line_id")
+        pending = self._ledger.read().where(F.col("entry_no") > self._table.properties.get("entry_no", 0))
+        # A resend counts for nothing, but its higher line id can settle a tie in the order of play.
+        resent = _uncounted(_as_standings(_sides(pending.where(is_resend))))
+        gains = stage(_summed(_as_standings(_sides(pending.where("replaced IS NULL"))).unionByName(resent)))
+        before = _latest(self._table.read().join(gains.select("source_id"), "source_id", "left_semi"))
+        added = _summed(before.unionByName(gains))
+        corrections = pending.where(~is_resend)
+        if corrections.isEmpty():
             return added
 
-        corrected = stage(_withdrawn(pending).select("source_id").distinct())
-        own_sides = lookup(_sides(ledger), corrected, "source_id", "left_semi")
-        withdrawn = lookup(_withdrawn(ledger), corrected, "source_id", "left_semi")
-        recounted = _summed(_as_standings(own_sides.join(withdrawn, "line_id", "left_anti")))
-        return added.join(corrected, "source_id", "left_anti").unionByName(recounted)
+        corrected = stage(corrections.select(_each_player()).dropna().distinct())
+        return added.join(corrected, "source_id", "left_anti").unionByName(self._recounted(corrected))
+
+    def _recounted(self, players: DataFrame) -> DataFrame:
+        """The standing of each of these players, from one scan of the ledger. It may have no match left."""
+        own = lookup(self._ledger.read().select("*", _each_player()), players, "source_id", "left_semi")
+        entries = stage(own.drop("source_id").distinct())
+        withdrawn = entries.select("replaced.line_id").dropna()
+        sides = lookup(_sides(entries.join(withdrawn, "line_id", "left_anti")), players, "source_id", "left_semi")
+        return _summed(union_all([_as_standings(sides), _uncounted(players)]))
+
+
+def _latest(standings: DataFrame) -> DataFrame:
+    return last_per_key(standings, ["source_id"], "entry_no").drop("entry_no")
 
 
 def _sides(entries: DataFrame) -> DataFrame:
@@ -90,9 +115,14 @@ def _sides(entries: DataFrame) -> DataFrame:
     return appearances(dated, ["line_id", "played"], source_id="{side}_id", rank="{side}_rank")
 
 
-def _withdrawn(entries: DataFrame) -> DataFrame:
-    """Both players of each line that one of the entries replaced."""
-    return appearances(entries.where("replaced IS NOT NULL").select("replaced.*"), ["line_id"], source_id="{side}_id")
+def _each_player() -> Column:
+    """The players of an entry and of the line that it replaced, a row each."""
+    players = F.array("winner_id", "loser_id", "replaced.winner_id", "replaced.loser_id")
+    return F.explode(F.array_distinct(players)).alias("source_id")
+
+
+def _uncounted(standings: DataFrame) -> DataFrame:
+    return standings.withColumns(dict.fromkeys(("wins", "losses"), F.lit(0).cast("long")))
 
 
 def _as_standings(sides: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams must end with the same tables whatever the batches, the order of arrival and the restarts."""
 
 import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,15 +10,15 @@ import pytest
 from courtledger.expected import expected_sql, partial_sql
 from courtledger.layout import MATCHES, PLAYERS
 from courtledger.sources.csv_folders import CsvFolders
-from courtledger.sources.dataset import Dataset
+from courtledger.sources.dataset import LANDING_SCHEMA, Dataset
 from courtledger.sources.tables import VersionedTable
 from courtledger.streaming import loads
-from courtledger.streaming.arrivals import LANDING_SCHEMA, land_new_files
+from courtledger.streaming.arrivals import land_new_files
 from courtledger.streaming.replay import feed_stream
 from courtledger.streaming.standings import Standings, stream_player_standing
 from courtledger.streaming.weekly_counts import WEEKLY_SCHEMA, keep_weekly_counts, stream_weekly_match_counts
 from tests.comparing import assert_equals_sql, rows_of
-from tests.datasets import lay_out, line, write_dataset
+from tests.datasets import lay_out, line, table_of, write_dataset
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -28,11 +29,12 @@ def forget_last_commit(checkpoint: Path) -> None:
 
 
 def stream_roughly(spark, data_dir: str, folder: Path, consume, after_each=lambda: None) -> None:
-    """Land the feed in three waves regardless of line order, and have every batch delivered twice."""
+    """Land the feed in three ever older files regardless of line order, and have every batch delivered twice."""
     lines = pq.read_table(Path(data_dir, "match_feed.parquet"))
     (folder / "landed").mkdir()
     for wave in range(3):
         pq.write_table(lines.take(list(range(wave, len(lines), 3))), folder / "landed" / f"{wave}.parquet")
+        os.utime(folder / "landed" / f"{wave}.parquet", (0, 1.7e9 - 4e7 * wave))
         for is_replay in (False, True):
             if is_replay:
                 forget_last_commit(folder / "progress")
@@ -82,6 +84,7 @@ def test_weekly_counts_count_no_line_twice(spark, odd_data, tmp_path):
 
     stream_roughly(spark, odd_data, tmp_path, lambda feed, checkpoint: keep_weekly_counts(feed, counts(), checkpoint))
     assert_equals_sql(counts().read(), odd_data, expected_sql(stream_weekly_match_counts))
+    assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
 
 
 def standings_after(spark, data_dir: str, folder: Path):
@@ -107,6 +110,44 @@ def test_a_replaced_result_leaves_no_trace(spark, tmp_path):
     assert rows_of(shown) == [("a", 0, 1, 2020, None), ("c", 1, 0, 2020, None)]
 
 
+def test_a_small_batch_writes_only_its_own_players_and_a_resend_recounts_nobody(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Standings, "_recounted", None)
+    first = [line(number, f"w{number}", f"l{number}") for number in range(20)]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    staged_before = set(shared.glob("stage-*"))
+    for wave, lines in enumerate([first, [{**first[3], "line_id": 50}, line(51, "w3", "new")]]):
+        table_of(spark, "match_feed", lines).write.parquet(f"{tmp_path}/landed/{wave}")
+        standings = Standings(spark, str(tmp_path))
+        standings.follow(feed_stream(spark, f"{tmp_path}/landed"), f"{tmp_path}/progress").awaitTermination()
+    last_written = spark.read.parquet(VersionedTable(spark, tmp_path / "standings").paths()[-1])
+    assert rows_of(last_written, "source_id", "wins", "losses") == [("l3", 0, 1), ("new", 0, 1), ("w3", 2, 0)]
+    assert standings.read().count() == 41 and set(shared.glob("stage-*")) == staged_before
+
+
+def test_a_running_stream_notices_hidden_files_and_numbers_lines_by_age(spark, tmp_path):
+    def wait_for(count: int) -> list[str]:
+        deadline = time.monotonic() + 120
+        while len(landed := rows_of(landing().read(), "line_id", "file_path")) < count:
+            assert stream.isActive and time.monotonic() < deadline
+            time.sleep(0.5)
+        return [path for _, path in landed]
+
+    def landing() -> VersionedTable:
+        return VersionedTable(spark, tmp_path / "landing", LANDING_SCHEMA)
+
+    paths = ["wta/z.csv", "wta/.a.csv", "wta/_a.csv", "wta/a:b.csv"]
+    root = lay_out(tmp_path / "feed", dict.fromkeys([*paths, "wta/late.draft"], "score\n6-0\n"))
+    for path in paths:
+        os.utime(Path(root, path), (0, 1e9 + (path != paths[0])))
+    stream = land_new_files(CsvFolders(spark, root), landing(), str(tmp_path / "progress"), every="1 second")
+    try:
+        assert wait_for(4) == paths
+        Path(root, "wta/late.draft").rename(Path(root, "wta/_late.csv"))
+        assert wait_for(5) == [*paths, "wta/_late.csv"]
+    finally:
+        stream.stop()
+
+
 def test_each_file_lands_once_however_old_it_is(spark, tmp_path):
     def land(texts: dict[str, str]) -> list[tuple]:
         root = lay_out(tmp_path / "feed", texts)
