@@ -13,14 +13,14 @@ from courtledger.sources.tables import VersionedTable
 from courtledger.sources.warehouse import Table
 
 
-def load_players_with_outcomes(offered: DataFrame, table: Table) -> DataFrame:
-    """Load player rows as one transaction and say what became of each.
+def load_players_with_outcomes(offered: DataFrame, table: Table, rejections: VersionedTable) -> DataFrame:
+    """Load player rows as one transaction and say what became of each. All bad rows go to ``rejections``.
 
     The ``outcome`` is the first that applies of ``null_key``, ``stored``, ``repeat``, ``bad_height``,
     ``rolled_back`` (another row's height rejected the batch) and ``inserted``.
     """
     prepared = prepare_load(offered, table, PLAYERS, "row_id")
-    report = prepared.commit()
+    report = prepared.commit(rejections)
     added = table.read().where(F.col("id") > report.highest_id_before)
     verdicts = prepared.keys.selectExpr(*PLAYERS.key, "row_id AS first_row_id", "is_new", "is_bad").join(
         added.select(*PLAYERS.key, "id"), list(PLAYERS.key), "left"
@@ -61,7 +61,9 @@ def append_players_or_reject(spark: SparkSession, data_dir: str) -> DataFrame:
     The sender can tell from the outcomes which heights to repair when the batch is turned down.
     """
     dataset = Dataset(spark, data_dir)
-    return load_players_with_outcomes(dataset.offered(PLAYERS), dataset.table_copy(PLAYERS))
+    warehouse = dataset.warehouse_copy([PLAYERS])
+    rejections = warehouse.side_table("rejected_players")
+    return load_players_with_outcomes(dataset.offered(PLAYERS), warehouse.table(PLAYERS), rejections)
 
 
 @job

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from courtledger.functions.cells import compact_date, integer, written_date
 from courtledger.layout import DATE, INT, ORDER, TEXT, UNIQUE_KEY, TableSpec
 from courtledger.operators.columns import all_filled, nans_to_null, pad_columns, require_columns, union_all
+from courtledger.operators.dedup import distinct_in_order
 from courtledger.operators.joins import against_stored
 from courtledger.operators.lineage import materialize
 from courtledger.operators.ordering import numbered
+from courtledger.sources.storage import scratch_folder
+from courtledger.sources.tables import VersionedTable
 from courtledger.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -27,7 +30,10 @@ _DATE_READERS = {"tourney_date": compact_date, "tourney_start_date": written_dat
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did. Its new rows are those with an id above ``highest_id_before``."""
+    """What one load did. Its new rows are those with an id above ``highest_id_before``.
+
+    A rejected load quotes its first bad rows, and has written all of them to the table at ``rejections``.
+    """
 
     table_name: str
     offered: int
@@ -36,6 +42,7 @@ class LoadReport:
     highest_id_before: int
     bad_rows: int = 0
     first_bad_rows: tuple[dict, ...] = ()
+    rejections: str | None = None
 
     @property
     def ignored(self) -> int:
@@ -49,7 +56,8 @@ class LoadReport:
         counts = f"{self.table_name}: {self.offered} offered, {self.inserted} inserted, {self.ignored} ignored"
         if not self.rejected:
             return counts
-        return f"{counts}; rejected for {self.bad_rows} rows with a bad integer, first {list(self.first_bad_rows)}"
+        reason = f"{self.bad_rows} rows with a bad integer, listed in {self.rejections}"
+        return f"{counts}; rejected for {reason}, first {list(self.first_bad_rows)}"
 
 
 @dataclass(frozen=True)
@@ -68,14 +76,22 @@ class PreparedLoad:
         """The rows that reject the load, with their values as offered."""
         return self.keys.where("is_bad").drop("is_new", "is_bad", "offered")
 
-    def commit(self) -> LoadReport:
-        """Create the table if it is absent and append the new rows, if any."""
+    def commit(self, rejections: VersionedTable | None = None) -> LoadReport:
+        """Create the table if it is absent and append the new rows, if any.
+
+        The rows that reject the load are added to ``rejections``, or else written to a scratch table.
+        """
+        report, spark = self.report, self.keys.sparkSession
+        if report.rejected:
+            rejections = rejections or VersionedTable(spark, scratch_folder(spark, f"rejected_{report.table_name}"))
+            rejections.append_unseen(self.bad_rows())
+            report = replace(report, rejections=rejections.path)
         if self.new_rows is None:
             self.table.create()
         else:
             self.table.append(self.new_rows)
-        log.log(logging.ERROR if self.report.rejected else logging.INFO, "%s", self.report)
-        return self.report
+        log.log(logging.ERROR if report.rejected else logging.INFO, "%s", report)
+        return report
 
 
 def load(offered: DataFrame, table: Table, spec: TableSpec, order: str = ORDER) -> LoadReport:
@@ -93,9 +109,10 @@ def prepare_load(offered: DataFrame, table: Table, spec: TableSpec, order: str =
     if order == ORDER and ORDER not in offered.columns:
         # Checkpointed first, so that a retried task numbers the same rows in the same way.
         offered = materialize(offered).withColumn(ORDER, F.monotonically_increasing_id())
-    stored = table.read()
-    firsts = first_valid_rows(conform(offered, spec, order), spec, order)
-    stored_keys = stored.selectExpr(*spec.key, "true AS _stored")
+    rows = conform(offered, spec, order)
+    rows = distinct_in_order(rows, spec.attributes, order) if spec.distinct_offers else rows
+    firsts = first_valid_rows(rows, spec, order)
+    stored_keys = table.fetch(*spec.key).withColumn("_stored", F.lit(True))
     is_new = F.col(order).isNotNull() & F.col("_stored").isNull()
     keys = materialize(
         against_stored(firsts, stored_keys, spec.key)
@@ -109,7 +126,7 @@ def prepare_load(offered: DataFrame, table: Table, spec: TableSpec, order: str =
             F.count_if("is_new").alias("new"),
             F.count_if("is_bad").alias("bad"),
         ),
-        stored.agg(F.count("*").alias("stored"), F.max("id").alias("highest_id")),
+        table.extent(),
     )
     inserted = 0 if totals["bad"] else totals["new"]
     report = LoadReport(

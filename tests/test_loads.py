@@ -13,6 +13,7 @@ from courtledger.plans.builders import player_rows, tournament_rows
 from courtledger.plans.loader import load, prepare_load
 from courtledger.plans.recovery import resume_after_stop
 from courtledger.plans.runs import LoadRejected, ingest, ingest_dimensions, ingest_matches, run_loads
+from courtledger.sources.tables import VersionedTable
 from courtledger.sources.warehouse import ParquetWarehouse
 from tests.comparing import assert_equals_sql, rows_of
 from tests.datasets import csv_text, feed_of, file, lay_out, table_of, worked_feed, write_dataset
@@ -224,3 +225,11 @@ class TestOfferedRows:
         offered = spark.createDataFrame(rows, ["n", "tourney_id", "winner_id", "loser_id"])
         assert load(offered, warehouse.table(MATCHES), MATCHES, "n").ignored == 1
         assert rows_of(warehouse.table(MATCHES).read(), "id", *MATCHES.key) == [(1, "T1", 3, 4)]
+
+
+def test_equal_player_rows_are_offered_once_and_every_bad_one_is_written_out(spark, tmp_path):
+    rows = [{"row_id": number, "name": f"P{number % 9}", "ht": "tall", "ioc": "AAA"} for number in range(20)]
+    table = ParquetWarehouse(spark, tmp_path).table(PLAYERS)
+    report = load(table_of(spark, "offered_players", rows), table, PLAYERS, "row_id")
+    assert (report.offered, report.bad_rows) == (9, 9)
+    assert rows_of(VersionedTable(spark, report.rejections).read(), "row_id", "ht") == [(n, "tall") for n in range(9)]
