@@ -30,8 +30,9 @@ MISSING_MARKERS = (
 EARLIEST_DAY, LATEST_DAY = "16770922", "22620411"
 
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-_TIME = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
-_WRITTEN_DATE = rf"^ *(?:([0-9]{{8}})|([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}})(?:[ T]{_TIME})?) *\z"
+_CLOCK = r"(?:[01]?[0-9]|2[0-3])(?::?[0-5][0-9](?::?[0-5][0-9](?:[.,][0-9]+)?)?)?(?: ?[AaPp][Mm])?"
+_ZONE = r"(?: ?(?:Z|UTC|GMT))?(?: ?[+-][0-9]{2}(?::?[0-9]{2})?)?"
+_WRITTEN_DATE = rf"^ *(?:([0-9]{{8}})|([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}})(?:[ T]{_CLOCK}{_ZONE})?) *\z"
 
 
 def _column(cell: Column | str) -> Column:

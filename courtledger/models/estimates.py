@@ -14,6 +14,8 @@ from courtledger.sources.feed import appearances, results
 
 PLAUSIBLE_MINUTES = (1, 720)
 PLAUSIBLE_HEIGHTS = (120, 230)
+# Nobody has served even 500 points in one match, so a higher count is a slip that would swamp a whole career.
+MOST_PLAUSIBLE_POINTS = 999
 
 _SURFACES = ("clay", "grass", "carpet")
 _POINTS_PER_GAME = (3, 15)
@@ -66,10 +68,12 @@ def match_minutes(feed: DataFrame, test_from: str = FORECAST_FROM) -> DataFrame:
 def player_heights(players: DataFrame, feed: DataFrame) -> DataFrame:
     """Each stored player's known and estimated height, from their tour and serve but never from a height.
 
-    Every player is estimated. Those whose id is a multiple of five are kept out of training, to test on.
+    Every player is estimated. Those whose id is a multiple of five are kept out of training, to test on. Serve
+    counts are left out where a part exceeds the points served, or those exceed ``MOST_PLAUSIBLE_POINTS``.
     """
     counts = {name: f"{{s}}_{name}" for name in ("svpt", *_TYPICAL_SERVE_RATES)}
-    sound = F.expr(" AND ".join(["svpt < 1000", *(f"`{name}` <= svpt" for name in _TYPICAL_SERVE_RATES)]))
+    limits = [f"svpt <= {MOST_PLAUSIBLE_POINTS}", *(f"`{name}` <= svpt" for name in _TYPICAL_SERVE_RATES)]
+    sound = F.expr(" AND ".join(limits))
     totals = [F.sum(F.when(sound, F.col(name))).alias(name) for name in counts]
     careers = (
         appearances(feed, ["tour"], name="{side}_name", ioc="{side}_ioc", **counts)

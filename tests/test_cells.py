@@ -40,6 +40,12 @@ def test_reading_text(spark, read, ansi):
         assert dict(texts.select("text", read("text")).collect()) == CASES[read]
 
 
+def test_a_time_in_any_usual_form_is_dropped(spark):
+    times = (" 10:30:00 +01:00", " 23:30:00 UTC", "T103000", "T1030Z", " 10:30 PM", "T10")
+    texts = spark.createDataFrame([(f"2023-01-01{time}",) for time in times], "text string")
+    assert texts.select(cells.written_date("text")).collect() == [(NEW_YEAR,)] * len(times)
+
+
 def test_dates_of_typed_values(spark):
     typed = spark.createDataFrame([(20230101, datetime(2023, 1, 1, 23, 59, 59, 5))], "number long, at timestamp_ntz")
     assert typed.select(cells.compact_date("number"), cells.written_date("at")).first() == (NEW_YEAR, NEW_YEAR)
