@@ -10,14 +10,23 @@ from pyspark.sql import SparkSession
 
 from courtledger.catalog import all_jobs
 from courtledger.layout import DIMENSIONS, MATCHES, TABLES, TOURS
-from courtledger.maintenance.migrations import MATCH_REVISIONS, migrate_matches
-from courtledger.plans.runs import ingest
+from courtledger.maintenance.databases import described, fill_database
+from courtledger.maintenance.migrations import (
+    LATEST_PLAYER_REVISION,
+    MATCH_REVISIONS,
+    PLAYER_REVISIONS,
+    MigrationRefused,
+    migrate_matches,
+    rekey_players,
+)
+from courtledger.plans.runs import ingest, ingest_landed
 from courtledger.session import build_session
 from courtledger.sources.csv_folders import CsvFolders
 from courtledger.sources.database import URL_VARIABLE, DatabaseWarehouse
+from courtledger.sources.dataset import LANDING_SCHEMA, Dataset
 from courtledger.sources.tables import VersionedTable
 from courtledger.sources.warehouse import ParquetWarehouse, Warehouse
-from courtledger.streaming.arrivals import LANDING_SCHEMA, land_new_files
+from courtledger.streaming.arrivals import land_new_files
 
 _LOADS = {
     "load-dimensions": (DIMENSIONS, "add the unseen players and tournaments of CSV folders"),
@@ -27,7 +36,12 @@ _LOADS = {
 
 
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
-    return DatabaseWarehouse(spark) if arguments.database else ParquetWarehouse(spark, arguments.warehouse)
+    return _database(spark, arguments) if arguments.database else ParquetWarehouse(spark, arguments.warehouse)
+
+
+def _database(spark: SparkSession, arguments: argparse.Namespace) -> DatabaseWarehouse:
+    names = {spec.name: getattr(arguments, f"{spec.name}_table") for spec in TABLES}
+    return DatabaseWarehouse(spark, table_names=names)
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -35,6 +49,11 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"{run.records_read} records read", *run.loads, sep="\n")
 
 
+def _load_landed(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    run = ingest_landed(VersionedTable(spark, arguments.landing), _warehouse(spark, arguments), arguments.tours)
+    print(*run.loads, sep="\n")
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     landing = VersionedTable(spark, arguments.landing, LANDING_SCHEMA)
     folders = CsvFolders(spark, arguments.feed_root, arguments.tours)
@@ -48,6 +67,20 @@ def _migrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     migrate_matches(table, arguments.to)
 
 
+def _rekey(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    blockers = rekey_players(_warehouse(spark, arguments), arguments.to)
+    if count := blockers.count():
+        blockers.show()
+        raise MigrationRefused(f"{count} players share their key with another")
+
+
+def _create_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    database = _database(spark, arguments)
+    fill_database(database, Dataset(spark, arguments.dataset))
+    description = described(database)
+    description.show(description.count())
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = all_jobs()[arguments.job](spark, arguments.dataset)
     if arguments.output:
@@ -61,10 +94,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    feed = argparse.ArgumentParser(add_help=False)
+    tours = argparse.ArgumentParser(add_help=False)
+    tours.add_argument("--tours", nargs="+", default=TOURS, help="tours to read, in order of precedence")
+    feed = argparse.ArgumentParser(add_help=False, parents=[tours])
     feed.add_argument("feed_root", help="folder with one subfolder of CSV files per tour")
-    feed.add_argument("--tours", nargs="+", default=TOURS, help="subfolders to read, in order of precedence")
-    store = argparse.ArgumentParser(add_help=False)
+    names = argparse.ArgumentParser(add_help=False)
+    for spec in TABLES:
+        names.add_argument(f"--{spec.name}-table", default=spec.name, help=f"the database's table of {spec.name}")
+    store = argparse.ArgumentParser(add_help=False, parents=[names])
     target = store.add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse", help="folder of the Parquet warehouse")
     target.add_argument("--database", action="store_true", help=f"use the database at ${URL_VARIABLE}")
@@ -72,6 +109,10 @@ def _parser() -> argparse.ArgumentParser:
     for name, (specs, purpose) in _LOADS.items():
         commands.add_parser(name, parents=[feed, store], help=purpose).set_defaults(action=_load, specs=specs)
 
+    landed = commands.add_parser("load-landed", parents=[tours, store], help="load what watch has landed")
+    landed.add_argument("landing", help="folder of the landing table")
+    landed.set_defaults(action=_load_landed)
+
     watch = commands.add_parser("watch", parents=[feed], help="append each new CSV file to a landing table, once")
     watch.add_argument("--landing", required=True, help="folder of the landing table and the stream's progress")
     watch.add_argument("--every", help="keep looking at this interval, such as '1 minute', instead of stopping")
@@ -82,6 +123,14 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("--to", choices=revisions, default=revisions[-1])
     migrate.set_defaults(action=_migrate)
 
+    rekey = commands.add_parser("rekey", parents=[store], help="change the players' key and add any absent table")
+    rekey.add_argument("--to", choices=PLAYER_REVISIONS, default=LATEST_PLAYER_REVISION)
+    rekey.set_defaults(action=_rekey)
+
+    create = commands.add_parser("create-database", parents=[names], help=f"copy a warehouse to ${URL_VARIABLE}")
+    create.add_argument("dataset")
+    create.set_defaults(action=_create_database)
+
     run = commands.add_parser("run", help="run a job on a dataset folder")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("dataset")

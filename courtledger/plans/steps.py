@@ -43,8 +43,9 @@ from courtledger.plans.builders import (
 )
 from courtledger.plans.loader import has_bad_integer, load
 from courtledger.plans.runs import RunReport, run_loads
+from courtledger.plans.warehouse_jobs import copy_absent_rows
 from courtledger.sources.csv_folders import CsvFolders
-from courtledger.sources.database import DatabaseWarehouse, embedded_database
+from courtledger.sources.database import chosen_database
 from courtledger.sources.dataset import Dataset
 
 
@@ -67,12 +68,14 @@ def scan_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def jdbc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored tournaments after a trip through an embedded SQL database, in local mode."""
-    with embedded_database(spark) as url:
-        table = DatabaseWarehouse(spark, url).table(TOURNAMENTS)
-        table.append(Dataset(spark, data_dir).stored(TOURNAMENTS))
-        return materialize(table.read())
+def jdbc_round_trip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """The stored tournaments after a trip through the SQL database at ``url`` or ``DATABASE_URL``.
+
+    Without either, the trip goes through an embedded database, in local mode only.
+    """
+    with chosen_database(spark, url) as database:
+        copy_absent_rows(Dataset(spark, data_dir).stored(TOURNAMENTS), database, TOURNAMENTS)
+        return materialize(database.table(TOURNAMENTS).read())
 
 
 @job

@@ -7,7 +7,8 @@ from courtledger.cli import main
 from courtledger.layout import MATCHES
 from courtledger.sources.tables import VersionedTable
 from courtledger.sources.warehouse import ParquetWarehouse
-from tests.datasets import csv_text, lay_out, worked_feed
+from tests.comparing import rows_of
+from tests.datasets import csv_text, lay_out, line, worked_feed
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -48,3 +49,17 @@ def test_watching_twice_lands_each_file_once(spark, tmp_path):
         root = lay_out(tmp_path / "feed", {name: csv_text(worked_feed())})
         assert main(["watch", root, "--landing", str(tmp_path / "landing")]) == 0
     assert VersionedTable(spark, tmp_path / "landing").read().count() == 14
+
+
+def test_from_csv_folders_alone_to_reports(spark, tmp_path):
+    lines = [line(1, "Ana", "Bo"), line(2, "Ana", "Cy"), line(3, "Bo", "Ana")]
+    root, site = lay_out(tmp_path / "feed", {"wta/_a.csv": csv_text(lines)}), str(tmp_path / "site")
+    assert main(["watch", root, "--landing", f"{site}/landing"]) == 0
+    assert main(["load-landed", f"{site}/landing", "--warehouse", f"{site}/warehouse"]) == 0
+
+    def report(name: str, *columns: str) -> list[tuple]:
+        assert main(["run", name, site, "--output", f"{tmp_path}/{name}"]) == 0
+        return rows_of(spark.read.parquet(f"{tmp_path}/{name}"), *columns)
+
+    assert report("season_leaders", "source_id", "wins")[:2] == [("Ana", 2), ("Bo", 1)]
+    assert len(report("head_to_head")) == 2 and report("refresh_warehouse") == []
