@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtledger.catalog import job
+from courtledger.operators.columns import union_all
 from courtledger.operators.graph import triangles
 from courtledger.operators.joins import lookup, lookup_all, never_broadcast
 from courtledger.operators.lineage import materialize, stage
@@ -105,7 +106,11 @@ def common_opponent_records(feed: DataFrame) -> DataFrame:
 
 
 def _against_third_players(pairs: DataFrame) -> DataFrame:
-    """Per pair and day of meeting, how many opponents they ``shared`` before it, and each one's record."""
+    """Per pair and day of meeting, how many opponents they ``shared`` before it, and each one's record.
+
+    A meeting with a third player starts to count for the pair on one day, and counts from then on. So each is
+    listed once, under that day, and a running total does the rest: the work is linear in the days of a triangle.
+    """
     sides = {"ab": ("a", "b"), "ac": ("a", "c"), "bc": ("b", "c")}
     corners = triangles(pairs.selectExpr("low AS one", "high AS other"))
     # Each side of a triangle is the pair in turn. As a < b < c, the flags say whether a player of the pair is
@@ -117,20 +122,35 @@ def _against_third_players(pairs: DataFrame) -> DataFrame:
         " b, c, bc, ab, false, ac, false"
         ") AS (low, high, meetings, low_days, low_is_lower, high_days, high_is_lower)"
     )
-    records = [
-        F.expr(f"sum(if({whose}, if({player}_is_lower, met.{own}, met.{other}), 0)) AS {player}_{outcome}")
+    records = {
+        f"{player}_{outcome}": f"if({whose}, if({player}_is_lower, met.{own}, met.{other}), 0)"
         for player, whose in (("low", "place < low_count"), ("high", "place >= low_count"))
         for outcome, own, other in (("wins", "low_wins", "high_wins"), ("losses", "high_wins", "low_wins"))
-    ]
-    return (
+    }
+    gains = {"shared": "int(place = 0)", **records}
+    counted = (
         lookup_all(corners, *((pairs.toDF(*ends, name), ends) for name, ends in sides.items()))
         .selectExpr(roles)
-        .selectExpr("*", "size(low_days) AS low_count", "explode(meetings.day) AS day")
-        .where("low_days[0].day < day AND high_days[0].day < day")
+        .selectExpr(
+            "*",
+            "size(low_days) AS low_count",
+            "greatest(low_days[0].day + 1, high_days[0].day + 1, meetings[0].day) AS shared_from",
+            "element_at(meetings, -1).day AS last_day",
+        )
+        .where("shared_from <= last_day")
         .selectExpr("*", "posexplode(concat(low_days, high_days)) AS (place, met)")
-        .where("met.day < day")
+        .where("met.day < last_day")
+        .withColumn("day", F.expr("greatest(met.day + 1, shared_from)"))
+        .selectExpr("low", "high", "day", *(f"{gain} AS {name}" for name, gain in gains.items()))
+    )
+    own_days = pairs.selectExpr("low", "high", "explode(days.day) AS day", "true AS meets")
+    so_far = Window.partitionBy("low", "high").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        union_all([counted, own_days])
         .groupBy("low", "high", "day")
-        .agg(F.expr("count_if(place = 0) AS shared"), *records)
+        .agg(F.bool_or("meets").alias("meets"), *(F.sum(name).alias(name) for name in gains))
+        .withColumns({name: F.sum(name).over(so_far) for name in gains})
+        .where("meets AND shared > 0")
     )
 
 

@@ -1,12 +1,15 @@
 """What the jobs' physical plans must and must not contain to hold up on a cluster."""
 
 import re
+from datetime import date, timedelta
+from itertools import combinations, product
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from courtledger.analytics.careers import player_country_history
+from courtledger.analytics.form import common_opponent_records
 from courtledger.analytics.season_reports import season_leaders
 from courtledger.expected import expected_sql
 from courtledger.layout import MATCHES
@@ -19,6 +22,7 @@ from courtledger.quality.feed_checks import serve_stat_violations
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import current_lines
 from tests.comparing import assert_equals_sql, physical_plan, rows_of
+from tests.datasets import feed_of, line
 from tests.settings import losing_shuffle_files
 
 
@@ -48,6 +52,29 @@ def test_a_small_batch_filters_a_large_table_before_its_shuffle(spark):
     assert rows_of(joined) == [(-1, None), (0, True), (1, True)]
 
 
+def generated_rows(frame: DataFrame) -> int:
+    """Run a query and add up the rows that its generators made."""
+    frame.collect()
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Generate":
+            total += node.longMetric("numOutputRows").value()
+        children = node.children()
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else map(children.apply, range(children.size()))
+    return total
+
+
+def test_common_opponents_take_twice_the_work_for_twice_the_days(spark):
+    def work(weeks: int) -> int:
+        days = [f"{date(2020, 1, 6) + timedelta(weeks=week):%Y%m%d}" for week in range(weeks)]
+        league = enumerate(product(days, combinations("abcde", 2)))
+        feed = feed_of(spark, [line(number, *pair, tourney_date=day) for number, (day, pair) in league])
+        return generated_rows(common_opponent_records(feed))
+
+    assert 0 < work(80) <= 2 * work(40)
+
+
 def test_a_load_is_the_same_when_tasks_fail_and_run_again(spark, odd_data, as_if_large):
     def fail_once(batches):
         yield from batches
