@@ -1,7 +1,8 @@
 """Elo ratings by monthly rating periods.
 
 Each month starts from the ratings that the one before left, so the months run in order, while the players of
-a month are spread over the cluster.
+a month are spread over the cluster. A season is one job that carries only its own players through its months,
+and their ratings are merged back into everybody's once at its end.
 """
 
 from itertools import groupby
@@ -10,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.catalog import job
+from courtledger.layout import DOUBLE, LONG, TEXT, schema_of
 from courtledger.operators.columns import union_all
-from courtledger.operators.lineage import materialize
+from courtledger.operators.lineage import materialize, stage
 from courtledger.operators.loops import MessageLoop
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances, results, wins_and_losses
+from courtledger.sources.tables import empty_table
+
+_PERIOD = schema_of(source_id=TEXT, month=TEXT, match_count=LONG, rating_before=DOUBLE, rating_after=DOUBLE)
 
 
 def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32.0) -> DataFrame:
@@ -29,31 +34,34 @@ def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32
     )
     # One row per calendar month, of which a compact date can name some 7,000.
     sizes = dict(meetings.groupBy("month").count().collect())
-    loop = MessageLoop(meetings.sortWithinPartitions("month"), max(sizes.values(), default=0))
+    seasons = [list(months) for _, months in groupby(sorted(sizes), key=lambda month: month[:4])]
+    # A season's meetings bound its players too, and so the state of each of its months.
+    largest = max((sum(map(sizes.get, months)) for months in seasons), default=0)
+    loop = MessageLoop(meetings.sortWithinPartitions("month"), largest)
 
-    first = f"{float(start)}D"
-    newcomers = meetings.selectExpr(
-        "sender AS node", "0L AS match_count", f"{first} AS rating_before", f"{first} AS rating_after"
-    )
-    ratings = loop.start(newcomers.distinct())
-    chance = "1 / (1 + pow(10, (heard - rating_after) / 400))"
-    sums = {"played": "wins + losses", "surplus": f"wins - (wins + losses) * {chance}"}
-    settled = [
-        "played AS match_count",
-        "rating_after AS rating_before",
-        f"rating_after + {float(k_factor)}D * surplus AS rating_after",
-    ]
-
-    history = [ratings.selectExpr("*", "string(NULL) AS month").where("false")]
-    for year, months in groupby(sorted(sizes), key=lambda month: month[:4]):
-        season, periods = loop.edges(f"month BETWEEN '{year}-01' AND '{year}-12'"), []
+    history, latest = [empty_table(feed.sparkSession, _PERIOD)], None
+    for months in seasons:
+        edges = loop.edges_with_loops(f"month BETWEEN '{months[0]}' AND '{months[-1]}'")
+        players = loop.nodes(edges)
+        latest = latest or empty_table(edges.sparkSession, schema_of(node=TEXT, rating=DOUBLE))
+        ratings = players.join(latest, "node", "left").fillna(float(start), "rating").withColumn("periods", F.array())
         for month in months:
-            ratings = loop.step(ratings, season.where(f"month = '{month}'"), "rating_after", sums, settled)
-            periods.append(ratings.selectExpr("*", f"'{month}' AS month"))
-        history.append(union_all(periods).where("match_count > 0"))
-    return loop.finish(union_all(history)).selectExpr(
-        "node AS source_id", "date(month) AS month_start", "match_count", "rating_before", "rating_after"
-    )
+            ratings = loop.relay(ratings, edges.where(f"is_loop OR month = '{month}'"), *_month(month, k_factor))
+        ended = loop.settle(ratings)
+        latest = stage(latest.join(ended, "node", "left_anti").union(ended.select("node", "rating")))
+        history.append(ended.selectExpr("node AS source_id", "inline(periods)"))
+    periods = union_all(history).withColumnRenamed("month", "month_start")
+    return periods.withColumn("month_start", F.col("month_start").cast("date"))
+
+
+def _month(month: str, k_factor: float) -> tuple[str, dict[str, str], list[str]]:
+    """What the players tell their opponents of a month, what they add up, and their state afterwards."""
+    chance = "1 / (1 + pow(10, (heard - rating) / 400))"
+    sums = {"played": "wins + losses", "surplus": f"wins - (wins + losses) * {chance}"}
+    after = f"rating + {float(k_factor)}D * surplus"
+    period = f"struct('{month}' AS month, played AS match_count, rating AS rating_before, {after} AS rating_after)"
+    periods = f"if(played > 0, concat(periods, array({period})), periods)"
+    return "rating", sums, [f"{after} AS rating", f"{periods} AS periods"]
 
 
 @job

@@ -4,9 +4,10 @@ The edges and the nodes' state are hash-partitioned alike and stay where they ar
 runs in a session without adaptive execution, which would forget how a checkpoint is partitioned.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtledger.operators.columns import union_all
 from courtledger.operators.lineage import materialize, stage
 from courtledger.operators.skew import SLICES_PER_PARTITION, has_hash_in, hot_keys
 from courtledger.session import shuffle_partitions, sibling_session
@@ -43,14 +44,20 @@ class MessageLoop:
         self._edges = stage(edges, self._session)
         self._steps = 0
 
-    def edges(self, condition: str = "true") -> DataFrame:
-        """The edges that meet a condition, placed beside their senders' state."""
-        placed = self._edges.where(condition)
+    def edges(self) -> DataFrame:
+        """The edges, placed beside their senders' state."""
+        return materialize(self._sliced(self._edges).repartition(*self._key))
+
+    def edges_with_loops(self, condition: str) -> DataFrame:
+        """The edges that meet a condition, and one that ``is_loop`` from each of their ends to itself."""
+        edges = self._sliced(self._edges.where(condition))
+        address = ["receiver", "receiver_slice"][: len(self._key)]
+        ends = edges.select(*self._key).union(edges.select(*address))
         if self._hot:
-            share = F.pmod(F.xxhash64(*placed.columns), self._slices).cast("int")
-            ends = {"slice": "sender", "receiver_slice": "receiver"}
-            placed = placed.withColumns({name: self._if_hot(end, share) for name, end in ends.items()})
-        return materialize(placed.withColumnRenamed("sender", "node").repartition(*self._key))
+            # The first slice speaks for its node in the end, even if it has no edge.
+            ends = ends.withColumn("slice", F.explode(F.array("slice", F.lit(0))))
+        loops = ends.distinct().withColumns({**dict(zip(address, map(F.col, self._key))), "is_loop": F.lit(True)})
+        return materialize(union_all([edges, loops]).repartition(*self._key))
 
     def start(self, state: DataFrame) -> DataFrame:
         """Bring a first state into the loop."""
@@ -73,17 +80,55 @@ class MessageLoop:
         kept = [f"first({name}) AS {name}" for name in state.columns if name not in self._key]
         added = [f"coalesce(sum({term}), 0) AS {name}" for name, term in sums.items()]
         summed = hashed.join(messages, self._key, "left").groupBy(*self._key).agg(*map(F.expr, kept + added))
-        if self._hot:
-            whole_node = Window.partitionBy("node")
-            summed = summed.withColumns({name: F.sum(name).over(whole_node) for name in sums}).repartition(*self._key)
 
         self._steps += 1
-        following = summed.selectExpr(*self._key, *then)
+        following = self._over_slices(summed, sums).selectExpr(*self._key, *then)
         return materialize(following) if self._steps % _STEPS_PER_RESET else stage(following).repartition(*self._key)
 
+    def relay(self, state: DataFrame, edges: DataFrame, tell: str, sums: dict[str, str], then: list[str]) -> DataFrame:
+        """Like ``step``, but lazy, and over ``edges_with_loops``, along which each node sends itself its own state.
+
+        The state is read only once, so a chain of relays is one plan of linear size, and runs as one job.
+        """
+        address = ["receiver AS node", "receiver_slice AS slice"][: len(self._key)]
+        carried = [name for name in edges.columns if name not in (*self._key, "receiver", "receiver_slice")]
+        own = f"if(is_loop, struct({', '.join(name for name in state.columns if name not in self._key)}), NULL) AS own"
+        inbox = f"OVER (PARTITION BY {', '.join(self._key)})"
+        added = [f"coalesce(sum({term}) {inbox}, 0) AS {name}" for name, term in sums.items()]
+        summed = (
+            edges.join(state.hint("shuffle_hash"), self._key)
+            .selectExpr(*address, *carried, f"if(is_loop, NULL, {tell}) AS heard", own)
+            .selectExpr(*self._key, *carried, "heard", f"first(own, true) {inbox} AS own")
+            .selectExpr("*", "own.*")
+            .selectExpr("*", *added)
+            .where("is_loop")
+        )
+        return self._over_slices(summed, sums).selectExpr(*self._key, *then)
+
+    def nodes(self, edges_with_loops: DataFrame) -> DataFrame:
+        """A state without columns of its own for every end of these edges."""
+        return edges_with_loops.where("is_loop").select(*self._key)
+
+    def settle(self, state: DataFrame, into: SparkSession | None = None) -> DataFrame:
+        """Write a state down, without the copies of hot nodes."""
+        return stage(state.where("slice = 0").drop("slice") if self._hot else state, into)
+
     def finish(self, state: DataFrame) -> DataFrame:
-        """Hand a state back to the caller's session, without the copies of hot nodes."""
-        return stage(state.where("slice = 0").drop("slice") if self._hot else state, self._home)
+        """Hand a settled state back to the caller's session."""
+        return self.settle(state, self._home)
+
+    def _sliced(self, edges: DataFrame) -> DataFrame:
+        if self._hot:
+            share = F.pmod(F.xxhash64(*edges.columns), self._slices).cast("int")
+            ends = {"slice": "sender", "receiver_slice": "receiver"}
+            edges = edges.withColumns({name: self._if_hot(end, share) for name, end in ends.items()})
+        return edges.withColumnRenamed("sender", "node")
+
+    def _over_slices(self, summed: DataFrame, sums: dict[str, str]) -> DataFrame:
+        if not self._hot:
+            return summed
+        whole_node = Window.partitionBy("node")
+        return summed.withColumns({name: F.sum(name).over(whole_node) for name in sums}).repartition(*self._key)
 
     def _if_hot(self, node: str, value: Column) -> Column:
         return F.when(has_hash_in(node, self._hot), value).otherwise(0)
