@@ -5,41 +5,40 @@ to score pairs by name, country, hand, height and date of birth, which also cove
 does not know and people whose source id changed.
 """
 
-import logging
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.catalog import job
 from courtledger.functions.cells import compact_date, decimal_number
 from courtledger.functions.names import plain_form
 from courtledger.layout import PLAYERS
-from courtledger.models.regression import as_vectors, feature_array
+from courtledger.models.regression import feature_array
 from courtledger.operators.components import components
-from courtledger.operators.joins import lookup, lookup_all
-from courtledger.operators.lineage import materialize, stage
-from courtledger.operators.ordering import with_next
+from courtledger.operators.dedup import last_per_key
+from courtledger.operators.joins import lookup, lookup_all, never_broadcast
+from courtledger.operators.lineage import stage
 from courtledger.operators.similarity import one_edit_apart
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances
 
-log = logging.getLogger(__name__)
-
 # Ages come in tenths of a year, so two readings of one birthday differ by up to 37 days.
 _SAME_BIRTH_DAYS = 45
 _SAME_HEIGHT_CM = 2
-_RIDGE_PAIRS = 2.0
-
-# What the records of a block share, and the two values by which they are put next to each other.
-_BLOCKINGS = (
-    ("stem", "born, double(ht)"),
-    ("stem", "double(ht), born"),
-    ("ioc, stem", "born, double(ht)"),
-    ("ioc, substring_index(plain, ' ', 1)", "born, double(ht)"),
-)
-# What each comparison tests, and the log odds that it adds when there are too few examples to learn from.
+# How far the examples are expected to move a weight from its prior, in log odds.
+_PRIOR_SPREAD = 0.3
+
+_TRAITS = ("plain", "stem", "ioc", "hand", "ht", "born")
+_BIRTH_BAND, _HEIGHT_BAND = f"floor(born / {_SAME_BIRTH_DAYS})", f"floor(ht / {_SAME_HEIGHT_CM})"
+# Within a block a record lies on several shelves, and looks at those where the most exact thing it knows agrees.
+_LIES_ON = f"array('any', concat('born', {_BIRTH_BAND}), coalesce(concat('ht', {_HEIGHT_BAND}), 'no ht'))"
+_LOOKS_AT = f"""CASE
+    WHEN born IS NOT NULL THEN transform(sequence(-1, 1), step -> concat('born', {_BIRTH_BAND} + step))
+    WHEN ht IS NOT NULL THEN transform(sequence(-1, 1), step -> concat('ht', {_HEIGHT_BAND} + step)) || array('no ht')
+    ELSE array('any') END"""
+# A new surname leaves only the first name, which says so little that country, height and birth must all agree.
+_RENAMED_BLOCK = "if(ht IS NULL OR born IS NULL, NULL, xxhash64('first', ioc, substring_index(plain, ' ', 1), ht))"
+# What each comparison tests, and the log odds that it is believed to add before any example is seen.
 _COMPARISONS = {
     "same_name": ("one.plain = other.plain", 5.0),
     "one_typo": ("levenshtein(one.plain, other.plain, 1) = 1", 4.5),
@@ -48,101 +47,111 @@ _COMPARISONS = {
     "other_hand": ("one.hand <> other.hand AND 'U' NOT IN (one.hand, other.hand)", -2.0),
     "same_height": ("one.ht = other.ht", 1.5),
     "other_height": (f"abs(bigint(one.ht) - other.ht) > {_SAME_HEIGHT_CM}", -3.0),
-    "same_birth": (f"knows_births AND abs(one.born - other.born) <= {_SAME_BIRTH_DAYS}", 2.0),
-    "other_birth": (f"knows_births AND abs(one.born - other.born) > {_SAME_BIRTH_DAYS}", -4.0),
+    "same_birth": (f"knows_births AND abs(bigint(one.born) - other.born) <= {_SAME_BIRTH_DAYS}", 2.0),
+    "other_birth": (f"knows_births AND abs(bigint(one.born) - other.born) > {_SAME_BIRTH_DAYS}", -4.0),
 }
 _PRIOR_LOG_ODDS = -6.0
-_MIN_EXAMPLES_PER_CLASS = 10
 
 
 def player_profiles(players: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each stored player with their commonest ``source_id`` in the feed and the day on which it was ``born``.
+    """Each stored player once per source id under which the feed knows them, with the day that it was ``born``.
 
-    ``plain`` is the plain form of the name, and ``stem`` is that without a second, hyphenated surname.
+    ``source_id`` is the lowest of all the ids that are connected through shared records. ``plain`` is the plain form
+    of the name, and ``stem`` is that without a second, hyphenated surname.
     """
     born = F.unix_date(compact_date("tourney_date")) - decimal_number("age") * 365.25
-    sides = {"name": "{side}_name", "ioc": "{side}_ioc", "source_id": "{side}_id", "age": "{side}_age"}
+    sides = {"name": "{side}_name", "ioc": "{side}_ioc", "node": "{side}_id", "age": "{side}_age"}
     in_feed = (
         appearances(feed, ["tourney_date"], **sides)
-        .where(F.col("source_id").isNotNull())
-        .groupBy(*PLAYERS.key, "source_id")
-        .agg(F.count("*").alias("appearances"), F.avg(born).alias("born"))
-        .groupBy(*PLAYERS.key)
-        .agg(F.max(F.struct("appearances", "source_id", "born")).alias("usual"))
-        .select(*PLAYERS.key, "usual.source_id", F.round("usual.born").alias("born"))
+        .where(F.col("node").isNotNull())
+        .groupBy(*PLAYERS.key, "node")
+        .agg(F.round(F.avg(born)).try_cast("int").alias("born"))
     )
+    named = stage(lookup(in_feed, players.select("id", *PLAYERS.key), PLAYERS.key, "inner").drop(*PLAYERS.key))
+    lowest = named.groupBy("id").agg(F.min("node").alias("one"))
+    connected = components(lookup(named, lowest, "id").selectExpr("one", "node AS other"))
+    known = lookup(named, connected, "node").selectExpr("id", "coalesce(root, node) AS source_id", "born")
     return (
-        players.join(in_feed, list(PLAYERS.key), "left")
+        players.join(known, "id", "left")
         .withColumn("plain", plain_form("name"))
         .withColumn("stem", F.regexp_replace("plain", r"(?<= )([^ -]+)-[^ ]*\z", "$1"))
     )
 
 
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """The pairs of ids (``one_id`` below ``other_id``) worth comparing, a few per record.
+    """The pairs of profiles (``one``, ``other``) worth comparing. No third record has a say in whether two meet.
 
-    Records that share a name, or a country and a first name, are chained in order of birth, and those that
-    share a name in order of height too. Each is paired with the next, so every record of a block takes
-    part however large it is. Names of one country that are one typo apart are paired as well.
+    Equal profiles collapse into that of the lowest id, which alone is paired with them. The rest meet if they share
+    a block (a name, a country and a name but for a typo, or what survives a new surname) and are close in birth or,
+    where that is unknown, not far apart in height.
     """
-    filings = ", ".join(f"xxhash64({number}, {block}), {order}" for number, (block, order) in enumerate(_BLOCKINGS))
-    filed = profiles.selectExpr("id", f"stack({len(_BLOCKINGS)}, {filings}) AS (block, major, minor)")
-    chained = with_next(filed, ["block"], ["major", "minor", "id"], "id", "next_id").select("id", "next_id")
-
-    spellings = profiles.groupBy("ioc", "plain").agg(F.min("id").alias("id"))
-    misspelt = (
-        one_edit_apart(spellings, "ioc", "plain")
-        .join(spellings, ["ioc", "plain"])
-        .join(spellings.toDF("ioc", "other", "next_id"), ["ioc", "other"])
-        .select("id", "next_id")
-    )
-    pairs = chained.union(misspelt).where("next_id IS NOT NULL")
-    return pairs.selectExpr("least(id, next_id) AS one_id", "greatest(id, next_id) AS other_id").distinct()
+    rows = profiles.select("id", "source_id", F.struct(*_TRAITS).alias("traits"))
+    kinds = stage(rows.groupBy("traits").agg(F.min(F.struct("id", "source_id", "traits.*")).alias("one")))
+    copies = lookup(rows, kinds, "traits").selectExpr("one", "struct(id, source_id, traits.*) AS other")
+
+    distinct = kinds.select("one", "one.*")
+    typos = one_edit_apart(distinct.select("ioc", "plain").distinct(), "ioc", "plain")
+    both_ways = typos.selectExpr("ioc", "stack(2, plain, other, other, plain) AS (plain, typo)")
+
+    def placed(records: DataFrame, shelves: str, *blocks: str) -> DataFrame:
+        in_blocks = records.selectExpr("one", f"{shelves} AS shelves", f"explode(array({', '.join(blocks)})) AS block")
+        return in_blocks.selectExpr("one", "block", "explode(shelves) AS shelf").dropna()
+
+    shared = ("xxhash64('stem', stem)", _RENAMED_BLOCK)
+    lying = placed(distinct, _LIES_ON, *shared, "xxhash64('plain', ioc, plain)").withColumnRenamed("one", "other")
+    misspelt = lookup(distinct, both_ways, ["ioc", "plain"], "inner")
+    looking = placed(misspelt, _LOOKS_AT, "xxhash64('plain', ioc, typo)").union(placed(distinct, _LOOKS_AT, *shared))
+    met = looking.join(never_broadcast(lying), ["block", "shelf"]).select("one", "other")
+    return met.union(copies).where("one.id <> other.id")
 
 
 def scored_pairs(profiles: DataFrame) -> DataFrame:
-    """The candidate pairs with the ``chance`` that they are one person, and their ``label`` if it is known."""
-    record = F.struct("plain", "stem", "ioc", "hand", "ht", "born", "source_id")
-    ends = [(profiles.select("id", record).toDF(f"{end}_id", end), f"{end}_id") for end in ("one", "other")]
-    comparisons = feature_array(F.expr(test) for test, _ in _COMPARISONS.values())
-    compared = materialize(
-        lookup_all(candidate_pairs(profiles), *ends)
-        .withColumn("label", F.expr("double(one.source_id = other.source_id)"))
+    """The candidate pairs of ids (``one_id`` below ``other_id``) with the ``chance`` that they are one person."""
+    comparisons = feature_array([F.lit(True), *(F.expr(test) for test, _ in _COMPARISONS.values())])
+    compared = stage(
+        candidate_pairs(profiles)
+        .withColumn("label", F.expr("int(one.source_id = other.source_id)"))
         # Each example is also shown without the births, which records that the feed does not know never have.
         .withColumn("knows_births", F.expr("explode(array(true, false))"))
         .where("knows_births OR label IS NOT NULL")
+        .withColumns({"one_id": F.least("one.id", "other.id"), "other_id": F.greatest("one.id", "other.id")})
         .select("one_id", "other_id", "label", "knows_births", comparisons)
+        .distinct()
     )
-    examples, pairs = compared.where("label IS NOT NULL"), compared.where("knows_births")
-    alike, apart = examples.where("knows_births").selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if min(alike, apart) < _MIN_EXAMPLES_PER_CLASS:
-        log.warning("Only %d known doubles and %d known non-doubles; using fixed weights", alike, apart)
-        scored = pairs.withColumn("chance", _chance_from_fixed_weights())
-    else:
-        # The comparisons are yes or no, so the examples come in few patterns and the solver sees only those.
-        patterns = materialize(examples.groupBy("features", "label").count())
-        learner = LogisticRegression(weightCol="count", regParam=_RIDGE_PAIRS / (alike + apart), tol=1e-4)
-        model = learner.fit(as_vectors(patterns))
-        scored = model.transform(as_vectors(pairs)).withColumn("chance", vector_to_array(F.col("probability"))[1])
-    return scored.select("one_id", "other_id", "label", "chance")
-
-
-def _chance_from_fixed_weights() -> Column:
-    terms = (f"features[{index}] * {weight}D" for index, (_, weight) in enumerate(_COMPARISONS.values()))
-    return F.expr(f"1 / (1 + exp(-({_PRIOR_LOG_ODDS}D + {' + '.join(terms)})))")
+    # The comparisons are yes or no, so however many examples there are, they come in few patterns.
+    weights = _fitted_weights(compared.where("label IS NOT NULL").groupBy("features", "label").count().collect())
+    log_odds = sum(F.col("features")[place] * weight for place, weight in enumerate(weights))
+    chance = F.max(1 / (1 + F.exp(-log_odds))).alias("chance")
+    return compared.where("knows_births").groupBy("one_id", "other_id").agg(chance)
+
+
+def _fitted_weights(patterns: list[tuple[list[float], int, int]]) -> list[float]:
+    """The likeliest logistic weights under a normal prior around the believed ones, by damped Newton steps."""
+    prior = np.array([_PRIOR_LOG_ODDS, *(weight for _, weight in _COMPARISONS.values())])
+    table = np.reshape([[*features, label, count] for features, label, count in sorted(patterns)], (-1, len(prior) + 2))
+    # Every example was shown twice.
+    features, labels, counts = table[:, :-2], table[:, -2], table[:, -1] / 2
+    weights = prior.copy()
+    for _ in range(200):
+        chances = 1 / (1 + np.exp(-features @ weights))
+        slope = features.T @ (counts * (chances - labels)) + (weights - prior) / _PRIOR_SPREAD**2
+        curvature = features.T * (counts * chances * (1 - chances)) @ features + np.eye(len(prior)) / _PRIOR_SPREAD**2
+        step = np.linalg.solve(curvature, slope)
+        weights -= step / max(1, np.abs(step).sum())
+    return weights.tolist()
 
 
 def persons(players: DataFrame, feed: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Each stored player with their ``person_id``, the person's lowest id, and its number of ``records``.
 
-    Records are one person if they have the same usual source id or the model's chance reaches ``threshold``.
+    Records are one person if they share any source id or the model's chance reaches ``threshold``.
     """
     profiles = stage(player_profiles(players, feed))
     learnt = scored_pairs(profiles).where(F.col("chance") >= threshold).select("one_id", "other_id")
     known = profiles.select("source_id", "id").dropna()
     same_source = lookup(known, known.groupBy("source_id").agg(F.min("id").alias("first_id")), "source_id")
     links = learnt.union(same_source.select("first_id", "id")).toDF("one", "other")
-    linked = profiles.join(components(links).withColumnRenamed("node", "id"), "id", "left").selectExpr(
+    linked = players.join(components(links).withColumnRenamed("node", "id"), "id", "left").selectExpr(
         "id", "name", "ioc", "coalesce(root, id) AS person_id"
     )
     sizes = linked.groupBy("person_id").agg(F.count("*").alias("records"))
@@ -157,3 +166,23 @@ def match_player_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dataset = Dataset(spark, data_dir)
     return persons(dataset.stored(PLAYERS), dataset.feed())
+
+
+def review_agreement(linked: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each reviewed pair of stored players with the clerks' last ``verdict``, and whether the two were ``linked``."""
+    decided = reviews.where("same_person IS NOT NULL AND left_id <> right_id").selectExpr(
+        "least(left_id, right_id) AS one_id", "greatest(left_id, right_id) AS other_id", "same_person", "review_id"
+    )
+    ends = [(linked.selectExpr(f"id AS {end}_id", f"person_id AS {end}"), f"{end}_id") for end in ("one", "other")]
+    pairs = lookup_all(last_per_key(decided, ["one_id", "other_id"], "review_id"), *ends, how="inner")
+    return pairs.selectExpr("one_id", "other_id", "same_person AS verdict", "one = other AS linked")
+
+
+@job
+def review_player_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the matched player records against the clerks' reviews, which the model has never seen.
+
+    The pairs on which the two differ are those worth a second review.
+    """
+    linked = stage(match_player_records(spark, data_dir))
+    return review_agreement(linked, Dataset(spark, data_dir).table("player_reviews"))
