@@ -22,19 +22,16 @@ def components(edges: DataFrame) -> DataFrame:
     a hub is never gathered with its neighbours.
     """
     ship_package(edges.sparkSession)
-    links = edges.where("one <> other").selectExpr(
-        "greatest(one, other) AS node", "least(one, other) AS parent", "true AS moved"
-    )
+    links = edges.where("one <> other").selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
     schema = StructType([*links.schema, StructField("home", BooleanType())]).toNullable()
-    links = links.mapInArrow(_merged_links, schema).drop("home")
+    links = links.mapInArrow(_merged_links, schema)
     while True:
-        pointers = stage(links.repartition("node").mapInArrow(_merged_links, schema))
-        if pointers.where("moved").isEmpty():
-            return pointers.select("node", F.col("parent").alias("root"))
+        pointers = stage(links.select("node", "parent").repartition("node").mapInArrow(_merged_links, schema))
         onward = pointers.where("home").selectExpr("node AS parent", "parent AS onward")
-        links = lookup(pointers, onward, "parent").selectExpr(
-            "node", "coalesce(onward, parent) AS parent", "onward IS NOT NULL OR NOT home AS moved"
-        )
+        jumped = lookup(pointers, onward, "parent")
+        links = stage(jumped.selectExpr("node", "nvl(onward, parent) AS parent", "home AND onward IS NULL AS settled"))
+        if links.where("NOT settled").isEmpty():
+            return links.select("node", F.col("parent").alias("root"))
 
 
 def lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -52,7 +49,7 @@ def lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarra
 def _merged_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one per node, to the lowest node that it reaches through them.
 
-    A link is at ``home`` if its node's links were gathered here, and has ``moved`` unless it came in just so.
+    A link is at ``home`` if its node's own links were gathered here, so no node has two that are.
     """
     batches = list(batches)
     if not batches:
@@ -64,7 +61,5 @@ def _merged_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     home = np.zeros(len(names), bool)
     home[nodes] = True
-    moved = ~home
-    moved[nodes[links["moved"].to_numpy() | (root[nodes] != parents)]] = True
-    merged = pa.record_batch({"node": names, "parent": names.take(root), "moved": moved, "home": home})
+    merged = pa.record_batch({"node": names, "parent": names.take(root), "home": home})
     yield merged.filter(root != np.arange(len(names)))
