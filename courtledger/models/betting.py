@@ -1,40 +1,65 @@
-"""Turning win forecasts and a bookmaker's prices into bets, and measuring what they returned."""
+"""Turning win forecasts and bookmakers' prices into bets, and measuring what they returned."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtledger.analytics.markets import MARKET, bookmaker_lines, settled, valid_quotes
+from courtledger.catalog import job
+from courtledger.models.winner import forecast_winners, match_features
 from courtledger.operators.dedup import last_per_key
+from courtledger.operators.joins import lookup, never_broadcast
+from courtledger.operators.lineage import materialize
+from courtledger.sources.dataset import Dataset
+from courtledger.sources.storage import scratch_folder
+
+log = logging.getLogger(__name__)
+
+# A price this far from the market's mean, in implied chance, has its players swapped and would not be honoured.
+_MISQUOTE_GAP = 0.15
+
+
+def closing_odds(odds: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each bookmaker's last prices before play for each result, without obvious misquotes.
+
+    Prices set in play, which betray the winner, never count.
+    """
+    prices = ("closing.first_price AS first_odds", "closing.second_price AS second_odds")
+    closing = materialize(bookmaker_lines(valid_quotes(odds)).selectExpr(*MARKET, "bookmaker", *prices))
+    implied = F.expr("second_odds / (first_odds + second_odds)")
+    consensus = closing.groupBy(*MARKET).agg(F.avg(implied).alias("consensus"))
+    compared = lookup(closing, never_broadcast(consensus), MARKET)
+    sound = compared.where(F.abs(implied - F.col("consensus")) < _MISQUOTE_GAP)
+    return settled(sound, feed).select("line_id", "bookmaker", "first_odds", "second_odds")
 
 
 def value_bets(forecasts: DataFrame, odds: DataFrame, min_edge: float = 0.05, kelly_share: float = 0.25) -> DataFrame:
     """The bets whose expected profit per unit staked, their ``edge``, is at least ``min_edge``.
 
-    ``forecasts`` come from ``forecast_winners``. ``odds`` holds ``line_id`` and the decimal ``first_odds`` and
-    ``second_odds``, from any number of bookmakers; the best price counts. A match gets at most one bet. The
-    ``stake`` is that share of the Kelly bet on a bankroll of 1, and the outcome only decides the ``profit``.
+    ``forecasts`` come from ``forecast_winners``. ``odds`` holds ``line_id``, ``bookmaker`` and the decimal
+    ``first_odds`` and ``second_odds``; the best price counts. A match gets at most one bet. The ``stake`` is that
+    share of the Kelly bet on a bankroll of 1, and the outcome only decides the ``profit``.
     """
-    prices = odds.groupBy("line_id").agg(
-        *(F.max(F.when(F.col(name) < float("inf"), F.col(name))).alias(name) for name in ("first_odds", "second_odds"))
-    )
     offers = (
-        forecasts.join(prices, "line_id")
+        lookup(odds, never_broadcast(forecasts), "line_id", "inner")
         .selectExpr(
             "line_id",
             "day",
+            "bookmaker AS odds_source",
             "stack(2, first_id, second_id, p_first, first_odds, first_won,"
             " second_id, first_id, 1 - p_first, second_odds, NOT first_won)"
             " AS (backed_id, opponent_id, chance, odds, won)",
         )
         .withColumn("edge", F.col("chance") * F.col("odds") - 1)
-        .where((F.col("odds") > 1) & (F.col("edge") > 0) & (F.col("edge") >= min_edge))
+        .where((F.col("odds") > 1) & (F.col("odds") < float("inf")))
+        .where((F.col("edge") > 0) & (F.col("edge") >= min_edge))
     )
     return (
-        last_per_key(offers, ["line_id"], F.struct("edge", "backed_id"))
+        last_per_key(offers, ["line_id"], F.struct("edge", "backed_id", "odds_source"))
         .withColumn("stake", kelly_share * F.col("edge") / (F.col("odds") - 1))
         .withColumn("profit", F.expr("if(won, stake * (odds - 1), -stake)"))
-        .select("line_id", "day", "backed_id", "opponent_id", "chance", "odds", "edge", "stake", "won", "profit")
     )
 
 
@@ -51,3 +76,23 @@ def bet_returns(bets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.try_divide(F.sum("profit"), staked).alias("actual_return"),
         F.try_divide(F.sqrt(variance), staked).alias("standard_error"),
     )
+
+
+@job
+def select_value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bets that the winner model would have placed at the bookmakers' closing prices, with their profit.
+
+    The model has seen only the seasons before 2023. The overall return is logged.
+    """
+    dataset = Dataset(spark, data_dir)
+    forecasts = forecast_winners(match_features(dataset.feed()), scratch_folder(spark, "winner_model"))
+    bets = materialize(value_bets(forecasts, closing_odds(dataset.table("match_odds"), dataset.feed())))
+    log.info("Return of the value bets: %s", bet_returns(bets).first().asDict())
+    return bets
+
+
+@job
+def value_bet_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the value bets' actual return beside the expected one, per season and for favourites and outsiders."""
+    groups = {"season": F.year("day"), "on_favourite": F.col("odds") < 2}
+    return bet_returns(select_value_bets(spark, data_dir).withColumns(groups), list(groups))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtledger.expected import partial_sql
 from courtledger.layout import FEED_COLUMNS, PLAYERS, SERVE_COLUMNS
 from courtledger.models import estimates, record_linkage, styles, winner
-from courtledger.models.betting import bet_returns, value_bets
+from courtledger.models.betting import bet_returns, select_value_bets, value_bets
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.tables import VersionedTable
 from tests.comparing import assert_equals_sql, query, rows_of
@@ -91,11 +91,31 @@ class TestBetting:
             ["line_id", "day", "first_id", "second_id", "first_won", "p_first"],
         )
         prices = [(0, 1.8, 2.0), (0, 2.0, 1.8), (0, math.nan, None), (1, 3.0, 1.5), (2, 2.05, 1.8), (3, None, 0.5)]
-        bets = value_bets(forecasts, spark.createDataFrame(prices, ["line_id", "first_odds", "second_odds"]))
+        odds = spark.createDataFrame(prices, ["line_id", "first_odds", "second_odds"])
+        bets = value_bets(forecasts, odds.withColumn("bookmaker", F.lit("made up")))
         placed = rows_of(bets, "line_id", "odds", "edge", "stake", "profit")
         assert placed == [pytest.approx((0, 2.0, 0.2, 0.05, 0.05)), pytest.approx((1, 1.5, 0.2, 0.1, -0.1))]
         assert bet_returns(bets).first()[:6] == pytest.approx((2, 1, 0.15, -0.05, 0.2, -1 / 3))
 
+    def test_an_equally_informed_bookmaker_offers_no_bet(self, spark):
+        forecasts = spark.range(1, 100).selectExpr(
+            *("id AS line_id", "current_date() AS day", "'a' AS first_id", "'b' AS second_id"),
+            *("id / 100 AS p_first", "id % 2 = 0 AS first_won"),
+        )
+        fair = ("1 / p_first AS first_odds", "1 / (1 - p_first) AS second_odds")
+        assert value_bets(forecasts, forecasts.selectExpr("line_id", "'made up' AS bookmaker", *fair)).isEmpty()
+
+    def test_bets_take_real_closing_prices_and_are_settled_by_the_result(self, spark, small_data):
+        closing = """
+            WITH {{results}}, {{quotes}}
+            SELECT line_id, bookmaker, unnest([player_a, player_b]) AS player, unnest([price_a, price_b]),
+                   player = winner_id
+            FROM (SELECT DISTINCT ON (market, bookmaker) * FROM quotes ORDER BY quoted_at DESC, quote_id DESC)
+            JOIN results USING (tour, tourney_id, match_num)
+        """
+        bets = rows_of(select_value_bets(spark, small_data), "line_id", "odds_source", "backed_id", "odds", "won")
+        assert len({bet[0] for bet in bets}) == len(bets) > 20 and set(bets) <= set(query(small_data, closing))
+
 
 @pytest.mark.parametrize(
     ("job", "statement", "bounds", "error_share"),
@@ -206,6 +226,29 @@ class TestRecordLinkage:
         expected = [(1, 5)] * 5 + [(6, 1)] + [(7, 2)] * 2
         assert [row[1:] for row in rows_of(found, "id", "person_id", "records")] == expected
 
+    def test_no_namesake_hides_a_pair_and_every_source_id_links(self, spark):
+        records = [
+            (1, "Ana Lund", "L", 185, "CCC"),
+            (2, "Ana Lund", "R", 170, "AAA"),
+            (3, "ana lund", "L", 171, "AAA"),
+            (4, "ANA LUND", "R", 172, "AAA"),
+            (5, "Bo Berg", "L", 190, "AAA"),
+            (6, "BO BERG", "R", 160, "AAA"),
+            (7, "Bo Bergg", "R", 160, "AAA"),
+            (8, "Cy One", None, None, "AAA"),
+            (9, "Di Two", None, None, "AAA"),
+        ]
+        players = [dict(zip(PLAYERS.columns, record)) for record in records]
+        named = [("s1", "Cy One"), ("s1", "Cy One"), ("s2", "Cy One"), ("s2", "Di Two")]
+        lines = [line(number, source_id, "x", winner_name=name) for number, (source_id, name) in enumerate(named)]
+        found = record_linkage.persons(table_of(spark, "stored_players", players), feed_of(spark, lines))
+        assert [person for _, person in rows_of(found, "id", "person_id")] == [1, 2, 3, 2, 5, 6, 6, 8, 8]
+
+    def test_the_links_agree_with_the_clerks(self, spark, medium_data):
+        pairs = record_linkage.review_player_matches(spark, medium_data)
+        assert_equals_sql(pairs.drop("linked"), medium_data, partial_sql(record_linkage, "reviewed_pairs"))
+        assert fmean(pair.verdict == pair.linked for pair in pairs.collect()) >= 0.85
+
     def test_every_odd_player_belongs_to_one_person(self, spark, odd_data, as_if_large):
         rows = record_linkage.match_player_records(spark, odd_data).collect()
         assert sorted((row.id,) for row in rows) == query(odd_data, "SELECT id FROM stored_players ORDER BY id")

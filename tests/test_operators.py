@@ -14,7 +14,8 @@ from courtledger.operators.constraints import key_health
 from courtledger.operators.dedup import first_per_key, last_per_key
 from courtledger.operators.components import components
 from courtledger.operators.graph import roots, triangles
-from courtledger.operators.joins import lookup
+from courtledger.operators.intervals import covering_maxima
+from courtledger.operators.joins import lookup, lookup_all
 from courtledger.operators.ordering import numbered, numbered_per_key, runs, with_next
 from courtledger.operators.similarity import one_edit_apart
 from courtledger.operators.skew import hot_keys
@@ -87,6 +88,28 @@ def test_lookup_spreads_a_hot_key(skewed):
     assert largest < skewed.count() / 4
 
 
+def test_the_hot_keys_of_several_lookups_are_found_in_one_pass(spark, as_if_large):
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    scanned = spark.sparkContext.accumulator(0)
+    rows = spark.range(600).selectExpr("id % 2 AS a", "id % 3 AS b", "id AS c")
+    tables = [(spark.range(600).toDF(name), name) for name in rows.columns]
+    joined = lookup_all(rows.mapInArrow(counted, rows.schema), *tables, how="inner")
+    assert scanned.value == 600 == joined.count()
+
+
+def test_covering_maxima_equal_trying_every_interval(spark):
+    rng = random.Random(6)
+    spans = [(*sorted(rng.sample(range(1, 300), 2)), rng.random()) for _ in range(25)] + [(400, 401, 0.5)]
+    intervals = spark.createDataFrame(spans, "start long, end long, value double")
+    covering = {at: [value for start, end, value in spans if start <= at < end] for at in range(500)}
+    maxima = covering_maxima(intervals, spark.range(500).toDF("position"), ["value"])
+    assert rows_of(maxima) == [(at, max(values)) for at, values in covering.items() if values]
+
+
 @pytest.mark.parametrize("partitions", ["1", "3", "50"])
 def test_numbering_is_dense_whatever_the_partitions(spark, skewed, partitions):
     with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
