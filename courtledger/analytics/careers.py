@@ -1,5 +1,7 @@
 """Following players and draws through the order of play."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +47,15 @@ def country_spells(feed: DataFrame) -> DataFrame:
     )
 
 
-def draw_trees(feed: DataFrame) -> DataFrame:
+def knockout_results(feed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The results with a round other than RR: their tour, players, place in the order of play and given columns."""
+    dated = results(feed, ["round", *columns]).where("round <> 'RR'").withColumn("played", play_order())
+    kept = ("tour", "winner_id", "loser_id", *columns)
+    return materialize(dated.selectExpr(*kept, "round = 'F' AS is_final", "played.*"))
+
+
+def draw_trees(knockouts: DataFrame) -> DataFrame:
     """Link each knockout result to its winner's next one in the tournament, and follow the links to the end."""
-    dated = results(feed, ["round"]).where("round <> 'RR'").withColumn("played", play_order())
-    knockouts = materialize(dated.selectExpr("tour", "winner_id", "loser_id", "round = 'F' AS is_final", "played.*"))
     order = ["day", "match_no", "line_id"]
     played = appearances(knockouts, ["tour", "tourney_id", *order], source_id="{side}_id")
     followed = with_next(played, ["tour", "tourney_id", "source_id"], order, "line_id", "next_line_id")
@@ -115,7 +122,7 @@ def rebuild_draw_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A chain that ends elsewhere points to lines that never arrived.
     """
-    return draw_trees(Dataset(spark, data_dir).feed())
+    return draw_trees(knockout_results(Dataset(spark, data_dir).feed()))
 
 
 @job
