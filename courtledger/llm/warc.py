@@ -9,10 +9,8 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from courtledger.llm.corpus import read_table
 from courtledger.operators.joins import lookup
 from courtledger.operators.lineage import stage
 from courtledger.shipping import ship_package
-from courtledger.sources.storage import Location, literal_path, scratch_folder
+from courtledger.sources.storage import Location, literal_path, open_in_worker, scratch_folder
 
 CHUNK_BYTES = 1 << 16
 MIN_REVISIT_BYTES = 100
@@ -98,7 +96,7 @@ def write_archives(records: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYT
         first, task, written = next(chunks, None), TaskContext.get(), 0
         if first is None:
             return
-        system, path = _open_system(url)
+        system, path = open_in_worker(url)
         draft = f"{path}/.attempt-{task.taskAttemptId()}"
         with system.open_output_stream(draft, buffer_size=1 << 20) as archive:
             for head, data, last in chain([first], chunks):
@@ -166,7 +164,7 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
 
 
 def _archive_chunks(url: str, chunk_bytes: int) -> Iterator[warc_format.Chunk]:
-    system, path = _open_system(url)
+    system, path = open_in_worker(url)
     try:
         with system.open_input_stream(path) as archive:
             yield from warc_format.read_chunks(io.BufferedReader(archive, 1 << 18), chunk_bytes)
@@ -175,10 +173,6 @@ def _archive_chunks(url: str, chunk_bytes: int) -> Iterator[warc_format.Chunk]:
         raise
 
 
-def _open_system(url: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(url, safe=":/@"))
-
-
 def _head(first_line: str, fields: dict[str, Column]) -> Column:
     """A block of header lines, without the fields that are null."""
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
