@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtledger.catalog import job
 from courtledger.layout import DOUBLE, LONG, TEXT, schema_of
 from courtledger.operators.columns import union_all
-from courtledger.operators.lineage import materialize, stage
+from courtledger.operators.lineage import materialize, restage
 from courtledger.operators.loops import MessageLoop
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances, results, wins_and_losses
@@ -39,16 +39,16 @@ def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32
     largest = max((sum(map(sizes.get, months)) for months in seasons), default=0)
     loop = MessageLoop(meetings.sortWithinPartitions("month"), largest)
 
-    history, latest = [empty_table(feed.sparkSession, _PERIOD)], None
+    history = [empty_table(feed.sparkSession, _PERIOD)]
+    latest = empty_table(loop.session, schema_of(node=TEXT, rating=DOUBLE))
     for months in seasons:
         edges = loop.edges_with_loops(f"month BETWEEN '{months[0]}' AND '{months[-1]}'")
-        players = loop.nodes(edges)
-        latest = latest or empty_table(edges.sparkSession, schema_of(node=TEXT, rating=DOUBLE))
-        ratings = players.join(latest, "node", "left").fillna(float(start), "rating").withColumn("periods", F.array())
+        players = loop.nodes(edges).join(latest, "node", "left")
+        ratings = players.fillna(float(start), "rating").withColumn("periods", F.array())
         for month in months:
             ratings = loop.relay(ratings, edges.where(f"is_loop OR month = '{month}'"), *_month(month, k_factor))
         ended = loop.settle(ratings)
-        latest = stage(latest.join(ended, "node", "left_anti").union(ended.select("node", "rating")))
+        latest = restage(latest.join(ended, "node", "left_anti").union(ended.select("node", "rating")), latest)
         history.append(ended.selectExpr("node AS source_id", "inline(periods)"))
     periods = union_all(history).withColumnRenamed("month", "month_start")
     return periods.withColumn("month_start", F.col("month_start").cast("date"))

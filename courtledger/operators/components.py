@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from courtledger.operators.joins import lookup
-from courtledger.operators.lineage import stage
+from courtledger.operators.lineage import restage
 from courtledger.shipping import ship_package
 
 
@@ -26,10 +26,12 @@ def components(edges: DataFrame) -> DataFrame:
     schema = StructType([*links.schema, StructField("home", BooleanType())]).toNullable()
     links = links.mapInArrow(_merged_links, schema)
     while True:
-        pointers = stage(links.select("node", "parent").repartition("node").mapInArrow(_merged_links, schema))
+        pointers = restage(links.select("node", "parent").repartition("node").mapInArrow(_merged_links, schema), links)
         onward = pointers.where("home").selectExpr("node AS parent", "parent AS onward")
-        jumped = lookup(pointers, onward, "parent")
-        links = stage(jumped.selectExpr("node", "nvl(onward, parent) AS parent", "home AND onward IS NULL AS settled"))
+        jumped = lookup(pointers, onward, "parent").selectExpr(
+            "node", "coalesce(onward, parent) AS parent", "home AND onward IS NULL AS settled"
+        )
+        links = restage(jumped, pointers)
         if links.where("NOT settled").isEmpty():
             return links.select("node", F.col("parent").alias("root"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators.joins import lookup, lookup_all, never_broadcast
-from courtledger.operators.lineage import fits_broadcast, materialize, stage
+from courtledger.operators.lineage import fits_broadcast, materialize, restage, stage
 from courtledger.session import shuffle_partitions
 
 
@@ -26,7 +26,7 @@ def roots(links: DataFrame) -> DataFrame:
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.settled, true) AS settled",
         )
-        pointers = stage(pointers.where("settled").union(jumped))
+        pointers = restage(pointers.where("settled").union(jumped), pointers)
     return pointers.drop("settled")
 
 

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -18,6 +19,7 @@ Result = TypeVar("Result")
 _CONCURRENT_JOBS = 8
 _PLAN_STEPS = "org.apache.spark.sql.catalyst.trees.TreePattern"
 _SHUFFLING_STEPS = ("AGGREGATE", "JOIN", "WINDOW", "SORT", "REPARTITION_OPERATION")
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _STAGED_IN_SCOPE: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
@@ -36,7 +38,17 @@ def stage(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "stage")
     _STAGED_IN_SCOPE.get([]).append(folder)
     rows.write.parquet(folder)
-    return (into or rows.sparkSession).read.schema(rows.schema).parquet(literal_path(folder))
+    staged = (into or rows.sparkSession).read.schema(rows.schema).parquet(literal_path(folder))
+    _FOLDERS[staged] = folder
+    return staged
+
+
+def restage(rows: DataFrame, spent: DataFrame) -> DataFrame:
+    """Stage the next state of a loop, and remove the ``spent`` one that it was made from, if ``stage`` wrote that."""
+    staged = stage(rows)
+    if folder := _FOLDERS.pop(spent, None):
+        Location(spent.sparkSession, folder).remove()
+    return staged
 
 
 @contextmanager

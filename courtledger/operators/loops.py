@@ -37,11 +37,11 @@ class MessageLoop:
         self._home = edges.sparkSession
         wanted = max(_MIN_PARTITIONS, edges_per_step // _EDGES_PER_PARTITION)
         partitions = min(wanted, shuffle_partitions(self._home))
-        self._session = sibling_session(self._home, {**_SETTINGS, "spark.sql.shuffle.partitions": partitions})
+        self.session = sibling_session(self._home, {**_SETTINGS, "spark.sql.shuffle.partitions": partitions})
         self._slices = SLICES_PER_PARTITION * partitions
         self._hot = hot_keys(edges.selectExpr("explode(array(sender, receiver)) AS node"), ["node"])
         self._key = ["node", "slice"] if self._hot else ["node"]
-        self._edges = stage(edges, self._session)
+        self._edges = stage(edges, self.session)
         self._steps = 0
 
     def edges(self) -> DataFrame:
@@ -61,7 +61,7 @@ class MessageLoop:
 
     def start(self, state: DataFrame) -> DataFrame:
         """Bring a first state into the loop."""
-        state = stage(state, self._session)
+        state = stage(state, self.session)
         if self._hot:
             last = self._if_hot("node", F.lit(self._slices - 1))
             state = state.withColumn("slice", F.explode(F.sequence(F.lit(0), last)))
