@@ -64,7 +64,8 @@ def test_only_csv_files_directly_in_a_tour_are_read(spark, tmp_path):
 
 @WHOLE_OR_SPLIT
 def test_a_file_is_read_whatever_its_name(spark, tmp_path, whole_file_bytes):
-    names = ["a.csv", "_a.csv", ".a.csv", ".csv", "a:b.csv", "_a:b.csv", "_a=b.csv", "_metadata.csv", f"_{'é' * 125}.csv"]
+    names = ["a.csv", "_a.csv", ".a.csv", ".csv", "a:b.csv", "_a:b.csv", "_a=b.csv", "_metadata.csv"]
+    names.append(f"_{'é' * 125}.csv")
     texts = {f"wta/{name}": f"x\n{number}\n" for number, name in enumerate(names)} | {"atp/_only.csv": "x\n9\n"}
     root = lay_out(tmp_path, texts | {"wta/_old.csv/a.csv": "x\n1\n", "wta/_b.CSV": "x\n1\n"})
     before = sorted(tmp_path.rglob("*"))

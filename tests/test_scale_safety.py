@@ -60,8 +60,9 @@ def generated_rows(frame: DataFrame) -> int:
         node = nodes.pop()
         if node.nodeName() == "Generate":
             total += node.longMetric("numOutputRows").value()
-        children = node.children()
-        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else map(children.apply, range(children.size()))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
     return total
 
 
