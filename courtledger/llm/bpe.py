@@ -5,11 +5,13 @@ therefore its last token: the one token that ends there and would not merge into
 """
 
 import json
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.models import BPE
 
 from courtledger.llm.batches import cut_bytes, list_values, map_slices, text_bytes, text_of
 from courtledger.llm.corpus import read_table, tokenizer_file
@@ -45,6 +47,8 @@ class TrieEncoder(SegmentEncoder):
             if not halves or all(spellings[half] in self._reachable for half in halves) and self._apart(*halves, token):
                 self._reachable[spellings[token]] = token
         super().__init__(definition)
+        # Only the library's splitting into words is needed from here on.
+        self._library.model = BPE()
 
     def encode_words(self, words: set[str]) -> dict[str, list[int]]:
         """Walk the words' trie depth first, with the last token of every prefix on the way down in ``last``."""
@@ -137,6 +141,21 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
 
     A null array is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
+    return map_slices(_decoder(tokenizer), F.coalesce(ids, F.array()).cast("array<int>"), "string")
+
+
+def round_trip(text: Column | str, tokenizer: str) -> Column:
+    """A struct of a text's ``ids`` and what they are ``decoded`` to, with one worker per task instead of two."""
+    encoder, decoded = SharedEncoder(tokenizer, TrieEncoder), _decoder(tokenizer)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder.get().encode(texts)
+        return pa.StructArray.from_arrays([ids, decoded(ids)], ["ids", "decoded"])
+
+    return map_slices(both, text_of(text), "ids array<int>, decoded string")
+
+
+def _decoder(tokenizer: str) -> Callable[[pa.Array], pa.Array]:
     vocabulary = _token_bytes(json.loads(Path(tokenizer).read_bytes()))
     unknown = len(vocabulary) - 1
 
@@ -146,7 +165,7 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
         encoded = cut_bytes(data, token_bounds[bounds]).to_numpy(zero_copy_only=False)
         return pa.array([text.decode(errors="replace") for text in encoded], pa.string())
 
-    return map_slices(texts, F.coalesce(ids, F.array()).cast("array<int>"), "string")
+    return texts
 
 
 def _token_bytes(definition: dict) -> pa.Array:
@@ -162,11 +181,11 @@ def _token_bytes(definition: dict) -> pa.Array:
 
 def round_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, and list the number of tokens with a digest of both results."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", encode("text", tokenizer).alias("ids"))
-    return encoded.select(
+    trip = round_trip("text", tokenizer_file("byte_bpe_50k.json")).alias("trip")
+    trips = read_table(spark, data_dir, "documents").select("doc_id", trip).select("doc_id", "trip.*")
+    return trips.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
