@@ -101,7 +101,7 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     lying = placed(distinct, _LIES_ON, *shared, "xxhash64('plain', ioc, plain)").withColumnRenamed("one", "other")
     misspelt = lookup(distinct, both_ways, ["ioc", "plain"], "inner")
     looking = placed(misspelt, _LOOKS_AT, "xxhash64('plain', ioc, typo)").union(placed(distinct, _LOOKS_AT, *shared))
-    met = looking.join(never_broadcast(lying), ["block", "shelf"]).select("one", "other")
+    met = lookup(looking, never_broadcast(lying), ["block", "shelf"], "inner").select("one", "other")
     return met.union(copies).where("one.id <> other.id")
 
 

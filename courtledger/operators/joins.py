@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators.lineage import fits_broadcast, has_small_source, rereadable, stage
-from courtledger.operators.skew import SLICES_PER_PARTITION, has_hash_in, hot_keys_of_each
+from courtledger.operators.skew import SLICES_PER_PARTITION, has_hash_in, hot_keys, hot_keys_of_each
 from courtledger.session import shuffle_partitions
 
 Key = Sequence[str] | str
@@ -27,8 +27,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left") -> Dat
     return lookup_all(rows, (table, on), how=how)
 
 
-def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "left") -> DataFrame:
-    """Look rows up in several ``(table, key)`` pairs, finding the hot keys of all joins in one pass."""
+def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "left", fans_out: bool = False) -> DataFrame:
+    """Look rows up in several ``(table, key)`` pairs, finding the hot keys of all joins in one pass.
+
+    If a lookup ``fans_out`` to many rows of its table, the table's hot keys are salted too. What one join has made
+    of a single row is then spread over the tasks of the next.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [[on] if isinstance(on, str) else list(on) for _, on in tables]
@@ -37,6 +41,8 @@ def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "left
         rows = rereadable(rows)
         hot = dict(zip(shuffled, hot_keys_of_each(rows, [keys[place] for place in shuffled])))
     for place, ((table, _), key) in enumerate(zip(tables, keys)):
+        if fans_out and place > 0 and place in hot:
+            hot[place] += hot_keys(table, key)
         rows = _salted_join(rows, table, key, how, hot[place]) if hot.get(place) else rows.join(table, key, how)
     return rows
 

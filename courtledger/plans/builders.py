@@ -65,7 +65,7 @@ def with_player_ids(matches: DataFrame, players: DataFrame, sides: Sequence[str]
 
     An unknown name gives nulls. Namesakes give one row per pair of candidates.
     """
-    return lookup_all(matches, *((as_side(players, side), f"{side}_name") for side in sides))
+    return lookup_all(matches, *((as_side(players, side), f"{side}_name") for side in sides), fans_out=True)
 
 
 def with_tournament_ids(matches: DataFrame, tournaments: DataFrame) -> DataFrame:

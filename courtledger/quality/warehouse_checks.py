@@ -61,10 +61,9 @@ def likely_doubles(players: DataFrame) -> DataFrame:
     spellings = spelt.groupBy("ioc", "text").count()
     equal = spellings.where(F.col("count") > 1).selectExpr("ioc", "text", "text AS other", "0 AS distance")
     near = one_edit_apart(spellings, "ioc", "text").withColumn("distance", F.lit(1))
+    bearers = (spelt, ["ioc", "text"]), (spelt.toDF("ioc", "other", "another"), ["ioc", "other"])
     return (
-        equal.unionByName(near)
-        .join(spelt, ["ioc", "text"])
-        .join(spelt.selectExpr("ioc", "text AS other", "one AS another"), ["ioc", "other"])
+        lookup_all(equal.unionByName(near), *bearers, how="inner", fans_out=True)
         .where("distance = 1 OR one.id < another.id")
         .withColumns({"low": F.least("one", "another"), "high": F.greatest("one", "another")})
         .select("low.id", "high.id", "ioc", "low.name", "high.name", "distance")

@@ -101,6 +101,13 @@ def test_the_hot_keys_of_several_lookups_are_found_in_one_pass(spark, as_if_larg
     assert scanned.value == 600 == joined.count()
 
 
+def test_the_product_of_one_row_is_spread_over_the_tasks(spark, as_if_large):
+    tables = [(spark.range(100).selectExpr(f"id div 100 AS {key}", f"id AS {key}_id"), key) for key in "ab"]
+    product = lookup_all(spark.range(1).selectExpr("id AS a", "id AS b"), *tables, fans_out=True)
+    sizes = [size for _, size in product.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 4000
+
+
 def test_covering_maxima_equal_trying_every_interval(spark):
     rng = random.Random(6)
     spans = [(*sorted(rng.sample(range(1, 300), 2)), rng.random()) for _ in range(25)] + [(400, 401, 0.5)]
