@@ -1,7 +1,7 @@
 """Packing tokenized documents into as few training sequences as possible, cutting only those that are too long.
 
 The whole corpus is packed as one instance. Only the histogram of its lengths is solved centrally, and each piece
-then finds its place from its rank among the pieces of its length.
+then finds its place from its rank in order of length, which even ranges work out however common one length is.
 """
 
 import numpy as np
@@ -13,14 +13,15 @@ from courtledger.llm.batches import cut_bytes, list_values, map_slices, text_of
 from courtledger.llm.bin_packing import Pattern, pack_histogram
 from courtledger.llm.corpus import read_table, tokenizer_file
 from courtledger.llm.segments import SharedEncoder
-from courtledger.operators.joins import lookup
 from courtledger.operators.lineage import stage
-from courtledger.operators.ordering import numbered_per_key
+from courtledger.operators.ordering import numbered
 
 CAPACITY = 4096
 END_ID = 1
 
 _ID_TYPE = np.dtype("<u4")
+# The plan grows with the capacity and not with the corpus. For 4096 tokens it takes about a megabyte.
+_BROADCAST_BYTES = 32 << 20
 _SLOT_FIELDS = ("length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset")
 
 
@@ -55,11 +56,11 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     carried = F.struct(pieces.drop("sequence_id", "offset")["*"]).alias("carried")
     rows = stage(pieces.select(F.col("length").cast("long"), "doc_id", "piece", carried))
     lengths = rows.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count()
-    patterns = pack_histogram(dict(lengths.collect()), capacity)
-    slots = pieces.sparkSession.createDataFrame(_slots(patterns))
-    ranked = stage(numbered_per_key(rows, ["length"], ["doc_id", "piece"], "rank"))
+    plan = _slots(pack_histogram(dict(lengths.collect()), capacity))
+    slots = pieces.sparkSession.createDataFrame(plan)
+    ranked = numbered(rows, ["length", "doc_id", "piece"], "rank")
     return (
-        lookup(ranked, slots, "length", "inner")
+        ranked.join(F.broadcast(slots) if plan.nbytes <= _BROADCAST_BYTES else slots, "length")
         .where("rank BETWEEN first_rank AND last_rank")
         .selectExpr(
             "carried.*",
@@ -85,16 +86,17 @@ def sequences(placed: DataFrame) -> DataFrame:
 
 def _slots(patterns: list[Pattern]) -> pa.Table:
     """For each length in each pattern, the ranks of the pieces that go there, and where the first of them goes."""
-    slots, used, sequence = [], {}, 0
+    slots, sequence = [], 0
     for contents, bins in patterns:
         offset = 0
         for length, copies in contents:
-            before = used.get(length, 0)
-            used[length] = before + bins * copies
-            slots.append((length, before + 1, used[length], copies, sequence, offset))
+            slots.append((length, copies, bins, sequence, offset))
             offset += length * copies
         sequence += bins
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_FIELDS)).T), _SLOT_FIELDS)
+    lengths, copies, bins, first_sequences, first_offsets = np.array(sorted(slots), np.int64).reshape(-1, 5).T
+    last_ranks = np.cumsum(copies * bins)
+    first_ranks = last_ranks - copies * bins + 1
+    return pa.table([lengths, first_ranks, last_ranks, copies, first_sequences, first_offsets], _SLOT_FIELDS)
 
 
 def packing_manifest(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
