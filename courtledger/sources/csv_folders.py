@@ -8,6 +8,7 @@ import hashlib
 import json
 import re
 import shutil
+import textwrap
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -135,34 +136,29 @@ class CsvFolders:
             awkward = [file for file in files if re.search(_AWKWARD_REGEX, file.file_path.rpartition("/")[2])]
             paths = [f"{self.root}/{file.file_path}" for file in set(files).difference(awkward)]
         openable = self._is_direct_child() & ~F.col("_metadata.file_name").rlike(_AWKWARD_REGEX)
-        may_be_large = files is None or any(file.size > self._whole_file_bytes for file in files)
-        parts = [self._scan(paths, openable, headers, may_be_large)] if paths else []
+        sources = [(paths, openable, _relative_path())] if paths else []
         if awkward:
-            folder, true_paths = self._copies(awkward)
-            parts.append(self._scan([folder], F.lit(True), headers, may_be_large, true_paths))
-        return union_all(parts)
+            sources.append(([self._copies(awkward)], F.lit(True), _copied_path()))
+        may_be_large = files is None or any(file.size > self._whole_file_bytes for file in files)
+        return union_all(self._scan(*source, headers, may_be_large) for source in sources)
 
     def _scan(
-        self,
-        paths: Sequence[str],
-        chosen: Column,
-        headers: Sequence[str],
-        may_be_large: bool,
-        true_paths: DataFrame | None = None,
+        self, paths: Sequence[str], chosen: Column, file_path: Column, headers: Sequence[str], may_be_large: bool
     ) -> DataFrame:
-        def texts(condition: Column, *columns: Column, **options) -> DataFrame:
+        def texts(condition: Column, **options) -> DataFrame:
             scan = self.spark.read.text(list(map(literal_path, paths)), **_LISTING_OPTIONS, **options)
-            rows = scan.where(chosen & condition).select(_relative_path(), *columns)
-            if true_paths is None:
-                return rows
-            return lookup(rows.withColumnRenamed("file_path", "copy"), true_paths, "copy", "inner").drop("copy")
+            return scan.where(chosen & condition)
 
         large = F.col("_metadata.file_size") > self._whole_file_bytes
-        records = _whole_file_records(texts(~large, F.col("value"), wholetext=True), headers)
+        records = _whole_file_records(texts(~large, wholetext=True).select(file_path, "value"), headers)
         if not may_be_large:
             return records
-        places = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line_no")
-        lines = texts(large, *places, F.col("value").alias("line"), lineSep="\n")
+        lines = texts(large, lineSep="\n").select(
+            file_path,
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.col("value").alias("line"),
+        )
         return records if lines.isEmpty() else records.unionByName(_split_file_records(lines, headers))
 
     def _is_direct_child(self) -> Column:
@@ -179,19 +175,23 @@ class CsvFolders:
             for name, size, modified_at in folder.files_like(pattern)
         ]
 
-    def _copies(self, files: Sequence[CsvFile]) -> tuple[str, DataFrame]:
-        """Copy files to a scratch folder under plain names. Returns it, and the ``file_path`` of each ``copy``."""
+    def _copies(self, files: Sequence[CsvFile]) -> str:
+        """Copy files to a new scratch folder, each under its path in hexadecimal, cut into names of a legal length."""
         folder, root = scratch_folder(self.spark, "copies"), self.root
-        pairs = [(f"files/{number}.csv", file.file_path) for number, file in enumerate(files)]
-        true_paths = literal_table(self.spark, pairs, schema_of(copy=TEXT, file_path=TEXT))
+        pairs = [("/".join(textwrap.wrap(path.encode().hex(), 200)) + ".csv", path) for path, _, _ in files]
 
         def copy(file_path: StringScalar, target: NativeFile) -> None:
             system, base = open_in_worker(root)
             with system.open_input_stream(f"{base}/{file_path.as_py()}", compression=None) as source:
                 shutil.copyfileobj(source, target)
 
-        _write_files(true_paths, folder, copy)
-        return folder, true_paths
+        _write_files(literal_table(self.spark, pairs, schema_of(copy=TEXT, file_path=TEXT)), folder, copy)
+        return folder
+
+
+def _copied_path() -> Column:
+    digits = F.regexp_extract("_metadata.file_path", r"/([0-9a-f/]+)\.csv$", 1)
+    return F.unhex(F.replace(digits, F.lit("/"))).cast("string").alias("file_path")
 
 
 def _relative_path() -> Column:
