@@ -42,11 +42,10 @@ def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32
     history = [empty_table(feed.sparkSession, _PERIOD)]
     latest = empty_table(loop.session, schema_of(node=TEXT, rating=DOUBLE))
     for months in seasons:
-        edges = loop.edges_with_loops(f"month BETWEEN '{months[0]}' AND '{months[-1]}'")
-        players = loop.nodes(edges).join(latest, "node", "left")
+        players = loop.schedules(f"month BETWEEN '{months[0]}' AND '{months[-1]}'").join(latest, "node", "left")
         ratings = players.fillna(float(start), "rating").withColumn("periods", F.array())
         for month in months:
-            ratings = loop.relay(ratings, edges.where(f"is_loop OR month = '{month}'"), *_month(month, k_factor))
+            ratings = loop.relay(ratings, f"edge.month = '{month}'", "rating", *_month(month, k_factor))
         ended = loop.settle(ratings)
         latest = restage(latest.join(ended, "node", "left_anti").union(ended.select("node", "rating")), latest)
         history.append(ended.selectExpr("node AS source_id", "inline(periods)"))
@@ -54,14 +53,14 @@ def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32
     return periods.withColumn("month_start", F.col("month_start").cast("date"))
 
 
-def _month(month: str, k_factor: float) -> tuple[str, dict[str, str], list[str]]:
-    """What the players tell their opponents of a month, what they add up, and their state afterwards."""
-    chance = "1 / (1 + pow(10, (heard - rating) / 400))"
-    sums = {"played": "wins + losses", "surplus": f"wins - (wins + losses) * {chance}"}
+def _month(month: str, k_factor: float) -> tuple[dict[str, str], list[str]]:
+    """What the players add up on hearing their opponents' ratings in a month, and their state afterwards."""
+    chance = "1 / (1 + pow(10, (edge.heard - own.rating) / 400))"
+    sums = {"played": "edge.wins + edge.losses", "surplus": f"edge.wins - (edge.wins + edge.losses) * {chance}"}
     after = f"rating + {float(k_factor)}D * surplus"
-    period = f"struct('{month}' AS month, played AS match_count, rating AS rating_before, {after} AS rating_after)"
-    periods = f"if(played > 0, concat(periods, array({period})), periods)"
-    return "rating", sums, [f"{after} AS rating", f"{periods} AS periods"]
+    period = f"'{month}' AS month, bigint(played) AS match_count, rating AS rating_before, {after} AS rating_after"
+    periods = f"if(played > 0, concat(periods, array(struct({period}))), periods)"
+    return sums, [f"{after} AS rating", f"{periods} AS periods"]
 
 
 @job

@@ -41,6 +41,7 @@ class MessageLoop:
         self._slices = SLICES_PER_PARTITION * partitions
         self._hot = hot_keys(edges.selectExpr("explode(array(sender, receiver)) AS node"), ["node"])
         self._key = ["node", "slice"] if self._hot else ["node"]
+        self._address = ["receiver AS node", "receiver_slice AS slice"][: len(self._key)]
         self._edges = stage(edges, self.session)
         self._steps = 0
 
@@ -48,16 +49,19 @@ class MessageLoop:
         """The edges, placed beside their senders' state."""
         return materialize(self._sliced(self._edges).repartition(*self._key))
 
-    def edges_with_loops(self, condition: str) -> DataFrame:
-        """The edges that meet a condition, and one that ``is_loop`` from each of their ends to itself."""
+    def schedules(self, condition: str) -> DataFrame:
+        """Each end of the edges that meet a condition, with those that it sends along as its ``schedule``.
+
+        Hot nodes are sliced, so no schedule is longer than about half a partition.
+        """
         edges = self._sliced(self._edges.where(condition))
-        address = ["receiver", "receiver_slice"][: len(self._key)]
-        ends = edges.select(*self._key).union(edges.select(*address))
+        carried = [name for name in edges.columns if name not in self._key]
+        receivers = edges.selectExpr(*self._address)
+        ends = [edges.select(*self._key, F.struct(*carried).alias("edge")), receivers]
         if self._hot:
             # The first slice speaks for its node in the end, even if it has no edge.
-            ends = ends.withColumn("slice", F.explode(F.array("slice", F.lit(0))))
-        loops = ends.distinct().withColumns({**dict(zip(address, map(F.col, self._key))), "is_loop": F.lit(True)})
-        return materialize(union_all([edges, loops]).repartition(*self._key))
+            ends.append(receivers.union(edges.select(*self._key)).withColumn("slice", F.lit(0)))
+        return union_all(ends).groupBy(*self._key).agg(F.collect_list("edge").alias("schedule"))
 
     def start(self, state: DataFrame) -> DataFrame:
         """Bring a first state into the loop."""
@@ -73,10 +77,9 @@ class MessageLoop:
         ``tell`` is computed from the sender's state and the edge, and arrives as ``heard``. ``sums`` adds up
         terms of that, the edge and the receiver's state. ``then`` makes the next state of the state and the sums.
         """
-        address = ["receiver AS node", "receiver_slice AS slice"][: len(self._key)]
         carried = [name for name in edges.columns if name not in (*self._key, "receiver", "receiver_slice")]
         hashed = state.hint("shuffle_hash")
-        messages = edges.join(hashed, self._key).selectExpr(*address, *carried, f"{tell} AS heard")
+        messages = edges.join(hashed, self._key).selectExpr(*self._address, *carried, f"{tell} AS heard")
         kept = [f"first({name}) AS {name}" for name in state.columns if name not in self._key]
         added = [f"coalesce(sum({term}), 0) AS {name}" for name, term in sums.items()]
         summed = hashed.join(messages, self._key, "left").groupBy(*self._key).agg(*map(F.expr, kept + added))
@@ -85,29 +88,25 @@ class MessageLoop:
         following = self._over_slices(summed, sums).selectExpr(*self._key, *then)
         return materialize(following) if self._steps % _STEPS_PER_RESET else stage(following).repartition(*self._key)
 
-    def relay(self, state: DataFrame, edges: DataFrame, tell: str, sums: dict[str, str], then: list[str]) -> DataFrame:
-        """Like ``step``, but lazy, and over ``edges_with_loops``, along which each node sends itself its own state.
+    def relay(self, state: DataFrame, due: str, tell: str, sums: dict[str, str], then: list[str]) -> DataFrame:
+        """Like ``step``, but lazy, and over each ``edge`` of the state's ``schedule`` that is ``due``.
 
-        The state is read only once, so a chain of relays is one plan of linear size, and runs as one job.
+        In ``sums``, ``heard`` is a field of ``edge`` and the receiver's state is ``own``. The state travels with the
+        messages and is read only once, so a chain of relays is one plan of linear size and runs as one job.
         """
-        address = ["receiver AS node", "receiver_slice AS slice"][: len(self._key)]
-        carried = [name for name in edges.columns if name not in (*self._key, "receiver", "receiver_slice")]
-        own = f"if(is_loop, struct({', '.join(name for name in state.columns if name not in self._key)}), NULL) AS own"
-        inbox = f"OVER (PARTITION BY {', '.join(self._key)})"
-        added = [f"coalesce(sum({term}) {inbox}, 0) AS {name}" for name, term in sums.items()]
-        summed = (
-            edges.join(state.hint("shuffle_hash"), self._key)
-            .selectExpr(*address, *carried, f"if(is_loop, NULL, {tell}) AS heard", own)
-            .selectExpr(*self._key, *carried, "heard", f"first(own, true) {inbox} AS own")
-            .selectExpr("*", "own.*")
-            .selectExpr("*", *added)
-            .where("is_loop")
+        key = ", ".join(self._key)
+        columns = ", ".join(name for name in state.columns if name not in (*self._key, "schedule"))
+        own = f"struct({columns}, filter(schedule, edge -> NOT ({due})) AS schedule)"
+        message = f"{', '.join(f'edge.{part}' for part in self._address)}, NULL AS own, edge, {tell} AS heard"
+        sent = state.selectExpr(
+            f"inline(array(struct({key}, {own} AS own, NULL AS edge, NULL AS heard))"
+            f" || transform(filter(schedule, edge -> {due}), edge -> struct({message})))"
         )
-        return self._over_slices(summed, sums).selectExpr(*self._key, *then)
-
-    def nodes(self, edges_with_loops: DataFrame) -> DataFrame:
-        """A state without columns of its own for every end of these edges."""
-        return edges_with_loops.where("is_loop").select(*self._key)
+        inbox = F.collect_list(F.col("edge").withField("heard", F.col("heard"))).alias("inbox")
+        received = sent.groupBy(*self._key).agg(F.first("own", ignorenulls=True).alias("own"), inbox)
+        added = [f"aggregate(inbox, 0D, (total, edge) -> total + {term}) AS {name}" for name, term in sums.items()]
+        summed = received.selectExpr(*self._key, "own.*", *added)
+        return self._over_slices(summed, sums).selectExpr(*self._key, "schedule", *then)
 
     def settle(self, state: DataFrame, into: SparkSession | None = None) -> DataFrame:
         """Write a state down, without the copies of hot nodes."""
