@@ -58,16 +58,16 @@ class FactorizationMachine:
         model = cls(np.array([prior]), np.zeros(width), random.normal(0, 0.01, (training.rank, width)))
         parameters = (model.bias, model.weights, model.factors)
         means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
+        # Adam would move all weights equally fast, so each gets a pace in proportion to the spread of its prior.
+        paces = (1, 0.25 / np.sqrt(doubts), 0.2)
 
         for step in range(1, training.steps + 1) if len(labels) else ():
             batch = random.choice(len(labels), min(training.batch_rows, len(labels)), replace=False)
-            of_bias, of_weights, of_factors = model._gradients(rows.take(batch), labels[batch])
+            gradients = _, of_weights, of_factors = model._gradients(rows.take(batch), labels[batch])
             of_weights += training.ridge / len(labels) * doubts * model.weights
             of_factors += training.decay * model.factors
             rate = training.rate * (1 - step / (training.steps + 1))
-            for values, gradient, mean, square, pace in zip(
-                parameters, (of_bias, of_weights, of_factors), means, squares, (1, 1, 0.2)
-            ):
+            for values, gradient, mean, square, pace in zip(parameters, gradients, means, squares, paces):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
                 values -= pace * rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)

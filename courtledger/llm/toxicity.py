@@ -24,6 +24,8 @@ COMMON_TERMS = 256
 THRESHOLD = 0.5
 
 _STEM_LETTERS = (4, 5, 6)
+# The penalty of a word's weight and of each stem's. Of equally telling terms, the shortest covers most unseen forms.
+_PENALTIES = np.array([2, 0.25, 1, 2])
 _FOLDS = 5
 # The G-statistic that a term unrelated to the label exceeds once in two hundred times.
 _SIGNIFICANT = 7.88
@@ -80,7 +82,7 @@ def train(
     columns, bounds = list_values(table["columns"].combine_chunks())
     rows = SparseRows(columns, list_values(table["values"].combine_chunks())[0], bounds)
     # The less a term leans to either class, the harder its own weight is held at zero. Its factors are not.
-    doubts = 1 / (0.01 + leanings**2)
+    doubts = _PENALTIES[terms.to_numpy() % len(_PENALTIES)] / (0.01 + leanings**2)
     return ToxicityModel(terms, FactorizationMachine.fit(rows, table["toxic"].to_numpy(), doubts, training))
 
 
@@ -123,12 +125,12 @@ def _chosen_terms(examples: DataFrame, telling_terms: int, common_terms: int) ->
 
 
 def _terms(vocabulary: pa.Array) -> np.ndarray:
-    """A row with the hash of each word, and a row for its stem of each length."""
+    """A row with the hash of each word, and a row for its stem of each length. A hash's remainder tells its row."""
     rows = [hashes(vocabulary)]
     for letters in _STEM_LETTERS:
         stems = pc.utf8_slice_codeunits(vocabulary, 0, letters).dictionary_encode()
         rows.append(hashes(stems.dictionary, seed=letters)[stems.indices.to_numpy()])
-    return np.stack(rows)
+    return np.stack([row - row % len(rows) + number for number, row in enumerate(rows)])
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
