@@ -13,6 +13,18 @@ from courtledger.shipping import ship_package
 # Bytes of text, or elements of lists. It bounds a worker's memory whatever the size of Spark's Arrow batches.
 SLICE_SIZE = 1 << 22
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the executors, and have Spark hand them small batches unless the session says otherwise.
+
+    A batch of Spark's default size is held several times over outside the heap, in both the JVM and the worker.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_SIZE // 2)
+
 
 def text_of(column: Column | str) -> Column:
     """A text column with null as the empty text."""
@@ -25,8 +37,9 @@ def map_slices(work: Callable[[pa.Array], pa.Array], column: Column, return_type
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(work, slices(batch))
+        pa.default_memory_pool().release_unused()
 
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(run, return_type)(column)
 
 

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from courtledger.llm.batches import map_slices, text_of
+from courtledger.llm.batches import map_slices, prepare_workers, text_of
 from courtledger.llm.corpus import read_table
 from courtledger.llm.role_repair import TurnRules, combined
 from courtledger.operators.joins import lookup, never_broadcast
 from courtledger.operators.lineage import stage
 from courtledger.operators.ordering import numbered_per_key
-from courtledger.shipping import ship_package
 
 PART_TURNS = 512
 # What common chat datasets call the roles.
@@ -79,7 +78,7 @@ def render(
         each = (_render_part(part.as_py(), rules, template, **ends.as_py()) for part, ends in zip(all_turns, all_ends))
         return pa.array(each, rendered_type)
 
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     results = parts.select("conv.conv_id", "part", rendered("turns", "ends").alias("rendered"))
     return results.select("conv_id", "part", "rendered.*")
 

@@ -16,9 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from courtledger.llm.batches import SLICE_SIZE, bounds_of, cut_bytes, cut_lists, map_slices, owners, slices, text_of
+from courtledger.llm.batches import (
+    SLICE_SIZE,
+    bounds_of,
+    cut_bytes,
+    cut_lists,
+    map_slices,
+    owners,
+    prepare_workers,
+    slices,
+    text_of,
+)
 from courtledger.llm.words import count_terms, hashes, unicode_words
-from courtledger.shipping import ship_package
 
 # The terms of at most one document in ten, and at least one in ten thousand.
 IDF_BAND = (math.log(10), math.log(10_000))
@@ -83,7 +92,7 @@ def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND
 
     Every row counts, also a repeated one or one with a null text. No rows give an empty lexicon.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     idf = F.log(documents.count() / F.sum("texts"))
     cells = (
         documents.select(text_of("text"))

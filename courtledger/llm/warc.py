@@ -18,11 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from courtledger.llm import warc_format
-from courtledger.llm.batches import SLICE_SIZE, text_of
+from courtledger.llm.batches import SLICE_SIZE, prepare_workers, text_of
 from courtledger.llm.corpus import read_table
 from courtledger.operators.joins import lookup
 from courtledger.operators.lineage import stage
-from courtledger.shipping import ship_package
 from courtledger.sources.storage import Location, literal_path, open_in_worker, scratch_folder
 
 CHUNK_BYTES = 1 << 16
@@ -116,7 +115,7 @@ def write_archives(records: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYT
         f"substring(payload, int(chunk_no * {chunk_bytes} + 1), {chunk_bytes}) AS data",
         f"chunk_no = {last_chunk} AS last",
     )
-    ship_package(records.sparkSession)
+    prepare_workers(records.sparkSession)
     return chunk_rows.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
 
 
@@ -143,7 +142,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
         if rows:
             yield as_batch(rows)
 
-    ship_package(spark)
+    prepare_workers(spark)
     archives = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return archives.select("path").mapInArrow(read, schema)
 
