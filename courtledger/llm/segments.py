@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from courtledger.llm.batches import cut_bytes, cut_lists, list_values, text_bytes
 
 MAX_FILE_BYTES = 64 << 20
-REMEMBERED_SEGMENTS = 1_000_000
+REMEMBERED_SEGMENTS = 600_000
 
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _LATIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")

@@ -133,7 +133,8 @@ def _shards(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
 def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each document's ``row`` key and ``fingerprint``, with the lowest fingerprint of its component as ``root``."""
     prints = stage(documents.select(_row_key(), fingerprint("text", shingle_words).alias("fingerprint")))
-    roots = components(links(prints, radius)).withColumnRenamed("node", "fingerprint")
+    # Written first, as the search and the first merge would otherwise need two Python workers in every task.
+    roots = components(stage(links(prints, radius))).withColumnRenamed("node", "fingerprint")
     return lookup(prints, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))
 
 

@@ -111,10 +111,11 @@ def _chosen_terms(examples: DataFrame, telling_terms: int, common_terms: int) ->
     share = (toxic + 1) / (total + 2)
     counts = stage(
         examples.select("toxic", map_slices(distinct_terms, F.col("text"), "array<long>").alias("terms"))
-        .select("toxic", F.explode("terms").alias("term"))
+        # For a plain explode, Spark would compute the terms a second time only to see whether there are any.
+        .select("toxic", F.explode_outer("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic"))
-        .where("texts > 1")
+        .where("term IS NOT NULL AND texts > 1")
     )
     sides = ((F.col("texts"), F.col("toxic")), (total - F.col("texts"), toxic - F.col("toxic")))
     g = sum(evidence(bad, texts * share) + evidence(texts - bad, texts * (1 - share)) for texts, bad in sides)
