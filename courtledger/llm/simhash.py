@@ -1,8 +1,9 @@
 """Near-duplicate detection by SimHash fingerprints, searched in sharded BK-trees.
 
 Copies collapse to one fingerprint first. Two fingerprints within the radius must agree on whole blocks of bits, so
-each is filed in a few buckets by such blocks. A bucket is cut into shards of bounded size, each shard becomes a
-tree, and every tree is searched by the fingerprints of its bucket. No link is missed, however large a bucket is.
+each is filed in a few buckets by such blocks, and a hot bucket is split again by the bits in which its members differ.
+A bucket is cut into a few shards of bounded size, each shard becomes a tree, and every tree is searched by the
+fingerprints of its bucket. No link is missed, however large a group of near copies is.
 """
 
 import math
@@ -18,6 +19,7 @@ from xxhash import xxh64_digest
 from courtledger.llm import bk_trees
 from courtledger.llm.batches import map_slices, text_of
 from courtledger.llm.corpus import read_table
+from courtledger.operators.columns import union_all
 from courtledger.operators.components import components, lowest_connected
 from courtledger.operators.joins import lookup, never_broadcast
 from courtledger.operators.lineage import stage
@@ -25,6 +27,7 @@ from courtledger.operators.lineage import stage
 SHINGLE_WORDS = 3
 RADIUS = 3
 SHARD_SIZE = 1024
+SHARDS_PER_BUCKET = 8
 
 _BITS = 64
 _SEED = 42
@@ -93,8 +96,8 @@ def links(fingerprints: DataFrame, radius: int = RADIUS, shard_size: int = SHARD
                 lowest = linked[lowest_connected(len(linked), *np.split(ends, 2))]
                 yield pa.record_batch({"one": lowest, "other": linked}).filter(lowest != linked)
 
-    shards = _shards(stage(fingerprints.select("fingerprint").distinct()), radius, shard_size)
-    trees = stage(shards.withColumn("edges", map_slices(bk_trees.grow, F.col("nodes"), "array<int>")))
+    sharded = shards(stage(fingerprints.select("fingerprint").distinct()), radius, shard_size)
+    trees = stage(sharded.withColumn("edges", map_slices(bk_trees.grow, F.col("nodes"), "array<int>")))
     probes = trees.selectExpr("bucket", "explode(sequence(0L, shard)) AS shard", "nodes AS probes")
     searches = lookup(probes, trees, ["bucket", "shard"], "inner").select("nodes", "edges", "probes")
     return searches.mapInArrow(spanning_edges, "one long, other long")
@@ -114,15 +117,26 @@ def bucket_masks(radius: int, count: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, kept)], np.uint64).view(np.int64).tolist()
 
 
-def _shards(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """The ``nodes`` of each ``bucket`` and ``shard``, about ``shard_size`` at most, unless alone in the bucket."""
-    masks = bucket_masks(radius, distinct.count())
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    members = distinct.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("shards")).where("shards > 1")
+def shards(distinct: DataFrame, radius: int = RADIUS, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """The ``nodes`` of each ``bucket`` and ``shard``, about ``shard_size`` at most, unless alone in the bucket.
+
+    Any two of the distinct fingerprints within the radius share a bucket. Each pass fixes a share of the bits that
+    vary in a hot bucket, so the default settings need at most six passes for any corpus.
+    """
+    masks = F.lit(bucket_masks(radius, distinct.count())).cast("array<long>")
+    placed, levels = distinct.withColumns({"bucket": F.lit(0), "masks": masks}), []
+    while True:
+        keyed = placed.select("fingerprint", "bucket", F.explode("masks").alias("mask"))
+        members = keyed.selectExpr("fingerprint", "xxhash64(bucket, mask, fingerprint & mask) AS bucket")
+        crowded = stage(_crowded(members, radius, shard_size))
+        placed = lookup(members, crowded, "bucket")
+        if crowded.where("masks IS NOT NULL").isEmpty():
+            break
+        placed = stage(placed)
+        levels.append(placed.where("masks IS NULL"))
     shard = F.pmod(F.xxhash64("fingerprint"), F.coalesce("shards", F.lit(1))).alias("shard")
     return (
-        lookup(members, stage(crowded), "bucket")
+        union_all([*levels, placed])
         .groupBy("bucket", "shards", shard)
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
         .where("size(nodes) > 1 OR shards > 1")
@@ -130,6 +144,27 @@ def _shards(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
     )
 
 
+def _crowded(members: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Each ``bucket`` that needs several ``shards``, and for a hot one the ``masks`` to split it by.
+
+    The bits that vary in it are dealt to ``radius + 1`` masks, on one of which any linked pair agrees. A bucket with
+    too few such bits to halve its searches that way stays whole, and those few bits bound its size.
+    """
+    blocks = radius + 1
+    enough_bits = blocks * math.ceil(math.log2(2 * blocks))
+    bits = f"filter(transform(sequence(0, {_BITS - 1}), place -> shiftleft(1L, place)), bit -> varying & bit <> 0)"
+    mask = f"aggregate(filter({bits}, (bit, place) -> place % {blocks} = block), 0L, (mask, bit) -> mask | bit)"
+    masks = f"transform(sequence(0, {radius}), block -> {mask})"
+    is_hot = f"shards > {SHARDS_PER_BUCKET} AND bit_count(varying) >= {enough_bits}"
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    return (
+        members.groupBy("bucket")
+        .agg(F.ceil(F.count("*") / shard_size).alias("shards"), varying.alias("varying"))
+        .where("shards > 1")
+        .selectExpr("bucket", "shards", f"if({is_hot}, {masks}, NULL) AS masks")
+    )
+
+
 def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each document's ``row`` key and ``fingerprint``, with the lowest fingerprint of its component as ``root``."""
     prints = stage(documents.select(_row_key(), fingerprint("text", shingle_words).alias("fingerprint")))

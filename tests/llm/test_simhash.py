@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -72,6 +73,19 @@ def test_crowded_buckets_are_sharded_without_losing_a_link(spark, as_if_large):
     assert lowest_reachable(values, edges) == lowest_reachable(values, near)
 
 
+def test_a_hot_bucket_is_split_until_its_searches_are_few(spark):
+    rng, shared = random.Random(3), simhash.bucket_masks(3, 0)[0]
+    values = {rng.getrandbits(63) | shared for _ in range(1200)}
+    values |= {value | shared for value in clustered_fingerprints(6, 400)}
+    buckets = defaultdict(set)
+    for bucket, shard, nodes in simhash.shards(frame(spark, "fingerprint long", zip(values)), shard_size=8).collect():
+        assert shard < simhash.SHARDS_PER_BUCKET
+        buckets[bucket].update(nodes)
+    compared = {pair for members in buckets.values() for pair in combinations(sorted(members), 2)}
+    assert compared >= {pair for pair in combinations(sorted(values), 2) if distance(*pair) <= 3}
+    assert len(compared) < 20 * len(values)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     long = prose(7, 5000)
     rows = [(9, long + " appended"), (4, long.upper()[:1] + long[1:]), (None, long), (4, prose(8)), (4, prose(8))]
