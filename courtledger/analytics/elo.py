@@ -2,7 +2,7 @@
 
 Each month starts from the ratings that the one before left, so the months run in order, while the players of
 a month are spread over the cluster. A season is one job that carries only its own players through its months,
-and their ratings are merged back into everybody's once at its end.
+and their ratings are merged back into everybody's once at its end. The next season is planned meanwhile.
 """
 
 from itertools import groupby
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtledger.catalog import job
 from courtledger.layout import DOUBLE, LONG, TEXT, schema_of
 from courtledger.operators.columns import union_all
-from courtledger.operators.lineage import materialize, restage
+from courtledger.operators.lineage import materialize, overlapped_checkpoints
 from courtledger.operators.loops import MessageLoop
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances, results, wins_and_losses
@@ -41,24 +41,30 @@ def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32
 
     history = [empty_table(feed.sparkSession, _PERIOD)]
     latest = empty_table(loop.session, schema_of(node=TEXT, rating=DOUBLE))
-    for months in seasons:
-        players = loop.schedules(f"month BETWEEN '{months[0]}' AND '{months[-1]}'").join(latest, "node", "left")
-        ratings = players.fillna(float(start), "rating").withColumn("periods", F.array())
-        for month in months:
-            ratings = loop.relay(ratings, f"edge.month = '{month}'", "rating", *_month(month, k_factor))
-        ended = loop.settle(ratings)
-        latest = restage(latest.join(ended, "node", "left_anti").union(ended.select("node", "rating")), latest)
-        history.append(ended.selectExpr("node AS source_id", "inline(periods)"))
+    with overlapped_checkpoints(loop.session) as checkpoint:
+        for months in seasons:
+            latest = checkpoint(_after_season(loop, latest, months, start, k_factor))
+            history.append(latest.selectExpr("node AS source_id", "inline(periods)"))
     periods = union_all(history).withColumnRenamed("month", "month_start")
     return periods.withColumn("month_start", F.col("month_start").cast("date"))
 
 
+def _after_season(loop: MessageLoop, before: DataFrame, months: list[str], start: float, k_factor: float) -> DataFrame:
+    """Everybody's ``rating`` after some consecutive months, with the ``periods`` of those who played in them."""
+    season, ratings = f"month BETWEEN '{months[0]}' AND '{months[-1]}'", before.select("node", "rating")
+    agenda = loop.agenda(season, ratings, "rating", float(start))
+    agenda = agenda.selectExpr("*", "if(receiver IS NULL, array(), NULL) AS periods")
+    for month in months:
+        agenda = loop.relay(agenda, f"month = '{month}'", "rating", *_month(month, k_factor))
+    return union_all([loop.without_copies(agenda).select("node", "rating", "periods"), loop.idle(season, ratings)])
+
+
 def _month(month: str, k_factor: float) -> tuple[dict[str, str], list[str]]:
     """What the players add up on hearing their opponents' ratings in a month, and their state afterwards."""
-    chance = "1 / (1 + pow(10, (edge.heard - own.rating) / 400))"
-    sums = {"played": "edge.wins + edge.losses", "surplus": f"edge.wins - (edge.wins + edge.losses) * {chance}"}
+    chance = "1 / (1 + pow(10, (heard - rating) / 400))"
+    sums = {"played": "wins + losses", "surplus": f"wins - (wins + losses) * {chance}"}
     after = f"rating + {float(k_factor)}D * surplus"
-    period = f"'{month}' AS month, bigint(played) AS match_count, rating AS rating_before, {after} AS rating_after"
+    period = f"'{month}' AS month, played AS match_count, rating AS rating_before, {after} AS rating_after"
     periods = f"if(played > 0, concat(periods, array(struct({period}))), periods)"
     return sums, [f"{after} AS rating", f"{periods} AS periods"]
 

@@ -29,6 +29,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def overlapped_checkpoints(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` that waits only for the one before, so that a loop plans a step while the last one runs.
+
+    All checkpoints are complete on leaving the block.
+    """
+
+    def finish() -> None:
+        if running:
+            running.pop().result()
+
+    def begin(rows: DataFrame) -> DataFrame:
+        finish()
+        rows = rows.checkpoint(eager=False)
+        running.append(pool.submit(inheritable_thread_target(spark)(rows.count)))
+        return rows
+
+    shared_folder(spark)
+    running = []
+    with ThreadPoolExecutor(1) as pool:
+        yield begin
+        finish()
+
+
 def stage(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Write rows to a scratch Parquet table and read them back, optionally ``into`` another session.
 

@@ -43,25 +43,30 @@ class MessageLoop:
         self._key = ["node", "slice"] if self._hot else ["node"]
         self._address = ["receiver AS node", "receiver_slice AS slice"][: len(self._key)]
         self._edges = stage(edges, self.session)
+        self._edge_columns = self._sliced(self._edges).columns
         self._steps = 0
 
     def edges(self) -> DataFrame:
         """The edges, placed beside their senders' state."""
         return materialize(self._sliced(self._edges).repartition(*self._key))
 
-    def schedules(self, condition: str) -> DataFrame:
-        """Each end of the edges that meet a condition, with those that it sends along as its ``schedule``.
+    def agenda(self, condition: str, state: DataFrame, tell: str, default: float) -> DataFrame:
+        """The edges that meet a condition, and a row without a ``receiver`` for each of their ends.
 
-        Hot nodes are sliced, so no schedule is longer than about half a partition.
+        Every row has its node's ``tell`` from the state, or the default where the state lacks the node.
         """
         edges = self._sliced(self._edges.where(condition))
-        carried = [name for name in edges.columns if name not in self._key]
-        receivers = edges.selectExpr(*self._address)
-        ends = [edges.select(*self._key, F.struct(*carried).alias("edge")), receivers]
+        ends = edges.selectExpr(*self._address).union(edges.select(*self._key))
         if self._hot:
             # The first slice speaks for its node in the end, even if it has no edge.
-            ends.append(receivers.union(edges.select(*self._key)).withColumn("slice", F.lit(0)))
-        return union_all(ends).groupBy(*self._key).agg(F.collect_list("edge").alias("schedule"))
+            ends = ends.union(ends.withColumn("slice", F.lit(0)))
+        nodes = ends.distinct().join(state, "node", "left").fillna(default, tell)
+        return union_all([nodes, edges]).withColumn(tell, F.expr(self._of_node(tell)))
+
+    def idle(self, condition: str, state: DataFrame) -> DataFrame:
+        """The state of the nodes that are not on the agenda of a condition."""
+        ends = self._edges.where(condition).selectExpr("explode(array(sender, receiver)) AS node")
+        return state.join(ends.distinct(), "node", "left_anti")
 
     def start(self, state: DataFrame) -> DataFrame:
         """Bring a first state into the loop."""
@@ -88,33 +93,35 @@ class MessageLoop:
         following = self._over_slices(summed, sums).selectExpr(*self._key, *then)
         return materialize(following) if self._steps % _STEPS_PER_RESET else stage(following).repartition(*self._key)
 
-    def relay(self, state: DataFrame, due: str, tell: str, sums: dict[str, str], then: list[str]) -> DataFrame:
-        """Like ``step``, but lazy, and over each ``edge`` of the state's ``schedule`` that is ``due``.
+    def relay(self, agenda: DataFrame, due: str, tell: str, sums: dict[str, str], then: list[str]) -> DataFrame:
+        """Like ``step``, but lazy: the agenda's edges that are ``due`` go to their receivers and are used up.
 
-        In ``sums``, ``heard`` is a field of ``edge`` and the receiver's state is ``own``. The state travels with the
-        messages and is read only once, so a chain of relays is one plan of linear size and runs as one job.
+        The other rows travel with them and are read only once, so a chain of relays is one plan of linear size
+        and runs as one job. A hot node's rows stay spread over its slices.
         """
-        key = ", ".join(self._key)
-        columns = ", ".join(name for name in state.columns if name not in (*self._key, "schedule"))
-        own = f"struct({columns}, filter(schedule, edge -> NOT ({due})) AS schedule)"
-        message = f"{', '.join(f'edge.{part}' for part in self._address)}, NULL AS own, edge, {tell} AS heard"
-        sent = state.selectExpr(
-            f"inline(array(struct({key}, {own} AS own, NULL AS edge, NULL AS heard))"
-            f" || transform(filter(schedule, edge -> {due}), edge -> struct({message})))"
+        due = f"coalesce({due}, false)"
+        places = [f"if({due}, {to}, {at}) AS {at}" for at, to in zip(self._key, ("receiver", "receiver_slice"))]
+        rest = f"* EXCEPT ({', '.join(self._key)}, {tell})"
+        at_node = f"OVER (PARTITION BY {', '.join(self._key)})"
+        summed = (
+            agenda.selectExpr(*places, rest, f"{tell} AS heard")
+            .selectExpr("*", f"{self._of_node('heard')} AS {tell}")
+            .selectExpr("*", *(f"sum(if({due}, {term}, 0)) {at_node} AS {name}" for name, term in sums.items()))
+            .where(f"NOT {due}")
         )
-        inbox = F.collect_list(F.col("edge").withField("heard", F.col("heard"))).alias("inbox")
-        received = sent.groupBy(*self._key).agg(F.first("own", ignorenulls=True).alias("own"), inbox)
-        added = [f"aggregate(inbox, 0D, (total, edge) -> total + {term}) AS {name}" for name, term in sums.items()]
-        summed = received.selectExpr(*self._key, "own.*", *added)
-        return self._over_slices(summed, sums).selectExpr(*self._key, "schedule", *then)
-
-    def settle(self, state: DataFrame, into: SparkSession | None = None) -> DataFrame:
-        """Write a state down, without the copies of hot nodes."""
-        return stage(state.where("slice = 0").drop("slice") if self._hot else state, into)
+        if self._hot:
+            slices = Window.partitionBy("node", F.when(F.isnotnull("receiver"), F.col("slice")))
+            summed = summed.withColumns({name: F.sum(name).over(slices) for name in sums})
+            summed = summed.withColumns({name: F.expr(self._of_node(name)) for name in sums})
+        return summed.selectExpr(*self._edge_columns, *then)
 
     def finish(self, state: DataFrame) -> DataFrame:
-        """Hand a settled state back to the caller's session."""
-        return self.settle(state, self._home)
+        """Write a state down and hand it back to the caller's session."""
+        return stage(self.without_copies(state), self._home)
+
+    def without_copies(self, state: DataFrame) -> DataFrame:
+        """A state with one row for a hot node too."""
+        return state.where("slice = 0").drop("slice") if self._hot else state
 
     def _sliced(self, edges: DataFrame) -> DataFrame:
         if self._hot:
@@ -123,6 +130,10 @@ class MessageLoop:
             edges = edges.withColumns({name: self._if_hot(end, share) for name, end in ends.items()})
         return edges.withColumnRenamed("sender", "node")
 
+    def _of_node(self, column: str) -> str:
+        """SQL for the value that a column of an agenda has in the row of the node itself."""
+        return f"max(if(receiver IS NULL, {column}, NULL)) OVER (PARTITION BY {', '.join(self._key)})"
+
     def _over_slices(self, summed: DataFrame, sums: dict[str, str]) -> DataFrame:
         if not self._hot:
             return summed

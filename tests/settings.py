@@ -33,7 +33,7 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
     checkpoint, write = DataFrame.checkpoint, DataFrame.write.fget
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with pytest.MonkeyPatch.context() as patch, configured(spark, settings):
-        patch.setattr(DataFrame, "checkpoint", lambda rows: assert_scalable(rows) or checkpoint(rows))
+        patch.setattr(DataFrame, "checkpoint", lambda rows, **how: assert_scalable(rows) or checkpoint(rows, **how))
         patch.setattr(DataFrame, "write", property(lambda rows: assert_scalable(rows) or write(rows)))
         patch.setattr(skew, "_MIN_HOT_ROWS", 3)
         yield
