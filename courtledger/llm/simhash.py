@@ -75,18 +75,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Exactly one row of each component, with all its columns: that of the lowest ``doc_id``, a null id coming last.
 
-    Of rows that are equal in both id and text, any one stays. The texts are shuffled once, or not at all if the
-    written keys of the leaving rows are within Spark's broadcast threshold.
+    Of rows that are equal in both id and text, any one stays. The texts are shuffled once.
     """
     keys = stage(_grouped(documents, shingle_words, radius).groupBy("root", "row").count())
     precedence = F.struct(F.isnull("row.doc_id"), "row")
     staying = keys.groupBy("root").agg(F.min(precedence)["row"].alias("row"))
-    leaving = stage(keys.join(never_broadcast(staying), "row", "left_anti").select("row", F.lit(True).alias("leaves")))
+    leaving = keys.join(never_broadcast(staying), "row", "left_anti").select("row", F.lit(True).alias("leaves"))
     rows = documents.select(_row_key(), F.struct("*").alias("document"))
     if not keys.where("count > 1").isEmpty():
         rows = rows.dropDuplicates(["row"])
     # Spark would push an anti join below the key, and then hash two texts for every comparison of its sort.
-    return rows.join(leaving, "row", "left").where("leaves IS NULL").select("document.*")
+    return rows.join(never_broadcast(leaving), "row", "left").where("leaves IS NULL").select("document.*")
 
 
 def links(fingerprints: DataFrame, radius: int = RADIUS, shard_size: int = SHARD_SIZE) -> DataFrame:
