@@ -3,6 +3,7 @@ from courtledger.llm.corpus import read_table
 from courtledger.operators.lineage import stage
 from tests.comparing import rows_of
 from tests.llm.samples import prose, with_clashes, write_corpus
+from tests.settings import losing_shuffle_files
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
@@ -24,5 +25,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert [doc_id for doc_id, piece in pieces if piece == 0] == [None, *range(101)] and (100, 1) in pieces
 
 
+def test_lost_shuffle_files_change_no_sequence(spark, small_data):
+    with losing_shuffle_files(spark, times=4, every_seconds=2.5):
+        disturbed = rows_of(corpus_pipeline.run(spark, small_data))
+    assert disturbed and disturbed == rows_of(corpus_pipeline.run(spark, small_data))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
