@@ -1,11 +1,11 @@
 """Elo ratings by monthly rating periods.
 
 Each month starts from the ratings that the one before left, so the months run in order, while the players of
-a month are spread over the cluster. A season is one job that carries only its own players through its months,
-and their ratings are merged back into everybody's once at its end. The next season is planned meanwhile.
+a month are spread over the cluster. A span of a few months is one job that carries only its own players,
+and their ratings are merged back into everybody's once at its end. The next span is planned meanwhile.
 """
 
-from itertools import groupby
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from courtledger.sources.feed import appearances, results, wins_and_losses
 from courtledger.sources.tables import empty_table
 
 _PERIOD = schema_of(source_id=TEXT, month=TEXT, match_count=LONG, rating_before=DOUBLE, rating_after=DOUBLE)
+# A task sends the driver the metrics of all earlier months of its job, and shuffles the meetings of all later ones.
+_MONTHS_PER_JOB = 4
 
 
 def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32.0) -> DataFrame:
@@ -34,29 +36,29 @@ def monthly_ratings(feed: DataFrame, start: float = 1500.0, k_factor: float = 32
     )
     # One row per calendar month, of which a compact date can name some 7,000.
     sizes = dict(meetings.groupBy("month").count().collect())
-    seasons = [list(months) for _, months in groupby(sorted(sizes), key=lambda month: month[:4])]
-    # A season's meetings bound its players too, and so the state of each of its months.
-    largest = max((sum(map(sizes.get, months)) for months in seasons), default=0)
+    spans = [list(months) for months in batched(sorted(sizes), _MONTHS_PER_JOB)]
+    # A span's meetings bound its players too, and so the state of each of its months.
+    largest = max((sum(map(sizes.get, months)) for months in spans), default=0)
     loop = MessageLoop(meetings.sortWithinPartitions("month"), largest)
 
     history = [empty_table(feed.sparkSession, _PERIOD)]
     latest = empty_table(loop.session, schema_of(node=TEXT, rating=DOUBLE))
     with overlapped_checkpoints(loop.session) as checkpoint:
-        for months in seasons:
-            latest = checkpoint(_after_season(loop, latest, months, start, k_factor))
+        for months in spans:
+            latest = checkpoint(_after_span(loop, latest, months, start, k_factor))
             history.append(latest.selectExpr("node AS source_id", "inline(periods)"))
     periods = union_all(history).withColumnRenamed("month", "month_start")
     return periods.withColumn("month_start", F.col("month_start").cast("date"))
 
 
-def _after_season(loop: MessageLoop, before: DataFrame, months: list[str], start: float, k_factor: float) -> DataFrame:
+def _after_span(loop: MessageLoop, before: DataFrame, months: list[str], start: float, k_factor: float) -> DataFrame:
     """Everybody's ``rating`` after some consecutive months, with the ``periods`` of those who played in them."""
-    season, ratings = f"month BETWEEN '{months[0]}' AND '{months[-1]}'", before.select("node", "rating")
-    agenda = loop.agenda(season, ratings, "rating", float(start))
+    span, ratings = f"month BETWEEN '{months[0]}' AND '{months[-1]}'", before.select("node", "rating")
+    agenda = loop.agenda(span, ratings, "rating", float(start))
     agenda = agenda.selectExpr("*", "if(receiver IS NULL, array(), NULL) AS periods")
     for month in months:
         agenda = loop.relay(agenda, f"month = '{month}'", "rating", *_month(month, k_factor))
-    return union_all([loop.without_copies(agenda).select("node", "rating", "periods"), loop.idle(season, ratings)])
+    return union_all([loop.without_copies(agenda).select("node", "rating", "periods"), loop.idle(span, ratings)])
 
 
 def _month(month: str, k_factor: float) -> tuple[dict[str, str], list[str]]:

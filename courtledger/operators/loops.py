@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from courtledger.operators.columns import union_all
 from courtledger.operators.lineage import materialize, stage
 from courtledger.operators.skew import SLICES_PER_PARTITION, has_hash_in, hot_keys
-from courtledger.session import shuffle_partitions, sibling_session
+from courtledger.session import partitions_for, sibling_session
 
-_EDGES_PER_PARTITION = 25_000
+_MIN_EDGES_PER_TASK, _MAX_EDGES_PER_TASK = 25_000, 1_000_000
 _MIN_PARTITIONS = 2
 # A checkpoint inherits its plan's size estimate, whose digits double in each step. A written table resets it.
 _STEPS_PER_RESET = 8
@@ -35,11 +35,12 @@ class MessageLoop:
 
     def __init__(self, edges: DataFrame, edges_per_step: int):
         self._home = edges.sparkSession
-        wanted = max(_MIN_PARTITIONS, edges_per_step // _EDGES_PER_PARTITION)
-        partitions = min(wanted, shuffle_partitions(self._home))
+        wanted = max(_MIN_PARTITIONS, edges_per_step // _MIN_EDGES_PER_TASK)
+        # Every task of every step reports to the driver, so tasks are filled up before more are added.
+        partitions = min(wanted, partitions_for(self._home, edges_per_step, _MAX_EDGES_PER_TASK))
         self.session = sibling_session(self._home, {**_SETTINGS, "spark.sql.shuffle.partitions": partitions})
         self._slices = SLICES_PER_PARTITION * partitions
-        self._hot = hot_keys(edges.selectExpr("explode(array(sender, receiver)) AS node"), ["node"])
+        self._hot = hot_keys(edges.selectExpr("explode(array(sender, receiver)) AS node"), ["node"], partitions)
         self._key = ["node", "slice"] if self._hot else ["node"]
         self._address = ["receiver AS node", "receiver_slice AS slice"][: len(self._key)]
         self._edges = stage(edges, self.session)

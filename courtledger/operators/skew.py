@@ -18,17 +18,22 @@ _PARTITIONS_PER_SKETCH = 512
 _COUNTERS_PER_PARTITION = 64
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> tuple[int, ...]:
-    """The hashes of the keys, null included, that would fill over about half a shuffle partition on their own."""
-    return hot_keys_of_each(rows, [key])[0]
+def hot_keys(rows: DataFrame, key: Sequence[str], partitions: int | None = None) -> tuple[int, ...]:
+    """The hashes of the keys, null included, that would fill over about half a shuffle partition on their own.
+
+    The shuffle has the session's number of ``partitions`` unless another is given.
+    """
+    return hot_keys_of_each(rows, [key], partitions)[0]
 
 
-def hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[tuple[int, ...]]:
+def hot_keys_of_each(
+    rows: DataFrame, keys: Sequence[Sequence[str]], partitions: int | None = None
+) -> list[tuple[int, ...]]:
     """``hot_keys`` for several keys, from one pass that shuffles only frequent-item sketches.
 
     Each key has at most about twice as many hot values as there are partitions.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     sketches, covered = math.ceil(partitions / _PARTITIONS_PER_SKETCH), min(partitions, _PARTITIONS_PER_SKETCH)
     heaviest = f"approx_top_k(hashed, {4 * covered}, {_COUNTERS_PER_PARTITION * covered})"
     summaries = (
@@ -55,10 +60,11 @@ def per_key(
     key: Sequence[str],
     ordinary: Callable[[DataFrame], DataFrame],
     hot: Callable[[DataFrame], DataFrame],
+    partitions: int | None = None,
 ) -> DataFrame:
     """Compute something key by key in two equivalent ways: a cheap one, and one that splits a hot key."""
     rows = rereadable(rows)
-    hashes = hot_keys(rows, key)
+    hashes = hot_keys(rows, key, partitions)
     if not hashes:
         return ordinary(rows)
     is_hot = has_hash_in(", ".join(key), hashes)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough partitions to keep the cores busy, and more only so that none has over ``rows_per_task`` on average."""
+    busy = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return busy * max(1, math.ceil(rows / (busy * rows_per_task)))
+
+
 def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A session like ``spark`` but for some settings, so that the caller's own are never changed."""
     session = spark.newSession()

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
 from courtledger.operators import skew
-from tests.comparing import assert_scalable
+from tests.comparing import assert_scalable, physical_plan
 
 
 @contextmanager
@@ -39,6 +39,21 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plan of every intermediate result that is checkpointed or written within the block."""
+    checkpoint, write, plans = DataFrame.checkpoint, DataFrame.write.fget, []
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", lambda rows, **how: checkpoint(recorded(rows), **how))
+        patch.setattr(DataFrame, "write", property(lambda rows: write(recorded(rows))))
+        yield plans
+
+
 @contextmanager
 def losing_shuffle_files(spark: SparkSession, times: int = 3, every_seconds: float = 0.9) -> Iterator[None]:
     """Make Spark forget all shuffle output again and again, as it does when an executor is lost."""
