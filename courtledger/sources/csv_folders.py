@@ -25,6 +25,7 @@ from courtledger.layout import CSV_HEADERS, LONG, TEXT, TOURS, schema_of
 from courtledger.operators.columns import markers_to_null, quoted, union_all
 from courtledger.operators.joins import lookup
 from courtledger.operators.lineage import stage
+from courtledger.session import sibling_session
 from courtledger.shipping import ship_package
 from courtledger.sources.csv_splits import UNCLOSED_QUOTE, records_of_splits
 from courtledger.sources.storage import Location, literal_path, open_in_worker, scratch_folder
@@ -39,6 +40,13 @@ _LISTING_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 # Spark does not list hidden names, and cannot open those or names with a colon.
 _HIDDEN, _WITH_COLON = "{[_.]*.csv,.csv}", "*:*.csv"
 _HIDDEN_REGEX, _AWKWARD_REGEX = "^[_.]", "^[_.]|:"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MANY_FILES_SETTINGS = {
+    # At the default of 4 MB a task takes a few dozen small files, and writes a tiny file in turn.
+    "spark.sql.files.openCostInBytes": "64k",
+    # The JVM only interprets longer methods, which a projection of all 49 feed columns would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 class CsvFile(NamedTuple):
@@ -71,6 +79,18 @@ class CsvFolders:
         self._whole_file_bytes = whole_file_bytes
         self._folders = {tour: Location(spark, f"{self.root}/{tour}") for tour in self.tours}
 
+    def for_many_files(self) -> "CsvFolders":
+        """The same folders in a session of their own, whose tasks each look up and read many small files.
+
+        Given a list of files, as in a micro-batch, Spark would otherwise start a task to look up each one.
+        """
+        settings = {**_MANY_FILES_SETTINGS, _LISTING_TASKS: self.spark.sparkContext.defaultParallelism}
+        return CsvFolders(sibling_session(self.spark, settings), self.root, self.tours, self._whole_file_bytes)
+
+    def any_large(self, files: Sequence[CsvFile]) -> bool:
+        """Whether one of the files is too large for a single task."""
+        return any(file.size > self._whole_file_bytes for file in files)
+
     def require_files(self) -> None:
         """Raise ``FileNotFoundError`` if a tour has no folder or no CSV file in it."""
         for folder in self._folders.values():
@@ -139,7 +159,7 @@ class CsvFolders:
         sources = [(paths, openable, _relative_path())] if paths else []
         if awkward:
             sources.append(([self._copies(awkward)], F.lit(True), _copied_path()))
-        may_be_large = files is None or any(file.size > self._whole_file_bytes for file in files)
+        may_be_large = files is None or self.any_large(files)
         return union_all(self._scan(*source, headers, may_be_large) for source in sources)
 
     def _scan(

@@ -37,6 +37,7 @@ def land_new_files(
     as in a batch run, and a very large one by many tasks.
     """
     notices = f"{checkpoint}/hidden_files"
+    spark, folders = folders.spark, folders.for_many_files()
 
     def land(batch: Batch) -> None:
         files = [] if batch.is_in(landing) else [CsvFile(*row) for row in batch.rows.dropna().collect()]
@@ -51,9 +52,9 @@ def land_new_files(
             folders.announce_hidden(notices)
 
     # The clock brings a batch at every trigger, so that hidden files are noticed even when no others arrive.
-    clock = folders.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     ticks = pad_columns(clock.select(), FILE_SCHEMA)
-    return start_stream(folders.arrivals(notices).union(ticks), checkpoint, land, every)
+    return start_stream(ticks.union(folders.arrivals(notices)), checkpoint, land, every)
 
 
 def _file_numbers(files: DataFrame, deliveries: DataFrame | None, after: int) -> DataFrame:
