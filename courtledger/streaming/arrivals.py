@@ -46,7 +46,9 @@ def land_new_files(
             records = folders.read_with_headers(CSV_HEADERS, files).where(F.col("record_no") > 0)
             numbers = _file_numbers(literal_table(folders.spark, files, FILE_SCHEMA), deliveries, landed)
             line_id = F.shiftleft("file_no", _RECORD_BITS) + F.col("record_no")
-            lines = lookup(records, numbers, "file_path", "inner").withColumn("line_id", line_id)
+            # Only a large file can overfill a task, and the search for hot keys parses every file once more.
+            join = lookup if folders.any_large(files) else DataFrame.join
+            lines = join(records, numbers, "file_path", "inner").withColumn("line_id", line_id)
             landing.append(lines.select(*LANDING_SCHEMA.names), files_landed=landed + len(files), **batch.receipt)
         if every:
             folders.announce_hidden(notices)
