@@ -9,13 +9,16 @@ from courtledger.catalog import job
 from courtledger.operators.columns import union_all
 from courtledger.operators.graph import triangles
 from courtledger.operators.joins import lookup, lookup_all, never_broadcast
-from courtledger.operators.lineage import materialize, stage
+from courtledger.operators.lineage import materialize, rereadable, stage
 from courtledger.operators.skew import per_key
+from courtledger.session import partitions_for
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances, results, side_name
 
 RECENT_DAYS = 364
 FORM_SCOPES = ("prior", "recent", "surface", "h2h")
+# A task holds its appearances in three sort orders at once, which takes many times their size in the shuffle.
+APPEARANCES_PER_TASK = 200_000
 
 _TALLIES = ("matches", "wins")
 _FORM_COUNTS = [f"{scope}_{tally}" for scope in FORM_SCOPES for tally in _TALLIES]
@@ -42,16 +45,23 @@ def _histories() -> dict[tuple[str, ...], list[str]]:
     }
 
 
-def with_form(played: DataFrame) -> DataFrame:
+def form_partitions(played: DataFrame) -> int:
+    """How many tasks it takes to work on these appearances in a fixed amount of memory each."""
+    return partitions_for(played.sparkSession, played.count(), APPEARANCES_PER_TASK)
+
+
+def with_form(played: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add each appearance's earlier matches and wins, and its ``days_rested``.
 
     The input needs ``source_id``, ``opponent_id``, ``surface``, ``day`` and ``won``. An ordinary player's
-    windows share one shuffle. A hot player's rows are summed per day first, so the calendar bounds the windows.
+    windows share one shuffle, into as many ``partitions`` as the rows need unless a number is given. A hot player's
+    rows are summed per day first, so the calendar bounds the windows.
     """
-    histories = _histories()
+    histories, played = _histories(), rereadable(played)
+    partitions = partitions or form_partitions(played)
 
     def by_appearance(part: DataFrame) -> DataFrame:
-        tallied = part.repartition("source_id").selectExpr("*", "1 AS matches", "int(won) AS wins")
+        tallied = part.repartition(partitions, "source_id").selectExpr("*", "1 AS matches", "int(won) AS wins")
         return tallied.selectExpr(*part.columns, *(column for columns in histories.values() for column in columns))
 
     def by_day(part: DataFrame) -> DataFrame:
@@ -61,13 +71,13 @@ def with_form(played: DataFrame) -> DataFrame:
             tables.append((daily.selectExpr(*key, "day", *columns), [*key, "day"]))
         return lookup_all(part, *tables).fillna(0, _FORM_COUNTS)
 
-    return per_key(played, ["source_id"], by_appearance, by_day)
+    return per_key(played, ["source_id"], by_appearance, by_day, partitions)
 
 
 def form_rows(feed: DataFrame) -> DataFrame:
     """Both sides of every result with their overall, recent, surface and head-to-head record, and rest."""
     played = appearances(
-        materialize(results(feed, ["surface"])),
+        stage(results(feed, ["surface"])),
         ["line_id", "day", "surface"],
         source_id="{side}_id",
         opponent_id="{other}_id",
