@@ -20,6 +20,7 @@ FORM_SCOPES = ("prior", "recent", "surface", "h2h")
 # A task holds its appearances in three sort orders at once, which takes many times their size in the shuffle.
 APPEARANCES_PER_TASK = 200_000
 
+_FIRST_MEETINGS = 6
 _TALLIES = ("matches", "wins")
 _FORM_COUNTS = [f"{scope}_{tally}" for scope in FORM_SCOPES for tally in _TALLIES]
 
@@ -121,8 +122,6 @@ def _against_third_players(pairs: DataFrame) -> DataFrame:
     A meeting with a third player starts to count for the pair on one day, and counts from then on. So each is
     listed once, under that day, and a running total does the rest: the work is linear in the days of a triangle.
     """
-    sides = {"ab": ("a", "b"), "ac": ("a", "c"), "bc": ("b", "c")}
-    corners = triangles(pairs.selectExpr("low AS one", "high AS other"))
     # Each side of a triangle is the pair in turn. As a < b < c, the flags say whether a player of the pair is
     # also the lower one against the third corner, and so which of the two counts of a day are their wins.
     roles = (
@@ -138,8 +137,11 @@ def _against_third_players(pairs: DataFrame) -> DataFrame:
         for outcome, own, other in (("wins", "low_wins", "high_wins"), ("losses", "high_wins", "low_wins"))
     }
     gains = {"shared": "int(place = 0)", **records}
+    # Nobody asks for the totals between two meetings, and most pairs have only a few. Moving a gain on to the next
+    # of these leaves far fewer rows to shuffle.
+    to_next = " ".join(map("WHEN day <= get(meetings, {0}).day THEN meetings[{0}].day".format, range(_FIRST_MEETINGS)))
     counted = (
-        lookup_all(corners, *((pairs.toDF(*ends, name), ends) for name, ends in sides.items()))
+        triangles(pairs.toDF("one", "other", "days"), "days")
         .selectExpr(roles)
         .selectExpr(
             "*",
@@ -151,9 +153,12 @@ def _against_third_players(pairs: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode(concat(low_days, high_days)) AS (place, met)")
         .where("met.day < last_day")
         .withColumn("day", F.expr("greatest(met.day + 1, shared_from)"))
-        .selectExpr("low", "high", "day", *(f"{gain} AS {name}" for name, gain in gains.items()))
+        .withColumn("day", F.expr(f"CASE {to_next} ELSE day END"))
+        .withColumn("meets", F.expr("day = meetings[0].day"))
+        .selectExpr("low", "high", "day", "meets", *(f"{gain} AS {name}" for name, gain in gains.items()))
     )
-    own_days = pairs.selectExpr("low", "high", "explode(days.day) AS day", "true AS meets")
+    # A pair's first day needs no row of its own: either gains are listed under it, or it has nothing to report.
+    own_days = pairs.selectExpr("low", "high", "explode(slice(days.day, 2, size(days))) AS day", "true AS meets")
     so_far = Window.partitionBy("low", "high").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (
         union_all([counted, own_days])

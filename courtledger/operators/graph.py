@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators.joins import lookup, lookup_all, never_broadcast
-from courtledger.operators.lineage import fits_broadcast, materialize, restage, stage
+from courtledger.operators.lineage import fits_broadcast, restage, stage
 from courtledger.session import shuffle_partitions
 
 
@@ -30,27 +30,63 @@ def roots(links: DataFrame) -> DataFrame:
     return pointers.drop("settled")
 
 
-def triangles(edges: DataFrame) -> DataFrame:
+def triangles(edges: DataFrame, label: str | None = None) -> DataFrame:
     """Each triangle of distinct undirected edges (``one``, ``other``) once, as its corners ``a < b < c``.
 
-    An edge is listed under its end with the lower degree. That keeps every list shorter than the square root
-    of twice the number of edges, and leaves a hub almost none. Triangles are where two lists overlap.
+    Given a ``label`` column, the labels of the three sides follow as ``ab``, ``ac`` and ``bc``.
+
+    Triangles are where two lists of neighbours overlap. Each edge takes the rest of its list to its other end, and
+    comes back with the third corners found there. So only edges are shuffled, never a row per triangle.
     """
-    degrees = materialize(edges.select(F.explode(F.array("one", "other")).alias("node")).groupBy("node").count())
-    ends = ("one", "other")
-    upward = "(one_degree, one) < (other_degree, other)"
-    directed = stage(
-        lookup_all(edges, *((degrees.toDF(end, f"{end}_degree"), end) for end in ends)).selectExpr(
-            f"if({upward}, one, other) AS one", f"if({upward}, other, one) AS other"
+    lists = stage(_upward_lists(edges.select("one", "other", (F.col(label) if label else F.lit(0)).alias("label"))))
+    # With broadcasts no shuffle would spread the edges, and they are far more work than their size suggests.
+    starts = lists.repartition(shuffle_partitions(edges.sparkSession), "one") if fits_broadcast(lists) else lists
+    outward = (
+        starts.selectExpr("one", "map_keys(list) AS others")
+        .selectExpr("*", "posexplode(slice(others, 1, size(others) - 1)) AS (place, other)")
+        .selectExpr("one", "other", "slice(others, place + 2, size(others)) AS later")
+    )
+    overlap = "transform(array_intersect(later, map_keys(list)), third -> struct(third AS third, list[third] AS far))"
+    # Inside a generator the overlap is worked out once, and not again for the filter.
+    closed = (
+        lookup(outward, lists.toDF("other", "list"), "other", "inner")
+        .selectExpr("one", "other", f"explode(array({overlap})) AS thirds")
+        .where("size(thirds) > 0")
+    )
+    facing = "CASE {} WHEN one THEN far WHEN other THEN list[third] ELSE near END AS {}"
+    sides = [facing.format(corner, side) for corner, side in zip("cba", ("ab", "ac", "bc"))] if label else []
+    return (
+        closed.join(lists, "one")
+        .selectExpr("*", "list[other] AS near")
+        .selectExpr("one", "other", "list", "near", "inline(thirds)")
+        .selectExpr(
+            "*",
+            "least(one, other, third) AS a",
+            "greatest(least(one, other), least(greatest(one, other), third)) AS b",
+            "greatest(one, other, third) AS c",
         )
+        .selectExpr("a", "b", "c", *sides)
     )
-    lists = directed.groupBy("one").agg(F.collect_list("other"))
-    if fits_broadcast(lists):
-        # No shuffle would spread the edges then, and they are far more work than their size suggests.
-        directed = directed.repartition(shuffle_partitions(edges.sparkSession), *ends)
+
+
+def _upward_lists(edges: DataFrame) -> DataFrame:
+    """For each node, as ``one``, a ``list`` that maps its neighbours of higher degree to labels, by rising degree.
+
+    That keeps every list shorter than the square root of twice the number of edges, and leaves a hub almost none.
+    """
+    ends = ("one", "other")
+    degrees = stage(edges.select(F.explode(F.array(*ends)).alias("node")).groupBy("node").count())
+    upward = "(one_degree, one) < (other_degree, other)"
     return (
-        lookup_all(directed, *((lists.toDF(end, f"{end}_list"), end) for end in ends))
-        .withColumn("third", F.explode(F.array_intersect("one_list", "other_list")))
-        .select(F.sort_array(F.array("one", "other", "third")).alias("corners"))
-        .selectExpr("corners[0] AS a", "corners[1] AS b", "corners[2] AS c")
+        lookup_all(edges, *((degrees.toDF(end, f"{end}_degree"), end) for end in ends))
+        .selectExpr(
+            f"if({upward}, one, other) AS one",
+            f"if({upward}, other, one) AS other",
+            "greatest(one_degree, other_degree) AS degree",
+            "label",
+        )
+        .repartition("one")
+        .groupBy("one")
+        .agg(F.sort_array(F.collect_list(F.struct("degree", "other", "label"))).alias("list"))
+        .selectExpr("one", "map_from_arrays(list.other, list.label) AS list")
     )
