@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from courtledger.analytics.form import FORM_SCOPES, with_form
+from courtledger.analytics.form import FORM_SCOPES, form_partitions, with_form
 from courtledger.catalog import job
 from courtledger.functions.cells import decimal_number, integer, positive_integer, whole_number
 from courtledger.layout import DOUBLE, INT, LONG, MATCH_IDENTITY, SIDES, schema_of
@@ -64,15 +64,16 @@ def match_features(feed: DataFrame) -> DataFrame:
     """
     cells = {f"{side}_{name}": read for name, read in _PLAYER_CELLS.items() for side in SIDES}
     typed = results(feed, ["surface", *cells]).withColumns({name: read(name) for name, read in cells.items()})
-    sides = with_form(
-        appearances(
-            materialize(typed.drop(*MATCH_IDENTITY)),
-            ["line_id", "day", "surface"],
-            source_id="{side}_id",
-            opponent_id="{other}_id",
-            **{name: f"{{side}}_{name}" for name in _PLAYER_CELLS},
-        )
+    played = appearances(
+        materialize(typed.drop(*MATCH_IDENTITY)),
+        ["line_id", "day", "surface"],
+        source_id="{side}_id",
+        opponent_id="{other}_id",
+        **{name: f"{{side}}_{name}" for name in _PLAYER_CELLS},
     )
+    partitions = form_partitions(played)
+    # The two sides of a match seldom share a task, so summing them before the shuffle would only fill its memory.
+    sides = with_form(played, partitions).repartition(partitions, "line_id")
     is_first, pair = F.col("source_id") < F.col("opponent_id"), ("source_id", "opponent_id")
 
     def difference(value: str) -> Column:
