@@ -45,9 +45,12 @@ def bookmaker_lines(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy(*MARKET, "bookmaker").agg(F.min(in_order).alias("opening"), F.max(in_order).alias("closing"))
 
 
-def settled(rows: DataFrame, feed: DataFrame) -> DataFrame:
-    """The rows of the markets that have a result, with its ``line_id``, its ``day`` and whether the ``first_won``."""
-    outcomes = results(feed).selectExpr(
+def settled(rows: DataFrame, feed: DataFrame, known_results: DataFrame | None = None) -> DataFrame:
+    """The rows of the markets that have a result, with its ``line_id``, its ``day`` and whether the ``first_won``.
+
+    A caller who already has the feed's results passes them as ``known_results``.
+    """
+    outcomes = (results(feed) if known_results is None else known_results).selectExpr(
         *MATCH_IDENTITY,
         "least(winner_id, loser_id) AS first_id",
         "greatest(winner_id, loser_id) AS second_id",

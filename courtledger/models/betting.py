@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtledger.analytics.markets import MARKET, bookmaker_lines, settled, valid_quotes
 from courtledger.catalog import job
-from courtledger.models.winner import forecast_winners, match_features
+from courtledger.models.winner import forecast_winners, match_features, typed_results
 from courtledger.operators.dedup import last_per_key
 from courtledger.operators.joins import lookup, never_broadcast
 from courtledger.operators.lineage import materialize
@@ -21,10 +21,10 @@ log = logging.getLogger(__name__)
 _MISQUOTE_GAP = 0.15
 
 
-def closing_odds(odds: DataFrame, feed: DataFrame) -> DataFrame:
+def closing_odds(odds: DataFrame, feed: DataFrame, known_results: DataFrame | None = None) -> DataFrame:
     """Each bookmaker's last prices before play for each result, without obvious misquotes.
 
-    Prices set in play, which betray the winner, never count.
+    Prices set in play, which betray the winner, never count. ``known_results`` are as for ``settled``.
     """
     prices = ("closing.first_price AS first_odds", "closing.second_price AS second_odds")
     closing = materialize(bookmaker_lines(valid_quotes(odds)).selectExpr(*MARKET, "bookmaker", *prices))
@@ -32,7 +32,7 @@ def closing_odds(odds: DataFrame, feed: DataFrame) -> DataFrame:
     consensus = closing.groupBy(*MARKET).agg(F.avg(implied).alias("consensus"))
     compared = lookup(closing, never_broadcast(consensus), MARKET)
     sound = compared.where(F.abs(implied - F.col("consensus")) < _MISQUOTE_GAP)
-    return settled(sound, feed).select("line_id", "bookmaker", "first_odds", "second_odds")
+    return settled(sound, feed, known_results).select("line_id", "bookmaker", "first_odds", "second_odds")
 
 
 def value_bets(forecasts: DataFrame, odds: DataFrame, min_edge: float = 0.05, kelly_share: float = 0.25) -> DataFrame:
@@ -85,8 +85,10 @@ def select_value_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     The model has seen only the seasons before 2023. The overall return is logged.
     """
     dataset = Dataset(spark, data_dir)
-    forecasts = forecast_winners(match_features(dataset.feed()), scratch_folder(spark, "winner_model"))
-    bets = materialize(value_bets(forecasts, closing_odds(dataset.table("match_odds"), dataset.feed())))
+    feed = dataset.feed()
+    played = typed_results(feed)
+    forecasts = forecast_winners(match_features(feed, played), scratch_folder(spark, "winner_model"))
+    bets = materialize(value_bets(forecasts, closing_odds(dataset.table("match_odds"), feed, played)))
     log.info("Return of the value bets: %s", bet_returns(bets).first().asDict())
     return bets
 

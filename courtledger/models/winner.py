@@ -18,7 +18,7 @@ from courtledger.functions.cells import decimal_number, integer, positive_intege
 from courtledger.layout import DOUBLE, INT, LONG, MATCH_IDENTITY, SIDES, schema_of
 from courtledger.models.regression import feature_array, for_training
 from courtledger.operators.joins import lookup
-from courtledger.operators.lineage import concurrently, materialize
+from courtledger.operators.lineage import concurrently, stage
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import appearances, results
 from courtledger.sources.storage import scratch_folder
@@ -57,15 +57,20 @@ FORM_VALUES = (
 )
 
 
-def match_features(feed: DataFrame) -> DataFrame:
+def typed_results(feed: DataFrame) -> DataFrame:
+    """The results with their surface and what the line says of each player, written down for several readers."""
+    cells = {f"{side}_{name}": read for name, read in _PLAYER_CELLS.items() for side in SIDES}
+    return stage(results(feed, ["surface", *cells]).withColumns({name: read(name) for name, read in cells.items()}))
+
+
+def match_features(feed: DataFrame, known_results: DataFrame | None = None) -> DataFrame:
     """One row per result: its day, both players and their ranks, ``first_won`` and the ``features``.
 
-    The rows are checkpointed, as every model passes over them many times.
+    A caller who already has the feed's ``typed_results`` passes them as ``known_results``.
+    The rows are written down, as every model passes over them many times.
     """
-    cells = {f"{side}_{name}": read for name, read in _PLAYER_CELLS.items() for side in SIDES}
-    typed = results(feed, ["surface", *cells]).withColumns({name: read(name) for name, read in cells.items()})
     played = appearances(
-        materialize(typed.drop(*MATCH_IDENTITY)),
+        typed_results(feed) if known_results is None else known_results,
         ["line_id", "day", "surface"],
         source_id="{side}_id",
         opponent_id="{other}_id",
@@ -88,7 +93,7 @@ def match_features(feed: DataFrame) -> DataFrame:
         F.max(F.when(~is_first, F.col("rank"))).alias("second_rank"),
         feature_array(map(difference, LISTED_VALUES + FORM_VALUES)),
     )
-    return materialize(features)
+    return stage(features)
 
 
 def fit_model(examples: DataFrame) -> LogisticRegressionModel | None:
