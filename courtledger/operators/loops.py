@@ -46,10 +46,12 @@ class MessageLoop:
         self._edges = stage(edges, self.session)
         self._edge_columns = self._sliced(self._edges).columns
         self._steps = 0
+        self._cached: list[DataFrame] = []
 
     def edges(self) -> DataFrame:
-        """The edges, placed beside their senders' state."""
-        return materialize(self._sliced(self._edges).repartition(*self._key))
+        """The edges, placed beside their senders' state. As every step reads them, they are cached until ``finish``."""
+        self._cached.append(materialize(self._sliced(self._edges).repartition(*self._key)).cache())
+        return self._cached[-1]
 
     def agenda(self, condition: str, state: DataFrame, tell: str, default: float) -> DataFrame:
         """The edges that meet a condition, and a row without a ``receiver`` for each of their ends.
@@ -86,9 +88,15 @@ class MessageLoop:
         carried = [name for name in edges.columns if name not in (*self._key, "receiver", "receiver_slice")]
         hashed = state.hint("shuffle_hash")
         messages = edges.join(hashed, self._key).selectExpr(*self._address, *carried, f"{tell} AS heard")
-        kept = [f"first({name}) AS {name}" for name in state.columns if name not in self._key]
         added = [f"coalesce(sum({term}), 0) AS {name}" for name, term in sums.items()]
-        summed = hashed.join(messages, self._key, "left").groupBy(*self._key).agg(*map(F.expr, kept + added))
+        if set(sums.values()) <= {"heard", *carried}:
+            # Sums that need nothing of the receiver are begun before the shuffle, and meet its state as one row.
+            totals = messages.groupBy(*self._key).agg(*map(F.expr, added))
+            summed = state.join(totals.hint("shuffle_hash"), self._key, "left")
+            summed = summed.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
+        else:
+            kept = [f"first({name}) AS {name}" for name in state.columns if name not in self._key]
+            summed = hashed.join(messages, self._key, "left").groupBy(*self._key).agg(*map(F.expr, kept + added))
 
         self._steps += 1
         following = self._over_slices(summed, sums).selectExpr(*self._key, *then)
@@ -118,7 +126,10 @@ class MessageLoop:
 
     def finish(self, state: DataFrame) -> DataFrame:
         """Write a state down and hand it back to the caller's session."""
-        return stage(self.without_copies(state), self._home)
+        finished = stage(self.without_copies(state), self._home)
+        while self._cached:
+            self._cached.pop().unpersist()
+        return finished
 
     def without_copies(self, state: DataFrame) -> DataFrame:
         """A state with one row for a hot node too."""
