@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,59 +24,95 @@ from courtledger.sources.feed import appearances, side_name
 MATCHES_PER_TASK = 2048
 
 _ENTRANT = ("line_id", "won", "source_id", "root_line_id", "entry_rank", "hops")
+_PAIRINGS_AT_ONCE = 100_000
 
 
 def draw_chances(feed: DataFrame, matches_per_task: int = MATCHES_PER_TASK) -> DataFrame:
     """One row per entrant of each draw that ends in a final: a side of a result that no earlier result feeds."""
     knockouts = knockout_results(feed, ["winner_rank", "loser_rank"])
     matches = stage(draw_trees(knockouts).where("reaches_final").join(never_broadcast(knockouts), "line_id"))
-    fed = matches.where("hops > 0").selectExpr("next_line_id AS line_id", "winner_id AS source_id", "true AS fed")
-    places = ["line_id", "next_line_id", "root_line_id", "hops"]
-    sides = stage(
-        appearances(matches, places, source_id="{side}_id", entry_rank="{side}_rank")
-        .withColumn("entry_rank", positive_integer("entry_rank"))
-        .join(never_broadcast(fed), ["line_id", "source_id"], "left")
-    )
     sizes = matches.groupBy("root_line_id").agg(F.count("*").alias("matches"), F.max("hops").alias("depth"))
     huge = stage(sizes.where(F.col("matches") > matches_per_task))
-    chances = _draw_by_draw(lookup(sides, huge, "root_line_id", "left_anti"))
+    chances = _draw_by_draw(lookup(matches, huge, "root_line_id", "left_anti"))
     if (depth := huge.agg(F.max("depth")).first()[0]) is not None:
-        chances = chances.unionByName(_round_by_round(stage(lookup(sides, huge, "root_line_id", "left_semi")), depth))
+        chances = chances.unionByName(_round_by_round(stage(lookup(matches, huge, "root_line_id", "left_semi")), depth))
     wins_needed = (F.col("hops") + 1).alias("wins_needed")
     return chances.select(
         "line_id", side_name(), "source_id", "root_line_id", "entry_rank", wins_needed, "title_chance", "champion"
     )
 
 
-def _draw_by_draw(sides: DataFrame) -> DataFrame:
-    in_order = F.struct("hops", "line_id", "won", "source_id", "next_line_id", "entry_rank", "fed", "root_line_id")
-    draws = sides.groupBy("root_line_id").agg(F.sort_array(F.collect_list(in_order), asc=False).alias("sides"))
+def _sides(matches: DataFrame) -> DataFrame:
+    places = ["line_id", "next_line_id", "root_line_id", "hops"]
+    sides = appearances(matches, places, source_id="{side}_id", entry_rank="{side}_rank")
+    return sides.withColumn("entry_rank", positive_integer("entry_rank"))
+
+
+def _draw_by_draw(matches: DataFrame) -> DataFrame:
+    sides = _sides(matches.repartition("root_line_id").sortWithinPartitions("root_line_id"))
     schema = sides.selectExpr(*_ENTRANT, "0D AS title_chance", "false AS champion").schema.toNullable()
     ship_package(sides.sparkSession)
-    return draws.mapInArrow(_replayed, schema)
+    return sides.mapInArrow(_replayed, schema)
+
+
+def _whole_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by draw anew, so that each ends where a draw does."""
+    held = []
+    for batch in filter(len, batches):
+        sides = pa.concat_batches([*held, batch])
+        draws = sides["root_line_id"].to_numpy()
+        if last_starts := int(np.searchsorted(draws, draws[-1])):
+            yield sides[:last_starts]
+        held = [sides[last_starts:]]
+    yield from held
 
 
 def _replayed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replay draws whose sides come in pairs of winner and loser, every match before the one that it feeds."""
-    for batch in batches:
-        sides = pa.RecordBatch.from_struct_array(batch["sides"].flatten())
-        seats = list(zip(sides["line_id"].to_pylist(), sides["source_id"].to_pylist()))
-        onward, ranks = sides["next_line_id"].to_pylist(), sides["entry_rank"].to_numpy(zero_copy_only=False) * 1.0
-        chances, unbeaten, reaching = np.ones(len(sides)), np.ones(len(sides), bool), {}
-        for first in range(0, len(sides), 2):
-            upper, lower = (reaching.pop(seats[side], [side]) for side in (first, first + 1))
-            beats = np.nan_to_num(ranks[lower] / (ranks[upper, None] + ranks[lower]), nan=0.5)
-            upper_wins, lower_wins = beats @ chances[lower], chances[upper] @ (1 - beats)
-            chances[upper] *= upper_wins
-            chances[lower] *= lower_wins
-            unbeaten[lower] = False
-            reaching[onward[first], seats[first][1]] = upper + lower
-        entrants = sides.select(_ENTRANT).append_column("title_chance", pa.array(chances))
-        yield entrants.append_column("champion", pa.array(unbeaten)).filter(sides["fed"].is_null())
-
-
-def _round_by_round(sides: DataFrame, depth: int) -> DataFrame:
+    """Replay draws whose sides come in pairs of winner and loser, one round of all draws of a batch at a time.
+
+    An entrant's seat is the position of the side that they have reached.
+    """
+    for sides in _whole_draws(batches):
+        onward, hops = _onward_seats(sides), sides["hops"].to_numpy()
+        seats = np.delete(np.arange(len(sides)), onward[hops[::2] > 0])
+        seats = seats[np.argsort(-hops[seats], kind="stable")]
+        entrants = sides.select(_ENTRANT).take(seats)
+        ranks = entrants["entry_rank"].to_numpy(zero_copy_only=False) * 1.0
+        chances, unbeaten = np.ones(len(seats)), np.ones(len(seats), bool)
+        for entered in np.cumsum(np.bincount(hops[seats])[::-1]):
+            chances[:entered] *= _survival(seats[:entered], ranks[:entered], chances[:entered])
+            unbeaten[:entered] &= seats[:entered] % 2 == 0
+            seats[:entered] = onward[seats[:entered] // 2]
+        yield entrants.append_column("title_chance", pa.array(chances)).append_column("champion", pa.array(unbeaten))
+
+
+def _onward_seats(sides: pa.RecordBatch) -> np.ndarray:
+    """For each match, the seat that its winner takes next. The winner of a final stays."""
+    won = sides.filter(sides["won"])
+    following = pc.index_in(pc.coalesce(won["next_line_id"], won["line_id"]), won["line_id"])
+    loses_next = pc.not_equal(won["source_id"].take(following), won["source_id"])
+    return 2 * following.to_numpy() + loses_next.to_numpy(zero_copy_only=False)
+
+
+def _survival(seats: np.ndarray, ranks: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Each entrant's chance of beating whoever reaches the seat opposite theirs."""
+    by_seat = np.argsort(seats, kind="stable")
+    first, beyond = (np.searchsorted(seats[by_seat], seats ^ 1, side) for side in ("left", "right"))
+    rivals, survival = beyond - first, np.empty(len(seats))
+    cuts = np.flatnonzero(np.diff(np.cumsum(rivals) // _PAIRINGS_AT_ONCE)) + 1
+    for part in np.split(np.arange(len(seats)), cuts):
+        counts = rivals[part]
+        starts = np.cumsum(counts) - counts
+        rival = by_seat[np.arange(counts.sum()) + np.repeat(first[part] - starts, counts)]
+        beats = np.nan_to_num(ranks[rival] / (np.repeat(ranks[part], counts) + ranks[rival]), nan=0.5)
+        survival[part] = np.add.reduceat(beats * chances[rival], starts)
+    return survival
+
+
+def _round_by_round(matches: DataFrame, depth: int) -> DataFrame:
     """Each entrant holds a ``seat`` in a ``match``, and meets the rivals in the other seat summed by rank."""
+    fed = matches.where("hops > 0").selectExpr("next_line_id AS line_id", "winner_id AS source_id", "true AS fed")
+    sides = stage(_sides(matches).join(never_broadcast(fed), ["line_id", "source_id"], "left"))
     newcomers = sides.where("fed IS NULL").selectExpr(
         *_ENTRANT, "1D AS title_chance", "true AS champion", "line_id AS match", "source_id AS seat"
     )

@@ -8,7 +8,8 @@ from courtledger.analytics.careers import rebuild_draw_brackets
 from courtledger.expected import expected_sql
 from courtledger.models.titles import draw_chances, title_chances
 from courtledger.sources.dataset import Dataset
-from tests.comparing import query, rows_of
+from tests.comparing import physical_plan, query, rows_of
+from tests.settings import configured
 
 SIDES_SQL = """
     WITH {{results}}
@@ -48,6 +49,13 @@ def test_ordinary_draws(spark, small_data):
     assert len(expected) > 500 and rows_of(title_chances(spark, small_data)) == list(map(pytest.approx, expected))
 
 
+def test_draws_stream_through_batches_that_cut_them_anywhere(spark, small_data):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        chances = title_chances(spark, small_data)
+        assert "collect_list" not in physical_plan(chances)
+        assert rows_of(chances) == list(map(pytest.approx, replayed_by_hand(small_data)))
+
+
 def test_odd_draws_and_those_too_large_for_a_task(spark, odd_data, as_if_large):
     expected = replayed_by_hand(odd_data)
     chances = draw_chances(Dataset(spark, odd_data).feed(), matches_per_task=2)
