@@ -66,6 +66,13 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def sized_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, partitions: int | None) -> DataFrame:
+    """``rows.join(table, key, how)`` in that many ``partitions``. Without a number, the session decides."""
+    if partitions:
+        rows, table = rows.repartition(partitions, *key), table.repartition(partitions, *key)
+    return rows.join(table, key, how)
+
+
 def sliced(rows: DataFrame, key: str, hot: Sequence[int], slices: int, name: str, by: Sequence[str]) -> DataFrame:
     """Add each row's slice of its ``key``: 0, unless the key is hot. Rows that agree in ``by`` share their slice."""
     own_slice = F.pmod(F.xxhash64(*by), slices).cast("int")

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from courtledger.operators.lineage import rereadable
-from courtledger.session import shuffle_partitions
+from courtledger.session import partitions_for, shuffle_partitions
 
 # Slices of a hot key land in partitions by hash, so it takes several per partition to fill them evenly.
 SLICES_PER_PARTITION = 4
+# A task holds all the rows that it sorts or hashes, at several times their size in the shuffle.
+ROWS_PER_TASK = 250_000
 
 _MIN_HOT_ROWS = 1000
 # A wide shuffle has its keys shared out among several sketches, so that no task merges them all.
@@ -69,3 +71,29 @@ def per_key(
         return ordinary(rows)
     is_hot = has_hash_in(", ".join(key), hashes)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def tasks_for(*tables: DataFrame) -> int | None:
+    """How many tasks it takes to sort or hash the rows of these tables in a fixed amount of memory each.
+
+    There is no number for rows that fit one task, as any that the session chooses will do.
+    """
+    rows = sum(table.count() for table in tables)
+    return partitions_for(tables[0].sparkSession, rows, ROWS_PER_TASK) if rows > ROWS_PER_TASK else None
+
+
+def aggregated(rows: DataFrame, key: Sequence[str], *aggregates: Column, partitions: int | None = None) -> DataFrame:
+    """The same rows as ``rows.groupBy(*key).agg(*aggregates)``, for a key with nearly as many values as rows.
+
+    Ordinary keys are reduced after their shuffle, in as many ``partitions`` as the rows need unless a number is given.
+    Hot keys are reduced before it, so that no task receives all their rows.
+    """
+    rows = rereadable(rows)
+    partitions = partitions or tasks_for(rows)
+
+    def reduced(part: DataFrame) -> DataFrame:
+        return part.groupBy(*key).agg(*aggregates)
+
+    if not partitions:
+        return reduced(rows)
+    return per_key(rows, key, lambda part: reduced(part.repartition(partitions, *key)), reduced, partitions)

@@ -15,7 +15,9 @@ from courtledger.functions.cells import compact_date, integer
 from courtledger.layout import FEED_COLUMNS, MATCH_IDENTITY, ORDER, TOURS
 from courtledger.operators.columns import all_filled, markers_to_null, project
 from courtledger.operators.dedup import last_per_key
-from courtledger.operators.joins import never_broadcast
+from courtledger.operators.joins import never_broadcast, sized_join
+from courtledger.operators.lineage import rereadable
+from courtledger.operators.skew import aggregated, tasks_for
 
 # Wider rows are cheaper to fetch by the id of the latest line than to sort twice for an aggregate.
 _NARROW_COLUMNS = 12
@@ -43,8 +45,14 @@ def current_lines(feed: DataFrame, columns: Iterable[str]) -> DataFrame:
     identified = project(feed, [*MATCH_IDENTITY, "line_id", *columns]).where(all_filled(MATCH_IDENTITY))
     if len(identified.columns) <= _NARROW_COLUMNS:
         return last_per_key(identified, MATCH_IDENTITY, "line_id")
-    latest = identified.groupBy(*MATCH_IDENTITY).agg(F.max("line_id").alias("line_id"))
-    return identified.join(never_broadcast(latest.select("line_id")), "line_id", "left_semi")
+    identified = rereadable(identified)
+    partitions = tasks_for(identified)
+    latest = aggregated(identified, MATCH_IDENTITY, F.max("line_id").alias("line_id"), partitions=partitions)
+    if not partitions:
+        return identified.join(never_broadcast(latest.select("line_id")), "line_id", "left_semi")
+    # Spark would move a semi join ahead of the shuffle that sizes its tasks, so this is an inner one to distinct ids.
+    ids = latest.select("line_id").repartition(partitions, "line_id").distinct()
+    return sized_join(identified, never_broadcast(ids), ["line_id"], "inner", partitions)
 
 
 def results(feed: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
