@@ -11,8 +11,9 @@ from courtledger.layout import MATCH_IDENTITY
 from courtledger.operators.dedup import last_per_key
 from courtledger.operators.intervals import covering_maxima
 from courtledger.operators.joins import lookup, lookup_all, never_broadcast
-from courtledger.operators.lineage import stage
+from courtledger.operators.lineage import rereadable, stage
 from courtledger.operators.ordering import numbered, with_next
+from courtledger.operators.skew import aggregated, tasks_for
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.feed import results
 
@@ -42,7 +43,8 @@ def valid_quotes(odds: DataFrame) -> DataFrame:
 def bookmaker_lines(quotes: DataFrame) -> DataFrame:
     """Each bookmaker's ``opening`` and ``closing`` quote in each market."""
     in_order = F.struct("quoted_at", "quote_id", *PRICES)
-    return quotes.groupBy(*MARKET, "bookmaker").agg(F.min(in_order).alias("opening"), F.max(in_order).alias("closing"))
+    ends = F.min(in_order).alias("opening"), F.max(in_order).alias("closing")
+    return aggregated(quotes, [*MARKET, "bookmaker"], *ends)
 
 
 def settled(rows: DataFrame, feed: DataFrame, known_results: DataFrame | None = None) -> DataFrame:
@@ -56,7 +58,8 @@ def settled(rows: DataFrame, feed: DataFrame, known_results: DataFrame | None =
         "greatest(winner_id, loser_id) AS second_id",
         *("line_id", "day", "winner_id < loser_id AS first_won"),
     )
-    return lookup(rows, never_broadcast(outcomes), MARKET, "inner")
+    rows = rereadable(rows)
+    return lookup(rows, never_broadcast(outcomes), MARKET, "inner", tasks_for(rows, feed))
 
 
 def accuracy_by_season(odds: DataFrame, feed: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from courtledger.catalog import job
 from courtledger.models.winner import forecast_winners, match_features, typed_results
 from courtledger.operators.dedup import last_per_key
 from courtledger.operators.joins import lookup, never_broadcast
-from courtledger.operators.lineage import materialize
+from courtledger.operators.lineage import materialize, rereadable
+from courtledger.operators.skew import aggregated, tasks_for
 from courtledger.sources.dataset import Dataset
 from courtledger.sources.storage import scratch_folder
 
@@ -29,8 +30,9 @@ def closing_odds(odds: DataFrame, feed: DataFrame, known_results: DataFrame | No
     prices = ("closing.first_price AS first_odds", "closing.second_price AS second_odds")
     closing = materialize(bookmaker_lines(valid_quotes(odds)).selectExpr(*MARKET, "bookmaker", *prices))
     implied = F.expr("second_odds / (first_odds + second_odds)")
-    consensus = closing.groupBy(*MARKET).agg(F.avg(implied).alias("consensus"))
-    compared = lookup(closing, never_broadcast(consensus), MARKET)
+    partitions = tasks_for(closing)
+    consensus = aggregated(closing, MARKET, F.avg(implied).alias("consensus"), partitions=partitions)
+    compared = lookup(closing, never_broadcast(consensus), MARKET, partitions=partitions)
     sound = compared.where(F.abs(implied - F.col("consensus")) < _MISQUOTE_GAP)
     return settled(sound, feed, known_results).select("line_id", "bookmaker", "first_odds", "second_odds")
 
@@ -42,8 +44,9 @@ def value_bets(forecasts: DataFrame, odds: DataFrame, min_edge: float = 0.05, ke
     ``first_odds`` and ``second_odds``; the best price counts. A match gets at most one bet. The ``stake`` is that
     share of the Kelly bet on a bankroll of 1, and the outcome only decides the ``profit``.
     """
+    odds = rereadable(odds)
     offers = (
-        lookup(odds, never_broadcast(forecasts), "line_id", "inner")
+        lookup(odds, never_broadcast(forecasts), "line_id", "inner", tasks_for(odds, forecasts))
         .selectExpr(
             "line_id",
             "day",

@@ -18,16 +18,22 @@ Key = Sequence[str] | str
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left", partitions: int | None = None) -> DataFrame:
     """The same rows as ``rows.join(table, on, how)``, for a table that has few rows per key.
 
     A table within the broadcast threshold is left for Spark to broadcast. Otherwise both sides are shuffled,
-    with each hot key of ``rows`` spread over all partitions.
+    with each hot key of ``rows`` spread over all ``partitions``, which are the session's unless a number is given.
     """
-    return lookup_all(rows, (table, on), how=how)
+    return lookup_all(rows, (table, on), how=how, partitions=partitions)
 
 
-def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "left", fans_out: bool = False) -> DataFrame:
+def lookup_all(
+    rows: DataFrame,
+    *tables: tuple[DataFrame, Key],
+    how: str = "left",
+    fans_out: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
     """Look rows up in several ``(table, key)`` pairs, finding the hot keys of all joins in one pass.
 
     If a lookup ``fans_out`` to many rows of its table, the table's hot keys are salted too. What one join has made
@@ -39,11 +45,14 @@ def lookup_all(rows: DataFrame, *tables: tuple[DataFrame, Key], how: str = "left
     hot = {}
     if shuffled := [place for place, (table, _) in enumerate(tables) if not fits_broadcast(table)]:
         rows = rereadable(rows)
-        hot = dict(zip(shuffled, hot_keys_of_each(rows, [keys[place] for place in shuffled])))
+        hot = dict(zip(shuffled, hot_keys_of_each(rows, [keys[place] for place in shuffled], partitions)))
     for place, ((table, _), key) in enumerate(zip(tables, keys)):
         if fans_out and place > 0 and place in hot:
-            hot[place] += hot_keys(table, key)
-        rows = _salted_join(rows, table, key, how, hot[place]) if hot.get(place) else rows.join(table, key, how)
+            hot[place] += hot_keys(table, key, partitions)
+        if hot.get(place):
+            rows = _salted_join(rows, table, key, how, hot[place], partitions)
+        else:
+            rows = sized_join(rows, table, key, how, partitions if place in shuffled else None)
     return rows
 
 
@@ -85,11 +94,13 @@ def in_every_slice(table: DataFrame, key: str, hot: Sequence[int], slices: int,
     return table.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, hot: Sequence[int]) -> DataFrame:
-    slices, types = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), dict(rows.dtypes)
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: list[str], how: str, hot: Sequence[int], partitions: int | None
+) -> DataFrame:
+    slices, types = SLICES_PER_PARTITION * (partitions or shuffle_partitions(rows.sparkSession)), dict(rows.dtypes)
     is_hot = has_hash_in(", ".join(f"try_cast(`{name}` AS {types[name]})" for name in key), hot)
     # The salt comes from the row's content, so a retried task sends each row to the same place.
     own_slice = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), slices).cast("int")).otherwise(0)
     every_slice = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
-    salted = rows.withColumn(_SALT, own_slice).join(table.withColumn(_SALT, every_slice), [*key, _SALT], how)
-    return salted.drop(_SALT)
+    rows, table = rows.withColumn(_SALT, own_slice), table.withColumn(_SALT, every_slice)
+    return sized_join(rows, table, [*key, _SALT], how, partitions).drop(_SALT)
